@@ -1 +1,5 @@
-"""Column expressions. All are built-in Spark functions, independent of session time zone and ANSI mode."""
+"""Column expressions. All are built-in Spark functions, independent of session time zone and ANSI mode.
+
+Most take a column name or SQL expression and are written as SQL. They are applied to dozens of columns
+at a time, and as text each reaches the JVM in one call instead of one per operator.
+"""

@@ -1,7 +1,4 @@
-"""CSV syntax as expressions: commas, double quotes doubled inside a field, ordinary backslashes."""
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+"""CSV syntax as SQL text: commas, double quotes that are doubled inside a field, ordinary backslashes."""
 
 # Possessive quantifiers keep matching linear and off the stack, however long a value is.
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
@@ -10,32 +7,33 @@ _OPENS_QUOTES = rf'(?:{_FIELD},)*+"{_INSIDE_QUOTES}'
 _CLOSES_QUOTES = rf'{_INSIDE_QUOTES}"(?:,{_FIELD})*+\r?'
 
 
-def without_carriage_return(line: Column) -> Column:
+def without_carriage_return(line: str) -> str:
     """A line without the carriage return that a CRLF ending leaves on it."""
-    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    return rf"if(endswith({line}, '\r'), substr({line}, 1, length({line}) - 1), {line})"
 
 
-def split_fields(record: Column) -> Column:
+def split_fields(record: str) -> str:
     """The fields of a record, quoted ones still in their quotes."""
-    quote_aware = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf'("{_INSIDE_QUOTES}"|[^,]*+),'), 1)
-    return F.when(record.contains('"'), quote_aware).otherwise(F.split(record, ","))
+    quote_aware = f"""regexp_extract_all({record} || ',', r'("{_INSIDE_QUOTES}"|[^,]*+),', 1)"""
+    return f"""if(contains({record}, '"'), {quote_aware}, split({record}, ','))"""
 
 
-def unquote(field: Column) -> Column:
-    """The value of a field."""
-    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.like('"%"'), inner).otherwise(field)
+def unquote(field: str) -> str:
+    """The value of a field; null if that is empty."""
+    return f"""CASE WHEN {field} IN ('', '""') THEN NULL
+        WHEN {field} LIKE '"%"' THEN replace(substr({field}, 2, length({field}) - 2), '""', '"')
+        ELSE {field} END"""
 
 
-def header_names(header: Column) -> Column:
+def header_names(header: str) -> str:
     """The column names in a header line, as written. An empty line has none."""
     record = without_carriage_return(header)
-    return F.when(record != "", F.transform(split_fields(record), unquote)).otherwise(F.array())
+    return f"if({record} = '', array(), transform({split_fields(record)}, name -> coalesce({unquote('name')}, '')))"
 
 
-def toggles_quoting(line: Column) -> Column:
+def toggles_quoting(line: str) -> str:
     """Whether a line is the first or last of a record that spans several lines.
 
     A stray quote in the middle of a value does not count, so it cannot swallow the records after it.
     """
-    return line.contains('"') & line.rlike(rf"^(?:{_OPENS_QUOTES}|{_CLOSES_QUOTES})\z")
+    return rf"""contains({line}, '"') AND {line} RLIKE r'^(?:{_OPENS_QUOTES}|{_CLOSES_QUOTES})\z'"""

@@ -15,20 +15,19 @@ def today() -> dt.date:
     return dt.datetime.now(dt.UTC).date()
 
 
-def time_slot(instant: Column | str, seconds: int) -> Column:
-    """The number of the slot that holds `instant`, when time is cut every `seconds` from the epoch."""
-    micros, width = F.unix_micros(instant), F.lit(seconds * MICROS_PER_SECOND)
-    return F.call_function("div", micros - F.pmod(micros, width), width)
+def time_slot(instant: str, seconds: int, shift_seconds: int = 0) -> Column:
+    """The number of the slot that holds `instant`, when time is cut every `seconds` from the epoch plus a shift."""
+    return F.expr(_slot_sql(instant, seconds, shift_seconds))
 
 
-def event_day(instant: Column | str) -> Column:
+def event_day(instant: str) -> Column:
     """The UTC date of an instant."""
-    return F.date_from_unix_date(time_slot(instant, SECONDS_PER_DAY).cast("int"))
+    return F.expr(f"date_from_unix_date(int({_slot_sql(instant, SECONDS_PER_DAY)}))")
 
 
-def hour_of_day(instant: Column | str) -> Column:
+def hour_of_day(instant: str) -> Column:
     """The UTC hour of an instant, 0 to 23."""
-    return F.pmod(time_slot(instant, SECONDS_PER_HOUR), F.lit(24)).cast("int")
+    return F.expr(f"int(pmod({_slot_sql(instant, SECONDS_PER_HOUR)}, 24))")
 
 
 def week_start(day: Column | str) -> Column:
@@ -36,13 +35,9 @@ def week_start(day: Column | str) -> Column:
     return F.trunc(day, "week")
 
 
-def enclosing_periods(day: Column | str) -> Column:
+def enclosing_periods(day: str) -> Column:
     """Two rows of `period` and `period_start` for a date: its week and its month."""
-    periods = [
-        F.struct(F.lit(period).alias("period"), F.trunc(day, period).alias("period_start"))
-        for period in ("week", "month")
-    ]
-    return F.inline(F.array(*periods))
+    return F.expr(f"stack(2, 'week', trunc({day}, 'week'), 'month', trunc({day}, 'month')) AS (period, period_start)")
 
 
 def micros_between(earlier: Column | str, later: Column | str) -> Column:
@@ -53,3 +48,8 @@ def micros_between(earlier: Column | str, later: Column | str) -> Column:
 def account_age_days(created_at: Column | str, run_date: dt.date | None = None) -> Column:
     """Days from sign-up to the run date; negative for a sign-up in the future."""
     return F.datediff(F.lit(run_date or today()), created_at)
+
+
+def _slot_sql(instant: str, seconds: int, shift_seconds: int = 0) -> str:
+    micros, width = f"unix_micros({instant}) - {shift_seconds * MICROS_PER_SECOND}", seconds * MICROS_PER_SECOND
+    return f"({micros} - pmod({micros}, {width})) DIV {width}"

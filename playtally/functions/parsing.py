@@ -19,45 +19,42 @@ _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME = r"[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]++)?"
 _ZONE = r"(?:Z|[+-][0-9]{2}:[0-9]{2})"
 
-# The spellings of a truth value, after folding.
-TRUE_WORDS = ("true", "t", "yes", "y", "1")
-FALSE_WORDS = ("false", "f", "no", "n", "0")
+# The spellings of a truth value.
+_TRUTH_VALUE = r"^ *(?i:true|t|yes|y|1|false|f|no|n|0) *\z"
 
 
-def parse_int(text: Column) -> Column:
+def parse_int(text: str) -> Column:
     """A 32-bit integer. A fraction is cut off, since exports often write 12 as `12.0`."""
-    return F.regexp_extract(text, _WHOLE_PART, 1).try_cast("int")
+    return F.expr(f"try_cast(regexp_extract({text}, r'{_WHOLE_PART}', 1) AS INT)")
 
 
-def parse_double(text: Column) -> Column:
+def parse_double(text: str) -> Column:
     """A finite decimal number, with or without an exponent."""
-    number = text.try_cast("double")
-    return F.when(text.rlike(DECIMAL_NUMBER) & (F.abs(number) < float("inf")), number)
+    number = f"try_cast({text} AS DOUBLE)"
+    return F.expr(f"CASE WHEN {text} RLIKE r'{DECIMAL_NUMBER}' AND abs({number}) < double('inf') THEN {number} END")
 
 
-def parse_boolean(text: Column) -> Column:
+def parse_boolean(text: str) -> Column:
     """A truth value in any case."""
-    word = fold_text(text)
-    return F.when(word.isin(*TRUE_WORDS, *FALSE_WORDS), word.isin(*TRUE_WORDS))
+    return F.expr(f"CASE WHEN {text} RLIKE r'{_TRUTH_VALUE}' THEN try_cast({text} AS BOOLEAN) END")
 
 
-def parse_timestamp(text: Column) -> Column:
+def parse_timestamp(text: str) -> Column:
     """An ISO date with optional time, fraction and offset. Midnight and UTC are the defaults."""
-    trimmed = F.trim(text)
-    completion = (
-        F.when(trimmed.rlike(rf"^{_DATE}{_TIME}\z"), "Z")
-        .when(trimmed.rlike(rf"^{_DATE}{_TIME}{_ZONE}\z"), "")
-        .when(trimmed.rlike(rf"^{_DATE}\z"), "T00:00:00Z")
-    )
-    return F.concat(trimmed, completion).try_cast("timestamp")
+    return F.expr(rf"""
+        try_cast(trim({text}) || CASE
+            WHEN {text} RLIKE r'^ *{_DATE}{_TIME} *\z' THEN 'Z'
+            WHEN {text} RLIKE r'^ *{_DATE}{_TIME}{_ZONE} *\z' THEN ''
+            WHEN {text} RLIKE r'^ *{_DATE} *\z' THEN 'T00:00:00Z'
+        END AS TIMESTAMP)""")
 
 
-def parse_date(text: Column) -> Column:
+def parse_date(text: str) -> Column:
     """An ISO date as written; a time of day after it is ignored."""
-    return F.regexp_extract(text, rf"^ *({_DATE})(?:[ T]|\z)", 1).try_cast("date")
+    return F.expr(rf"try_cast(regexp_extract({text}, r'^ *({_DATE})(?:[ T]|\z)', 1) AS DATE)")
 
 
-PARSERS: dict[str, Callable[[Column], Column]] = {
+PARSERS: dict[str, Callable[[str], Column]] = {
     "text": empty_as_null,
     "folded": fold_text,
     "int": parse_int,

@@ -25,23 +25,34 @@ NA_TOKENS = (
     "1.#QNAN",
     "-1.#QNAN",
 )
+_NA_LIST = ", ".join(f"'{token}'" for token in NA_TOKENS)
 
 
-def empty_as_null(text: Column) -> Column:
+def quoted(name: str) -> str:
+    """A column name as a SQL identifier, whatever characters it holds."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def empty_as_null(text: str) -> Column:
     """Null for empty text, as for an empty CSV field."""
-    return F.when(text != "", text)
+    return F.expr(f"nullif({text}, '')")
 
 
-def fold_text(text: Column) -> Column:
+def fold_text(text: str) -> Column:
     """Lower case without outer spaces. Empty text is null, but text of spaces only becomes empty."""
-    return F.lower(F.trim(empty_as_null(text)))
+    return F.expr(f"CASE WHEN {text} != '' THEN lower(trim({text})) END")
+
+
+def missing_sql(text: str) -> str:
+    """The SQL condition that a value is null or exactly one of the NA tokens."""
+    return f"coalesce({text}, '') IN ({_NA_LIST})"
 
 
-def is_missing(text: Column) -> Column:
-    """Whether a value is null or exactly one of the NA tokens."""
-    return text.isNull() | text.isin(*NA_TOKENS)
+def is_missing(*texts: str) -> Column:
+    """Whether any of the values is missing."""
+    return F.expr(" OR ".join(map(missing_sql, texts)))
 
 
-def name_list(names: Column) -> Column:
+def name_list(names: Column | str) -> Column:
     """An array of names as one sorted, bar-separated text."""
     return F.array_join(F.sort_array(names), "|")

@@ -76,8 +76,8 @@ def _move(edges: DataFrame, labels: DataFrame, total: int, seed: int) -> DataFra
         .groupBy("node", "community")
         .agg(F.sum("weight").alias("weight"), F.min("community_strength").alias("others"), F.max("strength").alias("strength"))
     )
-    gain = F.col("weight") - F.col("strength") * (F.col("others") / total)
-    chosen = materialize(first_per_key(options, ["node"], [gain.desc(), "community"]).select("node", "strength", "community"))
+    best_gain = f"weight - strength * (others / {total}) DESC, community"
+    chosen = materialize(first_per_key(options, ["node"], best_gain).select("node", "strength", "community"))
     strengths = chosen.groupBy("community").agg(F.sum("strength").alias("community_strength"))
     return materialize(lookup(chosen, strengths, "community", "inner"))
 

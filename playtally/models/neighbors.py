@@ -36,7 +36,7 @@ def similar_songs(songs: DataFrame, k: int = 5, curves: int = 8, block_size: int
         .groupBy("track_id", "similar_track_id")
         .agg(F.min("distance").alias("distance"))
     )
-    nearest = top_per_group(candidates, ["track_id"], ["distance", "similar_track_id"], k, "neighbor_rank")
+    nearest = top_per_group(candidates, ["track_id"], "distance, similar_track_id", k, "neighbor_rank")
     return nearest.select("track_id", "neighbor_rank", "similar_track_id", "distance")
 
 

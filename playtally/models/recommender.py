@@ -36,7 +36,7 @@ def recommend_tracks(plays: DataFrame, k: int = 10, prior_tracks: float = 10.0)
         .agg(F.max(F.col("weight") * F.col("share") + from_prior).alias("affinity"))
         .join(heard, ["user_id", "track_id"], "left_anti")
     )
-    best = top_per_group(candidates, ["user_id"], [F.desc("affinity"), "track_id"], k, "rec_rank")
+    best = top_per_group(candidates, ["user_id"], "affinity DESC, track_id", k, "rec_rank")
     score = F.col("affinity") / (F.col("count") + prior_tracks)
     return best.join(tastes.where(is_overall), "user_id").select("user_id", "rec_rank", "track_id", score.alias("score"))
 
@@ -50,6 +50,6 @@ def _charts(heard: DataFrame, scenes: DataFrame) -> DataFrame:
         .select("track_id", "listeners", F.explode(F.array(F.lit(OVERALL), "scene")).alias("chart"))
         .where(F.col("chart").isNotNull())
     )
-    ranked = materialize(rank_large_groups(entries, ["chart"], [F.desc("listeners"), "track_id"], "place"))
+    ranked = materialize(rank_large_groups(entries, ["chart"], "listeners", "track_id", "place"))
     totals = ranked.groupBy("chart").agg(F.sum("listeners").alias("total"))
     return materialize(lookup(ranked, totals, "chart", "inner").withColumn("share", F.col("listeners") / F.col("total")).drop("total"))

@@ -19,12 +19,12 @@ def song_loads(raw_songs: DataFrame, raw_updates: DataFrame) -> DataFrame:
 def first_copies(loads: DataFrame) -> DataFrame:
     """Each track as its earliest load had it, with the number of loads holding it in `stored_copies`."""
     counted = loads.withColumn("stored_copies", F.count("*").over(Window.partitionBy("track_id")))
-    return first_per_key(counted, ["track_id"], [F.asc_nulls_first("loaded_at")])
+    return first_per_key(counted, ["track_id"], "loaded_at NULLS FIRST")
 
 
 def latest_copies(loads: DataFrame) -> DataFrame:
     """Each track as its latest load has it."""
-    return first_per_key(loads, ["track_id"], [F.desc_nulls_last("loaded_at")])
+    return first_per_key(loads, ["track_id"], "loaded_at DESC NULLS LAST")
 
 
 def change_history(loads: DataFrame) -> DataFrame:

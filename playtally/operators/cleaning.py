@@ -2,8 +2,6 @@
 
 import datetime as dt
 from collections.abc import Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,8 +23,7 @@ from playtally.schemas import PLAYS, SONGS, USERS, Dataset
 
 def complete_rows(raw: DataFrame, dataset: Dataset) -> DataFrame:
     """Validate a raw dataset: demand all its columns and drop the rows that miss a value in one."""
-    incomplete = reduce(or_, (is_missing(F.col(name)) for name in dataset.columns))
-    return require_columns(raw, dataset.columns, dataset.name).where(~incomplete)
+    return require_columns(raw, dataset.columns, dataset.name).where(~is_missing(*dataset.columns))
 
 
 def typed_rows(raw: DataFrame, dataset: Dataset, keep: Sequence[str] = ()) -> DataFrame:
@@ -48,7 +45,7 @@ def rejected_plays(raw: DataFrame) -> DataFrame:
     A reason is `null_<column>` for an absent value and `bad_<column>` for one that does not parse.
     """
     faults = [
-        F.when(empty_as_null(F.col(name)).isNull(), f"null_{name}").when(PARSERS[rule](F.col(name)).isNull(), f"bad_{name}")
+        F.when(empty_as_null(name).isNull(), f"null_{name}").when(PARSERS[rule](name).isNull(), f"bad_{name}")
         for name, rule in PLAYS.rules.items()
     ]
     judged = normalize_column_names(raw).select("source_file", *PLAYS.columns, F.concat_ws(",", *faults).alias("reasons"))
@@ -61,10 +58,9 @@ def clean_songs(raw: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     The copy with the lowest numeric `id` wins; the other columns break ties, so row order never
     matters. A track whose winning copy has no title is dropped.
     """
-    songs = evaluate_once(typed_rows(raw, SONGS, per)).where(F.col("track_id").isNotNull())
-    order = [parse_int(F.col("id")).asc_nulls_last(), *map(F.asc_nulls_last, SONGS.columns)]
-    winners = first_per_key(songs, [*per, "track_id"], order)
-    return tag_record_type(winners.where(F.col("track_name").isNotNull()), SONGS.record_type)
+    songs = typed_rows(raw, SONGS, per).where("track_id IS NOT NULL").withColumn("row_no", parse_int("id"))
+    winners = first_per_key(songs, [*per, "track_id"], _nulls_last("row_no", *SONGS.columns)).drop("row_no")
+    return tag_record_type(winners.where("track_name IS NOT NULL"), SONGS.record_type)
 
 
 def clean_users(raw: DataFrame, run_date: dt.date | None = None, per: Sequence[str] = ()) -> DataFrame:
@@ -73,7 +69,10 @@ def clean_users(raw: DataFrame, run_date: dt.date | None = None, per: Sequence[s
     Rows without an id, name or sign-up date are dropped first. Of the rest, the earliest sign-up wins.
     """
     users = evaluate_once(typed_rows(raw, USERS, per)).dropna(subset=["user_id", "user_name", "created_at"])
-    order = [F.asc_nulls_last(name) for name in ("created_at", "user_name", "user_age", "user_country")]
-    winners = first_per_key(users, [*per, "user_id"], order)
+    winners = first_per_key(users, [*per, "user_id"], _nulls_last("created_at", "user_name", "user_age", "user_country"))
     aged = winners.withColumn("account_age_days", account_age_days("created_at", run_date))
     return tag_record_type(aged, USERS.record_type)
+
+
+def _nulls_last(*columns: str) -> str:
+    return ", ".join(f"{name} NULLS LAST" for name in columns)

@@ -3,16 +3,12 @@
 from collections import Counter
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtally.errors import ColumnError
 from playtally.functions.parsing import PARSERS
-
-
-def column_named(name: str) -> Column:
-    """The column with exactly this name, even if it holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+from playtally.functions.text import quoted
 
 
 def normalize_column_names(rows: DataFrame) -> DataFrame:
@@ -34,7 +30,7 @@ def require_columns(rows: DataFrame, required: Iterable[str], label: str) -> Dat
 
 def cast_columns(rows: DataFrame, rules: Mapping[str, str]) -> DataFrame:
     """Parse text columns by their rules. Values that do not parse become null."""
-    return rows.withColumns({name: PARSERS[rule](F.col(name)) for name, rule in rules.items()})
+    return rows.withColumns({name: PARSERS[rule](quoted(name)) for name, rule in rules.items()})
 
 
 def tag_record_type(rows: DataFrame, record_type: str) -> DataFrame:
@@ -52,4 +48,4 @@ def evaluate_once(rows: DataFrame) -> DataFrame:
 
     A filter on a parsed column is otherwise rewritten in terms of the raw text, which parses it again.
     """
-    return rows.select(F.inline(F.array(F.struct("*"))))
+    return rows.selectExpr("inline(array(struct(*)))")

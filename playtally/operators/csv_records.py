@@ -11,18 +11,18 @@ size, and `line_no`, which rises within the block.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtally.functions.csv_text import header_names, split_fields, toggles_quoting, unquote, without_carriage_return
-from playtally.functions.text import empty_as_null
+from playtally.functions.text import quoted
 from playtally.operators.columns import evaluate_once
 from playtally.operators.joins import lookup
 from playtally.scratch import materialize
 
 LINES_PER_BLOCK = 100_000
 
-_BLOCK = ["object_key", "block"]
+_POSITION = "struct(block, line_no) AS position"
 
 
 @dataclass(frozen=True)
@@ -36,19 +36,18 @@ class CsvFiles:
         """The `fields` of every data record, with values that are computed once per file from its `names`."""
         headers = self.headers.select("object_key", "header_position", *from_header)
         rows = lookup(self.records, headers, "object_key", "inner").where("position != header_position")
-        split = rows.withColumn("fields", split_fields(F.col("record")))
+        split = rows.selectExpr("*", f"{split_fields('record')} AS fields")
         return evaluate_once(split.drop("record", "position", "header_position"))
 
     def shared_columns(self, exact_names: bool = False) -> list[str]:
         """The names that every header has, in header order. There are no more than one header holds."""
-        files = self.headers.count()
         shared = (
-            self.headers.select(F.posexplode(F.array_distinct(_names(exact_names))).alias("index", "name"))
-            .groupBy("name")
-            .agg(F.count("*").alias("files"), F.min("index").alias("index"))
-            .where(F.col("files") == files)
+            self.headers.select(F.posexplode(F.array_distinct(_names(exact_names))))
+            .groupBy("col")
+            .agg(F.expr("min(pos) AS pos"), F.expr("count(*) AS files"))
+            .where(f"files = {self.headers.count()}")
         )
-        return [name for _, name in sorted(shared.select("index", "name").collect())]
+        return [name for _, name in sorted(shared.select("pos", "col").collect())]
 
     def select(self, columns: Sequence[str], exact_names: bool = False) -> DataFrame:
         """`object_key` and the named text columns of every data record, bound by each file's own header.
@@ -56,80 +55,81 @@ class CsvFiles:
         Header names are trimmed and lower-cased unless `exact_names` is set; the first of repeated names
         wins. Absent columns, empty fields and the fields that a short record lacks are null.
         """
-        wanted = F.lit(list(columns)).cast("array<string>")
-        places = F.transform(wanted, lambda name: F.array_position(_names(exact_names), name).cast("int") - 1)
-        values = [field_value(F.col("places")[index]).alias(name) for index, name in enumerate(columns)]
-        return evaluate_once(self.data(places.alias("places")).select("object_key", *values))
+        places = field_places(F.lit(list(columns)).cast("array<string>"), _names(exact_names))
+        values = [f"{field_value(f'places[{index}]')} AS {quoted(name)}" for index, name in enumerate(columns)]
+        return evaluate_once(self.data(places.alias("places")).selectExpr("object_key", *values))
 
 
-def field_value(index: Column) -> Column:
-    """The value at a zero-based index of `fields`; null if it is empty or out of range."""
-    return empty_as_null(unquote(F.get("fields", index)))
+def field_places(wanted: Column, names: Column | str) -> Column:
+    """The zero-based index of each wanted name among a header's names; -1 if it is absent."""
+    return F.transform(wanted, lambda name: F.array_position(names, name) - 1)
+
+
+def field_value(index: str) -> str:
+    """SQL for the value at a zero-based index of `fields`; null if it is empty or out of range."""
+    return unquote(f"get(fields, int({index}))")
 
 
 def content_lines(files: DataFrame) -> DataFrame:
     """The lines of files that are given whole in a `content` column, without a byte order mark."""
-    lines = F.split(F.regexp_replace("content", "^\ufeff", ""), "\n")
+    lines = F.split(F.regexp_replace("content", r"^\x{FEFF}", ""), "\n")
     numbered = files.select("object_key", F.posexplode(lines).alias("line_no", "line"))
-    return numbered.select("object_key", F.floor(F.col("line_no") / LINES_PER_BLOCK).alias("block"), "line_no", "line")
+    return numbered.selectExpr("object_key", f"line_no DIV {LINES_PER_BLOCK} AS block", "line_no", "line")
 
 
 def parse_lines(lines: DataFrame) -> CsvFiles:
     """Find each file's records and header. Empty lines are skipped; LF and CRLF both end a record."""
     # Positions depend on how the scan was split, so they are fixed before anything refers to them.
-    lines = materialize(lines.withColumn("toggles", toggles_quoting(F.col("line"))))
+    lines = materialize(lines.selectExpr("*", f"{toggles_quoting('line')} AS toggles"))
     if lines.where("toggles").isEmpty():
-        texts = lines.select("object_key", _position(), "line")
+        texts = lines.selectExpr("object_key", _POSITION, "line")
     else:
         texts = materialize(_rejoin_broken_records(lines))
-    records = texts.where(~F.col("line").isin("", "\r")).select(
-        "object_key", "position", without_carriage_return(F.col("line")).alias("record")
+    records = texts.where(r"line NOT IN ('', '\r')").selectExpr(
+        "object_key", "position", f"{without_carriage_return('line')} AS record"
     )
-    headers = records.groupBy("object_key").agg(
-        F.min("position").alias("header_position"), F.min_by("record", "position").alias("names")
+    headers = (
+        records.groupBy("object_key")
+        .agg(F.expr("min(struct(position, record)) AS first"))
+        .selectExpr("object_key", "first.position AS header_position", f"{header_names('first.record')} AS names")
     )
-    return CsvFiles(materialize(headers.withColumn("names", header_names(F.col("names")))), records)
+    return CsvFiles(materialize(headers), records)
 
 
 def _rejoin_broken_records(lines: DataFrame) -> DataFrame:
-    """Join the lines of records that hold a quoted line break. Files without one are not shuffled.
+    """Join the lines of records that hold a quoted line break.
 
     Within a file, the first and second line that toggle quoting enclose one such record, the third and
-    fourth the next, and so on. The toggles are counted per block and carried over between blocks.
+    fourth the next, and so on. The toggles are counted per block and carried over between blocks, so
+    no file is sorted whole, and blocks without such a record are not sorted at all.
     """
-    toggle = F.col("toggles").cast("int")
-    in_file = Window.partitionBy("object_key")
+    block = ["object_key", "block"]
     blocks = materialize(
-        lines.groupBy(*_BLOCK)
-        .agg(F.sum(toggle).alias("in_block"))
-        .select(
-            *_BLOCK,
-            (F.sum("in_block").over(in_file.orderBy("block")) - F.col("in_block")).alias("before_block"),
-            F.sum("in_block").over(in_file).alias("in_file"),
+        lines.groupBy(*block)
+        .agg(F.expr("count_if(toggles) AS in_block"))
+        .selectExpr(
+            "*",
+            "sum(in_block) OVER (PARTITION BY object_key ORDER BY block) - in_block AS before_block",
+            "sum(in_block) OVER (PARTITION BY object_key) AS in_file",
         )
-        .where("in_file > 0")
+        .where("in_block > 0 OR before_block % 2 = 1")
     )
-    seen = F.col("before_block") + F.sum(toggle).over(Window.partitionBy(*_BLOCK).orderBy("line_no"))
-    pair = F.ceil(F.col("seen") / 2)
-    enclosed = (F.col("toggles") | (F.col("seen") % 2 == 1)) & (pair * 2 <= F.col("in_file"))
+    seen = "before_block + count_if(toggles) OVER (PARTITION BY object_key, block ORDER BY line_no)"
+    enclosed = "if(seen % 2 = 1, seen < in_file, toggles)"
     paired = (
-        lines.join(blocks, _BLOCK)
-        .withColumn("seen", seen)
-        .select("object_key", _position(), "line", F.when(enclosed, pair).alias("pair"))
+        lines.join(blocks, block)
+        .selectExpr("*", f"{seen} AS seen")
+        .selectExpr("object_key", _POSITION, "line", f"if({enclosed}, (seen + 1) DIV 2, NULL) AS pair")
     )
-    in_order = F.sort_array(F.collect_list(F.struct("position", "line")))
     rejoined = (
         paired.where("pair IS NOT NULL")
         .groupBy("object_key", "pair")
-        .agg(F.min("position").alias("position"), F.array_join(in_order["line"], "\n").alias("line"))
+        .agg(F.expr("sort_array(collect_list(struct(position, line))) AS parts"))
+        .selectExpr("object_key", "parts[0].position AS position", r"array_join(parts.line, '\n') AS line")
     )
-    untouched = lines.join(blocks, _BLOCK, "left_anti").select("object_key", _position(), "line")
-    return paired.where("pair IS NULL").unionByName(rejoined).drop("pair").unionByName(untouched)
-
-
-def _position() -> Column:
-    return F.struct("block", "line_no").alias("position")
+    untouched = lines.join(blocks, block, "left_anti").selectExpr("object_key", _POSITION, "line")
+    return paired.where("pair IS NULL").drop("pair").unionByName(rejoined).unionByName(untouched)
 
 
 def _names(exact: bool) -> Column:
-    return F.col("names") if exact else F.transform("names", lambda name: F.lower(F.btrim(name, F.lit(" \t"))))
+    return F.expr("names" if exact else r"transform(names, name -> lower(btrim(name, ' \t')))")

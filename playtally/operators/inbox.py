@@ -5,7 +5,7 @@ A listing has `object_key`, `modified_at` and `size_bytes`, and for the header g
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtally.functions.csv_text import header_names
@@ -15,15 +15,8 @@ from playtally.operators.joins import lookup
 from playtally.operators.ranking import first_per_key
 from playtally.schemas import PLAYS
 
-
-def newest_first() -> list[Column]:
-    """Latest arrival first; ties go to the smallest key."""
-    return [F.desc("modified_at"), F.asc("object_key")]
-
-
-def oldest_first() -> list[Column]:
-    """Earliest arrival first; ties go to the smallest key."""
-    return [F.asc("modified_at"), F.asc("object_key")]
+NEWEST_FIRST = "modified_at DESC, object_key"
+OLDEST_FIRST = "modified_at, object_key"
 
 
 def csv_files(files: DataFrame) -> DataFrame:
@@ -33,12 +26,12 @@ def csv_files(files: DataFrame) -> DataFrame:
 
 def latest_file(files: DataFrame) -> DataFrame:
     """The most recently modified file; no row if there is none."""
-    return files.orderBy(*newest_first()).limit(1)
+    return files.orderBy(F.desc("modified_at"), "object_key").limit(1)
 
 
 def header_difference(files: DataFrame, expected: Sequence[str]) -> DataFrame:
     """Replace `first_line` by the arrays `missing` and `extras`. Names are compared as exact sets."""
-    names, wanted = header_names(F.col("first_line")), F.lit(list(expected))
+    names, wanted = F.expr(header_names("first_line")), F.lit(list(expected))
     differences = {"missing": F.array_except(wanted, names), "extras": F.array_except(names, wanted)}
     return files.withColumns(differences).drop("first_line")
 
@@ -48,8 +41,8 @@ def gate_headers(files: DataFrame, expected: Sequence[str] = tuple(PLAYS.columns
     return header_difference(files, expected).withColumns(
         {
             "ok": F.size("missing") + F.size("extras") == 0,
-            "missing": name_list(F.col("missing")),
-            "extras": name_list(F.col("extras")),
+            "missing": name_list("missing"),
+            "extras": name_list("extras"),
         }
     )
 
@@ -67,7 +60,7 @@ def screen(files: DataFrame, processed_names: DataFrame) -> DataFrame:
     return lookup(gated, known, "file_name").fillna({"known": False})
 
 
-def triage(files: DataFrame, processed_names: DataFrame, prefer: Sequence[Column] | None = None) -> DataFrame:
+def triage(files: DataFrame, processed_names: DataFrame, prefer: str = NEWEST_FIRST) -> DataFrame:
     """Give each play file the first `status` that applies.
 
     `ignored`: not a CSV file. `rejected`: wrong header. `archived`: its name was processed before.
@@ -79,7 +72,7 @@ def triage(files: DataFrame, processed_names: DataFrame, prefer: Sequence[Column
         .when(F.col("known"), "archived")
     )
     judged = screen(files, processed_names).withColumn("status", exclusion).drop("ok", "known")
-    chosen = first_per_key(judged.where(F.col("status").isNull()), ["file_name"], prefer or newest_first())
+    chosen = first_per_key(judged.where(F.col("status").isNull()), ["file_name"], prefer)
     status = F.coalesce("status", F.when(F.col("chosen"), "load").otherwise("superseded"))
     return _flag(judged, chosen, ["object_key"], "chosen").withColumn("status", status).drop("chosen")
 
@@ -97,7 +90,7 @@ def manifest(inbox: DataFrame, archive: DataFrame) -> DataFrame:
         "modified_at",
         "size_bytes",
     )
-    newest = first_per_key(files, ["area", "folder"], newest_first())
+    newest = first_per_key(files, ["area", "folder"], NEWEST_FIRST)
     return _flag(files, newest, ["area", "object_key"], "is_newest")
 
 

@@ -6,25 +6,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtally.functions.parsing import DECIMAL_NUMBER, WHOLE_NUMBER
-from playtally.functions.text import is_missing
-from playtally.operators.columns import column_named, evaluate_once
+from playtally.functions.text import missing_sql, quoted
+from playtally.operators.columns import evaluate_once
 from playtally.operators.csv_records import CsvFiles, field_value
 
+_KIND_OF_VALUE = rf"""CASE
+    WHEN {missing_sql("value")} THEN 'missing'
+    WHEN value RLIKE r'{WHOLE_NUMBER}' AND try_cast(value AS BIGINT) IS NOT NULL THEN 'whole'
+    WHEN value RLIKE r'{DECIMAL_NUMBER}' THEN 'decimal'
+    WHEN value RLIKE r'^(?i:true|false)\z' THEN 'truth'
+    ELSE 'text' END"""
+
+_TYPE_OF_COLUMN = """CASE
+    WHEN every(kind = 'whole') THEN 'bigint'
+    WHEN every(kind IN ('missing', 'whole', 'decimal')) THEN 'double'
+    WHEN every(kind IN ('missing', 'truth')) THEN 'boolean'
+    ELSE 'string' END"""
+
 
 def infer_types(cells: DataFrame, by: Sequence[str]) -> DataFrame:
     """`missing_values` and `inferred_type` of the `value` column in each group.
 
     Whole numbers are `bigint` only if none is missing, as in tools whose integers cannot be null.
     """
-    value = F.col("value")
-    missing = is_missing(value)
-    inferred = (
-        F.when(F.every(~missing & value.rlike(WHOLE_NUMBER) & value.try_cast("bigint").isNotNull()), "bigint")
-        .when(F.every(missing | value.rlike(DECIMAL_NUMBER)), "double")
-        .when(F.every(missing | value.rlike(r"^(?i:true|false)\z")), "boolean")
-        .otherwise("string")
+    return (
+        evaluate_once(cells.selectExpr(*by, f"{_KIND_OF_VALUE} AS kind"))
+        .groupBy(*by)
+        .agg(F.expr("count_if(kind = 'missing') AS missing_values"), F.expr(f"{_TYPE_OF_COLUMN} AS inferred_type"))
     )
-    return cells.groupBy(*by).agg(F.count_if(missing).alias("missing_values"), inferred.alias("inferred_type"))
 
 
 def file_column_types(files: CsvFiles) -> DataFrame:
@@ -32,21 +41,25 @@ def file_column_types(files: CsvFiles) -> DataFrame:
     column = ["object_key", "index"]
     cells = (
         files.data(F.size("names").alias("width"))
-        .withColumn("index", F.explode(F.sequence(F.lit(0), F.col("width") - 1)))
-        .select(*column, field_value(F.col("index")).alias("value"))
+        .selectExpr("*", "explode(sequence(0, width - 1)) AS index")
+        .selectExpr(*column, f"{field_value('index')} AS value")
     )
     return (
         files.headers.select("object_key", F.posexplode("names").alias("index", "column_name"))
-        .join(infer_types(evaluate_once(cells), column), column, "left")
+        .join(infer_types(cells, column), column, "left")
         .fillna({"missing_values": 0, "inferred_type": "string"})
-        .select("object_key", (F.col("index") + 1).alias("column_no"), "column_name", "missing_values", "inferred_type")
+        .selectExpr("object_key", "index + 1 AS column_no", "column_name", "missing_values", "inferred_type")
     )
 
 
 def with_inferred_types(text_rows: DataFrame) -> DataFrame:
     """Cast each text column to its inferred type, with NA tokens as nulls."""
-    columns = [column_named(name) for name in text_rows.columns]
+    columns = [quoted(name) for name in text_rows.columns]
     cells = text_rows.select(F.posexplode(F.array(*columns)).alias("index", "value"))
     type_at = dict(infer_types(cells, ["index"]).select("index", "inferred_type").collect())
-    typed = [F.when(~is_missing(text), text).cast(type_at.get(index, "string")) for index, text in enumerate(columns)]
-    return text_rows.select(*typed).toDF(*text_rows.columns)
+    return text_rows.selectExpr(
+        *[
+            f"cast(if({missing_sql(name)}, NULL, {name}) AS {type_at.get(index, 'string')}) AS {name}"
+            for index, name in enumerate(columns)
+        ]
+    )

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtally.session import shuffle_partitions
+from playtally.session import broadcast_threshold, estimated_bytes, shuffle_partitions
 
 HOT_KEY_SAMPLE = 0.01
 
@@ -20,7 +20,7 @@ def lookup(facts: DataFrame, dimension: DataFrame, key: str | Sequence[str], how
     `how` is `left`, `inner`, `left_semi` or `left_anti`.
     """
     key = [key] if isinstance(key, str) else list(key)
-    if fits_broadcast(dimension):
+    if estimated_bytes(dimension) <= broadcast_threshold(facts.sparkSession):
         return facts.join(F.broadcast(dimension), key, how)
     hot_keys = _hot_keys(facts, key)
     if hot_keys is None:
@@ -39,12 +39,6 @@ def lookup(facts: DataFrame, dimension: DataFrame, key: str | Sequence[str], how
     return salted(facts, one_salt).join(salted(dimension, every_salt), [*key, "_salt"], how).drop("_salt")
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size statistics put `rows` within `spark.sql.autoBroadcastJoinThreshold`."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
-
-
 def _hot_keys(facts: DataFrame, key: list[str]) -> DataFrame | None:
     """Hashes of the keys that would fill over half a shuffle partition, with the salts each needs.
 

@@ -48,17 +48,17 @@ def genre_play_counts(plays: DataFrame, songs: DataFrame) -> DataFrame:
 
 def rank_songs(song_counts: DataFrame) -> DataFrame:
     """Number all the titles of each day and genre, most played first and ties by name."""
-    return rank_large_groups(song_counts, GENRE_DAY, [F.desc("play_count"), "track_name"])
+    return rank_large_groups(song_counts, GENRE_DAY, "play_count", "track_name")
 
 
 def rank_genres(genre_counts: DataFrame) -> DataFrame:
     """Number the genres of each day, most played first and ties by name."""
-    return rank_within(genre_counts, ["day"], [F.desc("genre_count"), "track_genre"])
+    return rank_within(genre_counts, ["day"], "genre_count DESC, track_genre")
 
 
 def top_songs(song_counts: DataFrame, k: int = 3) -> DataFrame:
     """The `k` most played titles per day and genre, ties by name."""
-    return top_per_group(song_counts, GENRE_DAY, [F.desc("play_count"), "track_name"], k).drop("rank")
+    return top_per_group(song_counts, GENRE_DAY, "play_count DESC, track_name", k).drop("rank")
 
 
 def top_genres(genre_counts: DataFrame, k: int = 5) -> DataFrame:

@@ -20,14 +20,14 @@ def check_stream_headers(spark: SparkSession, folder: str) -> DataFrame:
 def header_faults(spark: SparkSession, folder: str) -> DataFrame:
     """The ways in which play headers differ from the expected one, with the number of files for each."""
     differences = inbox.header_difference(Tables(spark, folder).inbox().listing(), PLAYS.columns)
-    faults = [name_list(F.col(name)).alias(name) for name in ("missing", "extras")]
+    faults = [name_list(name).alias(name) for name in ("missing", "extras")]
     return differences.groupBy(*faults).agg(F.count("*").alias("files"))
 
 
 def header_columns(spark: SparkSession, folder: str) -> DataFrame:
     """The column names in the first line of every waiting file, in order."""
     files = Tables(spark, folder).inbox("").listing()
-    names = files.select("object_key", F.posexplode(header_names(F.col("first_line"))).alias("index", "column_name"))
+    names = files.select("object_key", F.posexplode(F.expr(header_names("first_line"))).alias("index", "column_name"))
     return names.select("object_key", (F.col("index") + 1).alias("column_no"), "column_name")
 
 
@@ -97,7 +97,7 @@ def distinct_plays(spark: SparkSession, folder: str) -> DataFrame:
 def latest_user_updates(spark: SparkSession, folder: str) -> DataFrame:
     """One row per updated user: that of their latest delivery."""
     updates = cleaning.clean_users(Tables(spark, folder)["user_updates"], per=["loaded_at"])
-    return first_per_key(updates, ["user_id"], [F.desc("loaded_at")]).select(*USERS.columns, "loaded_at")
+    return first_per_key(updates, ["user_id"], "loaded_at DESC").select(*USERS.columns, "loaded_at")
 
 
 def first_song_copies(spark: SparkSession, folder: str) -> DataFrame:

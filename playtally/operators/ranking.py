@@ -1,40 +1,38 @@
-"""Numbering rows within groups, and keeping the first few of each."""
+"""Numbering rows within groups, and keeping the first few of each. An `order` is the text of an ORDER BY."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtally.scratch import materialize
 
-Ordering = Sequence[Column | str]
 
-
-def rank_within(rows: DataFrame, group: Sequence[str], order: Ordering, rank: str = "rank") -> DataFrame:
+def rank_within(rows: DataFrame, group: Sequence[str], order: str, rank: str = "rank") -> DataFrame:
     """Number each group's rows from 1, sharing no number. Meant for groups of bounded size."""
-    return rows.withColumn(rank, F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
+    return rows.selectExpr("*", f"row_number() OVER (PARTITION BY {', '.join(group)} ORDER BY {order}) AS {rank}")
 
 
-def top_per_group(rows: DataFrame, group: Sequence[str], order: Ordering, k: int, rank: str = "rank") -> DataFrame:
+def top_per_group(rows: DataFrame, group: Sequence[str], order: str, k: int, rank: str = "rank") -> DataFrame:
     """The first `k` rows of each group, with their rank.
 
     Spark applies the limit in every task before the shuffle, so a group may be of any size.
     """
-    return rank_within(rows, group, order, rank).where(F.col(rank) <= k)
+    return rank_within(rows, group, order, rank).where(f"{rank} <= {k:d}")
 
 
-def first_per_key(rows: DataFrame, key: Sequence[str], order: Ordering) -> DataFrame:
+def first_per_key(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
     """One row per key: the first in `order`."""
     return top_per_group(rows, key, order, 1, "_rank").drop("_rank")
 
 
-def rank_large_groups(rows: DataFrame, group: Sequence[str], order: Ordering, rank: str = "rank") -> DataFrame:
-    """Number all rows of groups too large for one task.
+def rank_large_groups(rows: DataFrame, group: Sequence[str], count: str, name: str, rank: str = "rank") -> DataFrame:
+    """Number all rows of groups too large for one task, highest `count` first and ties by `name`.
 
     The rows are cut into sorted ranges; a row's rank is its place in its range plus the group's rows
     in earlier ranges.
     """
-    ranged = materialize(rows.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id()))
+    ranged = materialize(rows.repartitionByRange(*group, F.desc(count), name).withColumn("_range", F.spark_partition_id()))
     so_far = Window.partitionBy(*group).orderBy("_range")
     offsets = (
         ranged.groupBy(*group, "_range")
@@ -42,7 +40,7 @@ def rank_large_groups(rows: DataFrame, group: Sequence[str], order: Ordering, ra
         .select(*group, "_range", (F.sum("count").over(so_far) - F.col("count")).alias("_offset"))
     )
     return (
-        rank_within(ranged, [*group, "_range"], order, rank)
+        rank_within(ranged, [*group, "_range"], f"{count} DESC, {name}", rank)
         .join(offsets, [*group, "_range"])
         .withColumn(rank, F.col(rank) + F.col("_offset"))
         .drop("_range", "_offset")

@@ -18,22 +18,22 @@ def with_following_plays(plays: DataFrame, horizon_seconds: int, count: int = 1)
     A struct holds `track_id` and `gap_micros`. It is null unless that play starts within the horizon.
     Plays are sorted per listener and stretch of time, and each stretch also sees the start of the next.
     """
-    slot = time_slot("listen_time", horizon_seconds)
-    own, previous = (F.floor((slot - back) / HORIZONS_PER_STRETCH) for back in (0, 1))
-    in_stretch = Window.partitionBy("user_id", "stretch").orderBy("listen_time", "track_id")
+    stretch_seconds = HORIZONS_PER_STRETCH * horizon_seconds
+    own_stretch = time_slot("listen_time", stretch_seconds)
+    first_stretch_to_see_it = time_slot("listen_time", stretch_seconds, shift_seconds=horizon_seconds)
 
     def following(offset: int) -> Column:
-        gap = micros_between("listen_time", F.lead("listen_time", offset).over(in_stretch))
-        track = F.lead("track_id", offset).over(in_stretch)
-        play = F.struct(track.alias("track_id"), gap.alias("gap_micros"))
-        return F.when(gap <= horizon_seconds * MICROS_PER_SECOND, play)
+        in_stretch = "OVER (PARTITION BY user_id, stretch ORDER BY listen_time, track_id)"
+        gap = f"unix_micros(lead(listen_time, {offset}) {in_stretch}) - unix_micros(listen_time)"
+        play = f"struct(lead(track_id, {offset}) {in_stretch} AS track_id, {gap} AS gap_micros)"
+        return F.expr(f"if({gap} <= {horizon_seconds * MICROS_PER_SECOND}, {play}, NULL)")
 
     return (
         plays.select(*PLAY_KEY)
         .distinct()
-        .withColumn("stretch", F.explode(F.sequence(previous, own)))
+        .withColumn("stretch", F.explode(F.sequence(first_stretch_to_see_it, own_stretch)))
         .withColumns({f"next_{offset}": following(offset) for offset in range(1, count + 1)})
-        .where(F.col("stretch") == own)
+        .where(F.col("stretch") == own_stretch)
         .drop("stretch")
     )
 

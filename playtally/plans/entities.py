@@ -34,7 +34,7 @@ def load_dimensions(table: KeyedTable, songs: DataFrame, users: DataFrame) -> No
     """
     items = dimension_entities(songs, users)
     if "loaded_at" in items.columns:
-        items = first_per_key(items, ["uuid"], [F.desc_nulls_last("loaded_at")])
+        items = first_per_key(items, ["uuid"], "loaded_at DESC NULLS LAST")
     table.upsert(items)
 
 

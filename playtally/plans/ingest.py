@@ -3,6 +3,7 @@
 import datetime as dt
 import logging
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from playtally.plans.publish import publish_stale_days
 from playtally.plans.transform import raw_plays, refresh_dimension
 from playtally.schemas import PLAYS, SONGS, USERS, Dataset
 from playtally.scratch import materialize, scratch_scope
+from playtally.session import concurrently
 from playtally.sources.inbox import FolderInbox, Inbox
 from playtally.sources.lake import Lake
 from playtally.sources.play_store import PlayStore
@@ -44,11 +46,14 @@ def run_ingest(
         raise ValueError(f"stop_after must be one of {', '.join(STAGES)}")
     lake = Lake(root)
     store = PlayStore(spark, lake.processed(PLAYS))
+
+    def store_plays() -> tuple[DataFrame, list[str]]:
+        claimed = claim_files(spark, lake, run_date)
+        return claimed, store.add(clean_plays(raw_plays(FolderInbox(spark, root), claimed)))
+
     with scratch_scope(spark):
-        for dataset in dimensions:
-            refresh_dimension(spark, lake, dataset, run_date)
-        files = claim_files(spark, lake, run_date)
-        days = store.add(clean_plays(raw_plays(FolderInbox(spark, root), files)))
+        store_dimensions = [partial(refresh_dimension, spark, lake, dataset, run_date) for dataset in dimensions]
+        files, days = concurrently(spark, store_plays, *store_dimensions)[0]
         log.info("Stored plays of %d days", len(days))
         if stop_after == "store":
             return 0

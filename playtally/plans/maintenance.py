@@ -24,7 +24,7 @@ def compact_plays(spark: SparkSession, source: str, target: str) -> DataFrame:
     if inner.startswith(outer):
         raise InputError(f"The compacted copy {target} must lie apart from its source {source}")
     plays = spark.read.option("mergeSchema", True).parquet(source).withColumn("day", event_day("listen_time"))
-    write_by_day(plays, target, "overwrite")
+    write_by_day(plays, target, "overwrite", above=["origin"] if "origin" in plays.columns else [])
     return read_table(spark, target, plays.schema)
 
 
@@ -35,7 +35,7 @@ def quarantine_plays(raw: DataFrame, path: str) -> DataFrame:
 
 def import_without_repeats(store: PlayStore, history: DataFrame) -> None:
     """Take over each distinct play of an earlier store once, under the first name among its files."""
-    store.import_history(first_per_key(filter_record_type(history, PLAYS.record_type), PLAY_KEY, ["source_file"]))
+    store.import_history(first_per_key(filter_record_type(history, PLAYS.record_type), PLAY_KEY, "source_file"))
 
 
 def append_song_loads(raw: DataFrame, path: str) -> DataFrame:

@@ -6,14 +6,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playtally.operators import catalog
-from playtally.operators.cleaning import clean_songs, clean_users
+from playtally.operators import catalog, cleaning
 from playtally.operators.enrichment import dated_plays, with_song
 from playtally.operators.items import item_attributes, kpi_items
 from playtally.operators.kpis import GENRE_DAY, TOP_GENRES, TOP_SONGS
 from playtally.plans import entities, ingest, maintenance, publish, validate
 from playtally.schemas import DATASETS, PLAYS, SONGS
 from playtally.scratch import materialize, new_folder
+from playtally.session import concurrently
 from playtally.sources.csv import read_written_csv
 from playtally.sources.lake import Lake
 from playtally.sources.parquet import write_snapshot
@@ -51,19 +51,19 @@ def validate_datasets(spark: SparkSession, folder: str) -> DataFrame:
     return reduce(DataFrame.unionByName, texts)
 
 
-def store_clean_plays(spark: SparkSession, folder: str) -> DataFrame:
+def clean_streams(spark: SparkSession, folder: str) -> DataFrame:
     """Clean the raw plays into a play store."""
     store = PlayStore(spark, new_folder(spark, "plays"))
     store.add(Tables(spark, folder).new_plays())
     return as_cleaned(store.delivered())
 
 
-def store_clean_songs(spark: SparkSession, folder: str) -> DataFrame:
+def clean_songs(spark: SparkSession, folder: str) -> DataFrame:
     """Clean the raw catalogue into one stored row per track."""
     return write_snapshot(Tables(spark, folder).songs(), new_folder(spark, "songs"))
 
 
-def store_clean_users(spark: SparkSession, folder: str) -> DataFrame:
+def clean_users(spark: SparkSession, folder: str) -> DataFrame:
     """Clean the raw accounts into one stored row per user."""
     return write_snapshot(Tables(spark, folder).users(), new_folder(spark, "users"))
 
@@ -92,8 +92,11 @@ def incremental_kpi_refresh(spark: SparkSession, folder: str) -> DataFrame:
     tables, lake = Tables(spark, folder), Lake(new_folder(spark, "refresh"))
     store, serving = PlayStore(spark, lake.processed(PLAYS)), ServingTable(spark, lake.serving())
     songs = write_snapshot(tables.songs(), lake.processed(SONGS))
-    store.import_history(tables["play_history"])
-    publish.publish(serving, tables.plays(), songs)
+    concurrently(
+        spark,
+        lambda: store.import_history(tables["play_history"]),
+        lambda: publish.publish(serving, tables.plays(), songs),
+    )
     return publish.merge_batch(serving, store, songs, tables.new_plays())
 
 
@@ -119,8 +122,8 @@ def load_dimension_entities(spark: SparkSession, folder: str) -> DataFrame:
     entities.load_dimensions(table, tables.songs(), tables.users())
     entities.load_dimensions(
         table,
-        clean_songs(tables["song_updates"], per=["loaded_at"]),
-        clean_users(tables["user_updates"], EXPORT_DATE, per=["loaded_at"]),
+        cleaning.clean_songs(tables["song_updates"], per=["loaded_at"]),
+        cleaning.clean_users(tables["user_updates"], EXPORT_DATE, per=["loaded_at"]),
     )
     song_columns = ["track_name", "track_genre", "popularity"]
     user_columns = ["user_name", "user_age", "user_country", "created_at"]

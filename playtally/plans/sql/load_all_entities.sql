@@ -1,3 +1,3 @@
 SELECT uuid, record_type, user_id::BIGINT AS user_id, track_id, track_name, user_name FROM ${dimension_items}
 UNION ALL BY NAME
-SELECT uuid, record_type, user_id, track_id, max(listen_time) AS listen_time FROM ${clean_plays} GROUP BY ALL
+SELECT uuid, record_type, user_id, track_id, max(listen_time) AS listen_time FROM ${clean_streams} GROUP BY ALL

@@ -1,6 +1,7 @@
 """The cleaning job: from CSV to the three processed tables."""
 
 import datetime as dt
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from playtally.operators.cleaning import clean_plays, clean_songs, clean_users
 from playtally.plans.validate import run_validation
 from playtally.schemas import PLAYS, SONGS, USERS, Dataset
 from playtally.scratch import scratch_scope
+from playtally.session import concurrently
 from playtally.sources.csv import read_csv, read_written_csv
 from playtally.sources.inbox import Inbox
 from playtally.sources.lake import Lake
@@ -27,11 +29,13 @@ def run_transform(spark: SparkSession, plays_path: str, root: str, run_date: dt.
     so a retry stores nothing twice.
     """
     lake = Lake(root)
-    with scratch_scope(spark):
+
+    def store_plays() -> None:
         raw = read_csv(spark, plays_path, exact_names=False, name_column="source_file")
         PlayStore(spark, lake.processed(PLAYS)).add(clean_plays(raw))
-    for dataset in (SONGS, USERS):
-        store_dimension(spark, lake, dataset, run_date)
+
+    with scratch_scope(spark):
+        concurrently(spark, store_plays, *[partial(store_dimension, spark, lake, each, run_date) for each in (SONGS, USERS)])
 
 
 def store_dimension(spark: SparkSession, lake: Lake, dataset: Dataset, run_date: dt.date | None = None) -> None:

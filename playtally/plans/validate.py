@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally import storage
-from playtally.functions.text import is_missing, name_list
+from playtally.functions.text import missing_sql, name_list
 from playtally.operators.cleaning import complete_rows
-from playtally.operators.csv_records import field_value
+from playtally.operators.csv_records import field_places, field_value
 from playtally.operators.inbox import csv_files
 from playtally.schemas import DATASETS, Dataset
 from playtally.scratch import scratch_scope
@@ -43,10 +43,9 @@ def inbox_report(inbox: Inbox) -> DataFrame:
     files = csv_files(inbox.listing()).where(required.isNotNull())
     parsed = inbox.parse(files)
 
-    places = F.transform(required, lambda name: F.array_position("names", name).cast("int") - 1)
-    incomplete = F.exists("places", lambda place: is_missing(field_value(place)))
+    incomplete = F.expr(f"exists(places, place -> {missing_sql(field_value('place'))})")
     counts = (
-        parsed.data(places.alias("places"))
+        parsed.data(field_places(required, "names").alias("places"))
         .groupBy("object_key")
         .agg(F.count("*").alias("records_read"), F.count_if(~incomplete).alias("records_kept"))
     )

@@ -73,7 +73,7 @@ def top_genres_by_country(plays: DataFrame, songs: DataFrame, users: DataFrame,
         .repartition("week_start")
         .withColumns({"share": share, "lift": share / (weekly_plays("track_genre") / weekly_plays())})
     )
-    top = top_per_group(shares, ["week_start", "user_country"], [F.desc("plays"), "track_genre"], size, "genre_rank")
+    top = top_per_group(shares, ["week_start", "user_country"], "plays DESC, track_genre", size, "genre_rank")
     return top.select("week_start", "user_country", "track_genre", "genre_rank", "plays", "share", "lift")
 
 

@@ -18,7 +18,7 @@ def weekly_chart(plays: DataFrame, songs: DataFrame, size: int = 100) -> DataFra
     counts = plays.groupBy(week_start("day").alias("week_start"), "track_id").agg(
         F.count("*").alias("plays"), F.count_distinct("user_id").alias("listeners")
     )
-    chart = top_per_group(counts, ["week_start"], [F.desc("plays"), "track_id"], size, "chart_position")
+    chart = top_per_group(counts, ["week_start"], "plays DESC, track_id", size, "chart_position")
     chart_run = Window.partitionBy("track_id").orderBy(F.unix_date("week_start"))
     return fill_unknowns(chart.join(songs, "track_id", "left")).select(
         "week_start",
@@ -44,7 +44,7 @@ def trending_tracks(plays: DataFrame, size: int = 20) -> DataFrame:
         .withColumn("prior_listeners", F.coalesce(F.sum("listeners").over(week_before), F.lit(0)))
         .withColumn("growth", 7 * F.col("listeners") / (F.col("prior_listeners") + 7))
     )
-    top = top_per_group(audiences, ["day"], [F.desc("growth"), F.desc("listeners"), "track_id"], size, "trend_rank")
+    top = top_per_group(audiences, ["day"], "growth DESC, listeners DESC, track_id", size, "trend_rank")
     return top.select("day", "track_id", "trend_rank", "listeners", "prior_listeners", "growth")
 
 
@@ -63,7 +63,7 @@ def top_artists(plays: DataFrame, songs: DataFrame, size: int = 10) -> DataFrame
         .agg(F.sum("count").alias("plays"), F.count("*").alias("tracks"))
     )
     # At most `size` rows per calendar day, however many plays there are.
-    winners = F.broadcast(top_per_group(totals, ["day"], [F.desc("plays"), "artist"], size, "artist_rank"))
+    winners = F.broadcast(top_per_group(totals, ["day"], "plays DESC, artist", size, "artist_rank"))
     return (
         lookup(plays, credits, "track_id", "inner")
         .join(winners, ["day", "artist"])

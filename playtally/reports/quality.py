@@ -16,12 +16,12 @@ from playtally.schemas import PLAY_KEY, PLAYS, SONGS, USERS, Dataset
 
 def file_load_audit(raw_plays: DataFrame) -> DataFrame:
     """For each delivered file: its rows split into rejected, repeated and kept, and the times it covers."""
-    sound = F.col("user_id").isNotNull() & F.col("track_id").isNotNull()
-    kept_time = F.when(sound, F.col("listen_time"))
+    kept_time = F.col("kept_time")
     return (
         typed_rows(raw_plays, PLAYS, ["source_file"])
         .groupBy("source_file", *PLAY_KEY)
         .count()
+        .withColumn("kept_time", F.expr("if(user_id IS NULL OR track_id IS NULL, NULL, listen_time)"))
         .groupBy("source_file")
         .agg(
             F.sum("count").alias("rows_read"),
@@ -30,7 +30,7 @@ def file_load_audit(raw_plays: DataFrame) -> DataFrame:
             F.count(kept_time).alias("rows_kept"),
             F.min(kept_time).alias("first_listen"),
             F.max(kept_time).alias("last_listen"),
-            F.count_distinct(event_day(kept_time)).alias("days_touched"),
+            F.count_distinct(event_day("kept_time")).alias("days_touched"),
         )
     )
 
@@ -41,12 +41,12 @@ def column_profile(raw: DataFrame, dataset: Dataset) -> DataFrame:
     Values are counted first, so each distinct one is parsed only once.
     """
     value, rule = F.col("value"), F.lit(list(dataset.rules.values()))[F.col("index")]
-    fails_rule = F.coalesce(*[F.when(rule == name, PARSERS[name](value).isNull()) for name in sorted(set(dataset.rules.values()))])
+    fails_rule = F.coalesce(*[F.when(rule == name, PARSERS[name]("value").isNull()) for name in sorted(set(dataset.rules.values()))])
     conditions = {
         "total_rows": F.lit(True),
         "null_values": value.isNull(),
-        "na_values": value.isNotNull() & is_missing(value),
-        "unparseable_values": ~is_missing(value) & fails_rule,
+        "na_values": value.isNotNull() & is_missing("value"),
+        "unparseable_values": ~is_missing("value") & fails_rule,
     }
     counts = raw.select(F.posexplode(F.array(*dataset.columns)).alias("index", "value")).groupBy("index", "value").count()
     # An empty dataset still reports each of its columns.

@@ -9,8 +9,10 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from playtally import storage
+from playtally.session import estimated_bytes
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SMALLEST_PARTITION_BYTES = 1 << 20
 
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
@@ -34,12 +36,14 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a Parquet table and read from there.
 
-    This cuts the lineage, and joins on the result are planned from its real size, not an estimate.
+    This cuts the lineage, and later steps are planned from the real size, not an estimate. A table smaller
+    than Spark's smallest shuffle partition is read as one partition, which spares those steps their shuffles.
     """
     spark = rows.sparkSession
     path = storage.join(_scope_folder.get() or shared_folder(spark), f"table-{uuid.uuid4().hex}")
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    return table.coalesce(1) if estimated_bytes(table) < SMALLEST_PARTITION_BYTES else table
 
 
 @contextmanager

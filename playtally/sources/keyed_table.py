@@ -4,7 +4,6 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from playtally import storage
@@ -44,7 +43,7 @@ class KeyedTable:
             return snapshot
         reader = self.spark.read.schema(f"{self.schema}, deleted boolean, version int").option("basePath", self.path)
         changes = reader.parquet(*map(self._folder, range(whole + 1, latest + 1)))
-        return self._apply(snapshot, first_per_key(changes, self.key, [F.desc("version")]))
+        return self._apply(snapshot, first_per_key(changes, self.key, "version DESC"))
 
     def upsert(self, rows: DataFrame, delete: DataFrame | None = None) -> None:
         """Insert or replace whole rows, and remove the keys in `delete`. No key may be given twice.
@@ -61,15 +60,15 @@ class KeyedTable:
 
     def _apply(self, snapshot: DataFrame, changes: DataFrame) -> DataFrame:
         unchanged = snapshot.join(changes.select(*self.key), list(self.key), "left_anti")
-        return changes.where(~F.col("deleted")).select(*snapshot.columns).unionByName(unchanged)
+        return changes.where("NOT deleted").select(*snapshot.columns).unionByName(unchanged)
 
     def _conform(self, rows: DataFrame, deleted: bool) -> DataFrame:
         given = set(rows.columns)
         columns = [
-            (F.col(field.name) if field.name in given else F.lit(None)).cast(field.dataType).alias(field.name)
+            f"cast({field.name if field.name in given else 'NULL'} AS {field.dataType.simpleString()}) AS {field.name}"
             for field in StructType.fromDDL(self.schema)
         ]
-        return rows.select(*columns, F.lit(deleted).alias("deleted"))
+        return rows.selectExpr(*columns, f"{deleted} AS deleted")
 
     def _folder(self, version: int) -> str:
         return storage.join(self.path, f"version={version}")

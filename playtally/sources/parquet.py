@@ -32,13 +32,15 @@ def append_absent(rows: DataFrame, path: str, key: Sequence[str]) -> DataFrame:
     return read_table(spark, path, rows.schema)
 
 
-def write_by_day(plays: DataFrame, path: str, mode: str) -> None:
-    """Write one folder per `day`, in few files that are ordered by `source_file`.
+def write_by_day(plays: DataFrame, path: str, mode: str, above: Sequence[str] = ()) -> None:
+    """Write one folder per `day`, inside folders for the columns `above`, in few files each.
 
     Rebalancing gives a quiet day one file and splits a busy day over as many tasks as its size needs.
+    Rows are ordered by `source_file`, if they have it, so that readers can skip the other deliveries.
     """
-    ordered = plays.hint("rebalance", "day").sortWithinPartitions("day", "source_file")
-    ordered.write.mode(mode).partitionBy("day").parquet(path)
+    folders = [*above, "day"]
+    order = [*folders, "source_file"] if "source_file" in plays.columns else folders
+    plays.hint("rebalance", "day").sortWithinPartitions(*order).write.mode(mode).partitionBy(*folders).parquet(path)
 
 
 def read_days(spark: SparkSession, path: str, schema: str, days: Collection[str] | None) -> DataFrame:

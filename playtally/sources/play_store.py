@@ -46,7 +46,7 @@ class PlayStore:
         Only the batch's days are compared.
         """
         if once_across_files:
-            plays = first_per_key(plays, PLAY_KEY, ["source_file"])
+            plays = first_per_key(plays, PLAY_KEY, "source_file")
         with scratch_scope(self.spark):
             batch = materialize(_for_storage(plays))
             days, first_file, last_file = batch.agg(

@@ -14,5 +14,5 @@ def read_song_labels(spark: SparkSession, path: str) -> DataFrame:
     If loads were appended, a track's first stored copy counts, so that no play is ever multiplied.
     """
     stored = spark.read.schema(LABEL_SCHEMA).parquet(path).select("*", "_metadata.file_path", "_metadata.row_index")
-    first = first_per_key(stored, ["track_id"], [F.asc_nulls_first("loaded_at"), "file_path", "row_index"])
+    first = first_per_key(stored, ["track_id"], "loaded_at NULLS FIRST, file_path, row_index")
     return first.select("track_id", "track_name", F.lower("track_genre").alias("track_genre"))

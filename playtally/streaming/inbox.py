@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from playtally import storage
 from playtally.functions.paths import ARCHIVE_PREFIX, INBOX_PREFIX
 from playtally.operators.cleaning import clean_plays
-from playtally.operators.inbox import archived_names, oldest_first, triage
+from playtally.operators.inbox import OLDEST_FIRST, archived_names, triage
 from playtally.plans.archive import FILE_IDENTITY
 from playtally.plans.transform import raw_plays
 from playtally.schemas import PLAYS
@@ -60,7 +60,7 @@ def load_arrivals(root: str, files: DataFrame) -> None:
     ledger = read_ledger(spark, root)
     is_load = F.col("status") == "load"
     taken = archived_names(list_files(spark, root, ARCHIVE_PREFIX)).unionByName(ledger.where(is_load).select("file_name"))
-    verdicts = materialize(triage(files.join(ledger, FILE_IDENTITY, "left_anti"), materialize(taken), oldest_first()))
+    verdicts = materialize(triage(files.join(ledger, FILE_IDENTITY, "left_anti"), materialize(taken), OLDEST_FIRST))
 
     records = raw_plays(FolderInbox(spark, root), verdicts.where(is_load))
     plays = materialize(clean_plays(records))
