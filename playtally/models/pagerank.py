@@ -12,12 +12,12 @@ STEPS_PER_CHECK = 8
 
 
 def track_pagerank(
-    plays: DataFrame, damping: float = 0.85, tolerance: float = 1e-7, edges_per_shard: int = 100_000
+    plays: DataFrame, damping: float = 0.85, tolerance: float = 1e-7, edges_per_task: int = 250_000
 ) -> DataFrame:
     """The PageRank `score` and `out_degree` of every played track, with transitions as weighted edges.
 
     Iteration ends when no score is expected to move by more than `tolerance` of itself. The edges are
-    partitioned once and stay put; a hit with more than `edges_per_shard` successors is split over tasks.
+    partitioned once and stay put; a hit with more than `edges_per_task` successors is split into shards.
     """
     pairs = materialize(transition_counts(plays))
     leaving = pairs.groupBy("track_id").agg(F.count("*").alias("out_degree"), F.sum("transitions").alias("leaving"))
@@ -26,15 +26,15 @@ def track_pagerank(
         .distinct()
         .join(leaving, "track_id", "left")
         .fillna(0)
-        .withColumn("shards", F.floor(F.col("out_degree") / edges_per_shard) + 1)
-        .withColumn("node", F.monotonically_increasing_id())
+        .selectExpr("*", f"out_degree DIV {edges_per_task} + 1 AS shards", "monotonically_increasing_id() AS node")
     )
-    size, most_shards = tracks.agg(F.count("*"), F.max("shards")).first()
-    if size == 0:
+    edge_count, most_shards = tracks.agg(F.sum(F.col("out_degree") + 1), F.max("shards")).first()
+    if edge_count is None:
         return tracks.select("track_id", "out_degree", F.lit(0.0).alias("score"))
 
     placement = ["node", "shard"] if most_shards > 1 else ["node"]
-    edges = _edges(pairs, tracks).repartition(shuffle_partitions(plays.sparkSession), *placement).persist()
+    tasks = shuffle_partitions(plays.sparkSession) if edge_count > edges_per_task else 1
+    edges = _edges(pairs, tracks).repartition(tasks, *placement).persist()
     try:
         ranks, total = _iterate(edges, tracks, placement, damping, tolerance)
     finally:
@@ -45,14 +45,10 @@ def track_pagerank(
 def _edges(pairs: DataFrame, tracks: DataFrame) -> DataFrame:
     """Edges from `node` to `target`. A weightless loop on each track keeps those without inflow in play."""
     targets = tracks.selectExpr("track_id AS next_track_id", "node AS target", "shards AS target_shards")
-    links = lookup(lookup(pairs, tracks, "track_id", "inner"), targets, "next_track_id", "inner").select(
-        "node",
-        F.pmod(F.xxhash64("target"), "shards").alias("shard"),
-        "target",
-        "target_shards",
-        (F.col("transitions") / F.col("leaving")).alias("probability"),
+    links = lookup(lookup(pairs, tracks, "track_id", "inner"), targets, "next_track_id", "inner").selectExpr(
+        "node", "pmod(xxhash64(target), shards) AS shard", "target", "target_shards", "transitions / leaving AS share"
     )
-    return links.union(tracks.select("node", F.lit(0), "node", "shards", F.lit(0.0)))
+    return links.union(tracks.selectExpr("node", "0", "node", "shards", "0D"))
 
 
 def _iterate(
@@ -64,28 +60,21 @@ def _iterate(
     updated at each check and not at each step.
     """
     shrinkage = damping**STEPS_PER_CHECK
-    ranks = tracks.withColumns({"rank": F.lit(1.0), "change": F.lit(float("inf"))})
+    not_passed_on = f"rank * if(out_degree = 0, 1, {1 - damping}D)"
+    ranks = tracks.selectExpr("*", "1D AS rank", "double('inf') AS change")
     while True:
-        not_passed_on = F.col("rank") * F.when(F.col("out_degree") == 0, 1.0).otherwise(1 - damping)
-        total, jump, change = ranks.agg(F.sum("rank"), F.avg(not_passed_on), F.max("change")).first()
+        total, jump, change = ranks.selectExpr("sum(rank)", f"avg({not_passed_on})", "max(change)").first()
         if change * shrinkage / (1 - shrinkage) <= tolerance:
             return ranks, total
-        moved = ranks
+        moved = ranks.select("node", "rank", "shards")
         for _ in range(STEPS_PER_CHECK):
-            moved = _step(edges, moved, placement, damping, jump)
-        compared = moved.select("node", "rank").join(ranks.withColumnRenamed("rank", "earlier"), "node")
-        ranks = materialize(compared.withColumn("change", F.abs(1 - F.col("earlier") / F.col("rank"))).drop("earlier"))
+            moved = _step(edges, moved, placement, f"{jump}D + {damping}D * sum(rank * share)")
+        compared = moved.selectExpr("node", "rank AS moved").join(ranks, "node")
+        ranks = materialize(compared.selectExpr(*tracks.columns, "moved AS rank", "abs(1 - rank / moved) AS change"))
 
 
-def _step(edges: DataFrame, ranks: DataFrame, placement: list[str], damping: float, jump: float) -> DataFrame:
+def _step(edges: DataFrame, ranks: DataFrame, placement: list[str], new_rank: str) -> DataFrame:
     if "shard" in placement:
-        ranks = ranks.withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
-    return (
-        edges.join(ranks.select(*placement, "rank").hint("shuffle_hash"), placement)
-        .groupBy("target")
-        .agg(
-            (jump + damping * F.sum(F.col("rank") * F.col("probability"))).alias("rank"),
-            F.max("target_shards").alias("shards"),
-        )
-        .withColumnRenamed("target", "node")
-    )
+        ranks = ranks.selectExpr("*", "explode(sequence(0, shards - 1)) AS shard")
+    inflow = edges.join(ranks.hint("shuffle_hash"), placement).groupBy("target")
+    return inflow.agg(F.expr(new_rank), F.max("target_shards")).toDF("node", "rank", "shards")
