@@ -1,10 +1,24 @@
-"""CSV syntax as SQL text: commas, double quotes that are doubled inside a field, ordinary backslashes."""
+"""CSV syntax as SQL text: commas, double quotes that are doubled inside a field, ordinary backslashes.
+
+A quote counts only where it opens or closes a whole field, so a stray one cannot swallow the records after it.
+"""
 
 # Possessive quantifiers keep matching linear and off the stack, however long a value is.
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
-_FIELD = rf'(?:"{_INSIDE_QUOTES}"|[^",]*+)'
-_OPENS_QUOTES = rf'(?:{_FIELD},)*+"{_INSIDE_QUOTES}'
-_CLOSES_QUOTES = rf'{_INSIDE_QUOTES}"(?:,{_FIELD})*+\r?'
+_QUOTED = rf'"{_INSIDE_QUOTES}"'
+
+_LINE_END = r"\r?(?:\n|\z)"
+_FIELD = rf"(?:{_QUOTED}(?=,|{_LINE_END})|[^,\n]*+)"
+_RECORD = rf"(?!{_LINE_END}){_FIELD}(?:,{_FIELD})*+\r?"
+
+_SOUND_FIELD = rf'(?:{_QUOTED}|[^",]*+)'
+_OPENS_QUOTES = rf'(?:{_SOUND_FIELD},)*+"{_INSIDE_QUOTES}'
+_CLOSES_QUOTES = rf'{_INSIDE_QUOTES}"(?:,{_SOUND_FIELD})*+\r?'
+
+
+def without_byte_order_mark(text: str) -> str:
+    """A file's text without the mark that some editors put in front of it."""
+    return rf"if(startswith({text}, '\uFEFF'), substr({text}, 2), {text})"
 
 
 def without_carriage_return(line: str) -> str:
@@ -12,9 +26,20 @@ def without_carriage_return(line: str) -> str:
     return rf"if(endswith({line}, '\r'), substr({line}, 1, length({line}) - 1), {line})"
 
 
+def split_records(text: str) -> str:
+    """The records of a whole file, without its empty lines. A CRLF ending leaves its carriage return."""
+    lines = rf"array_remove(array_remove(split({text}, '\n'), ''), '\r')"
+    return f"""if(contains({text}, '"'), regexp_extract_all({text}, r'{_RECORD}', 0), {lines})"""
+
+
+def first_record(text: str) -> str:
+    """The first of `split_records`, found without splitting the rest; empty if there is none."""
+    return f"regexp_extract({text}, r'{_RECORD}', 0)"
+
+
 def split_fields(record: str) -> str:
     """The fields of a record, quoted ones still in their quotes."""
-    quote_aware = f"""regexp_extract_all({record} || ',', r'("{_INSIDE_QUOTES}"|[^,]*+),', 1)"""
+    quote_aware = f"regexp_extract_all({record} || ',', r'({_QUOTED}|[^,]*+),', 1)"
     return f"""if(contains({record}, '"'), {quote_aware}, split({record}, ','))"""
 
 
@@ -32,8 +57,5 @@ def header_names(header: str) -> str:
 
 
 def toggles_quoting(line: str) -> str:
-    """Whether a line is the first or last of a record that spans several lines.
-
-    A stray quote in the middle of a value does not count, so it cannot swallow the records after it.
-    """
+    """Whether a line is the first or last of a record that spans several lines."""
     return rf"""contains({line}, '"') AND {line} RLIKE r'^(?:{_OPENS_QUOTES}|{_CLOSES_QUOTES})\z'"""

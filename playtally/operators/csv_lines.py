@@ -1,0 +1,95 @@
+"""The records of CSV files that are too large for one task, put together from their lines.
+
+Spark's CSV source cannot split a file whose values may hold line breaks, but its text source can.
+`lines` has `object_key`, `line`, and the position of the line: `block`, a piece of the file of bounded
+size, and `line_no`, which rises within the block.
+"""
+
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from playtally.functions.csv_text import header_names, toggles_quoting, without_byte_order_mark
+from playtally.operators.joins import lookup
+from playtally.scratch import materialize
+
+LINES_PER_BLOCK = 20_000
+
+_POSITION = "struct(block, line_no) AS position"
+
+
+@dataclass(frozen=True)
+class SplitFiles:
+    """`headers` has the `names` of each non-empty file; `records` has the text of every record, headers included."""
+
+    headers: DataFrame
+    records: DataFrame
+
+    def data(self, *from_header: Column) -> DataFrame:
+        """`object_key` and `record` of every data record, with values computed from its file's `names`."""
+        headers = self.headers.select("object_key", "header_position", *from_header)
+        rows = lookup(self.records, headers, "object_key", "inner")
+        return rows.where("position != header_position").drop("position", "header_position")
+
+
+def content_lines(files: DataFrame) -> DataFrame:
+    """The lines of files that are given whole in a `content` column, spread over tasks by block."""
+    lines = F.split(F.expr(without_byte_order_mark("content")), "\n")
+    return (
+        files.select("object_key", F.posexplode(lines).alias("line_no", "line"))
+        .selectExpr("object_key", f"line_no DIV {LINES_PER_BLOCK} AS block", "line_no", "line")
+        .repartition("object_key", "block")
+    )
+
+
+def assemble_records(lines: DataFrame) -> SplitFiles:
+    """Find each file's records and header. Empty lines are skipped."""
+    # Positions depend on how the scan was split, so they are fixed before anything refers to them.
+    lines = materialize(lines.selectExpr("*", f"{toggles_quoting('line')} AS toggles"))
+    if lines.where("toggles").isEmpty():
+        texts = lines.selectExpr("object_key", _POSITION, "line")
+    else:
+        texts = materialize(_rejoin_broken_records(lines))
+    records = texts.where(r"line NOT IN ('', '\r')").withColumnRenamed("line", "record")
+    headers = (
+        records.groupBy("object_key")
+        .agg(F.expr("min(struct(position, record)) AS first"))
+        .selectExpr("object_key", "first.position AS header_position", f"{header_names('first.record')} AS names")
+    )
+    return SplitFiles(materialize(headers), records)
+
+
+def _rejoin_broken_records(lines: DataFrame) -> DataFrame:
+    """Join the lines of records that hold a quoted line break.
+
+    Within a file, the first and second line that toggle quoting enclose one such record, the third and
+    fourth the next, and so on. The toggles are counted per block and carried over between blocks, so
+    no file is sorted whole, and blocks without such a record are not sorted at all.
+    """
+    block = ["object_key", "block"]
+    blocks = materialize(
+        lines.groupBy(*block)
+        .agg(F.expr("count_if(toggles) AS in_block"))
+        .selectExpr(
+            "*",
+            "sum(in_block) OVER (PARTITION BY object_key ORDER BY block) - in_block AS before_block",
+            "sum(in_block) OVER (PARTITION BY object_key) AS in_file",
+        )
+        .where("in_block > 0 OR before_block % 2 = 1")
+    )
+    seen = "before_block + count_if(toggles) OVER (PARTITION BY object_key, block ORDER BY line_no)"
+    enclosed = "if(seen % 2 = 1, seen < in_file, toggles)"
+    paired = (
+        lines.join(blocks, block)
+        .selectExpr("*", f"{seen} AS seen")
+        .selectExpr("object_key", _POSITION, "line", f"if({enclosed}, (seen + 1) DIV 2, NULL) AS pair")
+    )
+    rejoined = (
+        paired.where("pair IS NOT NULL")
+        .groupBy("object_key", "pair")
+        .agg(F.expr("sort_array(collect_list(struct(position, line))) AS parts"))
+        .selectExpr("object_key", "parts[0].position AS position", r"array_join(parts.line, '\n') AS line")
+    )
+    untouched = lines.join(blocks, block, "left_anti").selectExpr("object_key", _POSITION, "line")
+    return paired.where("pair IS NULL").drop("pair").unionByName(rejoined).unionByName(untouched)

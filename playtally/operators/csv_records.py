@@ -1,53 +1,68 @@
-"""From the lines of many CSV files to their headers and records.
+"""The headers and records of many CSV files, each bound to its own header.
 
-Spark's CSV source binds all files to one header, and cannot split a file whose values may hold line
-breaks. Deliveries need both: every sender orders the columns differently, and one file may hold much
-of a batch. So files are read as lines, which do split, and the records are put together here.
-
-`lines` has `object_key`, `line`, and the position of the line: `block`, a piece of the file of bounded
-size, and `line_no`, which rises within the block.
+Spark's CSV source binds all files to one header by position, which silently swaps values when senders
+order their columns differently. So files are read as text and split here, with built-in functions.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playtally.functions.csv_text import header_names, split_fields, toggles_quoting, unquote, without_carriage_return
+from playtally.functions import csv_text
 from playtally.functions.text import quoted
 from playtally.operators.columns import evaluate_once
-from playtally.operators.joins import lookup
-from playtally.scratch import materialize
+from playtally.operators.csv_lines import SplitFiles
+from playtally.session import scan_partition_bytes
+
+# A file takes several times its size in memory while it is split, so a task's share is divided by this.
+WHOLE_FILES_PER_PARTITION = 16
 
-LINES_PER_BLOCK = 100_000
 
-_POSITION = "struct(block, line_no) AS position"
+def whole_file_bytes(spark: SparkSession) -> int:
+    """The size up to which a file is read as one value: 8 MiB under Spark's defaults."""
+    return scan_partition_bytes(spark) // WHOLE_FILES_PER_PARTITION
 
 
 @dataclass(frozen=True)
 class CsvFiles:
-    """Parsed files: `headers` has the `names` of each non-empty file, `records` the text of every record."""
+    """Small files as `object_key` and `content`, which need no shuffle, and large ones if there are any."""
 
-    headers: DataFrame
-    records: DataFrame
+    small: DataFrame
+    large: SplitFiles | None = None
+
+    def headers(self) -> DataFrame:
+        """`object_key` and the column `names` of every file. An empty file has no names, or no row."""
+        first = self._texts().selectExpr("object_key", f"{csv_text.first_record('text')} AS header")
+        headers = first.selectExpr("object_key", f"{csv_text.header_names('header')} AS names")
+        return headers if self.large is None else headers.unionByName(self.large.headers.select(*headers.columns))
 
     def data(self, *from_header: Column) -> DataFrame:
         """The `fields` of every data record, with values that are computed once per file from its `names`."""
-        headers = self.headers.select("object_key", "header_position", *from_header)
-        rows = lookup(self.records, headers, "object_key", "inner").where("position != header_position")
-        split = rows.selectExpr("*", f"{split_fields('record')} AS fields")
-        return evaluate_once(split.drop("record", "position", "header_position"))
+        records = (
+            self._texts()
+            .selectExpr("object_key", f"{csv_text.split_records('text')} AS records")
+            .selectExpr("*", f"{csv_text.header_names('get(records, 0)')} AS names")
+            .select("object_key", "records", *from_header)
+            .selectExpr("*", "explode(slice(records, 2, size(records))) AS record")
+            .drop("records")
+        )
+        if self.large is not None:
+            records = records.unionByName(self.large.data(*from_header))
+        trimmed = records.withColumn("record", F.expr(csv_text.without_carriage_return("record")))
+        return evaluate_once(trimmed.withColumn("fields", F.expr(csv_text.split_fields("record"))).drop("record"))
 
     def shared_columns(self, exact_names: bool = False) -> list[str]:
-        """The names that every header has, in header order. There are no more than one header holds."""
-        shared = (
-            self.headers.select(F.posexplode(F.array_distinct(_names(exact_names))))
-            .groupBy("col")
-            .agg(F.expr("min(pos) AS pos"), F.expr("count(*) AS files"))
-            .where(f"files = {self.headers.count()}")
-        )
-        return [name for _, name in sorted(shared.select("pos", "col").collect())]
+        """The names that every header has, in the order of one of them."""
+        headers = self.headers().select(F.array_distinct(_names(exact_names)).alias("names"))
+        headers = evaluate_once(headers).where(F.size("names") > 0)
+        some_header = headers.first()
+        if some_header is None:
+            return []
+        lacking = headers.select(F.explode(F.array_except(F.lit(some_header.names), "names"))).distinct()
+        not_shared = {name for (name,) in lacking.collect()}
+        return [name for name in some_header.names if name not in not_shared]
 
     def select(self, columns: Sequence[str], exact_names: bool = False) -> DataFrame:
         """`object_key` and the named text columns of every data record, bound by each file's own header.
@@ -59,6 +74,9 @@ class CsvFiles:
         values = [f"{field_value(f'places[{index}]')} AS {quoted(name)}" for index, name in enumerate(columns)]
         return evaluate_once(self.data(places.alias("places")).selectExpr("object_key", *values))
 
+    def _texts(self) -> DataFrame:
+        return self.small.selectExpr("object_key", f"{csv_text.without_byte_order_mark('content')} AS text")
+
 
 def field_places(wanted: Column, names: Column | str) -> Column:
     """The zero-based index of each wanted name among a header's names; -1 if it is absent."""
@@ -67,68 +85,7 @@ def field_places(wanted: Column, names: Column | str) -> Column:
 
 def field_value(index: str) -> str:
     """SQL for the value at a zero-based index of `fields`; null if it is empty or out of range."""
-    return unquote(f"get(fields, int({index}))")
-
-
-def content_lines(files: DataFrame) -> DataFrame:
-    """The lines of files that are given whole in a `content` column, without a byte order mark."""
-    lines = F.split(F.regexp_replace("content", r"^\x{FEFF}", ""), "\n")
-    numbered = files.select("object_key", F.posexplode(lines).alias("line_no", "line"))
-    return numbered.selectExpr("object_key", f"line_no DIV {LINES_PER_BLOCK} AS block", "line_no", "line")
-
-
-def parse_lines(lines: DataFrame) -> CsvFiles:
-    """Find each file's records and header. Empty lines are skipped; LF and CRLF both end a record."""
-    # Positions depend on how the scan was split, so they are fixed before anything refers to them.
-    lines = materialize(lines.selectExpr("*", f"{toggles_quoting('line')} AS toggles"))
-    if lines.where("toggles").isEmpty():
-        texts = lines.selectExpr("object_key", _POSITION, "line")
-    else:
-        texts = materialize(_rejoin_broken_records(lines))
-    records = texts.where(r"line NOT IN ('', '\r')").selectExpr(
-        "object_key", "position", f"{without_carriage_return('line')} AS record"
-    )
-    headers = (
-        records.groupBy("object_key")
-        .agg(F.expr("min(struct(position, record)) AS first"))
-        .selectExpr("object_key", "first.position AS header_position", f"{header_names('first.record')} AS names")
-    )
-    return CsvFiles(materialize(headers), records)
-
-
-def _rejoin_broken_records(lines: DataFrame) -> DataFrame:
-    """Join the lines of records that hold a quoted line break.
-
-    Within a file, the first and second line that toggle quoting enclose one such record, the third and
-    fourth the next, and so on. The toggles are counted per block and carried over between blocks, so
-    no file is sorted whole, and blocks without such a record are not sorted at all.
-    """
-    block = ["object_key", "block"]
-    blocks = materialize(
-        lines.groupBy(*block)
-        .agg(F.expr("count_if(toggles) AS in_block"))
-        .selectExpr(
-            "*",
-            "sum(in_block) OVER (PARTITION BY object_key ORDER BY block) - in_block AS before_block",
-            "sum(in_block) OVER (PARTITION BY object_key) AS in_file",
-        )
-        .where("in_block > 0 OR before_block % 2 = 1")
-    )
-    seen = "before_block + count_if(toggles) OVER (PARTITION BY object_key, block ORDER BY line_no)"
-    enclosed = "if(seen % 2 = 1, seen < in_file, toggles)"
-    paired = (
-        lines.join(blocks, block)
-        .selectExpr("*", f"{seen} AS seen")
-        .selectExpr("object_key", _POSITION, "line", f"if({enclosed}, (seen + 1) DIV 2, NULL) AS pair")
-    )
-    rejoined = (
-        paired.where("pair IS NOT NULL")
-        .groupBy("object_key", "pair")
-        .agg(F.expr("sort_array(collect_list(struct(position, line))) AS parts"))
-        .selectExpr("object_key", "parts[0].position AS position", r"array_join(parts.line, '\n') AS line")
-    )
-    untouched = lines.join(blocks, block, "left_anti").selectExpr("object_key", _POSITION, "line")
-    return paired.where("pair IS NULL").drop("pair").unionByName(rejoined).unionByName(untouched)
+    return csv_text.unquote(f"get(fields, int({index}))")
 
 
 def _names(exact: bool) -> Column:

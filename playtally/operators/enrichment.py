@@ -7,6 +7,7 @@ from playtally.functions.dates import event_day
 from playtally.operators.columns import filter_record_type
 from playtally.operators.joins import lookup
 from playtally.schemas import PLAY_KEY, PLAYS
+from playtally.session import fits_broadcast
 
 # What a play gets where the catalogue is silent. The KPIs give every play this duration.
 UNKNOWN_GENRE = "unknown"
@@ -25,18 +26,22 @@ def fill_unknowns(rows: DataFrame) -> DataFrame:
     return rows.fillna({"track_genre": UNKNOWN_GENRE, "track_name": UNKNOWN_TITLE})
 
 
-def with_song(rows: DataFrame, songs: DataFrame, *attributes: str) -> DataFrame:
+def with_song(rows: DataFrame, songs: DataFrame, *attributes: str, skewed_like: DataFrame | None = None) -> DataFrame:
     """Add each row's genre, title and further song `attributes`. `songs` has one row per track."""
-    return fill_unknowns(lookup(rows, songs.select("track_id", "track_genre", "track_name", *attributes), "track_id"))
+    return fill_unknowns(lookup(rows, _labels(songs, *attributes), "track_id", skewed_like=skewed_like))
 
 
 def track_counts(plays: DataFrame, songs: DataFrame, period: Column | str, *attributes: str) -> DataFrame:
-    """`plays` per period and track, with the track's genre, title and further song `attributes`.
+    """Partial counts of `plays`, to be summed: each for a period and track, with the track's song `attributes`.
 
-    Counting comes before the join, so the most played track brings only one row per period to it.
+    A small catalogue is broadcast, and every play counts for itself. A large one has to be shuffled, so
+    plays are counted first and the most played track brings only one row per period to the join.
     """
-    counts = plays.groupBy(period, "track_id").agg(F.count("*").alias("plays"))
-    labels = songs.select("track_id", "track_genre", "track_name", *attributes)
+    labels = _labels(songs, *attributes)
+    if fits_broadcast(labels):
+        counts, labels = plays.select(period, "track_id", F.lit(1).cast("bigint").alias("plays")), F.broadcast(labels)
+    else:
+        counts = plays.groupBy(period, "track_id").agg(F.count("*").alias("plays"))
     return fill_unknowns(counts.join(labels, "track_id", "left"))
 
 
@@ -51,11 +56,16 @@ def enrich_plays(plays: DataFrame, songs: DataFrame) -> DataFrame:
 
 
 def enrich_with_catalog_durations(plays: DataFrame, songs: DataFrame) -> DataFrame:
-    """Like `enrich_plays`, but a play lasts as long as its song.
+    """Like `enrich_plays`, but a play lasts as long as its song."""
+    return with_duration_fallback(with_song(plays, songs, "duration_ms"))
 
-    Where the catalogue has no positive duration, the fixed one applies and `is_fallback` is true.
-    """
+
+def with_duration_fallback(rows: DataFrame) -> DataFrame:
+    """Where the catalogue's `duration_ms` is not positive, the fixed one applies and `is_fallback` is true."""
     listed = F.when(F.col("duration_ms") > 0, F.col("duration_ms"))
-    return with_song(plays, songs, "duration_ms").withColumns(
-        {"is_fallback": listed.isNull(), "duration_ms": F.coalesce(listed, F.lit(PLAY_DURATION_MS)).cast("bigint")}
-    )
+    duration = F.coalesce(listed, F.lit(PLAY_DURATION_MS)).cast("bigint")
+    return rows.withColumns({"is_fallback": listed.isNull(), "duration_ms": duration})
+
+
+def _labels(songs: DataFrame, *attributes: str) -> DataFrame:
+    return songs.select("track_id", "track_genre", "track_name", *attributes)

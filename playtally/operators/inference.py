@@ -45,7 +45,8 @@ def file_column_types(files: CsvFiles) -> DataFrame:
         .selectExpr(*column, f"{field_value('index')} AS value")
     )
     return (
-        files.headers.select("object_key", F.posexplode("names").alias("index", "column_name"))
+        files.headers()
+        .select("object_key", F.posexplode("names").alias("index", "column_name"))
         .join(infer_types(cells, column), column, "left")
         .fillna({"missing_values": 0, "inferred_type": "string"})
         .selectExpr("object_key", "index + 1 AS column_no", "column_name", "missing_values", "inferred_type")

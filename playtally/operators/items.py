@@ -9,22 +9,40 @@ from pyspark.sql.types import FractionalType, NumericType, StructField
 
 from playtally.functions.keys import KPI_ITEM_KEY, kpi_item_key
 from playtally.functions.numbers import metric_text, round_metric
-from playtally.operators.kpis import GENRE_DAY, GENRE_METRICS, daily_kpis
+from playtally.operators import kpis
+from playtally.operators.enrichment import enrich_plays
 
-MEASURES = (*GENRE_METRICS, "play_count", "genre_count")
+MEASURES = (*kpis.GENRE_METRICS, "play_count", "genre_count")
 
 
-def union_kpis(kpis: Mapping[str, DataFrame]) -> DataFrame:
+def union_kpis(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Stack differently shaped KPI tables, each row naming its table in `kpi_type`."""
-    tagged = [table.select(F.lit(name).alias("kpi_type"), "*") for name, table in kpis.items()]
+    tagged = [table.select(F.lit(name).alias("kpi_type"), "*") for name, table in tables.items()]
     return reduce(lambda stack, table: stack.unionByName(table, allowMissingColumns=True), tagged)
 
 
 def kpi_items(plays: DataFrame, songs: DataFrame) -> DataFrame:
-    """The six KPIs as keyed items, each with one filled measure and the average rounded."""
-    stacked = union_kpis(daily_kpis(plays, songs))
-    rounded = stacked.withColumn("avg_listening_time_ms", round_metric("avg_listening_time_ms"))
-    return rounded.select(kpi_item_key().alias("uuid"), *KPI_ITEM_KEY, *MEASURES)
+    """The six KPIs of the dated plays as keyed items, each with one filled measure and the average rounded."""
+    charts = kpis.top_songs(kpis.song_play_counts(plays, songs)).withColumn("kpi_type", F.lit(kpis.TOP_SONGS))
+    return (
+        _genre_items(kpis.listening_metrics(enrich_plays(plays, songs)))
+        .unionByName(charts, allowMissingColumns=True)
+        .withColumn("avg_listening_time_ms", round_metric("avg_listening_time_ms"))
+        .select(kpi_item_key().alias("uuid"), *KPI_ITEM_KEY, *MEASURES)
+    )
+
+
+def _genre_items(metrics: DataFrame) -> DataFrame:
+    """The five KPIs that come from the metrics of a day and genre, unpivoted so that these are computed once."""
+    measure_of = {**{name: name for name in kpis.GENRE_METRICS}, kpis.TOP_GENRES: "genre_count"}
+    kpi_type = F.col("kpi_type")
+    return (
+        kpis.rank_genres(metrics.withColumn("genre_count", F.col("listen_count")))
+        .withColumn("kpi_type", F.explode(F.lit(list(measure_of))))
+        .where((kpi_type != kpis.TOP_GENRES) | (F.col("rank") <= kpis.GENRES_PER_DAY))
+        .withColumns({measure: F.when(kpi_type == name, F.col(measure)) for name, measure in measure_of.items()})
+        .drop("rank")
+    )
 
 
 def encode_items(items: DataFrame) -> DataFrame:
@@ -32,7 +50,8 @@ def encode_items(items: DataFrame) -> DataFrame:
 
     Null columns are left out. Numbers are tagged `N` and all else `S`: `{"play_count":{"N":"3"}}`.
     """
-    return items.select(F.to_json(F.struct(*map(_tagged_attribute, items.schema)), {"ignoreNullFields": "true"}).alias("item"))
+    attributes = F.struct(*map(_tagged_attribute, items.schema))
+    return items.select(F.to_json(attributes, {"ignoreNullFields": "true"}).alias("item"))
 
 
 def _tagged_attribute(field: StructField) -> Column:
@@ -69,7 +88,7 @@ def genre_figure_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """The days and genres whose plays or listeners differ between two sets of items; absent is 0."""
     figures = {name: F.col(name) for name in ("listen_count", "unique_listeners")}
     return (
-        _side_by_side(before, after, GENRE_DAY, figures)
+        _side_by_side(before, after, kpis.GENRE_DAY, figures)
         .fillna(0)
         .where("old_listen_count != new_listen_count OR old_unique_listeners != new_unique_listeners")
     )

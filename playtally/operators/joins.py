@@ -4,58 +4,73 @@ import math
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playtally.session import broadcast_threshold, estimated_bytes, shuffle_partitions
+from playtally.session import fits_broadcast, shuffle_partitions
 
 HOT_KEY_SAMPLE = 0.01
 
+# A hot key is cut into pieces far smaller than a partition, because several will hash to the same one.
+PIECES_PER_PARTITION = 16
 
-def lookup(facts: DataFrame, dimension: DataFrame, key: str | Sequence[str], how: str = "left") -> DataFrame:
+
+def lookup(
+    facts: DataFrame,
+    dimension: DataFrame,
+    key: str | Sequence[str],
+    how: str = "left",
+    *,
+    skewed_like: DataFrame | None = None,
+) -> DataFrame:
     """Join facts, whose keys may be skewed, to a dimension with few rows per key.
 
     A dimension within the session's broadcast threshold is broadcast. Beyond it, the facts of each hot
-    key are spread over several salts, and only those keys' dimension rows are copied to match.
+    key are spread over several salts, and only those keys' dimension rows are copied to match. Hot keys
+    are found in a sample of the facts or, where these are costly to compute, of the table `skewed_like`.
     `how` is `left`, `inner`, `left_semi` or `left_anti`.
     """
     key = [key] if isinstance(key, str) else list(key)
-    if estimated_bytes(dimension) <= broadcast_threshold(facts.sparkSession):
+    if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), key, how)
-    hot_keys = _hot_keys(facts, key)
+    key_hash = F.xxhash64(*[F.col(name).try_cast(facts.schema[name].dataType) for name in key])
+    hot_keys = _hot_keys(facts if skewed_like is None else skewed_like, key_hash)
     if hot_keys is None:
         return facts.join(dimension, key, how)
 
-    key_hash = F.xxhash64(*[F.col(name).try_cast(facts.schema[name].dataType) for name in key])
-    salts = F.coalesce("_salts", F.lit(1))
+    salts = F.col("_salts")
     # The partition number separates identical rows, and unlike a random salt it is the same on a retry.
-    one_salt = F.pmod(F.xxhash64(F.spark_partition_id(), F.struct(facts["*"])), salts)
-    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+    row_hash = F.xxhash64(F.spark_partition_id(), F.struct(facts["*"]))
+    one_salt = F.when(salts.isNull(), 0).otherwise(F.pmod(row_hash, salts))
+    every_salt = F.explode(F.sequence(F.lit(0), F.coalesce(salts - 1, F.lit(0))))
 
-    def salted(rows, salt):
+    def salted(rows: DataFrame, salt: Column) -> DataFrame:
         marked = rows.join(F.broadcast(hot_keys), key_hash == F.col("_hash"), "left")
         return marked.withColumn("_salt", salt).drop("_hash", "_salts")
 
     return salted(facts, one_salt).join(salted(dimension, every_salt), [*key, "_salt"], how).drop("_salt")
 
 
-def _hot_keys(facts: DataFrame, key: list[str]) -> DataFrame | None:
+def absent_from(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key `stored` lacks, with null equal to null. Either side may repeat a key."""
+    known = stored.select(*[F.col(name).alias(f"_stored_{name}") for name in key]).distinct()
+    return rows.join(known, [F.col(name).eqNullSafe(F.col(f"_stored_{name}")) for name in key], "left_anti")
+
+
+def _hot_keys(facts: DataFrame, key_hash: Column) -> DataFrame | None:
     """Hashes of the keys that would fill over half a shuffle partition, with the salts each needs.
 
     There are at most two such keys per partition, whatever the size of the data. The sample only
     decides how rows are spread; every row is joined.
     """
-    shares = 2 * shuffle_partitions(facts.sparkSession)
-    sample = facts.select(F.xxhash64(*key).alias("_hash")).sample(HOT_KEY_SAMPLE, seed=0)
-    largest = dict(sample.rollup("_hash").count().orderBy(F.desc("count"), "_hash").limit(shares + 1).collect())
-    total = largest.pop(None, 0)
-    salts = {key_hash: math.ceil(rows * shares / total) for key_hash, rows in largest.items() if rows * shares > total}
-    if not salts:
-        return None
-    return facts.sparkSession.createDataFrame(pa.table({"_hash": list(salts), "_salts": list(salts.values())}))
-
-
-def absent_from(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key `stored` lacks, with null equal to null."""
-    known = stored.select(*[F.col(name).alias(f"_stored_{name}") for name in key])
-    return rows.join(known, [F.col(name).eqNullSafe(F.col(f"_stored_{name}")) for name in key], "left_anti")
+    spark = facts.sparkSession
+    partitions = shuffle_partitions(spark)
+    counts = facts.select(key_hash.alias("_hash")).sample(HOT_KEY_SAMPLE, seed=0).rollup("_hash").count()
+    largest = dict(counts.orderBy(F.desc("count"), "_hash").limit(2 * partitions + 1).collect())
+    rows_per_partition = largest.pop(None, 0) / partitions
+    salts = {
+        value: math.ceil(PIECES_PER_PARTITION * rows / rows_per_partition)
+        for value, rows in largest.items()
+        if rows > rows_per_partition / 2
+    }
+    return spark.createDataFrame(pa.table({"_hash": list(salts), "_salts": list(salts.values())})) if salts else None

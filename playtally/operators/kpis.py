@@ -17,6 +17,9 @@ TOP_SONGS = "top_3_songs"
 TOP_GENRES = "top_5_genres"
 KPI_TYPES = (*GENRE_METRICS, TOP_SONGS, TOP_GENRES)
 
+SONGS_PER_GENRE = 3
+GENRES_PER_DAY = 5
+
 
 def listening_metrics(enriched: DataFrame, by: Sequence[str] = GENRE_DAY) -> DataFrame:
     """Plays, exact distinct listeners, total time and time per listener for each group.
@@ -56,12 +59,12 @@ def rank_genres(genre_counts: DataFrame) -> DataFrame:
     return rank_within(genre_counts, ["day"], "genre_count DESC, track_genre")
 
 
-def top_songs(song_counts: DataFrame, k: int = 3) -> DataFrame:
+def top_songs(song_counts: DataFrame, k: int = SONGS_PER_GENRE) -> DataFrame:
     """The `k` most played titles per day and genre, ties by name."""
     return top_per_group(song_counts, GENRE_DAY, "play_count DESC, track_name", k).drop("rank")
 
 
-def top_genres(genre_counts: DataFrame, k: int = 5) -> DataFrame:
+def top_genres(genre_counts: DataFrame, k: int = GENRES_PER_DAY) -> DataFrame:
     """The `k` most played genres per day."""
     return rank_genres(genre_counts).where(F.col("rank") <= k).drop("rank")
 

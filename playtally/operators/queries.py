@@ -14,41 +14,42 @@ from playtally.sources.tables import Tables
 
 def check_stream_headers(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each waiting play file has exactly the expected columns, naming what is missing and extra."""
-    return inbox.gate_headers(Tables(spark, folder).inbox().listing()).select("object_key", "missing", "extras", "ok")
+    return inbox.gate_headers(Tables(spark, folder).inbox().peek()).select("object_key", "missing", "extras", "ok")
 
 
 def header_faults(spark: SparkSession, folder: str) -> DataFrame:
     """The ways in which play headers differ from the expected one, with the number of files for each."""
-    differences = inbox.header_difference(Tables(spark, folder).inbox().listing(), PLAYS.columns)
+    differences = inbox.header_difference(Tables(spark, folder).inbox().peek(), PLAYS.columns)
     faults = [name_list(name).alias(name) for name in ("missing", "extras")]
     return differences.groupBy(*faults).agg(F.count("*").alias("files"))
 
 
 def header_columns(spark: SparkSession, folder: str) -> DataFrame:
     """The column names in the first line of every waiting file, in order."""
-    files = Tables(spark, folder).inbox("").listing()
+    files = Tables(spark, folder).inbox("").peek()
     names = files.select("object_key", F.posexplode(F.expr(header_names("first_line"))).alias("index", "column_name"))
     return names.select("object_key", (F.col("index") + 1).alias("column_no"), "column_name")
 
 
 def required_column_presence(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each required column is present in each waiting play file. Extra columns do not matter."""
-    differences = inbox.header_difference(Tables(spark, folder).inbox().listing(), PLAYS.columns)
+    differences = inbox.header_difference(Tables(spark, folder).inbox().peek(), PLAYS.columns)
     required = differences.withColumn("column_name", F.explode(F.lit(PLAYS.columns)))
-    return required.select("object_key", "column_name", (~F.array_contains("missing", F.col("column_name"))).alias("present"))
+    present = ~F.array_contains("missing", F.col("column_name"))
+    return required.select("object_key", "column_name", present.alias("present"))
 
 
 def triage_inbox_files(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each waiting play file is to be loaded, or why not."""
     tables = Tables(spark, folder)
-    verdicts = inbox.triage(tables.inbox().listing(), inbox.archived_names(tables["archive_files"]))
+    verdicts = inbox.triage(tables.inbox().peek(), inbox.archived_names(tables["archive_files"]))
     return verdicts.select("object_key", "file_name", "status")
 
 
 def unprocessed_files(spark: SparkSession, folder: str) -> DataFrame:
     """The waiting play files whose name is nowhere in the archive."""
     tables = Tables(spark, folder)
-    screened = inbox.screen(tables.inbox().listing(), inbox.archived_names(tables["archive_files"]))
+    screened = inbox.screen(tables.inbox().peek(), inbox.archived_names(tables["archive_files"]))
     return screened.where(~F.col("known")).select("object_key", "file_name", "modified_at")
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from playtally.functions.paths import ARCHIVE_PREFIX, archive_key
 from playtally.operators.inbox import archived_names, triage
 from playtally.scratch import materialize, scratch_scope
+from playtally.session import concurrently
 from playtally.sources.files import list_files, move_files
 from playtally.sources.inbox import FolderInbox
 from playtally.sources.lake import Lake
@@ -31,16 +32,21 @@ def read_journal(spark: SparkSession, lake: Lake) -> DataFrame:
     return read_table(spark, lake.state("journal"), JOURNAL_SCHEMA)
 
 
+def read_archive(spark: SparkSession, lake: Lake) -> DataFrame:
+    """The `file_name` of every play file in the archive, as of this call."""
+    return materialize(archived_names(list_files(spark, lake.root, ARCHIVE_PREFIX)))
+
+
 def claim_files(spark: SparkSession, lake: Lake, run_date: dt.date | None = None) -> DataFrame:
     """The files to process now: those an earlier run left unfinished, and the new ones that pass triage.
 
     The verdict on every new file, rejected ones included, is written to the report `inbox`.
     """
-    waiting = FolderInbox(spark, lake.root).listing()
+    waiting, archived = concurrently(spark, FolderInbox(spark, lake.root).peek, lambda: read_archive(spark, lake))
     unfinished = read_journal(spark, lake).join(waiting, FILE_IDENTITY, "left_semi")
-    taken = archived_names(list_files(spark, lake.root, ARCHIVE_PREFIX)).unionByName(unfinished.select("file_name"))
     arrivals = waiting.join(unfinished, FILE_IDENTITY, "left_anti")
-    verdicts = write_snapshot(triage(arrivals, materialize(taken)), lake.report("inbox"))
+    taken = archived.unionByName(unfinished.select("file_name"))
+    verdicts = write_snapshot(triage(arrivals, taken), lake.report("inbox"))
 
     statuses = dict(verdicts.groupBy("status").count().collect())
     level = logging.WARNING if "rejected" in statuses else logging.INFO

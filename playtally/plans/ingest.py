@@ -80,7 +80,8 @@ def ingest_latest(inbox: Inbox, archive: DataFrame, store: PlayStore) -> DataFra
     name, or `loaded`, with the number of its distinct plays in `plays_loaded`.
     """
     outcome = F.when(~F.col("ok"), "rejected").when(F.col("known"), "skipped").otherwise("loaded")
-    newest = materialize(screen(latest_file(inbox.listing()), archived_names(archive)).withColumn("outcome", outcome))
+    screened = screen(inbox.peek(latest_file(inbox.listing())), archived_names(archive))
+    newest = materialize(screened.withColumn("outcome", outcome))
     file = newest.select("object_key", "outcome", "missing", "extras").first()
     if file is None:
         raise EmptyInboxError("No play file is waiting in the inbox")

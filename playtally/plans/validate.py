@@ -52,7 +52,7 @@ def inbox_report(inbox: Inbox) -> DataFrame:
 
     absent = F.array_except(required, F.coalesce("names", F.array()))
     return (
-        files.join(parsed.headers, "object_key", "left")
+        files.join(parsed.headers(), "object_key", "left")
         .join(counts, "object_key", "left")
         .fillna(0, ["records_read", "records_kept"])
         .select(

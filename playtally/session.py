@@ -32,9 +32,9 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def broadcast_threshold(spark: SparkSession) -> int:
-    """The session's `spark.sql.autoBroadcastJoinThreshold` in bytes."""
-    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+def scan_partition_bytes(spark: SparkSession) -> int:
+    """The session's `spark.sql.files.maxPartitionBytes`: how much of a file one task reads."""
+    return _settings(spark).filesMaxPartitionBytes()
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -42,8 +42,18 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether `rows` is within the session's `spark.sql.autoBroadcastJoinThreshold`."""
+    return estimated_bytes(rows) <= _settings(rows.sparkSession).autoBroadcastJoinThreshold()
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run independent steps side by side and return their results. A failure is raised once all have ended."""
     with ThreadPoolExecutor(len(steps)) as pool:
         running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]
+
+
+def _settings(spark: SparkSession):
+    """The session's settings as Spark has parsed them, with sizes such as `10m` in bytes."""
+    return spark._jsparkSession.sessionState().conf()

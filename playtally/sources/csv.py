@@ -2,13 +2,14 @@
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally import storage
 from playtally.errors import ColumnError
 from playtally.functions.paths import URI_PATTERN, base_name, uri_key
-from playtally.operators.csv_records import parse_lines
+from playtally.operators.csv_lines import SplitFiles, assemble_records
+from playtally.operators.csv_records import CsvFiles, whole_file_bytes
 from playtally.operators.inference import with_inferred_types
 
 # Values survive a round trip under these options: quotes are doubled, spaces and backslashes are data.
@@ -21,21 +22,29 @@ EXACT_DIALECT = {
 }
 
 
-def scan_text(spark: SparkSession, path: str) -> DataFrame:
-    """The text of all files under `path`, split at line feeds only."""
-    return spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+def scan_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """The text of the given files, or of all files under a folder, split at line feeds only."""
+    return spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
 
 
-def numbered_lines(text: DataFrame, root: str | None = None) -> DataFrame:
-    """A text scan as the lines that `parse_lines` takes, with keys relative to `root` if one is given."""
-    root_key = re.match(URI_PATTERN, storage.qualified(text.sparkSession, root) + "/")[2] if root else ""
-    full_key = F.url_decode(F.replace(uri_key("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    return text.select(
-        F.substr(full_key, F.lit(len(root_key) + 1)).alias("object_key"),
+def split_files(lines: DataFrame, root: str | None = None) -> SplitFiles:
+    """The records of the files in a `scan_lines`, with keys relative to `root` if one is given."""
+    numbered = lines.select(
+        _object_key(lines.sparkSession, root),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("line_no"),
         F.col("value").alias("line"),
     )
+    return assemble_records(numbered)
+
+
+def scan_csv_files(spark: SparkSession, path: str) -> CsvFiles:
+    """A CSV file, or all those under a folder."""
+    is_small = F.col("_metadata.file_size") <= whole_file_bytes(spark)
+    small = spark.read.text(path, wholetext=True, recursiveFileLookup=True).where(is_small)
+    large = scan_lines(spark, path).where(~is_small)
+    contents = small.select(_object_key(spark), F.col("value").alias("content"))
+    return CsvFiles(contents, None if large.isEmpty() else split_files(large))
 
 
 def read_csv(spark: SparkSession, path: str, exact_names: bool = True, name_column: str | None = None) -> DataFrame:
@@ -44,7 +53,7 @@ def read_csv(spark: SparkSession, path: str, exact_names: bool = True, name_colu
     Values are bound by each file's own header. With `name_column`, every row gets the base name of its
     file in that column, unless the files already carry it.
     """
-    files = parse_lines(numbered_lines(scan_text(spark, path)))
+    files = scan_csv_files(spark, path)
     columns = files.shared_columns(exact_names)
     if "object_key" in columns:
         raise ColumnError(f"{path} uses the reserved column name object_key")
@@ -72,3 +81,10 @@ def write_csv(rows: DataFrame, path: str) -> None:
 def read_written_csv(spark: SparkSession, path: str) -> DataFrame:
     """A folder that `write_csv` wrote. Its parts are task-sized and alike, so one plain scan reads them."""
     return spark.read.options(**EXACT_DIALECT, multiLine=True).csv(path)
+
+
+def _object_key(spark: SparkSession, root: str | None = None) -> Column:
+    """The path of a scanned row's file, without URL escapes and relative to `root`."""
+    root_key = re.match(URI_PATTERN, storage.qualified(spark, root) + "/")[2] if root else ""
+    full_key = F.url_decode(F.replace(uri_key("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    return F.substr(full_key, F.lit(len(root_key) + 1)).alias("object_key")

@@ -8,6 +8,7 @@ import io
 import posixpath
 import sys
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import suppress
 
 import pyarrow as pa
 from pyarrow import fs
@@ -24,6 +25,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _ENTRY_SCHEMA = "object_key string, modified_at bigint, size_bytes bigint"
 
+# A task hands its results on whenever they hold about this much text.
+_BATCH_CHARACTERS = 4_000_000
+
 
 class _Root:
     """A root folder as one task sees it. Keys are relative to it, and times are epoch microseconds."""
@@ -63,10 +67,10 @@ class _Root:
         return "moved"
 
 
-def list_files(spark: SparkSession, root: str, prefix: str, first_lines: bool = False) -> DataFrame:
+def list_files(spark: SparkSession, root: str, prefix: str) -> DataFrame:
     """`object_key`, `modified_at` and `size_bytes` of every file under a folder of `root`.
 
-    With `first_lines`, each file is opened for its `first_line`. Subfolders are listed in parallel.
+    Subfolders are listed in parallel, and no listing passes through the driver.
     """
 
     def top_level(folder: _Root, _: dict) -> Iterator[dict]:
@@ -76,18 +80,18 @@ def list_files(spark: SparkSession, root: str, prefix: str, first_lines: bool =
         is_subfolder = entry["object_key"].endswith("/")
         return folder.entries(entry["object_key"], recursive=True) if is_subfolder else [entry]
 
+    entries = _per_file(spark.range(1, numPartitions=1), root, top_level, _ENTRY_SCHEMA)
+    return _with_instants(_per_file(_spread(entries), root, descend, _ENTRY_SCHEMA))
+
+
+def with_first_lines(files: DataFrame, root: str) -> DataFrame:
+    """The listed files with their `first_line`, less those that are gone by now."""
+
     def peek(folder: _Root, file: dict) -> Iterator[dict]:
-        try:
-            with folder.open(file["object_key"]) as stream:
-                yield {**file, "first_line": stream.readline().removesuffix(b"\n").decode(errors="replace")}
-        except FileNotFoundError:
-            return
+        with suppress(FileNotFoundError), folder.open(file["object_key"]) as stream:
+            yield {**file, "first_line": stream.readline().removesuffix(b"\n").decode(errors="replace")}
 
-    entries = _per_file(spark.range(1, numPartitions=1), root, top_level, _ENTRY_SCHEMA)
-    files = _per_file(_spread(entries), root, descend, _ENTRY_SCHEMA)
-    if first_lines:
-        files = _per_file(_spread(files), root, peek, f"{_ENTRY_SCHEMA}, first_line string")
-    return files.withColumn("modified_at", F.timestamp_micros("modified_at"))
+    return _with_instants(_per_file(_spread(_with_micros(files)), root, peek, f"{_ENTRY_SCHEMA}, first_line string"))
 
 
 def read_contents(files: DataFrame, root: str) -> DataFrame:
@@ -107,23 +111,36 @@ def move_files(files: DataFrame, root: str) -> dict[str, int]:
     point loses nothing and a repeat finishes the work. A file that was `changed` since it was listed
     stays where it is.
     """
-    moves = files.select("object_key", "target_key", "size_bytes", F.unix_micros("modified_at").alias("modified_at"))
-    outcomes = _per_file(_spread(moves), root, lambda folder, file: [{"outcome": folder.move(file)}], "outcome string")
+    moves = _spread(_with_micros(files))
+    outcomes = _per_file(moves, root, lambda folder, file: [{"outcome": folder.move(file)}], "outcome string")
     return dict(outcomes.groupBy("outcome").count().collect())
 
 
+def _with_micros(files: DataFrame) -> DataFrame:
+    return files.withColumn("modified_at", F.unix_micros("modified_at"))
+
+
+def _with_instants(files: DataFrame) -> DataFrame:
+    return files.withColumn("modified_at", F.timestamp_micros("modified_at"))
+
+
 def _spread(files: DataFrame) -> DataFrame:
     return files.repartition(files.sparkSession.sparkContext.defaultParallelism, "object_key")
 
 
 def _per_file(files: DataFrame, root: str, action: Callable[[_Root, dict], Iterable[dict]], schema: str) -> DataFrame:
+    """The rows that `action` gives for each row of `files`."""
     uri = storage.qualified(files.sparkSession, root)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches):
-        folder = _Root(uri)
-        for batch in batches:
-            results = [result for file in batch.to_pylist() for result in action(folder, file)]
-            yield pa.RecordBatch.from_pylist(results, arrow_schema)
+        folder, results, characters = _Root(uri), [], 0
+        for result in (result for batch in batches for file in batch.to_pylist() for result in action(folder, file)):
+            results.append(result)
+            characters += sum(len(value) for value in result.values() if isinstance(value, str))
+            if characters >= _BATCH_CHARACTERS:
+                yield pa.RecordBatch.from_pylist(results, arrow_schema)
+                results, characters = [], 0
+        yield pa.RecordBatch.from_pylist(results, arrow_schema)
 
     return files.mapInArrow(run, schema)

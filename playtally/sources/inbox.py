@@ -3,26 +3,33 @@
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally import storage
 from playtally.functions.paths import INBOX_PREFIX
-from playtally.operators.csv_records import CsvFiles, content_lines, parse_lines
+from playtally.operators.csv_lines import assemble_records, content_lines
+from playtally.operators.csv_records import CsvFiles, whole_file_bytes
 from playtally.operators.inbox import csv_files
-from playtally.operators.joins import lookup
 from playtally.schemas import Dataset
 from playtally.scratch import materialize
-from playtally.sources.csv import numbered_lines, scan_text
-from playtally.sources.files import list_files, read_contents
+from playtally.sources.csv import scan_lines, split_files
+from playtally.sources.files import list_files, read_contents, with_first_lines
+
+# Spark's file sources skip names that start with `_` or `.`, and cannot open those with a colon.
+_UNSCANNABLE_NAME = r"(^|/)[._][^/]*\z|:"
 
 
 class Inbox(ABC):
-    """A set of files that can be listed first and read selectively afterwards."""
+    """A set of files that can be listed first and opened selectively afterwards."""
 
     @abstractmethod
     def listing(self) -> DataFrame:
-        """`object_key`, `modified_at`, `size_bytes` and `first_line` of every file, as of this call."""
+        """`object_key`, `modified_at` and `size_bytes` of every file, as of this call."""
+
+    @abstractmethod
+    def peek(self, files: DataFrame | None = None) -> DataFrame:
+        """Some of the listed files, or all that wait, each with its `first_line`."""
 
     @abstractmethod
     def parse(self, files: DataFrame) -> CsvFiles:
@@ -38,22 +45,20 @@ class FolderInbox(Inbox):
     prefix: str = INBOX_PREFIX
 
     def listing(self) -> DataFrame:
-        return materialize(list_files(self.spark, self.root, self.prefix, first_lines=True))
+        return materialize(list_files(self.spark, self.root, self.prefix))
 
-    def parse(self, files: DataFrame) -> CsvFiles:
-        unscannable = _is_unscannable(F.col("object_key"))
-        oldest, any_unscannable = files.agg(F.min(F.unix_seconds("modified_at")), F.bool_or(unscannable)).first()
-        opened_singly = content_lines(read_contents(files.where(unscannable), self.root))
-        if oldest is None:
-            return parse_lines(opened_singly.limit(0))
+    def peek(self, files: DataFrame | None = None) -> DataFrame:
+        files = list_files(self.spark, self.root, self.prefix) if files is None else files
+        return materialize(with_first_lines(files, self.root))
 
-        # These filters prune whole files, so the rejects of earlier runs are not read again.
-        text = scan_text(self.spark, storage.join(self.root, self.prefix)).where(
-            (F.col("_metadata.file_modification_time") >= F.timestamp_seconds(F.lit(oldest)))
-            & ~_is_unscannable(F.col("_metadata.file_name"))
-        )
-        lines = lookup(numbered_lines(text, self.root), files.select("object_key"), "object_key", "left_semi")
-        return parse_lines(lines.unionByName(opened_singly) if any_unscannable else lines)
+    def parse(self, files: DataFrame) -> CsvFiles:
+        """Only the names of large files reach the driver, which plans their splits. No other file is opened."""
+        is_large = (F.col("size_bytes") > whole_file_bytes(self.spark)) & ~F.col("object_key").rlike(_UNSCANNABLE_NAME)
+        small = read_contents(files.where(~is_large), self.root)
+        large = [storage.join(self.root, key) for (key,) in files.where(is_large).select("object_key").collect()]
+        if not large:
+            return CsvFiles(small)
+        return CsvFiles(small, split_files(scan_lines(self.spark, list(map(storage.escape_glob, large))), self.root))
 
 
 @dataclass(frozen=True)
@@ -64,23 +69,25 @@ class TableInbox(Inbox):
     prefix: str = INBOX_PREFIX
 
     def listing(self) -> DataFrame:
-        return self.objects.where(F.col("object_key").startswith(self.prefix)).select(
-            "object_key",
-            "modified_at",
-            F.octet_length("content").cast("bigint").alias("size_bytes"),
-            F.substring_index("content", "\n", 1).alias("first_line"),
-        )
+        return self._files().drop("content")
+
+    def peek(self, files: DataFrame | None = None) -> DataFrame:
+        return self._files(files).withColumn("first_line", F.substring_index("content", "\n", 1)).drop("content")
 
     def parse(self, files: DataFrame) -> CsvFiles:
-        return parse_lines(content_lines(self.objects.join(files.select("object_key"), "object_key", "left_semi")))
+        contents = self._files(files)
+        is_large = F.col("size_bytes") > whole_file_bytes(contents.sparkSession)
+        large = contents.where(is_large)
+        return CsvFiles(contents.where(~is_large), None if large.isEmpty() else assemble_records(content_lines(large)))
+
+    def _files(self, among: DataFrame | None = None) -> DataFrame:
+        files = self.objects.where(F.col("object_key").startswith(self.prefix))
+        if among is not None:
+            files = files.join(among.select("object_key"), "object_key", "left_semi")
+        return files.withColumn("size_bytes", F.octet_length("content").cast("bigint"))
 
 
 def scan_deliveries(spark: SparkSession, root: str, dataset: Dataset) -> DataFrame:
     """`object_key` and the dataset's text columns for every record of the CSV files under `raw/<dataset>/`."""
     inbox = FolderInbox(spark, root, f"raw/{dataset.name}/")
     return inbox.parse(csv_files(inbox.listing())).select(dataset.columns)
-
-
-def _is_unscannable(key: Column) -> Column:
-    """Spark's file sources skip names that start with `_` or `.`, and cannot open those with a colon."""
-    return key.rlike(r"(^|/)(\.|_[^=/]*(/|$))|:[^/]*$")

@@ -43,12 +43,16 @@ def write_by_day(plays: DataFrame, path: str, mode: str, above: Sequence[str] =
     plays.hint("rebalance", "day").sortWithinPartitions(*order).write.mode(mode).partitionBy(*folders).parquet(path)
 
 
+def stored_days(spark: SparkSession, path: str) -> list[str]:
+    """The ISO days that a table laid out by day holds, in order."""
+    return sorted(name.removeprefix("day=") for name in storage.child_names(spark, path) if name.startswith("day="))
+
+
 def read_days(spark: SparkSession, path: str, schema: str, days: Collection[str] | None) -> DataFrame:
     """The given ISO days of a table laid out by day, or all of it. Other days' files are not even listed."""
     if days is None:
         return read_table(spark, path, schema)
-    folders = [storage.join(path, f"day={day}") for day in sorted(days)]
-    present = [folder for folder in folders if storage.exists(spark, folder)]
-    if not present:
+    folders = [folder for day in sorted(days) if storage.exists(spark, folder := storage.join(path, f"day={day}"))]
+    if not folders:
         return empty_table(spark, schema)
-    return spark.read.schema(schema).option("basePath", path).parquet(*present)
+    return spark.read.schema(schema).option("basePath", path).parquet(*folders)

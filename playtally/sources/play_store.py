@@ -11,7 +11,7 @@ from playtally.functions.dates import event_day
 from playtally.operators.ranking import first_per_key
 from playtally.schemas import PLAY_KEY, STORED_PLAY_SCHEMA
 from playtally.scratch import materialize, scratch_scope
-from playtally.sources.parquet import read_days, write_by_day
+from playtally.sources.parquet import read_days, stored_days, write_by_day
 
 SCHEMA = f"{STORED_PLAY_SCHEMA}, uuid string, day date"
 
@@ -47,8 +47,13 @@ class PlayStore:
         """
         if once_across_files:
             plays = first_per_key(plays, PLAY_KEY, "source_file")
+        plays, folder = _for_storage(plays), self._folder("delivered")
+        if not storage.exists(self.spark, self.path if once_across_files else folder):
+            write_by_day(plays, folder, "append")
+            return stored_days(self.spark, folder)
+
         with scratch_scope(self.spark):
-            batch = materialize(_for_storage(plays))
+            batch = materialize(plays)
             days, first_file, last_file = batch.agg(
                 F.collect_set("day").cast("array<string>"), F.min("source_file"), F.max("source_file")
             ).first()
@@ -57,7 +62,7 @@ class PlayStore:
             else:
                 same_files = self.delivered(days).where(F.col("source_file").between(first_file, last_file))
                 fresh = batch.join(same_files, ["source_file", *PLAY_KEY], "left_anti")
-            write_by_day(fresh, self._folder("delivered"), "append")
+            write_by_day(fresh, folder, "append")
         return sorted(days)
 
     def _read(self, origin: str, days: Collection[str] | None) -> DataFrame:

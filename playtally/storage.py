@@ -1,5 +1,6 @@
 """Path handling on whichever file system Spark is configured for."""
 
+import re
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -10,6 +11,11 @@ def join(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
+def escape_glob(path: str) -> str:
+    """A path as Spark's readers must be given it, which take brackets, braces and stars for patterns."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
 def hadoop_path(spark: SparkSession, path: str):
     """The Hadoop file system that holds `path`, and the path as that file system takes it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(str(path))

@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from playtally import storage
-from playtally.functions.paths import ARCHIVE_PREFIX, INBOX_PREFIX
+from playtally.functions.paths import INBOX_PREFIX
 from playtally.operators.cleaning import clean_plays
-from playtally.operators.inbox import OLDEST_FIRST, archived_names, triage
-from playtally.plans.archive import FILE_IDENTITY
+from playtally.operators.inbox import OLDEST_FIRST, triage
+from playtally.plans.archive import FILE_IDENTITY, read_archive
 from playtally.plans.transform import raw_plays
 from playtally.schemas import PLAYS
 from playtally.scratch import materialize
+from playtally.session import concurrently
 from playtally.sources.files import list_files
 from playtally.sources.inbox import FolderInbox
 from playtally.sources.lake import Lake
@@ -48,7 +49,7 @@ def start_inbox_watch(
 
     def load_batch(batch: DataFrame, _: int) -> None:
         reached = batch.agg(F.max(F.unix_millis("modificationTime"))).first()[0]
-        waiting = FolderInbox(spark, root).listing()
+        waiting = list_files(spark, root, INBOX_PREFIX)
         load_arrivals(root, waiting if reached is None else waiting.where(F.unix_millis("modified_at") <= reached))
 
     return for_each_batch(arrivals, Lake(root).state("inbox_stream"), load_batch, every)
@@ -57,19 +58,21 @@ def start_inbox_watch(
 def load_arrivals(root: str, files: DataFrame) -> None:
     """Judge the listed files that the ledger lacks, store the plays of those to load, then record them all."""
     spark, lake = files.sparkSession, Lake(root)
-    ledger = read_ledger(spark, root)
-    is_load = F.col("status") == "load"
-    taken = archived_names(list_files(spark, root, ARCHIVE_PREFIX)).unionByName(ledger.where(is_load).select("file_name"))
-    verdicts = materialize(triage(files.join(ledger, FILE_IDENTITY, "left_anti"), materialize(taken), OLDEST_FIRST))
-
-    records = raw_plays(FolderInbox(spark, root), verdicts.where(is_load))
-    plays = materialize(clean_plays(records))
+    inbox, ledger, is_load = FolderInbox(spark, root), read_ledger(spark, root), F.col("status") == "load"
+    unseen = files.join(ledger, FILE_IDENTITY, "left_anti")
+    arrivals, archived = concurrently(spark, lambda: inbox.peek(unseen), lambda: read_archive(spark, lake))
+    taken = archived.unionByName(ledger.where(is_load).select("file_name"))
+    verdicts = materialize(triage(arrivals, taken, OLDEST_FIRST))
+
+    records = materialize(raw_plays(inbox, verdicts.where(is_load)).drop("object_key"))
+    plays = clean_plays(records)
     PlayStore(spark, lake.processed(PLAYS)).add(plays)
 
-    read = records.groupBy("object_key").agg(F.count("*").alias("records_read"))
-    stored = plays.groupBy("source_file").agg(F.count("*").alias("plays_stored"))
-    entries = verdicts.join(read, "object_key", "left").join(stored, is_load & F.expr("file_name = source_file"), "left")
-    entries.drop("source_file").fillna(0).write.mode("append").parquet(lake.state("arrivals"))
+    entries = verdicts
+    for rows, name in [(records, "records_read"), (plays, "plays_stored")]:
+        counts = rows.groupBy("source_file").agg(F.count("*").alias(name))
+        entries = entries.join(counts, is_load & F.expr("file_name = source_file"), "left").drop("source_file")
+    entries.fillna(0).write.mode("append").parquet(lake.state("arrivals"))
 
     if rejected := verdicts.where(F.col("status") == "rejected").count():
         log.warning("Rejected %d files; their faults are listed in %s", rejected, lake.state("arrivals"))
