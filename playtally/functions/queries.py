@@ -47,7 +47,8 @@ def play_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 def song_keys(spark: SparkSession, folder: str) -> DataFrame:
     """The entity key of every song."""
-    return Tables(spark, folder).songs().select("track_id", keys.entity_key(SONGS.record_type, "track_id").alias("uuid"))
+    key = keys.entity_key(SONGS.record_type, "track_id")
+    return Tables(spark, folder).songs().select("track_id", key.alias("uuid"))
 
 
 def kpi_item_keys(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,9 +60,8 @@ def kpi_item_keys(spark: SparkSession, folder: str) -> DataFrame:
 def served_averages(spark: SparkSession, folder: str) -> DataFrame:
     """Every average listening time as computed, as stored and as exported."""
     average = "avg_listening_time_ms"
-    return listening_metrics(Tables(spark, folder).enriched_plays()).select(
-        *GENRE_DAY, average, numbers.round_metric(average).alias("stored"), numbers.metric_text(average).alias("exported")
-    )
+    forms = numbers.round_metric(average).alias("stored"), numbers.metric_text(average).alias("exported")
+    return listening_metrics(Tables(spark, folder).enriched_plays()).select(*GENRE_DAY, average, *forms)
 
 
 def key_parts(spark: SparkSession, folder: str) -> DataFrame:

@@ -30,7 +30,9 @@ def audio_vectors(songs: DataFrame, *keep: str) -> DataFrame:
     """
     complete = materialize(songs.select("track_id", *keep, *AUDIO_FEATURES).dropna(subset=list(AUDIO_FEATURES)))
     moments = complete.agg(*[F.struct(F.avg(name), F.stddev_pop(name)) for name in AUDIO_FEATURES]).first()
-    scaled = [(F.col(name) - mean) / spread if spread else F.lit(0.0) for name, (mean, spread) in zip(AUDIO_FEATURES, moments)]
+    scaled = [
+        (F.col(name) - mean) / spread if spread else F.lit(0.0) for name, (mean, spread) in zip(AUDIO_FEATURES, moments)
+    ]
     return complete.select("track_id", *keep, F.array(*scaled).alias("audio"))
 
 

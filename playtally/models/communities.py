@@ -1,10 +1,11 @@
 """Scenes of tracks that are played together, found by the Louvain method (Blondel et al., 2008)."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtally.operators.joins import lookup
-from playtally.operators.ranking import first_per_key
 from playtally.operators.sequences import transition_counts
 from playtally.scratch import materialize
 
@@ -15,6 +16,28 @@ MAX_LEVELS = 10
 RESTING_ONE_IN = 3
 
 
+@dataclass(frozen=True)
+class _Graph:
+    """Weighted `edges` in both directions, `nodes` with their strength, and the sum of all strengths.
+
+    `modularity` is that of leaving each node as a community of its own.
+    """
+
+    edges: DataFrame
+    nodes: DataFrame
+    total: int
+    modularity: float
+
+    @classmethod
+    def of(cls, edges: DataFrame) -> "_Graph":
+        """The graph in which parallel edges are merged."""
+        edges = materialize(edges.groupBy("node", "neighbor").agg(F.sum("weight").alias("weight")))
+        inside = F.sum(F.when(F.col("node") == F.col("neighbor"), F.col("weight")).otherwise(0))
+        nodes = materialize(edges.groupBy("node").agg(F.sum("weight").alias("strength"), inside.alias("inside")))
+        total, within, squares = nodes.agg(F.sum("strength"), F.sum("inside"), F.sum(F.pow("strength", 2))).first()
+        return cls(edges, nodes, total or 0, within / total - squares / total**2 if total else 0.0)
+
+
 def track_communities(plays: DataFrame, min_gain: float = 0.1) -> DataFrame:
     """Each connected track's `strength`, its community's smallest track id, and the community's size.
 
@@ -28,10 +51,10 @@ def track_communities(plays: DataFrame, min_gain: float = 0.1) -> DataFrame:
         F.xxhash64("next_track_id").alias("neighbor"),
         F.col("transitions").alias("weight"),
     )
-    members = links.groupBy("track_id").agg(F.sum("transitions").alias("strength")).withColumn("node", F.xxhash64("track_id"))
+    strengths = links.groupBy("track_id").agg(F.sum("transitions").alias("strength"))
+    members = strengths.withColumn("node", F.xxhash64("track_id"))
     for labels in _levels(edges, min_gain):
-        members = _relabel(members, labels, "node")
-    members = materialize(members)
+        members = materialize(_relabel(members, labels, "node"))
 
     names = members.groupBy("node").agg(F.min("track_id").alias("community_id"), F.count("*").alias("community_size"))
     return lookup(members, names, "node", "inner").select("track_id", "strength", "community_id", "community_size")
@@ -39,50 +62,50 @@ def track_communities(plays: DataFrame, min_gain: float = 0.1) -> DataFrame:
 
 def _levels(edges: DataFrame, min_gain: float) -> list[DataFrame]:
     """The `community` of each `node`, per level. One level's communities are the next level's nodes."""
-    edges, nodes, total, modularity = _summarize(edges)
-    levels = []
-    while total and len(levels) < MAX_LEVELS:
-        labels = nodes.selectExpr("node", "strength", "node AS community", "strength AS community_strength")
-        between = materialize(lookup(edges.where("node != neighbor"), nodes.drop("inside"), "node", "inner"))
+    graph, levels = _Graph.of(edges), []
+    while graph.total and len(levels) < MAX_LEVELS:
+        labels = graph.nodes.selectExpr("node", "strength", "node AS community", "strength AS community_strength")
+        between = graph.edges.where("node != neighbor")
+        between = materialize(lookup(between, graph.nodes.drop("inside"), "node", "inner"))
         for move in range(MOVES_PER_LEVEL):
-            labels = _move(between, labels, total, seed=len(levels) * MOVES_PER_LEVEL + move)
-        edges, nodes, _, reached = _summarize(_relabel(_relabel(edges, labels, "node"), labels, "neighbor"))
-        if reached > modularity:
+            labels = _move(between, labels, graph.total, seed=len(levels) * MOVES_PER_LEVEL + move)
+        merged = _Graph.of(_relabel(graph.edges, labels, "node", "neighbor"))
+        gain = merged.modularity - graph.modularity
+        if gain > 0:
             levels.append(labels)
-        if reached - modularity <= min_gain * abs(reached):
+        if gain <= min_gain * abs(merged.modularity):
             break
-        modularity = reached
+        graph = merged
     return levels
 
 
-def _summarize(edges: DataFrame) -> tuple[DataFrame, DataFrame, int, float]:
-    """The graph with parallel edges merged, its nodes, its total strength, and its modularity node by node."""
-    edges = materialize(edges.groupBy("node", "neighbor").agg(F.sum("weight").alias("weight")))
-    inside = F.sum(F.when(F.col("node") == F.col("neighbor"), F.col("weight")).otherwise(0))
-    nodes = materialize(edges.groupBy("node").agg(F.sum("weight").alias("strength"), inside.alias("inside")))
-    total, within, squares = nodes.agg(F.sum("strength"), F.sum("inside"), F.sum(F.pow("strength", 2))).first()
-    return edges, nodes, total or 0, within / total - squares / total**2 if total else 0.0
-
-
 def _move(edges: DataFrame, labels: DataFrame, total: int, seed: int) -> DataFrame:
     """Let most nodes join the neighbouring community, or stay in their own, where modularity gains most."""
     moving = edges.where(F.xxhash64("node", F.lit(str(seed))) % RESTING_ONE_IN != 0)
-    offers = lookup(moving, labels.selectExpr("node AS neighbor", "community", "community_strength"), "neighbor", "inner")
+    neighbors = labels.selectExpr("node AS neighbor", "community", "community_strength")
     staying = labels.withColumns({"weight": F.lit(0), "community_strength": F.expr("community_strength - strength")})
     # For a node's own community the smaller strength is the one without the node itself.
     options = (
-        offers.drop("neighbor")
+        lookup(moving, neighbors, "neighbor", "inner")
+        .drop("neighbor")
         .unionByName(staying)
-        .groupBy("node", "community")
-        .agg(F.sum("weight").alias("weight"), F.min("community_strength").alias("others"), F.max("strength").alias("strength"))
+        .groupBy("node", "strength", "community")
+        .agg(F.sum("weight").alias("weight"), F.min("community_strength").alias("others"))
     )
-    best_gain = f"weight - strength * (others / {total}) DESC, community"
-    chosen = materialize(first_per_key(options, ["node"], best_gain).select("node", "strength", "community"))
+    gain = F.col("weight") - F.col("strength") * (F.col("others") / total)
+    # A trace of the community's number settles ties the same way in every run.
+    trace = F.col("community") / 2.0**64 * 1e-6
+    best = F.max_by("community", gain - trace).alias("community")
+    chosen = materialize(options.groupBy("node", "strength").agg(best))
     strengths = chosen.groupBy("community").agg(F.sum("strength").alias("community_strength"))
     return materialize(lookup(chosen, strengths, "community", "inner"))
 
 
-def _relabel(rows: DataFrame, labels: DataFrame, column: str) -> DataFrame:
-    """Replace the node in `column` by its community."""
-    joined = lookup(rows, labels.select(F.col("node").alias(column), "community"), column, "inner")
-    return joined.withColumn(column, F.col("community")).drop("community")
+def _relabel(rows: DataFrame, labels: DataFrame, *columns: str) -> DataFrame:
+    """Replace the nodes in `columns` by their communities."""
+    relabelled = rows
+    for column in columns:
+        communities = labels.select(F.col("node").alias(column), "community")
+        joined = lookup(relabelled, communities, column, "inner", skewed_like=rows)
+        relabelled = joined.withColumn(column, F.col("community")).drop("community")
+    return relabelled

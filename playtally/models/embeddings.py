@@ -48,12 +48,12 @@ def track_embeddings(plays: DataFrame, size: int = 32, context: int = 3, cycles:
 def _closeness(plays: DataFrame, context: int) -> DataFrame:
     """A symmetric `weight` per `track_id` and `other`: one for each direct succession, less for a looser one."""
     following = F.array(*[F.col(f"next_{offset}.track_id") for offset in range(1, context + 1)])
-    both_ways = F.array(F.struct("track_id", "other"), F.struct(F.col("other").alias("track_id"), F.col("track_id").alias("other")))
+    backwards = F.struct(F.col("other").alias("track_id"), F.col("track_id").alias("other"))
     return (
         with_following_plays(plays, SESSION_GAP_SECONDS, context)
         .select("track_id", F.posexplode(following).alias("plays_between", "other"))
         .where("track_id != other")
-        .select(F.inline(both_ways), "plays_between")
+        .select(F.inline(F.array(F.struct("track_id", "other"), backwards)), "plays_between")
         .groupBy("track_id", "other")
         .agg(F.sum(1 / (F.col("plays_between") + 1)).alias("weight"))
     )
@@ -66,7 +66,8 @@ def _normalized(closeness: DataFrame, tracks: DataFrame) -> DataFrame:
     """
     typical = tracks.agg(F.avg("context_weight")).first()[0] or 0.0
     scales = tracks.select("track_id", F.sqrt(F.col("context_weight") + typical).alias("scale"))
-    scaled = lookup(lookup(closeness, scales, "track_id", "inner"), scales.toDF("other", "other_scale"), "other", "inner")
+    half_scaled = lookup(closeness, scales, "track_id", "inner")
+    scaled = lookup(half_scaled, scales.toDF("other", "other_scale"), "other", "inner", skewed_like=closeness)
     return scaled.selectExpr("track_id", "other", "weight / (scale * other_scale) AS weight")
 
 

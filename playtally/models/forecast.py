@@ -1,13 +1,23 @@
 """Forecasting each genre's daily plays."""
 
 import datetime as dt
+from collections.abc import Mapping
+from statistics import fmean, median_high
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtally.operators.kpis import genre_play_counts
 from playtally.scratch import materialize
 
+# A day with this many times the plays of a usual recent day is a one-off, such as a backfill.
+SPIKE_FACTOR = 3
+RECENT_DAYS = 28
+
+# A weekday whose days all weigh less than this was not seen lately.
+NEGLIGIBLE_WEIGHT = 1e-6
+
 
 def genre_forecast(
     plays: DataFrame, songs: DataFrame, start: dt.date, days: int = 7, half_life_days: float = 14.0
@@ -15,29 +25,46 @@ def genre_forecast(
     """`forecast_listens` per genre for the `days` from `start`, fitted to the plays before it.
 
     A forecast is the genre's share of plays times the whole service's volume on that weekday. Both are
-    averages in which a day's weight halves every `half_life_days`, so wrong clocks in the distant past
-    weigh nothing. Sharing the weekly pattern between genres keeps small ones from fitting noise. Later
-    plays only fill `actual_listens`, for checking the model.
+    averages that leave out one-off spikes, and in which a day's weight halves every `half_life_days`, so
+    wrong clocks in the distant past weigh nothing. Sharing the weekly pattern between genres keeps small
+    ones from fitting noise. Later plays only fill `actual_listens`, for checking the model.
     """
     counts = materialize(genre_play_counts(plays, songs))
     history = counts.where(F.col("day") < start)
-    last_day = history.agg(F.max(F.unix_date("day"))).first()[0]
-    weight = F.pow(0.5, (F.lit(last_day) - F.unix_date("day")) / half_life_days)
-    weighted_plays = F.sum(weight * F.col("genre_count"))
-
-    daily = history.groupBy("day").agg(F.sum("genre_count").alias("genre_count"))
-    total, usual_volume = daily.agg(weighted_plays, weighted_plays / F.sum(weight)).first()
-    weekdays = (
-        daily.groupBy(F.weekday("day").alias("weekday"))
-        .agg(F.try_divide(weighted_plays, F.sum(weight)).alias("volume"), F.sum(weight).alias("evidence"))
-        .where("evidence > 1e-6")
-    )
-    forecast = F.col("share") * F.coalesce("volume", F.lit(usual_volume))
+    # One number per calendar day, however many plays there are.
+    volumes = dict(history.groupBy("day").sum("genre_count").collect())
+    if not volumes:
+        return history.selectExpr("track_genre", "day", "genre_count AS actual_listens", "0D AS forecast_listens")
+
+    weights = _day_weights(volumes, half_life_days)
+    weight_table = pa.table({"day": list(weights), "weight": list(weights.values())})
+    weighted_plays = F.coalesce(F.sum(F.col("weight") * F.col("genre_count")), F.lit(0.0))
+    share = weighted_plays / sum(weight * volumes[day] for day, weight in weights.items())
+    coming = [start + dt.timedelta(days=ahead) for ahead in range(days)]
+    expected = F.create_map(*[F.lit(part) for day in coming for part in (day, _volume_on(day, volumes, weights))])
     return (
-        history.groupBy("track_genre")
-        .agg((weighted_plays / F.lit(total)).alias("share"))
-        .withColumn("day", F.explode(F.array(*[F.lit(start + dt.timedelta(days=ahead)) for ahead in range(days)])))
-        .join(weekdays, F.weekday("day") == F.col("weekday"), "left")
+        history.join(plays.sparkSession.createDataFrame(weight_table), "day", "left")
+        .groupBy("track_genre")
+        .agg(share.alias("share"))
+        .select("*", F.explode(expected).alias("day", "volume"))
         .join(counts, ["track_genre", "day"], "left")
-        .select("track_genre", "day", F.coalesce("genre_count", F.lit(0)).alias("actual_listens"), forecast.alias("forecast_listens"))
+        .selectExpr(
+            "track_genre", "day", "coalesce(genre_count, 0) AS actual_listens", "share * volume AS forecast_listens"
+        )
     )
+
+
+def _day_weights(volumes: Mapping[dt.date, int], half_life_days: float) -> dict[dt.date, float]:
+    """The weight of each day that is no spike; the latest of them weighs 1."""
+    last_day = max(volumes)
+    usual = median_high(volume for day, volume in volumes.items() if (last_day - day).days < RECENT_DAYS)
+    ordinary = [day for day, volume in volumes.items() if volume <= SPIKE_FACTOR * usual]
+    latest = max(ordinary)
+    return {day: 0.5 ** ((latest - day).days / half_life_days) for day in ordinary}
+
+
+def _volume_on(target: dt.date, volumes: Mapping[dt.date, int], weights: Mapping[dt.date, float]) -> float:
+    """The weighted mean volume on the weekday of `target`, or on all days if that weekday was not seen lately."""
+    alike = [day for day, weight in weights.items() if day.weekday() == target.weekday() and weight > NEGLIGIBLE_WEIGHT]
+    days = alike or list(weights)
+    return fmean([volumes[day] for day in days], [weights[day] for day in days])

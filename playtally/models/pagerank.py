@@ -6,18 +6,17 @@ from pyspark.sql import functions as F
 from playtally.operators.joins import lookup
 from playtally.operators.sequences import transition_counts
 from playtally.scratch import materialize
-from playtally.session import shuffle_partitions
 
 STEPS_PER_CHECK = 8
 
 
 def track_pagerank(
-    plays: DataFrame, damping: float = 0.85, tolerance: float = 1e-7, edges_per_task: int = 250_000
+    plays: DataFrame, damping: float = 0.85, tolerance: float = 1e-7, edges_per_task: int = 100_000
 ) -> DataFrame:
     """The PageRank `score` and `out_degree` of every played track, with transitions as weighted edges.
 
-    Iteration ends when no score is expected to move by more than `tolerance` of itself. The edges are
-    partitioned once and stay put; a hit with more than `edges_per_task` successors is split into shards.
+    Iteration ends when no score is expected to move by more than `tolerance` of itself. A track's edges
+    travel as one row, except that a hit with more than `edges_per_task` successors is split into shards.
     """
     pairs = materialize(transition_counts(plays))
     leaving = pairs.groupBy("track_id").agg(F.count("*").alias("out_degree"), F.sum("transitions").alias("leaving"))
@@ -26,55 +25,64 @@ def track_pagerank(
         .distinct()
         .join(leaving, "track_id", "left")
         .fillna(0)
-        .selectExpr("*", f"out_degree DIV {edges_per_task} + 1 AS shards", "monotonically_increasing_id() AS node")
+        .selectExpr("*", f"out_degree DIV {edges_per_task:d} + 1 AS shards", "monotonically_increasing_id() AS node")
     )
-    edge_count, most_shards = tracks.agg(F.sum(F.col("out_degree") + 1), F.max("shards")).first()
-    if edge_count is None:
+    most_shards = tracks.agg(F.max("shards")).first()[0]
+    if most_shards is None:
         return tracks.select("track_id", "out_degree", F.lit(0.0).alias("score"))
 
-    placement = ["node", "shard"] if most_shards > 1 else ["node"]
-    tasks = shuffle_partitions(plays.sparkSession) if edge_count > edges_per_task else 1
-    edges = _edges(pairs, tracks).repartition(tasks, *placement).persist()
-    try:
-        ranks, total = _iterate(edges, tracks, placement, damping, tolerance)
-    finally:
-        edges.unpersist()
-    return ranks.select("track_id", "out_degree", (F.col("rank") / total).alias("score"))
+    successors = materialize(_successors(pairs, tracks))
+    ranks, total = _iterate(successors, tracks.drop("track_id", "leaving"), most_shards > 1, damping, tolerance)
+    return tracks.join(ranks.select("node", "rank"), "node").select(
+        "track_id", "out_degree", (F.col("rank") / total).alias("score")
+    )
 
 
-def _edges(pairs: DataFrame, tracks: DataFrame) -> DataFrame:
-    """Edges from `node` to `target`. A weightless loop on each track keeps those without inflow in play."""
+def _successors(pairs: DataFrame, tracks: DataFrame) -> DataFrame:
+    """The `edges` of each `node` and `shard`. A weightless loop on each track keeps those without inflow in play."""
     targets = tracks.selectExpr("track_id AS next_track_id", "node AS target", "shards AS target_shards")
-    links = lookup(lookup(pairs, tracks, "track_id", "inner"), targets, "next_track_id", "inner").selectExpr(
+    sourced = lookup(pairs, tracks, "track_id", "inner")
+    links = lookup(sourced, targets, "next_track_id", "inner", skewed_like=pairs).selectExpr(
         "node", "pmod(xxhash64(target), shards) AS shard", "target", "target_shards", "transitions / leaving AS share"
     )
-    return links.union(tracks.selectExpr("node", "0", "node", "shards", "0D"))
+    return (
+        links.union(tracks.selectExpr("node", "0", "node", "shards", "0D"))
+        .groupBy("node", "shard")
+        .agg(F.collect_list(F.struct("target", "target_shards", "share")).alias("edges"))
+    )
 
 
 def _iterate(
-    edges: DataFrame, tracks: DataFrame, placement: list[str], damping: float, tolerance: float
+    successors: DataFrame, nodes: DataFrame, sharded: bool, damping: float, tolerance: float
 ) -> tuple[DataFrame, float]:
-    """`tracks` with their converged `rank`, and the sum of the ranks.
+    """`nodes` with their converged `rank`, and the sum of the ranks.
 
-    What every track gets from random jumps and dead ends only sets the scale of the solution, so it is
-    updated at each check and not at each step.
+    What random jumps and dead ends hand to every track only sets the scale of the solution. So each step
+    adds a constant, and each check rescales the ranks to fit it. The steps between two checks form one
+    query, in which Spark shuffles the edges once and reuses that shuffle.
     """
     shrinkage = damping**STEPS_PER_CHECK
-    not_passed_on = f"rank * if(out_degree = 0, 1, {1 - damping}D)"
-    ranks = tracks.selectExpr("*", "1D AS rank", "double('inf') AS change")
+    not_passed_on = F.col("rank") * F.when(F.col("out_degree") == 0, 1.0).otherwise(1 - damping)
+    ranks = nodes.withColumns({"rank": F.lit(1.0), "change": F.lit(float("inf"))})
     while True:
-        total, jump, change = ranks.selectExpr("sum(rank)", f"avg({not_passed_on})", "max(change)").first()
+        total, jump, change = ranks.agg(F.sum("rank"), F.avg(not_passed_on), F.max("change")).first()
         if change * shrinkage / (1 - shrinkage) <= tolerance:
             return ranks, total
+        ranks = ranks.withColumn("rank", F.col("rank") * ((1 - damping) / jump))
         moved = ranks.select("node", "rank", "shards")
         for _ in range(STEPS_PER_CHECK):
-            moved = _step(edges, moved, placement, f"{jump}D + {damping}D * sum(rank * share)")
-        compared = moved.selectExpr("node", "rank AS moved").join(ranks, "node")
-        ranks = materialize(compared.selectExpr(*tracks.columns, "moved AS rank", "abs(1 - rank / moved) AS change"))
+            moved = _step(successors, moved, sharded, damping)
+        compared = moved.selectExpr("node", "rank AS moved").join(ranks.hint("shuffle_hash"), "node")
+        ranks = materialize(compared.selectExpr(*nodes.columns, "moved AS rank", "abs(1 - rank / moved) AS change"))
 
 
-def _step(edges: DataFrame, ranks: DataFrame, placement: list[str], new_rank: str) -> DataFrame:
-    if "shard" in placement:
+def _step(successors: DataFrame, ranks: DataFrame, sharded: bool, damping: float) -> DataFrame:
+    if sharded:
         ranks = ranks.selectExpr("*", "explode(sequence(0, shards - 1)) AS shard")
-    inflow = edges.join(ranks.hint("shuffle_hash"), placement).groupBy("target")
-    return inflow.agg(F.expr(new_rank), F.max("target_shards")).toDF("node", "rank", "shards")
+    return (
+        successors.join(ranks.hint("shuffle_hash"), ["node", "shard"] if sharded else "node")
+        .selectExpr("rank", "inline(edges)")
+        .groupBy("target")
+        .agg(F.expr(f"{1 - damping}D + {damping}D * sum(rank * share)"), F.expr("max(target_shards)"))
+        .toDF("node", "rank", "shards")
+    )

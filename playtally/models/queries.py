@@ -5,7 +5,17 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playtally.models import audio, churn, communities, embeddings, forecast, neighbors, pagerank, recommender, recordings
+from playtally.models import (
+    audio,
+    churn,
+    communities,
+    embeddings,
+    forecast,
+    neighbors,
+    pagerank,
+    recommender,
+    recordings,
+)
 from playtally.sources.tables import Tables
 
 LAST_WEEK_START = dt.date(2024, 6, 24)

@@ -1,16 +1,19 @@
 """Recommending unheard tracks from the scenes that a listener spends time in."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtally.models.communities import track_communities
 from playtally.operators.joins import lookup
 from playtally.operators.ranking import rank_large_groups, top_per_group
 from playtally.scratch import materialize
+from playtally.session import shuffle_partitions
 
 # The number of the chart that holds every track. A scene's chart is numbered by a hash of its name.
 OVERALL = 0
 
+PLACES_PER_RUN = 10_000
+
 
 def recommend_tracks(plays: DataFrame, k: int = 10, prior_tracks: float = 10.0) -> DataFrame:
     """Each listener's `k` most likely next new tracks, with that probability as `score`.
@@ -25,31 +28,42 @@ def recommend_tracks(plays: DataFrame, k: int = 10, prior_tracks: float = 10.0)
     all_listeners = heard.count()
     charts = _charts(heard, track_communities(plays))
 
-    tastes = materialize(lookup(heard, charts.select("track_id", "chart"), "track_id", "inner").groupBy("user_id", "chart").count())
+    heard_in_charts = lookup(heard, charts.select("track_id", "chart"), "track_id", "inner")
+    tastes = materialize(heard_in_charts.groupBy("user_id", "chart").agg(F.count("*").alias("heard")))
     is_overall = F.col("chart") == OVERALL
-    weight = F.when(is_overall, prior_tracks).otherwise(F.col("count"))
-    places = tastes.select("user_id", "chart", weight.alias("weight"), F.explode(F.sequence(F.lit(1), F.col("count") + k)).alias("place"))
+    from_chart = F.when(is_overall, prior_tracks).otherwise(F.col("heard")) * F.col("share")
     from_prior = F.when(is_overall, 0.0).otherwise(prior_tracks * F.col("listeners") / all_listeners)
     candidates = (
-        lookup(places, charts, ["chart", "place"], "inner")
+        lookup(_first_places(tastes, F.col("heard") + k), charts, ["chart", "place"], "inner")
         .groupBy("user_id", "track_id")
-        .agg(F.max(F.col("weight") * F.col("share") + from_prior).alias("affinity"))
+        .agg(F.max(from_chart + from_prior).alias("affinity"))
         .join(heard, ["user_id", "track_id"], "left_anti")
     )
     best = top_per_group(candidates, ["user_id"], "affinity DESC, track_id", k, "rec_rank")
-    score = F.col("affinity") / (F.col("count") + prior_tracks)
-    return best.join(tastes.where(is_overall), "user_id").select("user_id", "rec_rank", "track_id", score.alias("score"))
+    score = (F.col("affinity") / (F.col("heard") + prior_tracks)).alias("score")
+    return best.join(tastes.where(is_overall), "user_id").select("user_id", "rec_rank", "track_id", score)
+
+
+def _first_places(tastes: DataFrame, last_place: Column) -> DataFrame:
+    """Each row once per `place` from 1 to `last_place`. Long runs are cut up and spread over the tasks."""
+    start = F.col("start")
+    return (
+        tastes.withColumn("start", F.explode(F.sequence(F.lit(1), last_place, F.lit(PLACES_PER_RUN))))
+        .repartition(shuffle_partitions(tastes.sparkSession), "user_id", "start")
+        .withColumn("place", F.explode(F.sequence(start, F.least(start + PLACES_PER_RUN - 1, last_place))))
+        .drop("start")
+    )
 
 
 def _charts(heard: DataFrame, scenes: DataFrame) -> DataFrame:
     """Every track's `place` and `share` of listeners, in the overall chart and in that of its scene."""
-    entries = (
+    entries = materialize(
         heard.groupBy("track_id")
         .agg(F.count("*").alias("listeners"))
         .join(scenes.select("track_id", F.xxhash64("community_id").alias("scene")), "track_id", "left")
         .select("track_id", "listeners", F.explode(F.array(F.lit(OVERALL), "scene")).alias("chart"))
         .where(F.col("chart").isNotNull())
     )
-    ranked = materialize(rank_large_groups(entries, ["chart"], "listeners", "track_id", "place"))
-    totals = ranked.groupBy("chart").agg(F.sum("listeners").alias("total"))
-    return materialize(lookup(ranked, totals, "chart", "inner").withColumn("share", F.col("listeners") / F.col("total")).drop("total"))
+    totals = entries.groupBy("chart").agg(F.sum("listeners").alias("total"))
+    shares = lookup(entries, totals, "chart", "inner").withColumn("share", F.col("listeners") / F.col("total"))
+    return materialize(rank_large_groups(shares.drop("total"), ["chart"], "listeners", "track_id", "place"))

@@ -15,14 +15,15 @@ def recording_groups(songs: DataFrame, plays: DataFrame) -> DataFrame:
     """
     songs = materialize(songs.select("track_id", "artists", "track_name", "duration_ms", "tempo"))
     credited = songs.where(F.col("artists") != "")
+    measured = credited.where("duration_ms > 0 AND tempo IS NOT NULL")
     same_title = _link_to_smallest(credited, ["artists", "track_name"])
-    same_audio = _link_to_smallest(credited.where("duration_ms > 0 AND tempo IS NOT NULL"), ["artists", "duration_ms", "tempo"])
+    same_audio = _link_to_smallest(measured, ["artists", "duration_ms", "tempo"])
     roots = connected_components(same_title.unionByName(same_audio)).withColumnRenamed("node", "track_id")
 
     members = materialize(
         songs.join(roots, "track_id", "left")
         .join(plays.groupBy("track_id").count(), "track_id", "left")
-        .select("track_id", F.coalesce("parent", "track_id").alias("group_id"), F.coalesce("count", F.lit(0)).alias("plays"))
+        .selectExpr("track_id", "coalesce(parent, track_id) AS group_id", "coalesce(count, 0) AS plays")
     )
     totals = members.groupBy("group_id").agg(F.count("*").alias("group_size"), F.sum("plays").alias("group_plays"))
     return lookup(members, totals, "group_id", "inner").select("track_id", "group_id", "group_size", "group_plays")
@@ -37,7 +38,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     links = materialize(links.distinct())
     while not _are_stars(links):
         grandparents = _smallest_parents(links).withColumnRenamed("node", "parent")
-        shortened = lookup(links, grandparents, "parent").select("node", F.coalesce("smallest", "parent").alias("parent"))
+        shortened = lookup(links, grandparents, "parent").selectExpr("node", "coalesce(smallest, parent) AS parent")
         links = materialize(shortened.distinct())
 
         reattached = F.when(F.col("parent") == F.col("smallest"), F.col("node")).otherwise(F.col("parent"))

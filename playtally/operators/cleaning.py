@@ -48,8 +48,8 @@ def rejected_plays(raw: DataFrame) -> DataFrame:
         F.when(empty_as_null(name).isNull(), f"null_{name}").when(PARSERS[rule](name).isNull(), f"bad_{name}")
         for name, rule in PLAYS.rules.items()
     ]
-    judged = normalize_column_names(raw).select("source_file", *PLAYS.columns, F.concat_ws(",", *faults).alias("reasons"))
-    return judged.where(F.col("reasons") != "")
+    rows = normalize_column_names(raw).select("source_file", *PLAYS.columns)
+    return rows.withColumn("reasons", F.concat_ws(",", *faults)).where(F.col("reasons") != "")
 
 
 def clean_songs(raw: DataFrame, per: Sequence[str] = ()) -> DataFrame:
@@ -69,7 +69,8 @@ def clean_users(raw: DataFrame, run_date: dt.date | None = None, per: Sequence[s
     Rows without an id, name or sign-up date are dropped first. Of the rest, the earliest sign-up wins.
     """
     users = evaluate_once(typed_rows(raw, USERS, per)).dropna(subset=["user_id", "user_name", "created_at"])
-    winners = first_per_key(users, [*per, "user_id"], _nulls_last("created_at", "user_name", "user_age", "user_country"))
+    earliest_first = _nulls_last("created_at", "user_name", "user_age", "user_country")
+    winners = first_per_key(users, [*per, "user_id"], earliest_first)
     aged = winners.withColumn("account_age_days", account_age_days("created_at", run_date))
     return tag_record_type(aged, USERS.record_type)
 

@@ -32,7 +32,8 @@ def rank_large_groups(rows: DataFrame, group: Sequence[str], count: str, name: s
     The rows are cut into sorted ranges; a row's rank is its place in its range plus the group's rows
     in earlier ranges.
     """
-    ranged = materialize(rows.repartitionByRange(*group, F.desc(count), name).withColumn("_range", F.spark_partition_id()))
+    in_ranges = rows.repartitionByRange(*group, F.desc(count), name)
+    ranged = materialize(in_ranges.withColumn("_range", F.spark_partition_id()))
     so_far = Window.partitionBy(*group).orderBy("_range")
     offsets = (
         ranged.groupBy(*group, "_range")

@@ -8,8 +8,9 @@ from playtally.schemas import PLAY_KEY
 
 SESSION_GAP_SECONDS = 1_800
 
-# A stretch is this many horizons long, so one play in this many is sorted twice.
+# A stretch is at least this many horizons long, so at most one play in this many is sorted twice.
 HORIZONS_PER_STRETCH = 4
+SHORTEST_STRETCH_SECONDS = 1_800
 
 
 def with_following_plays(plays: DataFrame, horizon_seconds: int, count: int = 1) -> DataFrame:
@@ -18,7 +19,7 @@ def with_following_plays(plays: DataFrame, horizon_seconds: int, count: int = 1)
     A struct holds `track_id` and `gap_micros`. It is null unless that play starts within the horizon.
     Plays are sorted per listener and stretch of time, and each stretch also sees the start of the next.
     """
-    stretch_seconds = HORIZONS_PER_STRETCH * horizon_seconds
+    stretch_seconds = max(HORIZONS_PER_STRETCH * horizon_seconds, SHORTEST_STRETCH_SECONDS)
     own_stretch = time_slot("listen_time", stretch_seconds)
     first_stretch_to_see_it = time_slot("listen_time", stretch_seconds, shift_seconds=horizon_seconds)
 

@@ -111,9 +111,8 @@ def catalog_change_restatement(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_latest_file(spark: SparkSession, folder: str) -> DataFrame:
     """Pick up the newest waiting play file: gate it, skip it if known, else clean and store it."""
-    tables = Tables(spark, folder)
-    outcome = ingest.ingest_latest(tables.inbox(), tables["archive_files"], PlayStore(spark, new_folder(spark, "plays")))
-    return outcome.drop("missing", "extras")
+    tables, store = Tables(spark, folder), PlayStore(spark, new_folder(spark, "plays"))
+    return ingest.ingest_latest(tables.inbox(), tables["archive_files"], store).drop("missing", "extras")
 
 
 def load_dimension_entities(spark: SparkSession, folder: str) -> DataFrame:

@@ -34,8 +34,9 @@ def run_transform(spark: SparkSession, plays_path: str, root: str, run_date: dt.
         raw = read_csv(spark, plays_path, exact_names=False, name_column="source_file")
         PlayStore(spark, lake.processed(PLAYS)).add(clean_plays(raw))
 
+    store_dimensions = [partial(store_dimension, spark, lake, dataset, run_date) for dataset in (SONGS, USERS)]
     with scratch_scope(spark):
-        concurrently(spark, store_plays, *[partial(store_dimension, spark, lake, each, run_date) for each in (SONGS, USERS)])
+        concurrently(spark, store_plays, *store_dimensions)
 
 
 def store_dimension(spark: SparkSession, lake: Lake, dataset: Dataset, run_date: dt.date | None = None) -> None:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtally.functions.dates import SECONDS_PER_HOUR, hour_of_day
-from playtally.operators.enrichment import enrich_with_catalog_durations
+from playtally.operators.enrichment import with_duration_fallback, with_song
 from playtally.schemas import PLAY_KEY
 
 REASONS = ("looping", "sleepless", "overlapping")
@@ -39,7 +39,7 @@ def suspect_days(plays: DataFrame, songs: DataFrame, limits: Thresholds = Thresh
     total, most = F.sum("plays"), F.max("plays")
     music_hours = F.sum(F.col("plays") * F.col("duration_ms")) / (1000 * SECONDS_PER_HOUR)
     return (
-        enrich_with_catalog_durations(per_track, songs)
+        with_duration_fallback(with_song(per_track, songs, "duration_ms", skewed_like=plays))
         .groupBy("user_id", "day")
         .agg(
             total.alias("plays"),

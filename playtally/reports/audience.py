@@ -113,7 +113,8 @@ def profiles(plays: DataFrame, songs: DataFrame, users: DataFrame) -> DataFrame:
 
 def sessions(plays: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Each listener's plays cut into numbered sessions at pauses longer than the gap."""
-    slots = materialize(number_sessions(slot_spans(plays, gap_seconds), gap_seconds).select("user_id", "slot", "session_no"))
+    numbered = number_sessions(slot_spans(plays, gap_seconds), gap_seconds)
+    slots = materialize(numbered.select("user_id", "slot", "session_no"))
     slotted = plays.withColumn("slot", time_slot("listen_time", gap_seconds))
     per_track = (
         lookup(slotted, slots, ["user_id", "slot"], "inner")

@@ -9,16 +9,25 @@ from playtally.operators.joins import lookup
 from playtally.operators.ranking import top_per_group
 from playtally.operators.sequences import transitions, with_following_plays
 from playtally.scratch import materialize
+from playtally.session import fits_broadcast
 
 SKIP_SECONDS = 30
 
 
 def weekly_chart(plays: DataFrame, songs: DataFrame, size: int = 100) -> DataFrame:
-    """Each week's most played tracks, with last week's position and the weeks spent on the chart."""
-    counts = plays.groupBy(week_start("day").alias("week_start"), "track_id").agg(
-        F.count("*").alias("plays"), F.count_distinct("user_id").alias("listeners")
+    """Each week's most played tracks, with last week's position and the weeks spent on the chart.
+
+    The ranking needs only counts per track; distinct listeners are then counted for the winners alone.
+    """
+    weekly = plays.withColumn("week_start", week_start("day"))
+    counts = weekly.groupBy("week_start", "track_id").agg(F.count("*").alias("plays"))
+    # At most `size` rows per calendar week, however many plays there are.
+    winners = F.broadcast(top_per_group(counts, ["week_start"], "plays DESC, track_id", size, "chart_position"))
+    chart = (
+        weekly.join(winners, ["week_start", "track_id"])
+        .groupBy(*winners.columns)
+        .agg(F.count_distinct("user_id").alias("listeners"))
     )
-    chart = top_per_group(counts, ["week_start"], "plays DESC, track_id", size, "chart_position")
     chart_run = Window.partitionBy("track_id").orderBy(F.unix_date("week_start"))
     return fill_unknowns(chart.join(songs, "track_id", "left")).select(
         "week_start",
@@ -51,7 +60,8 @@ def trending_tracks(plays: DataFrame, size: int = 20) -> DataFrame:
 def top_artists(plays: DataFrame, songs: DataFrame, size: int = 10) -> DataFrame:
     """Each day's most played artists. Every artist of a collaboration gets the whole play.
 
-    The ranking needs only counts per track; distinct listeners are then counted for the winners alone.
+    The ranking needs only counts per track; distinct listeners are then counted for the winners alone,
+    whose tracks are usually few enough to find their plays without a shuffle.
     """
     names = F.array_remove(F.array_distinct(F.transform(F.split("artists", ";"), lambda name: F.trim(name))), "")
     credits = materialize(songs.select("track_id", F.explode(names).alias("artist")))
@@ -63,7 +73,9 @@ def top_artists(plays: DataFrame, songs: DataFrame, size: int = 10) -> DataFrame
         .agg(F.sum("count").alias("plays"), F.count("*").alias("tracks"))
     )
     # At most `size` rows per calendar day, however many plays there are.
-    winners = F.broadcast(top_per_group(totals, ["day"], "plays DESC, artist", size, "artist_rank"))
+    winners = F.broadcast(materialize(top_per_group(totals, ["day"], "plays DESC, artist", size, "artist_rank")))
+    if not fits_broadcast(credits):
+        credits = materialize(credits.join(winners, "artist", "left_semi"))
     return (
         lookup(plays, credits, "track_id", "inner")
         .join(winners, ["day", "artist"])

@@ -41,18 +41,21 @@ def column_profile(raw: DataFrame, dataset: Dataset) -> DataFrame:
     Values are counted first, so each distinct one is parsed only once.
     """
     value, rule = F.col("value"), F.lit(list(dataset.rules.values()))[F.col("index")]
-    fails_rule = F.coalesce(*[F.when(rule == name, PARSERS[name]("value").isNull()) for name in sorted(set(dataset.rules.values()))])
+    rules_in_use = sorted(set(dataset.rules.values()))
+    fails_rule = F.coalesce(*[F.when(rule == name, PARSERS[name]("value").isNull()) for name in rules_in_use])
     conditions = {
         "total_rows": F.lit(True),
         "null_values": value.isNull(),
         "na_values": value.isNotNull() & is_missing("value"),
         "unparseable_values": ~is_missing("value") & fails_rule,
     }
-    counts = raw.select(F.posexplode(F.array(*dataset.columns)).alias("index", "value")).groupBy("index", "value").count()
     # An empty dataset still reports each of its columns.
-    every_column = raw.sparkSession.range(len(dataset.columns), numPartitions=1).select(F.col("id").cast("int").alias("index"))
+    every_column = raw.sparkSession.range(len(dataset.columns), numPartitions=1).selectExpr("int(id) AS index")
     return (
-        counts.unionByName(every_column, allowMissingColumns=True)
+        raw.select(F.posexplode(F.array(*dataset.columns)).alias("index", "value"))
+        .groupBy("index", "value")
+        .count()
+        .unionByName(every_column, allowMissingColumns=True)
         .groupBy(F.lit(dataset.name).alias("dataset"), F.lit(dataset.columns)[F.col("index")].alias("column_name"))
         .agg(
             *[F.coalesce(F.sum(F.when(met, F.col("count"))), F.lit(0)).alias(name) for name, met in conditions.items()],
@@ -121,6 +124,7 @@ def late_arrivals(stored: DataFrame, archive: DataFrame) -> DataFrame:
     """Plays per day by how many days later they were loaded, and the share of the day loaded by then."""
     whole_day = Window.partitionBy("day")
     loaded_so_far = F.sum("plays").over(whole_day.orderBy(F.asc_nulls_last("days_late")))
+    loaded_share = F.when(F.col("days_late").isNotNull(), loaded_so_far / F.sum("plays").over(whole_day))
     return (
         dated_plays(stored, "source_file")
         .groupBy(F.col("source_file").alias("file_name"), "day")
@@ -128,7 +132,7 @@ def late_arrivals(stored: DataFrame, archive: DataFrame) -> DataFrame:
         .join(_archive_copies(archive), "file_name", "left")
         .groupBy("day", F.datediff(event_day("first_archived"), "day").alias("days_late"))
         .agg(F.sum("count").alias("plays"))
-        .withColumn("loaded_share", F.when(F.col("days_late").isNotNull(), loaded_so_far / F.sum("plays").over(whole_day)))
+        .withColumn("loaded_share", loaded_share)
     )
 
 

@@ -24,7 +24,8 @@ def catalog_as_csv(spark: SparkSession, folder: str) -> DataFrame:
 def current_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """Store a Parquet snapshot of the catalogue with all updates applied."""
     tables = Tables(spark, folder)
-    return write_snapshot(latest_copies(song_loads(tables["raw_songs"], tables["song_updates"])), new_folder(spark, "songs"))
+    loads = song_loads(tables["raw_songs"], tables["song_updates"])
+    return write_snapshot(latest_copies(loads), new_folder(spark, "songs"))
 
 
 def plays_by_day(spark: SparkSession, folder: str) -> DataFrame:

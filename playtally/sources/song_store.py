@@ -4,15 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.operators.ranking import first_per_key
+from playtally.scratch import materialize
 
 LABEL_SCHEMA = "track_id string, track_name string, track_genre string, loaded_at timestamp"
 
 
 def read_song_labels(spark: SparkSession, path: str) -> DataFrame:
-    """Title and lower-case genre of each stored track.
+    """Title and lower-case genre of each stored track, as of this call.
 
     If loads were appended, a track's first stored copy counts, so that no play is ever multiplied.
     """
     stored = spark.read.schema(LABEL_SCHEMA).parquet(path).select("*", "_metadata.file_path", "_metadata.row_index")
     first = first_per_key(stored, ["track_id"], "loaded_at NULLS FIRST, file_path, row_index")
-    return first.select("track_id", "track_name", F.lower("track_genre").alias("track_genre"))
+    return materialize(first.select("track_id", "track_name", F.lower("track_genre").alias("track_genre")))
