@@ -30,8 +30,9 @@ def parse_int(text: str) -> Column:
 
 def parse_double(text: str) -> Column:
     """A finite decimal number, with or without an exponent."""
-    number = f"try_cast({text} AS DOUBLE)"
-    return F.expr(f"CASE WHEN {text} RLIKE r'{DECIMAL_NUMBER}' AND abs({number}) < double('inf') THEN {number} END")
+    # Modulo infinity, a finite number stays as it is and an overflow becomes NaN. This needs only one cast.
+    finite = f"nanvl(try_cast({text} AS DOUBLE) % double('inf'), NULL)"
+    return F.expr(f"CASE WHEN {text} RLIKE r'{DECIMAL_NUMBER}' THEN {finite} END")
 
 
 def parse_boolean(text: str) -> Column:
