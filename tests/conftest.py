@@ -3,6 +3,7 @@
 import pytest
 
 from playtally.session import build_session
+from tests.odd_exports import write_odd_exports
 
 pytest.register_assert_rewrite("tests.cross_check")
 
@@ -22,6 +23,12 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture(scope="session")
+def odd_folder(spark, tmp_path_factory):
+    """Small exports full of awkward rows."""
+    return write_odd_exports(tmp_path_factory.mktemp("odd"))
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""
