@@ -1,6 +1,7 @@
 """A vector per track, such that tracks played in the same company point the same way."""
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +13,9 @@ from playtally.scratch import materialize
 STEPS_PER_CYCLE = 3
 
 
-def track_embeddings(plays: DataFrame, size: int = 32, context: int = 3, cycles: int = 2) -> DataFrame:
+def track_embeddings(
+    plays: DataFrame, size: int = 32, context: int = 3, cycles: int = 2, edges_per_task: int = 100_000
+) -> DataFrame:
     """Every played track's `embedding`, of unit length so that a dot product is a cosine similarity.
 
     The vectors span the leading eigenvectors of the normalised matrix of how closely tracks follow each
@@ -20,17 +23,21 @@ def track_embeddings(plays: DataFrame, size: int = 32, context: int = 3, cycles:
     so unlike with word2vec no machine holds the vocabulary. `context_weight` is the evidence behind a
     vector; a track that was only ever played alone has none, and a vector of zeros.
     """
-    closeness = materialize(_closeness(plays, context))
-    tracks = materialize(closeness.groupBy("track_id").agg(F.sum("weight").alias("context_weight")))
-    edges = materialize(_normalized(closeness, tracks))
+    node = F.xxhash64("track_id")
+    pairs = materialize(_closeness(plays.withColumn("track_id", node), context))
+    edges = pairs.union(pairs.select("other", "node", "weight"))
+    nodes = _nodes(edges, edges_per_task)
+    neighbors = materialize(
+        lookup(edges, nodes, "node", "inner")
+        .groupBy("node", F.pmod("other", "shards").alias("shard"))
+        .agg(F.expr("collect_list(struct(other, float(weight * scale) AS weight)) AS edges"))
+    )
 
-    random_signs = [F.signum(F.xxhash64("track_id", F.lit(axis))) for axis in range(size)]
-    vectors = tracks.select("track_id", F.array(*random_signs).alias("vector"))
-    weighted_sum = F.array(*[F.sum(F.col("weight") * F.col("vector")[axis]) for axis in range(size)])
+    random_signs = F.expr(f"transform(sequence(1, {size:d}), axis -> float(signum(xxhash64(node, axis))))")
+    vectors = nodes.withColumn("vector", random_signs)
     for _ in range(cycles):
         for _ in range(STEPS_PER_CYCLE):
-            neighbors = lookup(edges, materialize(vectors).withColumnRenamed("track_id", "other"), "other", "inner")
-            vectors = neighbors.groupBy("track_id").agg(weighted_sum.alias("vector"))
+            vectors = _step(neighbors, nodes, vectors, size)
         vectors = _orthonormal(materialize(vectors), size)
 
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
@@ -38,42 +45,66 @@ def track_embeddings(plays: DataFrame, size: int = 32, context: int = 3, cycles:
     return (
         plays.select("track_id")
         .distinct()
-        .join(tracks, "track_id", "left")
-        .join(vectors.withColumn("length", length), "track_id", "left")
+        .join(vectors.withColumn("length", length), node == F.col("node"), "left")
         .fillna({"context_weight": 0.0})
         .select("track_id", "context_weight", unit.otherwise(F.array_repeat(F.lit(0.0), size)).alias("embedding"))
     )
 
 
 def _closeness(plays: DataFrame, context: int) -> DataFrame:
-    """A symmetric `weight` per `track_id` and `other`: one for each direct succession, less for a looser one."""
+    """A `weight` per unordered pair of tracks: one for each direct succession, less for a looser one."""
     following = F.array(*[F.col(f"next_{offset}.track_id") for offset in range(1, context + 1)])
-    backwards = F.struct(F.col("other").alias("track_id"), F.col("track_id").alias("other"))
     return (
         with_following_plays(plays, SESSION_GAP_SECONDS, context)
-        .select("track_id", F.posexplode(following).alias("plays_between", "other"))
-        .where("track_id != other")
-        .select(F.inline(F.array(F.struct("track_id", "other"), backwards)), "plays_between")
-        .groupBy("track_id", "other")
+        .select("track_id", F.posexplode(following).alias("plays_between", "later"))
+        .where("track_id != later")
+        .groupBy(F.least("track_id", "later").alias("node"), F.greatest("track_id", "later").alias("other"))
         .agg(F.sum(1 / (F.col("plays_between") + 1)).alias("weight"))
     )
 
 
-def _normalized(closeness: DataFrame, tracks: DataFrame) -> DataFrame:
-    """Weights divided by the square roots of both tracks' totals, so that hits do not resemble everything.
+def _nodes(edges: DataFrame, edges_per_task: int) -> DataFrame:
+    """Each track's total weight, the `shards` its edges are split into, and the `scale` of those edges.
 
-    The mean total is added to each, so that a pair of rare tracks cannot claim a dimension of its own.
+    Scaling by the root of the total keeps hits from resembling everything. The mean total is added to
+    each, so that a pair of rare tracks cannot claim a dimension of its own.
     """
-    typical = tracks.agg(F.avg("context_weight")).first()[0] or 0.0
-    scales = tracks.select("track_id", F.sqrt(F.col("context_weight") + typical).alias("scale"))
-    half_scaled = lookup(closeness, scales, "track_id", "inner")
-    scaled = lookup(half_scaled, scales.toDF("other", "other_scale"), "other", "inner", skewed_like=closeness)
-    return scaled.selectExpr("track_id", "other", "weight / (scale * other_scale) AS weight")
+    shards = F.ceil(F.count("*") / edges_per_task)
+    nodes = materialize(edges.groupBy("node").agg(F.sum("weight").alias("context_weight"), shards.alias("shards")))
+    typical = nodes.agg(F.avg("context_weight")).first()[0] or 0.0
+    return nodes.withColumn("scale", 1 / F.sqrt(F.col("context_weight") + typical))
+
+
+def _step(neighbors: DataFrame, nodes: DataFrame, vectors: DataFrame, size: int) -> DataFrame:
+    """Give each node the weighted sum of its neighbours' vectors. Tasks add up their own part before the shuffle."""
+
+    def partial_sums(batches):
+        for batch in batches:
+            edges, sender = batch["edges"].flatten(), batch["edges"].value_parent_indices().to_numpy()
+            receivers, weights = edges.field("other").dictionary_encode(), edges.field("weight").to_numpy()
+            receiver = receivers.indices.to_numpy().astype(np.intp)
+            axes = batch["vector"].flatten().to_numpy().reshape(-1, size).T
+            sums = np.stack([np.bincount(receiver, weights * axis[sender]) for axis in axes], axis=1, dtype=np.float32)
+            parts = pa.FixedSizeListArray.from_arrays(sums.ravel(), size).cast(pa.list_(pa.float32()))
+            yield pa.record_batch({"node": receivers.dictionary, "part": parts})
+
+    totals = ", ".join(f"sum(part[{axis}])" for axis in range(size))
+    per_shard = vectors.selectExpr("node", "vector", "explode(sequence(0, shards - 1)) AS shard")
+    return (
+        neighbors.join(per_shard.hint("shuffle_hash"), ["node", "shard"])
+        .select("edges", "vector")
+        .mapInArrow(partial_sums, "node bigint, part array<float>")
+        .repartition("node")
+        .groupBy("node")
+        .agg(F.expr(f"array({totals}) AS total"))
+        .join(nodes, "node")
+        .selectExpr(*nodes.columns, "transform(total, x -> float(x * scale)) AS vector")
+    )
 
 
 def _orthonormal(vectors: DataFrame, size: int) -> DataFrame:
     """The same span with uncorrelated axes of equal weight. Axes that the data cannot fill become zero."""
-    spread, axes = np.linalg.eigh(gram_matrix(vectors, "vector", size))
+    spread, axes = np.linalg.eigh(gram_matrix(vectors, F.col("vector").cast("array<double>"), size))
     filled = spread > 1e-12 * spread.max()
     whitening = axes * filled / np.sqrt(np.where(filled, spread, 1))
     return vectors.withColumn("vector", times_matrix("vector", whitening))

@@ -32,7 +32,8 @@ def june(day: int) -> dt.date:
 def arrow_table(schema: str, rows) -> pa.Table:
     """Rows, given as tuples or dicts, in a Spark schema."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows], fields)
+    records = [row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows]
+    return pa.Table.from_pylist(records, fields)
 
 
 def frame(spark: SparkSession, schema: str, rows) -> DataFrame:
@@ -45,14 +46,20 @@ def rows_of(result: DataFrame, *columns: str) -> Counter:
     return Counter(zip(*(column.to_pylist() for column in table.columns)))
 
 
+def mapping(result: DataFrame, key: str, value: str) -> dict:
+    """One column by another."""
+    return dict(rows_of(result, key, value).keys())
+
+
 def bag(*rows) -> Counter:
     return Counter(rows)
 
 
 def song(track_id, track_name="title", track_genre="rock", **values) -> dict:
     """A complete raw catalogue row."""
-    row = {**dict.fromkeys(SONGS.columns, "1"), "track_id": track_id, "track_name": track_name, "track_genre": track_genre}
-    return row | {name: None if value is None else str(value) for name, value in values.items()}
+    labels = {"track_id": track_id, "track_name": track_name, "track_genre": track_genre}
+    texts = {name: None if value is None else str(value) for name, value in values.items()}
+    return dict.fromkeys(SONGS.columns, "1") | labels | texts
 
 
 def user(user_id, user_name="name", user_age="30", user_country="SE", created_at="2024-01-01") -> dict:

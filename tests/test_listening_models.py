@@ -7,7 +7,7 @@ import pytest
 
 from playtally.models import churn, communities, embeddings, forecast, pagerank, queries, recommender, recordings
 from playtally.sql_text import load_sql
-from tests.builders import at, bag, frame, june, plays_frame, rows_of, song, songs_frame
+from tests.builders import at, bag, frame, june, mapping, plays_frame, rows_of, song, songs_frame
 from tests.cross_check import data_folder, run_sql
 
 FOLDER = data_folder("sf0.01")
@@ -29,10 +29,12 @@ def table(result):
 
 def sittings(spark, *sequences):
     """Plays in which each listener hears one sequence of tracks, a minute apart."""
-    return plays_frame(
-        spark,
-        [(listener, track, at("2024-06-01", 60 * n)) for listener, tracks in enumerate(sequences) for n, track in enumerate(tracks)],
-    )
+    plays = [
+        (listener, track, at("2024-06-01", 60 * minute))
+        for listener, tracks in enumerate(sequences)
+        for minute, track in enumerate(tracks)
+    ]
+    return plays_frame(spark, plays)
 
 
 def solved_pagerank(tracks, links) -> dict:
@@ -54,7 +56,7 @@ def test_pagerank_solves_its_equations(spark, history, edges):
 def test_pagerank_with_a_sharded_hit_a_dead_end_and_a_loner(spark):
     plays = sittings(spark, "hah", "hbah", "hch", "hd", "ee")
     links = [("h", track, 0.25) for track in "abcd"] + [("a", "h", 1), ("b", "a", 1), ("c", "h", 1)]
-    scores = dict(list(rows_of(pagerank.track_pagerank(plays, edges_per_task=2), "track_id", "score")))
+    scores = mapping(pagerank.track_pagerank(plays, edges_per_task=2), "track_id", "score")
     assert scores == pytest.approx(solved_pagerank("habcde", links), rel=1e-7)
 
 
@@ -97,8 +99,10 @@ def test_the_nearest_embedding_usually_has_the_same_genre(spark, history):
     assert np.mean(genres[nearest] == genres) >= 0.6
 
 
-def test_embeddings_separate_scenes_and_leave_a_loner_at_zero(spark):
-    result = table(embeddings.track_embeddings(sittings(spark, "abcabc", "xyzxyz", "s"), size=2))
+@pytest.mark.parametrize("edges_per_task", [1, 100])
+def test_embeddings_separate_scenes_and_leave_a_loner_at_zero(spark, edges_per_task):
+    plays = sittings(spark, "abcabc", "xyzxyz", "s")
+    result = table(embeddings.track_embeddings(plays, size=2, edges_per_task=edges_per_task))
     vectors = dict(zip(result.track_id, result.embedding))
     assert vectors["a"] @ vectors["b"] > 0.95 and abs(vectors["a"] @ vectors["x"]) < 0.2
     assert not vectors["s"].any()
@@ -137,7 +141,7 @@ def test_churn_is_calibrated_and_ranks_better_than_recency(spark, history):
     result = table(queries.predict_listener_churn(spark, FOLDER)).set_index("user_id")
     last_days = history[history.day < june(17)].groupby("user_id").day.max()
     stayed = set(history[(history.day >= june(17)) & (history.day <= june(30))].user_id)
-    assert result.days_since_last_play.to_dict() == {listener: (june(17) - day).days for listener, day in last_days.items()}
+    assert result.days_since_last_play.to_dict() == last_days.map(lambda day: (june(17) - day).days).to_dict()
     assert set(result.index[result.churned]) == set(last_days.index) - stayed
 
     def mean_rank_of_churners(score):
@@ -154,7 +158,8 @@ def test_the_forecast_beats_repeating_last_week(spark, history):
     keys = list(zip(result.track_genre, result.day))
     assert list(result.actual_listens) == [counts.get(key, 0) for key in keys]
     last_week = [counts.get((genre, june(day.day - 7)), 0) for genre, day in keys]
-    assert (result.forecast_listens - result.actual_listens).abs().sum() < (last_week - result.actual_listens).abs().sum()
+    baseline_error = (last_week - result.actual_listens).abs().sum()
+    assert (result.forecast_listens - result.actual_listens).abs().sum() < baseline_error
 
 
 def test_plays_after_the_cutoff_change_no_prediction(spark):
@@ -177,4 +182,5 @@ def test_plays_after_the_cutoff_change_no_prediction(spark):
 def test_too_short_a_history_still_gives_predictions(spark):
     plays = plays_frame(spark, [(1, "t", at("2024-06-16"))])
     assert rows_of(churn.churn_probabilities(plays, june(17))) == bag((1, 1, True, 0.5))
-    assert rows_of(forecast.genre_forecast(plays, songs_frame(spark, song("t")), june(17)), "forecast_listens") == {(1.0,): 7}
+    coming_week = forecast.genre_forecast(plays, songs_frame(spark, song("t")), june(17))
+    assert rows_of(coming_week, "forecast_listens") == {(1.0,): 7}
