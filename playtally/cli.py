@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from playtally import storage
 from playtally.errors import InputError
 from playtally.functions.paths import ARCHIVE_PREFIX
+from playtally.operators.enrichment import dated_plays
 from playtally.operators.kpis import KPI_TYPES
 from playtally.plans import archive, entities, ingest, maintenance, publish, transform, validate
 from playtally.queries import named_queries
@@ -22,6 +23,7 @@ from playtally.sources.inbox import FolderInbox
 from playtally.sources.lake import Lake
 from playtally.sources.play_store import PlayStore
 from playtally.sources.serving_table import ServingTable, export_items
+from playtally.sources.song_store import read_song_labels
 from playtally.streaming import genre_windows, inbox, plays, sessions, user_tracks
 from playtally.streaming.micro_batches import parquet_stream
 
@@ -89,6 +91,13 @@ def _kpis(spark: SparkSession, args: Namespace) -> None:
     publish.run_kpi_job(spark, plays_path, songs_path, args.serving)
 
 
+def _audit(spark: SparkSession, args: Namespace) -> DataFrame:
+    """List the published KPIs that differ from what the stored plays and songs give."""
+    lake = Lake(args.root)
+    stored = dated_plays(PlayStore(spark, lake.processed(PLAYS)).read())
+    return publish.audit(ServingTable(spark, lake.serving()), stored, read_song_labels(spark, lake.processed(SONGS)))
+
+
 def _archive(spark: SparkSession, args: Namespace) -> None:
     """Move every loadable play file to the archive, without loading it."""
     archive.run_archive(spark, args.root, args.run_date)
@@ -168,7 +177,7 @@ def _parser() -> ArgumentParser:
         "--plays": {"required": True, "help": "file or folder to read plays from"},
         "--processed": {"required": True, "help": "folder that holds streams/ and songs/"},
         "--serving": {"required": True, "help": "folder of the KPI serving table"},
-        "--target": {"required": True, "help": "folder to write, replacing what it holds"},
+        "--target": {"required": True, "help": "new folder to write"},
         "--output": {"help": "new folder to write the result to as Parquet (default: show the first rows)"},
         "--kpi": {"action": "append", "choices": KPI_TYPES, "help": "KPI type; may be repeated"},
         "--genre": {"help": "genre in lower case"},
@@ -195,6 +204,7 @@ def _parser() -> ArgumentParser:
     add("validate", _validate, "--streams", "--songs", "--users", "--validated")
     add("transform", _transform, "--plays", "--root", "--run-date")
     add("kpis", _kpis, "--processed", "--serving")
+    add("audit", _audit, "--root", "--output")
     add("archive", _archive, "--root", "--run-date")
     add("quarantine", _quarantine, "--plays", "--root")
     add("import-history", _import_history, "--plays", "--root")

@@ -26,6 +26,11 @@ def without_carriage_return(line: str) -> str:
     return rf"if(endswith({line}, '\r'), substr({line}, 1, length({line}) - 1), {line})"
 
 
+def is_blank(line: str) -> str:
+    """Whether a line is empty, apart from the rest of a CRLF ending."""
+    return rf"{line} IN ('', '\r')"
+
+
 def split_records(text: str) -> str:
     """The records of a whole file, without its empty lines. A CRLF ending leaves its carriage return."""
     lines = rf"array_remove(array_remove(split({text}, '\n'), ''), '\r')"

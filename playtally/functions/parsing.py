@@ -4,17 +4,13 @@ Spark's casts accept more than a delivery may contain (`2024`, `Infinity`, `1f`,
 each parser checks the shape first and leaves only the range check to the cast.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from playtally.functions.text import empty_as_null, fold_text
-
 WHOLE_NUMBER = r"^ *[+-]?[0-9]++ *\z"
 DECIMAL_NUMBER = r"^ *[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *\z"
 
-_WHOLE_PART = r"^ *([+-]?[0-9]++)(?:\.[0-9]*+)? *\z"
+_FIXED_POINT_NUMBER = r"^ *[+-]?[0-9]++(?:\.[0-9]*+)? *\z"
 _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME = r"[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]++)?"
 _ZONE = r"(?:Z|[+-][0-9]{2}:[0-9]{2})"
@@ -23,44 +19,64 @@ _ZONE = r"(?:Z|[+-][0-9]{2}:[0-9]{2})"
 _TRUTH_VALUE = r"^ *(?i:true|t|yes|y|1|false|f|no|n|0) *\z"
 
 
-def parse_int(text: str) -> Column:
+def parse(text: str, rule: str) -> Column:
+    """The value of a text under a rule: `text`, `folded`, `int`, `double`, `boolean`, `timestamp` or `date`."""
+    return F.expr(parse_sql(text, rule))
+
+
+def parse_sql(text: str, rule: str) -> str:
+    """`parse` as SQL."""
+    return _PARSERS[rule](text)
+
+
+def _text(text: str) -> str:
+    """As written, but null for empty text, as for an empty CSV field."""
+    return f"nullif({text}, '')"
+
+
+def _folded(text: str) -> str:
+    """Lower case without outer spaces. Empty text is null, but text of spaces only becomes empty."""
+    return f"CASE WHEN {text} != '' THEN lower(trim({text})) END"
+
+
+def _int(text: str) -> str:
     """A 32-bit integer. A fraction is cut off, since exports often write 12 as `12.0`."""
-    return F.expr(f"try_cast(regexp_extract({text}, r'{_WHOLE_PART}', 1) AS INT)")
+    whole_part = f"substring_index({text}, '.', 1)"
+    return f"CASE WHEN {text} RLIKE r'{_FIXED_POINT_NUMBER}' THEN try_cast({whole_part} AS INT) END"
 
 
-def parse_double(text: str) -> Column:
+def _double(text: str) -> str:
     """A finite decimal number, with or without an exponent."""
     # Modulo infinity, a finite number stays as it is and an overflow becomes NaN. This needs only one cast.
     finite = f"nanvl(try_cast({text} AS DOUBLE) % double('inf'), NULL)"
-    return F.expr(f"CASE WHEN {text} RLIKE r'{DECIMAL_NUMBER}' THEN {finite} END")
+    return f"CASE WHEN {text} RLIKE r'{DECIMAL_NUMBER}' THEN {finite} END"
 
 
-def parse_boolean(text: str) -> Column:
+def _boolean(text: str) -> str:
     """A truth value in any case."""
-    return F.expr(f"CASE WHEN {text} RLIKE r'{_TRUTH_VALUE}' THEN try_cast({text} AS BOOLEAN) END")
+    return f"CASE WHEN {text} RLIKE r'{_TRUTH_VALUE}' THEN try_cast({text} AS BOOLEAN) END"
 
 
-def parse_timestamp(text: str) -> Column:
+def _timestamp(text: str) -> str:
     """An ISO date with optional time, fraction and offset. Midnight and UTC are the defaults."""
-    return F.expr(rf"""
-        try_cast(trim({text}) || CASE
-            WHEN {text} RLIKE r'^ *{_DATE}{_TIME} *\z' THEN 'Z'
-            WHEN {text} RLIKE r'^ *{_DATE}{_TIME}{_ZONE} *\z' THEN ''
-            WHEN {text} RLIKE r'^ *{_DATE} *\z' THEN 'T00:00:00Z'
-        END AS TIMESTAMP)""")
+    return rf"""try_cast(trim({text}) || CASE
+        WHEN {text} RLIKE r'^ *{_DATE}{_TIME} *\z' THEN 'Z'
+        WHEN {text} RLIKE r'^ *{_DATE}{_TIME}{_ZONE} *\z' THEN ''
+        WHEN {text} RLIKE r'^ *{_DATE} *\z' THEN 'T00:00:00Z'
+    END AS TIMESTAMP)"""
 
 
-def parse_date(text: str) -> Column:
+def _date(text: str) -> str:
     """An ISO date as written; a time of day after it is ignored."""
-    return F.expr(rf"try_cast(regexp_extract({text}, r'^ *({_DATE})(?:[ T]|\z)', 1) AS DATE)")
+    return rf"CASE WHEN {text} RLIKE r'^ *{_DATE}(?:[ T]|\z)' THEN try_cast(left(ltrim({text}), 10) AS DATE) END"
 
 
-PARSERS: dict[str, Callable[[str], Column]] = {
-    "text": empty_as_null,
-    "folded": fold_text,
-    "int": parse_int,
-    "double": parse_double,
-    "boolean": parse_boolean,
-    "timestamp": parse_timestamp,
-    "date": parse_date,
+_PARSERS = {
+    "text": _text,
+    "folded": _folded,
+    "int": _int,
+    "double": _double,
+    "boolean": _boolean,
+    "timestamp": _timestamp,
+    "date": _date,
 }

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playtally.functions import dates, keys, numbers, parsing, paths, text
+from playtally.functions import dates, keys, numbers, paths
+from playtally.functions.parsing import parse
 from playtally.operators.items import kpi_items
 from playtally.operators.kpis import GENRE_DAY, listening_metrics
 from playtally.schemas import SONGS
@@ -11,23 +12,23 @@ from playtally.sources.tables import EXPORT_DATE, Tables
 
 def folded_titles(spark: SparkSession, folder: str) -> DataFrame:
     """Every raw title and its folded form."""
-    return Tables(spark, folder)["raw_songs"].select("track_name", text.fold_text("track_name").alias("folded"))
+    return Tables(spark, folder)["raw_songs"].select("track_name", parse("track_name", "folded").alias("folded"))
 
 
 def parsed_explicit_flags(spark: SparkSession, folder: str) -> DataFrame:
     """Every raw `explicit` and the truth value it is read as."""
-    return Tables(spark, folder)["raw_songs"].select("explicit", parsing.parse_boolean("explicit").alias("parsed"))
+    return Tables(spark, folder)["raw_songs"].select("explicit", parse("explicit", "boolean").alias("parsed"))
 
 
 def parsed_listen_times(spark: SparkSession, folder: str) -> DataFrame:
     """Every raw `listen_time` and the instant it is read as."""
-    parsed = parsing.parse_timestamp("listen_time")
+    parsed = parse("listen_time", "timestamp")
     return Tables(spark, folder)["raw_streams"].select("listen_time", parsed.alias("parsed"))
 
 
 def parsed_signup_dates(spark: SparkSession, folder: str) -> DataFrame:
     """Every raw `created_at` and the date it is read as."""
-    return Tables(spark, folder)["raw_users"].select("created_at", parsing.parse_date("created_at").alias("parsed"))
+    return Tables(spark, folder)["raw_users"].select("created_at", parse("created_at", "date").alias("parsed"))
 
 
 def play_days(spark: SparkSession, folder: str) -> DataFrame:

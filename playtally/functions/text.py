@@ -1,4 +1,4 @@
-"""Normalising text and recognising missing values."""
+"""Recognising missing values, and handling lists of names."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -33,16 +33,6 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def empty_as_null(text: str) -> Column:
-    """Null for empty text, as for an empty CSV field."""
-    return F.expr(f"nullif({text}, '')")
-
-
-def fold_text(text: str) -> Column:
-    """Lower case without outer spaces. Empty text is null, but text of spaces only becomes empty."""
-    return F.expr(f"CASE WHEN {text} != '' THEN lower(trim({text})) END")
-
-
 def missing_sql(text: str) -> str:
     """The SQL condition that a value is null or exactly one of the NA tokens."""
     return f"coalesce({text}, '') IN ({_NA_LIST})"
@@ -53,6 +43,11 @@ def is_missing(*texts: str) -> Column:
     return F.expr(" OR ".join(map(missing_sql, texts)))
 
 
+def artist_names(artists: str) -> Column:
+    """The distinct names in a text that separates them by semicolons, trimmed and without empty ones."""
+    return F.expr(f"array_remove(array_distinct(transform(split({artists}, ';'), name -> trim(name))), '')")
+
+
 def name_list(names: Column | str) -> Column:
     """An array of names as one sorted, bar-separated text."""
     return F.array_join(F.sort_array(names), "|")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtally.operators.cleaning import clean_songs
+from playtally.operators.joins import lookup
 from playtally.operators.ranking import first_per_key
 
 
@@ -45,6 +46,21 @@ def change_history(loads: DataFrame) -> DataFrame:
     )
 
 
+def with_version_then(plays: DataFrame, history: DataFrame) -> DataFrame:
+    """Add the title and genre that each play's track had in its `change_history` when it was played.
+
+    A track's versions travel as one row, so the join multiplies no play. Both are null before a track is listed.
+    """
+    version = F.struct("valid_from", "valid_to", "track_name", "track_genre")
+    versions = history.groupBy("track_id").agg(F.collect_list(version).alias("versions"))
+    is_current = "(listen_time < each.valid_from OR listen_time >= each.valid_to) IS NOT TRUE"
+    return (
+        lookup(plays, versions, "track_id")
+        .withColumn("version", F.expr(f"get(filter(versions, each -> {is_current}), 0)"))
+        .select(*plays.columns, "version.track_name", "version.track_genre")
+    )
+
+
 def relabelled_tracks(old_songs: DataFrame, new_songs: DataFrame) -> DataFrame:
     """The `track_id` of every track that was added or removed, or changed its title or genre."""
     labels = ["track_id", "track_name", "track_genre"]

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from playtally.functions.dates import account_age_days
 from playtally.functions.keys import stream_key
-from playtally.functions.parsing import PARSERS, parse_int
-from playtally.functions.text import empty_as_null, is_missing
+from playtally.functions.parsing import parse, parse_sql
+from playtally.functions.text import is_missing
 from playtally.operators.columns import (
     cast_columns,
     evaluate_once,
@@ -19,6 +19,7 @@ from playtally.operators.columns import (
 )
 from playtally.operators.ranking import first_per_key
 from playtally.schemas import PLAYS, SONGS, USERS, Dataset
+from playtally.session import use_all_cores
 
 
 def complete_rows(raw: DataFrame, dataset: Dataset) -> DataFrame:
@@ -28,9 +29,8 @@ def complete_rows(raw: DataFrame, dataset: Dataset) -> DataFrame:
 
 def typed_rows(raw: DataFrame, dataset: Dataset, keep: Sequence[str] = ()) -> DataFrame:
     """Every raw row with the dataset's columns parsed, after the `keep` columns. Nothing is dropped."""
-    columns = [*keep, *dataset.columns]
-    named = require_columns(normalize_column_names(raw), columns, dataset.name)
-    return cast_columns(named.select(*columns), dataset.rules)
+    named = require_columns(normalize_column_names(raw), [*keep, *dataset.columns], dataset.name)
+    return cast_columns(named, dataset.rules, keep)
 
 
 def clean_plays(raw: DataFrame) -> DataFrame:
@@ -45,7 +45,7 @@ def rejected_plays(raw: DataFrame) -> DataFrame:
     A reason is `null_<column>` for an absent value and `bad_<column>` for one that does not parse.
     """
     faults = [
-        F.when(empty_as_null(name).isNull(), f"null_{name}").when(PARSERS[rule](name).isNull(), f"bad_{name}")
+        F.when(parse(name, "text").isNull(), f"null_{name}").when(parse(name, rule).isNull(), f"bad_{name}")
         for name, rule in PLAYS.rules.items()
     ]
     rows = normalize_column_names(raw).select("source_file", *PLAYS.columns)
@@ -58,9 +58,9 @@ def clean_songs(raw: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     The copy with the lowest numeric `id` wins; the other columns break ties, so row order never
     matters. A track whose winning copy has no title is dropped.
     """
-    songs = typed_rows(raw, SONGS, per).where("track_id IS NOT NULL").withColumn("row_no", parse_int("id"))
-    winners = first_per_key(songs, [*per, "track_id"], _nulls_last("row_no", *SONGS.columns)).drop("row_no")
-    return tag_record_type(winners.where("track_name IS NOT NULL"), SONGS.record_type)
+    songs = typed_rows(use_all_cores(raw), SONGS, per)
+    winners = first_per_key(songs, [*per, "track_id"], _nulls_last(parse_sql("id", "int"), *SONGS.columns))
+    return tag_record_type(winners.where("track_id IS NOT NULL AND track_name IS NOT NULL"), SONGS.record_type)
 
 
 def clean_users(raw: DataFrame, run_date: dt.date | None = None, per: Sequence[str] = ()) -> DataFrame:

@@ -1,13 +1,13 @@
 """Renaming, checking, casting and tagging columns."""
 
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtally.errors import ColumnError
-from playtally.functions.parsing import PARSERS
+from playtally.functions.parsing import parse_sql
 from playtally.functions.text import quoted
 
 
@@ -17,7 +17,7 @@ def normalize_column_names(rows: DataFrame) -> DataFrame:
     collisions = sorted(name for name, uses in Counter(names).items() if uses > 1)
     if collisions:
         raise ColumnError(f"Several columns are named {', '.join(collisions)}")
-    return rows.toDF(*names)
+    return rows if names == rows.columns else rows.toDF(*names)
 
 
 def require_columns(rows: DataFrame, required: Iterable[str], label: str) -> DataFrame:
@@ -28,9 +28,10 @@ def require_columns(rows: DataFrame, required: Iterable[str], label: str) -> Dat
     return rows
 
 
-def cast_columns(rows: DataFrame, rules: Mapping[str, str]) -> DataFrame:
-    """Parse text columns by their rules. Values that do not parse become null."""
-    return rows.withColumns({name: PARSERS[rule](quoted(name)) for name, rule in rules.items()})
+def cast_columns(rows: DataFrame, rules: Mapping[str, str], keep: Sequence[str] = ()) -> DataFrame:
+    """The `keep` columns, then text columns parsed by their rules. Values that do not parse become null."""
+    parsed = [f"{parse_sql(quoted(name), rule)} AS {quoted(name)}" for name, rule in rules.items()]
+    return rows.selectExpr(*map(quoted, keep), *parsed)
 
 
 def tag_record_type(rows: DataFrame, record_type: str) -> DataFrame:

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playtally.functions.csv_text import header_names, toggles_quoting, without_byte_order_mark
+from playtally.functions.csv_text import header_names, is_blank, toggles_quoting, without_byte_order_mark
 from playtally.operators.joins import lookup
 from playtally.scratch import materialize
 
@@ -21,16 +21,14 @@ _POSITION = "struct(block, line_no) AS position"
 
 @dataclass(frozen=True)
 class SplitFiles:
-    """`headers` has the `names` of each non-empty file; `records` has the text of every record, headers included."""
+    """By `object_key`, `headers` has the `names` of each non-empty file and `records` each data `record` as text."""
 
     headers: DataFrame
     records: DataFrame
 
     def data(self, *from_header: Column) -> DataFrame:
         """`object_key` and `record` of every data record, with values computed from its file's `names`."""
-        headers = self.headers.select("object_key", "header_position", *from_header)
-        rows = lookup(self.records, headers, "object_key", "inner")
-        return rows.where("position != header_position").drop("position", "header_position")
+        return lookup(self.records, self.headers.select("object_key", *from_header), "object_key", "inner")
 
 
 def content_lines(files: DataFrame) -> DataFrame:
@@ -43,21 +41,40 @@ def content_lines(files: DataFrame) -> DataFrame:
     )
 
 
-def assemble_records(lines: DataFrame) -> SplitFiles:
-    """Find each file's records and header. Empty lines are skipped."""
+def assemble_records(files: DataFrame, lines: DataFrame) -> SplitFiles:
+    """Find the header and records of `files`, which have their `first_line`. Empty lines are skipped.
+
+    In a plain file the first line is the header and every other line is a record, so its lines flow
+    straight through, without being stored or shuffled. One pass finds the files that are not plain.
+    """
+    first_lines = materialize(files.selectExpr("object_key", f"{without_byte_order_mark('first_line')} AS header"))
+    headed = lookup(lines, first_lines, "object_key", "inner")
+    is_plain = f"count_if(line = header AND NOT {is_blank('line')}) = 1 AND NOT bool_or({toggles_quoting('line')})"
+    irregular = materialize(headed.groupBy("object_key").agg(F.expr(is_plain).alias("plain")).where("NOT plain"))
+
+    headers = first_lines.selectExpr("object_key", f"{header_names('header')} AS names")
+    records = headed.where(f"line != header AND NOT {is_blank('line')}").selectExpr("object_key", "line AS record")
+    if irregular.isEmpty():
+        return SplitFiles(headers, records)
+    rest = _assemble_by_position(lookup(lines, irregular, "object_key", "left_semi"))
+    return SplitFiles(
+        lookup(headers, irregular, "object_key", "left_anti").unionByName(rest.headers),
+        lookup(records, irregular, "object_key", "left_anti").unionByName(rest.records),
+    )
+
+
+def _assemble_by_position(lines: DataFrame) -> SplitFiles:
+    """For files with quoted line breaks, a repeated header or empty lines before the header."""
     # Positions depend on how the scan was split, so they are fixed before anything refers to them.
     lines = materialize(lines.selectExpr("*", f"{toggles_quoting('line')} AS toggles"))
-    if lines.where("toggles").isEmpty():
-        texts = lines.selectExpr("object_key", _POSITION, "line")
-    else:
-        texts = materialize(_rejoin_broken_records(lines))
-    records = texts.where(r"line NOT IN ('', '\r')").withColumnRenamed("line", "record")
-    headers = (
-        records.groupBy("object_key")
-        .agg(F.expr("min(struct(position, record)) AS first"))
-        .selectExpr("object_key", "first.position AS header_position", f"{header_names('first.record')} AS names")
+    texts = materialize(_rejoin_broken_records(lines).where(f"NOT {is_blank('line')}"))
+    headers = materialize(
+        texts.groupBy("object_key")
+        .agg(F.expr("min(struct(position, line)) AS first"))
+        .selectExpr("object_key", "first.position AS header_position", f"{header_names('first.line')} AS names")
     )
-    return SplitFiles(materialize(headers), records)
+    records = lookup(texts, headers, "object_key", "inner").where("position != header_position")
+    return SplitFiles(headers.drop("header_position"), records.selectExpr("object_key", "line AS record"))
 
 
 def _rejoin_broken_records(lines: DataFrame) -> DataFrame:

@@ -33,10 +33,12 @@ def lookup(
     key = [key] if isinstance(key, str) else list(key)
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), key, how)
+    # Where each task can hash its part of the dimension, the facts need no sort.
+    method = "shuffle_hash" if fits_broadcast(dimension, pieces=shuffle_partitions(facts.sparkSession)) else "merge"
     key_hash = F.xxhash64(*[F.col(name).try_cast(facts.schema[name].dataType) for name in key])
     hot_keys = _hot_keys(facts if skewed_like is None else skewed_like, key_hash)
     if hot_keys is None:
-        return facts.join(dimension, key, how)
+        return facts.join(dimension.hint(method), key, how)
 
     salts = F.col("_salts")
     # The partition number separates identical rows, and unlike a random salt it is the same on a retry.
@@ -48,7 +50,8 @@ def lookup(
         marked = rows.join(F.broadcast(hot_keys), key_hash == F.col("_hash"), "left")
         return marked.withColumn("_salt", salt).drop("_hash", "_salts")
 
-    return salted(facts, one_salt).join(salted(dimension, every_salt), [*key, "_salt"], how).drop("_salt")
+    copies = salted(dimension, every_salt).hint(method)
+    return salted(facts, one_salt).join(copies, [*key, "_salt"], how).drop("_salt")
 
 
 def absent_from(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:

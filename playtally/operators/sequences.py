@@ -74,12 +74,3 @@ def number_sessions(spans: DataFrame, gap_seconds: int) -> DataFrame:
         .withColumn("session_no", F.sum("opens").over(in_time_order).cast("int"))
         .drop("opens")
     )
-
-
-def merge_spans(numbered: DataFrame) -> DataFrame:
-    """One row per session from its numbered spans."""
-    return numbered.groupBy("user_id", "session_no").agg(
-        F.min("session_start").alias("session_start"),
-        F.max("session_end").alias("session_end"),
-        F.sum("plays").alias("plays"),
-    )

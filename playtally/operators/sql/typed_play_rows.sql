@@ -1,7 +1,8 @@
 -- Reads the raw rows `play_rows`, which the enclosing statement defines.
 WITH shaped AS (
     SELECT *, regexp_extract(listen_time,
-        '^ *([0-9]{4}-[0-9]{2}-[0-9]{2})(?:[ T]((?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](?:\.[0-9]+)?)(?:Z|([+-])([0-9]{2}):([0-5][0-9]))?)? *$',
+        '^ *([0-9]{4}-[0-9]{2}-[0-9]{2})(?:[ T]((?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](?:\.[0-9]+)?)'
+            || '(?:Z|([+-])([0-9]{2}):([0-5][0-9]))?)? *$',
         ['date', 'time', 'sign', 'hours', 'minutes']) AS t
     FROM play_rows
 )

@@ -17,7 +17,7 @@ from playtally.session import concurrently
 from playtally.sources.files import list_files, move_files
 from playtally.sources.inbox import FolderInbox
 from playtally.sources.lake import Lake
-from playtally.sources.parquet import read_table, write_snapshot
+from playtally.sources.parquet import appending, read_table, write_snapshot
 
 log = logging.getLogger(__name__)
 
@@ -55,7 +55,7 @@ def claim_files(spark: SparkSession, lake: Lake, run_date: dt.date | None = None
     if "load" in statuses:
         chosen = verdicts.where(F.col("status") == "load")
         entries = chosen.select(*FILE_IDENTITY, "file_name", archive_key("object_key", run_date).alias("target_key"))
-        entries.write.mode("append").parquet(lake.state("journal"))
+        appending(entries).parquet(lake.state("journal"))
     return read_journal(spark, lake).join(waiting, FILE_IDENTITY, "left_semi")
 
 

@@ -24,7 +24,7 @@ def compact_plays(spark: SparkSession, source: str, target: str) -> DataFrame:
     if inner.startswith(outer):
         raise InputError(f"The compacted copy {target} must lie apart from its source {source}")
     plays = spark.read.option("mergeSchema", True).parquet(source).withColumn("day", event_day("listen_time"))
-    write_by_day(plays, target, "overwrite", above=["origin"] if "origin" in plays.columns else [])
+    write_by_day(plays, target, replace=True, above=["origin"] if "origin" in plays.columns else [])
     return read_table(spark, target, plays.schema)
 
 

@@ -52,6 +52,11 @@ def merge_batch(serving: ServingTable, store: PlayStore, songs: DataFrame, new_p
     return materialize(item_changes(before, serving.read(days)))
 
 
+def audit(serving: ServingTable, plays: DataFrame, songs: DataFrame) -> DataFrame:
+    """The changes that publishing all the dated `plays` again would make: none if the serving table is current."""
+    return item_changes(serving.read(), kpi_items(plays, songs))
+
+
 def restate(serving: ServingTable, plays: DataFrame, old_songs: DataFrame, new_songs: DataFrame) -> DataFrame:
     """Publish again the days on which a relabelled track was played, and return the genre figures that moved."""
     new_songs = materialize(new_songs.select("track_id", "track_name", "track_genre"))

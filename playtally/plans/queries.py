@@ -19,6 +19,7 @@ from playtally.sources.lake import Lake
 from playtally.sources.parquet import write_snapshot
 from playtally.sources.play_store import PlayStore, as_cleaned
 from playtally.sources.serving_table import ServingTable, export_items
+from playtally.sources.song_store import replace_songs
 from playtally.sources.tables import EXPORT_DATE, Tables
 
 # Three typical lookups by analysts, as arguments of `ServingTable.lookup`.
@@ -60,7 +61,7 @@ def clean_streams(spark: SparkSession, folder: str) -> DataFrame:
 
 def clean_songs(spark: SparkSession, folder: str) -> DataFrame:
     """Clean the raw catalogue into one stored row per track."""
-    return write_snapshot(Tables(spark, folder).songs(), new_folder(spark, "songs"))
+    return replace_songs(Tables(spark, folder).songs(), new_folder(spark, "songs"))
 
 
 def clean_users(spark: SparkSession, folder: str) -> DataFrame:
@@ -91,7 +92,7 @@ def incremental_kpi_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the history, merge the new and late plays into it, and return the items that changed."""
     tables, lake = Tables(spark, folder), Lake(new_folder(spark, "refresh"))
     store, serving = PlayStore(spark, lake.processed(PLAYS)), ServingTable(spark, lake.serving())
-    songs = write_snapshot(tables.songs(), lake.processed(SONGS))
+    songs = replace_songs(tables.songs(), lake.processed(SONGS))
     concurrently(
         spark,
         lambda: store.import_history(tables["play_history"]),
@@ -196,5 +197,5 @@ def song_change_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def _published_history(tables: Tables) -> ServingTable:
     lake = Lake(new_folder(tables.spark, "kpis"))
-    write_snapshot(tables.songs(), lake.processed(SONGS))
+    replace_songs(tables.songs(), lake.processed(SONGS))
     return publish.run_kpi_job(tables.spark, tables.path("play_history"), lake.processed(SONGS), lake.serving())

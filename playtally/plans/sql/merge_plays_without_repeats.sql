@@ -1,6 +1,8 @@
 WITH merged AS (
     SELECT user_id, track_id, listen_time, bool_and(is_new) AS is_new
-    FROM (SELECT *, false AS is_new FROM ${stream_rows} UNION ALL BY NAME SELECT *, true AS is_new FROM ${clean_streams})
+    FROM (SELECT *, false AS is_new FROM ${stream_rows}
+          UNION ALL BY NAME
+          SELECT *, true AS is_new FROM ${clean_streams})
     GROUP BY ALL
 )
 SELECT listen_time::DATE AS day, coalesce(track_genre, 'unknown') AS track_genre, count(*) AS listen_count,

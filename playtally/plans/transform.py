@@ -19,6 +19,7 @@ from playtally.sources.inbox import Inbox
 from playtally.sources.lake import Lake
 from playtally.sources.parquet import write_snapshot
 from playtally.sources.play_store import PlayStore
+from playtally.sources.song_store import replace_songs
 
 
 def run_transform(spark: SparkSession, plays_path: str, root: str, run_date: dt.date | None = None) -> None:
@@ -42,8 +43,10 @@ def run_transform(spark: SparkSession, plays_path: str, root: str, run_date: dt.
 def store_dimension(spark: SparkSession, lake: Lake, dataset: Dataset, run_date: dt.date | None = None) -> None:
     """Replace the processed songs or users by the cleaned content of their validated folder."""
     validated = read_written_csv(spark, lake.validated(dataset))
-    cleaned = clean_songs(validated) if dataset is SONGS else clean_users(validated, run_date)
-    write_snapshot(cleaned, lake.processed(dataset))
+    if dataset is SONGS:
+        replace_songs(clean_songs(validated), lake.processed(SONGS))
+    else:
+        write_snapshot(clean_users(validated, run_date), lake.processed(USERS))
 
 
 def refresh_dimension(spark: SparkSession, lake: Lake, dataset: Dataset, run_date: dt.date | None = None) -> bool:

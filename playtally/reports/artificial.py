@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from playtally.functions.dates import SECONDS_PER_HOUR, hour_of_day
 from playtally.operators.enrichment import with_duration_fallback, with_song
+from playtally.operators.kpis import GENRE_DAY
 from playtally.schemas import PLAY_KEY
 
 REASONS = ("looping", "sleepless", "overlapping")
@@ -73,3 +74,23 @@ def flag_accounts(plays: DataFrame, songs: DataFrame, limits: Thresholds = Thres
             peak["plays"].alias("peak_track_plays"),
         )
     )
+
+
+def organic_metrics(plays: DataFrame, songs: DataFrame, limits: Thresholds = Thresholds()) -> DataFrame:
+    """Plays and listeners per day and genre, as published and without the accounts whose day is suspect."""
+    suspects = suspect_days(plays, songs, limits).where(F.greatest(*REASONS))
+    organic = F.when(F.col("suspect").isNull(), F.col("count")).otherwise(0)
+    return (
+        with_song(plays, songs)
+        .groupBy(*GENRE_DAY, "user_id")
+        .count()
+        .join(suspects.select("user_id", "day", F.lit(True).alias("suspect")), ["user_id", "day"], "left")
+        .groupBy(*GENRE_DAY)
+        .agg(
+            F.sum("count").alias("listen_count"),
+            F.sum(organic).alias("organic_listen_count"),
+            F.count("*").alias("unique_listeners"),
+            F.count_if(organic > 0).alias("organic_listeners"),
+            (F.sum(F.col("count") - organic) / F.sum("count")).alias("suspect_share"),
+        )
+    )

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtally.functions.dates import MICROS_PER_SECOND, event_day, week_start
+from playtally.functions.text import artist_names
 from playtally.operators.enrichment import fill_unknowns
 from playtally.operators.joins import lookup
 from playtally.operators.ranking import top_per_group
@@ -63,8 +64,7 @@ def top_artists(plays: DataFrame, songs: DataFrame, size: int = 10) -> DataFrame
     The ranking needs only counts per track; distinct listeners are then counted for the winners alone,
     whose tracks are usually few enough to find their plays without a shuffle.
     """
-    names = F.array_remove(F.array_distinct(F.transform(F.split("artists", ";"), lambda name: F.trim(name))), "")
-    credits = materialize(songs.select("track_id", F.explode(names).alias("artist")))
+    credits = materialize(songs.select("track_id", F.explode(artist_names("artists")).alias("artist")))
     totals = (
         plays.groupBy("day", "track_id")
         .count()

@@ -4,7 +4,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtally.functions.dates import enclosing_periods, hour_of_day, week_start
-from playtally.operators.enrichment import PLAY_DURATION_MS, enrich_with_catalog_durations, track_counts, with_song
+from playtally.operators.catalog import with_version_then
+from playtally.operators.enrichment import (
+    PLAY_DURATION_MS,
+    enrich_with_catalog_durations,
+    fill_unknowns,
+    track_counts,
+    with_song,
+)
 from playtally.operators.kpis import GENRE_DAY, genre_play_counts, rank_genres, with_time_per_listener
 
 # Stands for every genre together. Real genres are lower case, so none can be mistaken for it.
@@ -12,6 +19,10 @@ ALL_GENRES = "ALL"
 
 PROFILE_FEATURES = ("danceability", "energy", "valence", "tempo", "popularity")
 
+# How much a genre's daily count varies by chance: plays come in runs of a few, and taste drifts.
+PLAYS_PER_RUN = 4
+WEEKLY_DRIFT = 0.1
+
 
 def with_all_genres(rows: DataFrame) -> DataFrame:
     """Every row twice: under its own genre and under `ALL`."""
@@ -68,6 +79,41 @@ def trends(plays: DataFrame, songs: DataFrame) -> DataFrame:
     )
 
 
+def volume_anomalies(plays: DataFrame, songs: DataFrame, weeks: int = 4, limit: float = 4.0) -> DataFrame:
+    """Each genre's daily plays against their median on that weekday in the `weeks` before.
+
+    `deviation` counts the difference in units of its usual spread. Beyond the `limit`, the `verdict` is
+    `drop`, which points to a missing delivery, or `spike`, which points to a repeated one. A genre is
+    judged on every day with any play, if it was played in most of those weeks.
+    """
+    count, usual, deviation = F.col("genre_count"), F.col("usual_count"), F.col("deviation")
+    is_earlier = F.col("weeks_on") > 0
+    spread = F.sqrt(PLAYS_PER_RUN * usual + (WEEKLY_DRIFT * usual) ** 2)
+    return (
+        genre_play_counts(plays, songs)
+        .withColumn("weeks_on", F.explode(F.sequence(F.lit(0), F.lit(weeks))))
+        .groupBy(F.date_add("day", 7 * F.col("weeks_on")).alias("day"), "track_genre")
+        .agg(
+            F.sum(F.when(is_earlier, 0).otherwise(count)).alias("listen_count"),
+            F.median(F.when(is_earlier, count)).alias("usual_count"),
+            F.count_if(is_earlier).alias("weeks_played"),
+        )
+        .withColumn("day_plays", F.sum("listen_count").over(Window.partitionBy("day")))
+        .where((F.col("day_plays") > 0) & (F.col("weeks_played") > weeks / 2))
+        .select(*GENRE_DAY, "listen_count", usual, ((F.col("listen_count") - usual) / spread).alias("deviation"))
+        .withColumn("verdict", F.when(deviation > limit, "spike").when(deviation < -limit, "drop").otherwise("usual"))
+    )
+
+
+def point_in_time_listens(plays: DataFrame, history: DataFrame) -> DataFrame:
+    """Plays and listeners per day by the genre that a track had when it was played, which no later load changes."""
+    return (
+        fill_unknowns(with_version_then(plays, history))
+        .groupBy(*GENRE_DAY)
+        .agg(F.count("*").alias("listen_count"), F.count_distinct("user_id").alias("unique_listeners"))
+    )
+
+
 def audio_profile(plays: DataFrame, songs: DataFrame) -> DataFrame:
     """How each genre's music sounded per week: audio features averaged over plays, not over songs."""
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtally.functions.dates import event_day
-from playtally.functions.parsing import PARSERS
+from playtally.functions.parsing import parse
 from playtally.functions.paths import base_name
 from playtally.functions.text import is_missing
 from playtally.operators.cleaning import clean_songs, clean_users, typed_rows
@@ -42,7 +42,7 @@ def column_profile(raw: DataFrame, dataset: Dataset) -> DataFrame:
     """
     value, rule = F.col("value"), F.lit(list(dataset.rules.values()))[F.col("index")]
     rules_in_use = sorted(set(dataset.rules.values()))
-    fails_rule = F.coalesce(*[F.when(rule == name, PARSERS[name]("value").isNull()) for name in rules_in_use])
+    fails_rule = F.coalesce(*[F.when(rule == name, parse("value", name).isNull()) for name in rules_in_use])
     conditions = {
         "total_rows": F.lit(True),
         "null_values": value.isNull(),

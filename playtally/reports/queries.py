@@ -4,7 +4,9 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playtally.reports import affinity, artificial, audience, charts, estimates, genres, quality
+from playtally.operators.catalog import change_history, song_loads
+from playtally.operators.enrichment import dated_plays
+from playtally.reports import affinity, artificial, audience, charts, estimates, genres, quality, royalties
 from playtally.schemas import DATASETS
 from playtally.scratch import new_folder
 from playtally.sources.parquet import write_snapshot
@@ -29,6 +31,19 @@ def genre_trends(spark: SparkSession, folder: str) -> DataFrame:
     return genres.trends(tables.plays(), tables.songs())
 
 
+def genre_volume_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each genre's daily plays are usual for the weekday, to catch missing and repeated deliveries."""
+    tables = Tables(spark, folder)
+    return genres.volume_anomalies(tables.plays(), tables.songs())
+
+
+def point_in_time_genre_listens(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily genre figures of the stored and new plays, each under the catalogue in force when it was played."""
+    tables = Tables(spark, folder)
+    history = change_history(song_loads(tables["raw_songs"], tables["song_updates"]))
+    return genres.point_in_time_listens(tables.plays().unionByName(dated_plays(tables.new_plays())), history)
+
+
 def genre_audio_profile(spark: SparkSession, folder: str) -> DataFrame:
     """How the music played in each genre sounds, week by week."""
     tables = Tables(spark, folder)
@@ -70,6 +85,12 @@ def top_artists(spark: SparkSession, folder: str) -> DataFrame:
     return charts.top_artists(tables.plays(), tables.songs())
 
 
+def artist_royalty_shares(spark: SparkSession, folder: str) -> DataFrame:
+    """Each artist's share of a month's revenue, divided by plays and divided by listeners."""
+    tables = Tables(spark, folder)
+    return royalties.artist_shares(tables.plays(), tables.songs())
+
+
 def song_performance(spark: SparkSession, folder: str) -> DataFrame:
     """A scorecard per catalogue song: plays, audience, returning listeners and skips."""
     tables = Tables(spark, folder)
@@ -126,6 +147,12 @@ def detect_artificial_listening(spark: SparkSession, folder: str) -> DataFrame:
     return artificial.flag_accounts(tables.plays(), tables.songs())
 
 
+def organic_genre_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily genre plays and listeners with and without artificial listening."""
+    tables = Tables(spark, folder)
+    return artificial.organic_metrics(tables.plays(), tables.songs())
+
+
 def approx_unique_listeners(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated daily listeners per genre and overall."""
     tables = Tables(spark, folder)

@@ -4,7 +4,8 @@ WITH counted AS (
     FROM ${enrich_plays}
 )
 SELECT user_id, count(*) AS plays, count(DISTINCT day) AS active_days, count(DISTINCT track_id) AS distinct_tracks,
-       count(DISTINCT track_genre) AS distinct_genres, min(listen_time) AS first_listen, max(listen_time) AS last_listen,
+       count(DISTINCT track_genre) AS distinct_genres,
+       min(listen_time) AS first_listen, max(listen_time) AS last_listen,
        first(track_genre ORDER BY genre_plays DESC, track_genre) AS top_genre,
        first(track_id ORDER BY track_plays DESC, track_id) AS top_track_id, user_country, account_age_days
 FROM counted LEFT JOIN ${clean_users} USING (user_id)

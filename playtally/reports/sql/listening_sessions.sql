@@ -1,5 +1,6 @@
 WITH marked AS (
-    SELECT *, coalesce(epoch_us(listen_time) - epoch_us(lag(listen_time) OVER (PARTITION BY user_id ORDER BY listen_time))
+    SELECT *, coalesce(epoch_us(listen_time)
+                       - epoch_us(lag(listen_time) OVER (PARTITION BY user_id ORDER BY listen_time))
                        > 1800000000, true) AS opens
     FROM ${stream_rows}
 ), numbered AS (

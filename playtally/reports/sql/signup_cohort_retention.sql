@@ -1,5 +1,6 @@
 WITH members AS (
-    SELECT user_id, date_trunc('week', created_at)::DATE AS cohort_week, count(*) OVER (PARTITION BY cohort_week) AS cohort_size
+    SELECT user_id, date_trunc('week', created_at)::DATE AS cohort_week,
+           count(*) OVER (PARTITION BY cohort_week) AS cohort_size
     FROM ${clean_users}
 )
 SELECT cohort_week, ((day - cohort_week) // 7)::INT AS weeks_since_signup, cohort_size,

@@ -4,8 +4,10 @@ WITH counts AS (
     FROM ${enrich_plays} LEFT JOIN ${clean_users} USING (user_id)
     GROUP BY ALL
 )
-SELECT *, (row_number() OVER (PARTITION BY week_start, user_country ORDER BY plays DESC, track_genre))::INT AS genre_rank,
+SELECT *,
+       (row_number() OVER (PARTITION BY week_start, user_country ORDER BY plays DESC, track_genre))::INT AS genre_rank,
        plays / sum(plays) OVER (PARTITION BY week_start, user_country) AS share,
-       share * sum(plays) OVER (PARTITION BY week_start) / sum(plays) OVER (PARTITION BY week_start, track_genre) AS lift
+       share * sum(plays) OVER (PARTITION BY week_start)
+             / sum(plays) OVER (PARTITION BY week_start, track_genre) AS lift
 FROM counts
 QUALIFY genre_rank <= 5

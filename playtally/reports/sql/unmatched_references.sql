@@ -1,5 +1,6 @@
 WITH user_rows AS (SELECT * FROM raw_users), unmatched AS (
-    SELECT 'track' AS kind, track_id AS missing_id, track_id IN (SELECT track_id FROM ${typed_songs}) AS listed, listen_time
+    SELECT 'track' AS kind, track_id AS missing_id,
+           track_id IN (SELECT track_id FROM ${typed_songs}) AS listed, listen_time
     FROM ${stream_rows} ANTI JOIN ${clean_songs} USING (track_id)
     UNION ALL
     SELECT 'user', user_id::VARCHAR, user_id IN (SELECT user_id FROM ${typed_user_rows}), listen_time

@@ -7,6 +7,7 @@ WITH chart AS (
     QUALIFY chart_position <= 100
 )
 SELECT *,
-       (SELECT chart_position FROM chart WHERE track_id = c.track_id AND week_start = c.week_start - 7) AS previous_position,
+       (SELECT chart_position FROM chart
+        WHERE track_id = c.track_id AND week_start = c.week_start - 7) AS previous_position,
        (SELECT count(*) FROM chart WHERE track_id = c.track_id AND week_start <= c.week_start) AS weeks_on_chart
 FROM chart c

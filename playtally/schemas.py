@@ -24,6 +24,10 @@ class Dataset:
         """The Spark type of each column after cleaning."""
         return {name: "string" if rule in ("text", "folded") else rule for name, rule in self.rules.items()}
 
+    @property
+    def schema(self) -> str:
+        return ", ".join(f"{name} {data_type}" for name, data_type in self.types.items())
+
     @property
     def text_schema(self) -> str:
         return ", ".join(f"{name} string" for name in self.rules)

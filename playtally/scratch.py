@@ -9,10 +9,9 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from playtally import storage
-from playtally.session import estimated_bytes
+from playtally.session import SMALLEST_PARTITION_BYTES, estimated_bytes
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-SMALLEST_PARTITION_BYTES = 1 << 20
 
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 

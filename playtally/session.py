@@ -11,6 +11,7 @@ DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -18,6 +19,9 @@ DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# Adaptive execution makes no shuffle partition smaller than this.
+SMALLEST_PARTITION_BYTES = 1 << 20
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without `master`, the one given to spark-submit applies."""
@@ -42,9 +46,18 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether `rows` is within the session's `spark.sql.autoBroadcastJoinThreshold`."""
-    return estimated_bytes(rows) <= _settings(rows.sparkSession).autoBroadcastJoinThreshold()
+def fits_broadcast(rows: DataFrame, pieces: int = 1) -> bool:
+    """Whether `rows`, or each of so many equal pieces, is within `spark.sql.autoBroadcastJoinThreshold`."""
+    return estimated_bytes(rows) <= pieces * _settings(rows.sparkSession).autoBroadcastJoinThreshold()
+
+
+def use_all_cores(rows: DataFrame) -> DataFrame:
+    """Spread a table over the cores before costly work on each row, if a scan would not.
+
+    A table within one task's share may well be a single file or row group. Larger ones are left alone.
+    """
+    worth_spreading = 2 * SMALLEST_PARTITION_BYTES < estimated_bytes(rows) <= scan_partition_bytes(rows.sparkSession)
+    return rows.hint("rebalance") if worth_spreading else rows
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> list:

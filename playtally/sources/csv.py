@@ -11,6 +11,7 @@ from playtally.functions.paths import URI_PATTERN, base_name, uri_key
 from playtally.operators.csv_lines import SplitFiles, assemble_records
 from playtally.operators.csv_records import CsvFiles, whole_file_bytes
 from playtally.operators.inference import with_inferred_types
+from playtally.sources.files import with_first_lines
 
 # Values survive a round trip under these options: quotes are doubled, spaces and backslashes are data.
 EXACT_DIALECT = {
@@ -22,29 +23,32 @@ EXACT_DIALECT = {
 }
 
 
-def scan_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """The text of the given files, or of all files under a folder, split at line feeds only."""
-    return spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
+def split_files(files: DataFrame, root: str) -> SplitFiles | None:
+    """The records of the listed large files under `root`, or None if there are none.
 
-
-def split_files(lines: DataFrame, root: str | None = None) -> SplitFiles:
-    """The records of the files in a `scan_lines`, with keys relative to `root` if one is given."""
-    numbered = lines.select(
-        _object_key(lines.sparkSession, root),
+    Their names are collected, because Spark plans the splits of a scan from its list of files.
+    """
+    spark = files.sparkSession
+    paths = [storage.escape_glob(storage.join(root, key)) for (key,) in files.select("object_key").collect()]
+    if not paths:
+        return None
+    lines = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).select(
+        _object_key(spark, root),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("line_no"),
         F.col("value").alias("line"),
     )
-    return assemble_records(numbered)
+    return assemble_records(with_first_lines(files, root), lines)
 
 
 def scan_csv_files(spark: SparkSession, path: str) -> CsvFiles:
     """A CSV file, or all those under a folder."""
-    is_small = F.col("_metadata.file_size") <= whole_file_bytes(spark)
+    root = storage.file_system_root(spark, path)
+    key, is_small = _object_key(spark, root), F.col("_metadata.file_size") <= whole_file_bytes(spark)
     small = spark.read.text(path, wholetext=True, recursiveFileLookup=True).where(is_small)
-    large = scan_lines(spark, path).where(~is_small)
-    contents = small.select(_object_key(spark), F.col("value").alias("content"))
-    return CsvFiles(contents, None if large.isEmpty() else split_files(large))
+    large = spark.read.load(path, "binaryFile", recursiveFileLookup=True).where(~is_small)
+    listing = large.select(key, F.col("modificationTime").alias("modified_at"), F.col("length").alias("size_bytes"))
+    return CsvFiles(small.select(key, F.col("value").alias("content")), split_files(listing, root))
 
 
 def read_csv(spark: SparkSession, path: str, exact_names: bool = True, name_column: str | None = None) -> DataFrame:
@@ -75,6 +79,7 @@ def read_raw(spark: SparkSession, path: str) -> DataFrame:
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Replace the folder at `path` by CSV part files, each with a header."""
+    storage.require_replaceable(rows.sparkSession, path)
     rows.write.mode("overwrite").options(**EXACT_DIALECT).csv(path)
 
 
@@ -83,8 +88,8 @@ def read_written_csv(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.options(**EXACT_DIALECT, multiLine=True).csv(path)
 
 
-def _object_key(spark: SparkSession, root: str | None = None) -> Column:
+def _object_key(spark: SparkSession, root: str) -> Column:
     """The path of a scanned row's file, without URL escapes and relative to `root`."""
-    root_key = re.match(URI_PATTERN, storage.qualified(spark, root) + "/")[2] if root else ""
+    root_key = re.match(URI_PATTERN, storage.join(storage.qualified(spark, root), ""))[2]
     full_key = F.url_decode(F.replace(uri_key("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     return F.substr(full_key, F.lit(len(root_key) + 1)).alias("object_key")

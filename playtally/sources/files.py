@@ -42,13 +42,18 @@ class _Root:
     def locate(self, key: str) -> str:
         return posixpath.join(self.path, key).rstrip("/")
 
+    def entry(self, key: str) -> dict | None:
+        """The listing entry of one file, if it exists."""
+        info = self.file_system.get_file_info(self.locate(key))
+        return _entry(key, info) if info.is_file else None
+
     def entries(self, prefix: str, recursive: bool) -> Iterator[dict]:
         """The files under a prefix. Without `recursive`, subfolders appear as keys ending in a slash."""
         selector = fs.FileSelector(self.locate(prefix), allow_not_found=True, recursive=recursive)
         for info in self.file_system.get_file_info(selector):
             key = info.path[len(self.path) :].lstrip("/")
             if info.is_file:
-                yield {"object_key": key, "modified_at": info.mtime_ns // 1000, "size_bytes": info.size}
+                yield _entry(key, info)
             elif not recursive:
                 yield {"object_key": key + "/"}
 
@@ -56,12 +61,12 @@ class _Root:
         return io.BufferedReader(self.file_system.open_input_stream(self.locate(key), compression=None))
 
     def move(self, file: dict) -> str:
-        source, target = self.locate(file["object_key"]), self.locate(file["target_key"])
-        found, arrived = self.file_system.get_file_info([source, target])
-        if not found.is_file:
-            return "moved" if arrived.is_file else "vanished"
-        if (found.mtime_ns // 1000, found.size) != (file["modified_at"], file["size_bytes"]):
+        found = self.entry(file["object_key"])
+        if found is None:
+            return "moved" if self.entry(file["target_key"]) else "vanished"
+        if not found.items() <= file.items():
             return "changed"
+        source, target = self.locate(file["object_key"]), self.locate(file["target_key"])
         self.file_system.create_dir(posixpath.dirname(target))
         self.file_system.move(source, target)
         return "moved"
@@ -70,7 +75,7 @@ class _Root:
 def list_files(spark: SparkSession, root: str, prefix: str) -> DataFrame:
     """`object_key`, `modified_at` and `size_bytes` of every file under a folder of `root`.
 
-    Subfolders are listed in parallel, and no listing passes through the driver.
+    Subfolders are listed in parallel, and no listing is collected.
     """
 
     def top_level(folder: _Root, _: dict) -> Iterator[dict]:
@@ -84,6 +89,15 @@ def list_files(spark: SparkSession, root: str, prefix: str) -> DataFrame:
     return _with_instants(_per_file(_spread(entries), root, descend, _ENTRY_SCHEMA))
 
 
+def relist_files(files: DataFrame, root: str) -> DataFrame:
+    """The present listing of the files with the given keys, less those that are gone."""
+
+    def look_up(folder: _Root, file: dict) -> Iterable[dict]:
+        return filter(None, [folder.entry(file["object_key"])])
+
+    return _with_instants(_per_file(files.select("object_key"), root, look_up, _ENTRY_SCHEMA))
+
+
 def with_first_lines(files: DataFrame, root: str) -> DataFrame:
     """The listed files with their `first_line`, less those that are gone by now."""
 
@@ -116,6 +130,10 @@ def move_files(files: DataFrame, root: str) -> dict[str, int]:
     return dict(outcomes.groupBy("outcome").count().collect())
 
 
+def _entry(key: str, info: fs.FileInfo) -> dict:
+    return {"object_key": key, "modified_at": info.mtime_ns // 1000, "size_bytes": info.size}
+
+
 def _with_micros(files: DataFrame) -> DataFrame:
     return files.withColumn("modified_at", F.unix_micros("modified_at"))
 

@@ -6,14 +6,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playtally import storage
 from playtally.functions.paths import INBOX_PREFIX
 from playtally.operators.csv_lines import assemble_records, content_lines
 from playtally.operators.csv_records import CsvFiles, whole_file_bytes
 from playtally.operators.inbox import csv_files
 from playtally.schemas import Dataset
 from playtally.scratch import materialize
-from playtally.sources.csv import scan_lines, split_files
+from playtally.sources.csv import split_files
 from playtally.sources.files import list_files, read_contents, with_first_lines
 
 # Spark's file sources skip names that start with `_` or `.`, and cannot open those with a colon.
@@ -52,13 +51,8 @@ class FolderInbox(Inbox):
         return materialize(with_first_lines(files, self.root))
 
     def parse(self, files: DataFrame) -> CsvFiles:
-        """Only the names of large files reach the driver, which plans their splits. No other file is opened."""
         is_large = (F.col("size_bytes") > whole_file_bytes(self.spark)) & ~F.col("object_key").rlike(_UNSCANNABLE_NAME)
-        small = read_contents(files.where(~is_large), self.root)
-        large = [storage.join(self.root, key) for (key,) in files.where(is_large).select("object_key").collect()]
-        if not large:
-            return CsvFiles(small)
-        return CsvFiles(small, split_files(scan_lines(self.spark, list(map(storage.escape_glob, large))), self.root))
+        return CsvFiles(read_contents(files.where(~is_large), self.root), split_files(files.where(is_large), self.root))
 
 
 @dataclass(frozen=True)
@@ -72,13 +66,14 @@ class TableInbox(Inbox):
         return self._files().drop("content")
 
     def peek(self, files: DataFrame | None = None) -> DataFrame:
-        return self._files(files).withColumn("first_line", F.substring_index("content", "\n", 1)).drop("content")
+        return _with_first_line(self._files(files))
 
     def parse(self, files: DataFrame) -> CsvFiles:
         contents = self._files(files)
         is_large = F.col("size_bytes") > whole_file_bytes(contents.sparkSession)
         large = contents.where(is_large)
-        return CsvFiles(contents.where(~is_large), None if large.isEmpty() else assemble_records(content_lines(large)))
+        split = None if large.isEmpty() else assemble_records(_with_first_line(large), content_lines(large))
+        return CsvFiles(contents.where(~is_large), split)
 
     def _files(self, among: DataFrame | None = None) -> DataFrame:
         files = self.objects.where(F.col("object_key").startswith(self.prefix))
@@ -91,3 +86,7 @@ def scan_deliveries(spark: SparkSession, root: str, dataset: Dataset) -> DataFra
     """`object_key` and the dataset's text columns for every record of the CSV files under `raw/<dataset>/`."""
     inbox = FolderInbox(spark, root, f"raw/{dataset.name}/")
     return inbox.parse(csv_files(inbox.listing())).select(dataset.columns)
+
+
+def _with_first_line(contents: DataFrame) -> DataFrame:
+    return contents.withColumn("first_line", F.substring_index("content", "\n", 1)).drop("content")

@@ -1,9 +1,9 @@
-"""A Parquet table with one row per key, whose upserts cost as much as the change and not the table."""
+"""A Parquet table with one row per key, whose upserts write only what changed."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from playtally import storage
@@ -18,13 +18,15 @@ class KeyedTable:
     """Each upsert adds the folder `version=<n>` and touches no other, so a failed one harms nothing.
 
     The first version, and every hundredth, holds the whole table. The others hold only changed keys.
-    Versions before the latest whole one are never read again and may be expired.
+    Versions before the latest whole one are never read again and may be expired. Files are sorted by
+    the column `order`, if one is named, so that a condition on it skips most of each file.
     """
 
     spark: SparkSession
     path: str
     schema: str
     key: Sequence[str]
+    order: str | None = None
 
     def next_version(self) -> int:
         """The number of upserts that have completed."""
@@ -34,41 +36,63 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        latest = self.next_version() - 1
-        if latest < 0:
-            return empty_table(self.spark, self.schema)
-        whole = latest - latest % SNAPSHOT_EVERY
-        snapshot = self.spark.read.schema(self.schema).parquet(self._folder(whole))
-        if whole == latest:
+        versions = self._current_versions()
+        snapshot = self._rows(versions[:1]).drop("deleted", "version")
+        if len(versions) <= 1:
             return snapshot
-        reader = self.spark.read.schema(f"{self.schema}, deleted boolean, version int").option("basePath", self.path)
-        changes = reader.parquet(*map(self._folder, range(whole + 1, latest + 1)))
-        return self._apply(snapshot, first_per_key(changes, self.key, "version DESC"))
+        changes = self._rows(versions[1:])
+        return self._apply(snapshot, changes if len(versions) == 2 else self._newest(changes))
 
-    def upsert(self, rows: DataFrame, delete: DataFrame | None = None) -> None:
-        """Insert or replace whole rows, and remove the keys in `delete`. No key may be given twice.
+    def find(self, keys: DataFrame, within: Column | str = "true") -> DataFrame:
+        """The current rows that match a row of `keys`, which has some or all of the key columns.
+
+        Only these rows' versions are merged. The condition `within` narrows the scan further; once it
+        holds for a key, it must also hold for every row written for that key later.
+        """
+        versions = self._current_versions()
+        rows = self._rows(versions).where(within).join(keys, keys.columns, "left_semi")
+        if len(versions) > 1:
+            rows = self._newest(rows).where("deleted IS NOT TRUE")
+        return rows.select(*self._columns().names)
+
+    def upsert(self, rows: DataFrame) -> None:
+        """Insert or replace whole rows, or remove the keys of those marked `deleted`. No key may be given twice.
 
         Columns that `rows` lacks become null. The first upsert creates the table.
         """
-        changes = self._conform(rows, deleted=False)
-        if delete is not None:
-            changes = changes.unionByName(self._conform(delete.select(*self.key), deleted=True))
-        version = self.next_version()
-        content = changes if version % SNAPSHOT_EVERY else self._apply(self.read(), changes)
+        version, given = self.next_version(), set(rows.columns)
+        columns = [
+            f"cast({field.name if field.name in given else 'NULL'} AS {field.dataType.simpleString()}) AS {field.name}"
+            for field in self._columns().add("deleted", "boolean")
+        ]
+        content = rows.selectExpr(*columns)
+        if version % SNAPSHOT_EVERY == 0:
+            content = self._apply(self.read(), content)
+        if self.order:
+            content = content.sortWithinPartitions(self.order)
         writer = content.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.mode("overwrite").parquet(self._folder(version))
 
+    def _current_versions(self) -> range:
+        """The latest whole version and all after it."""
+        end = self.next_version()
+        return range(max(end - 1, 0) // SNAPSHOT_EVERY * SNAPSHOT_EVERY, end)
+
+    def _rows(self, versions: range) -> DataFrame:
+        schema = f"{self.schema}, deleted boolean, version int"
+        if not versions:
+            return empty_table(self.spark, schema)
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*map(self._folder, versions))
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        return first_per_key(rows, self.key, "version DESC")
+
     def _apply(self, snapshot: DataFrame, changes: DataFrame) -> DataFrame:
         unchanged = snapshot.join(changes.select(*self.key), list(self.key), "left_anti")
-        return changes.where("NOT deleted").select(*snapshot.columns).unionByName(unchanged)
+        return changes.where("deleted IS NOT TRUE").select(*snapshot.columns).unionByName(unchanged)
 
-    def _conform(self, rows: DataFrame, deleted: bool) -> DataFrame:
-        given = set(rows.columns)
-        columns = [
-            f"cast({field.name if field.name in given else 'NULL'} AS {field.dataType.simpleString()}) AS {field.name}"
-            for field in StructType.fromDDL(self.schema)
-        ]
-        return rows.selectExpr(*columns, f"{deleted} AS deleted")
+    def _columns(self) -> StructType:
+        return StructType.fromDDL(self.schema)
 
     def _folder(self, version: int) -> str:
         return storage.join(self.path, f"version={version}")

@@ -1,8 +1,9 @@
 """Parquet folders: plain, append-only and laid out by day."""
 
+import secrets
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from playtally import storage
@@ -21,26 +22,43 @@ def read_table(spark: SparkSession, path: str, schema: StructType | str) -> Data
 
 def write_snapshot(rows: DataFrame, path: str) -> DataFrame:
     """Replace the table at `path` by `rows`, and return what is stored."""
+    storage.require_replaceable(rows.sparkSession, path)
     rows.write.mode("overwrite").parquet(path)
     return read_table(rows.sparkSession, path, rows.schema)
 
 
+def appending(rows: DataFrame) -> DataFrameWriter:
+    """A writer that adds `rows` to a table, and nothing else.
+
+    Appends normally share one working folder, so each would also commit the finished tasks that a killed
+    application left there, beside the retry of the same rows. An attempt number of its own prevents that.
+    """
+    return rows.write.mode("append").option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+
+
+def replacing_partitions(rows: DataFrame) -> DataFrameWriter:
+    """A writer that replaces the partitions that get rows, and leaves the rest of a table."""
+    return rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+
+
 def append_absent(rows: DataFrame, path: str, key: Sequence[str]) -> DataFrame:
     """Append the rows whose key the table lacks, so that a retry adds nothing. Return the whole table."""
     spark = rows.sparkSession
-    absent_from(rows, read_table(spark, path, rows.schema), key).write.mode("append").parquet(path)
+    appending(absent_from(rows, read_table(spark, path, rows.schema), key)).parquet(path)
     return read_table(spark, path, rows.schema)
 
 
-def write_by_day(plays: DataFrame, path: str, mode: str, above: Sequence[str] = ()) -> None:
-    """Write one folder per `day`, inside folders for the columns `above`, in few files each.
+def write_by_day(plays: DataFrame, path: str, *, replace: bool = False, above: Sequence[str] = ()) -> None:
+    """Add to, or `replace`, the folder of each `day` that has rows, inside folders for the columns `above`.
 
     Rebalancing gives a quiet day one file and splits a busy day over as many tasks as its size needs.
     Rows are ordered by `source_file`, if they have it, so that readers can skip the other deliveries.
     """
     folders = [*above, "day"]
     order = [*folders, "source_file"] if "source_file" in plays.columns else folders
-    plays.hint("rebalance", "day").sortWithinPartitions(*order).write.mode(mode).partitionBy(*folders).parquet(path)
+    balanced = plays.hint("rebalance", "day").sortWithinPartitions(*order)
+    writer = replacing_partitions(balanced) if replace else appending(balanced)
+    writer.partitionBy(*folders).parquet(path)
 
 
 def stored_days(spark: SparkSession, path: str) -> list[str]:

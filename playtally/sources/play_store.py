@@ -35,8 +35,8 @@ class PlayStore:
         return self._read("delivered", days)
 
     def import_history(self, history: DataFrame) -> None:
-        """Take over the rows of an earlier store, repeats included, in place of any earlier import."""
-        write_by_day(_for_storage(history), self._folder("imported"), "overwrite")
+        """Take over the rows of an earlier store, repeats included, in place of any earlier import of their days."""
+        write_by_day(_for_storage(history), self._folder("imported"), replace=True)
 
     def add(self, plays: DataFrame, once_across_files: bool = False) -> list[str]:
         """Append the cleaned plays that are not stored yet, and return the ISO days that `plays` covers.
@@ -49,7 +49,7 @@ class PlayStore:
             plays = first_per_key(plays, PLAY_KEY, "source_file")
         plays, folder = _for_storage(plays), self._folder("delivered")
         if not storage.exists(self.spark, self.path if once_across_files else folder):
-            write_by_day(plays, folder, "append")
+            write_by_day(plays, folder)
             return stored_days(self.spark, folder)
 
         with scratch_scope(self.spark):
@@ -62,7 +62,7 @@ class PlayStore:
             else:
                 same_files = self.delivered(days).where(F.col("source_file").between(first_file, last_file))
                 fresh = batch.join(same_files, ["source_file", *PLAY_KEY], "left_anti")
-            write_by_day(fresh, folder, "append")
+            write_by_day(fresh, folder)
         return sorted(days)
 
     def _read(self, origin: str, days: Collection[str] | None) -> DataFrame:

@@ -31,5 +31,5 @@ def current_catalog(spark: SparkSession, folder: str) -> DataFrame:
 def plays_by_day(spark: SparkSession, folder: str) -> DataFrame:
     """Store the plays in one Parquet folder of few files per day."""
     plays, path = Tables(spark, folder).plays("source_file"), new_folder(spark, "plays")
-    write_by_day(plays, path, "errorifexists")
+    write_by_day(plays, path)
     return read_table(spark, path, plays.schema).select(*plays.columns)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from playtally import storage
 from playtally.functions.keys import KPI_ITEM_KEY
 from playtally.operators.items import MEASURES, encode_items
-from playtally.sources.parquet import read_days
+from playtally.sources.parquet import read_days, replacing_partitions
 
 SCHEMA = (
     "uuid string, kpi_type string, track_genre string, track_name string, listen_count bigint, "
@@ -31,7 +31,7 @@ class ServingTable:
     def publish(self, items: DataFrame) -> None:
         """Replace every day that `items` covers, whole, and leave the other days as they are."""
         by_day = items.repartition(self.spark.sparkContext.defaultParallelism, "day")
-        by_day.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(self.path)
+        replacing_partitions(by_day).partitionBy("day").parquet(self.path)
 
     def read(self, days: Collection[str] | None = None) -> DataFrame:
         """All stored items, or those of the given ISO days."""
@@ -66,8 +66,8 @@ class ServingTable:
 
 
 def export_items(items: DataFrame, path: str) -> DataFrame:
-    """Write one tagged JSON object per item and line, replacing an earlier export. Return what is stored."""
-    encode_items(items).write.mode("overwrite").text(path)
+    """Write one tagged JSON object per item and line to a new folder. Return what is stored."""
+    encode_items(items).write.text(path)
     return items.sparkSession.read.text(path).toDF("item")
 
 

@@ -1,19 +1,46 @@
-"""The processed songs, as the KPI jobs read them."""
+"""The processed songs, as the cleaning job writes them and the KPI jobs read them."""
+
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playtally import storage
+from playtally.errors import InputError
 from playtally.operators.ranking import first_per_key
+from playtally.schemas import SONGS
 from playtally.scratch import materialize
+from playtally.sources.parquet import write_snapshot
+
+LABELS = ("track_id", "track_name", "track_genre")
+
+# Names the files of the latest snapshot, so that readers can tell whether anything was added since.
+_SNAPSHOT_NOTE = "_snapshot"
 
-LABEL_SCHEMA = "track_id string, track_name string, track_genre string, loaded_at timestamp"
+
+def replace_songs(songs: DataFrame, path: str) -> DataFrame:
+    """Replace the store by cleaned songs, which have one row per track, and return what is stored."""
+    stored = write_snapshot(songs, path)
+    storage.write_note(songs.sparkSession, storage.join(path, _SNAPSHOT_NOTE), _file_digest(stored))
+    return stored
 
 
 def read_song_labels(spark: SparkSession, path: str) -> DataFrame:
-    """Title and lower-case genre of each stored track, as of this call.
+    """Title and lower-case genre of each stored track.
 
     If loads were appended, a track's first stored copy counts, so that no play is ever multiplied.
+    An untouched snapshot needs no such choice, and is read without a shuffle.
     """
-    stored = spark.read.schema(LABEL_SCHEMA).parquet(path).select("*", "_metadata.file_path", "_metadata.row_index")
-    first = first_per_key(stored, ["track_id"], "loaded_at NULLS FIRST, file_path, row_index")
-    return materialize(first.select("track_id", "track_name", F.lower("track_genre").alias("track_genre")))
+    stored = spark.read.schema(f"{SONGS.schema}, loaded_at timestamp").parquet(path)
+    if not stored.inputFiles():
+        raise InputError(f"{path} holds no songs; they may be being replaced")
+    if storage.read_note(spark, storage.join(path, _SNAPSHOT_NOTE)) == _file_digest(stored):
+        return stored.select(*LABELS)
+    copies = stored.select(*LABELS, "loaded_at", "_metadata.file_path", "_metadata.row_index")
+    first = first_per_key(copies, ["track_id"], "loaded_at NULLS FIRST, file_path, row_index")
+    return materialize(first.select(*LABELS).withColumn("track_genre", F.lower("track_genre")))
+
+
+def _file_digest(table: DataFrame) -> str:
+    names = sorted(path.rpartition("/")[2] for path in table.inputFiles())
+    return hashlib.sha256("\n".join(names).encode()).hexdigest()

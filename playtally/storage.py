@@ -5,6 +5,8 @@ from contextlib import closing
 
 from pyspark.sql import SparkSession
 
+from playtally.errors import InputError
+
 
 def join(folder: str, *names: str) -> str:
     """Append names to a path or URI."""
@@ -41,6 +43,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def file_system_root(spark: SparkSession, path: str) -> str:
+    """The top folder of the disk or bucket that holds `path`."""
+    file_system, _ = hadoop_path(spark, path)
+    return file_system.getUri().resolve("/").toString()
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """Names directly inside `folder`; none if it is absent."""
     file_system, location = hadoop_path(spark, folder)
@@ -49,6 +57,16 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
+def require_replaceable(spark: SparkSession, folder: str) -> None:
+    """Raise unless `folder` is absent or holds only the output of a Spark write, so a mistyped path costs nothing."""
+    file_system, location = hadoop_path(spark, folder)
+    if not file_system.exists(location):
+        return
+    _, spark_output = hadoop_path(spark, join(escape_glob(folder), "{part-*,_*,.*.crc}"))
+    if len(file_system.listStatus(location)) > len(file_system.globStatus(spark_output) or ()):
+        raise InputError(f"{folder} holds files that no earlier run wrote; choose another folder")
+
+
 def read_note(spark: SparkSession, path: str) -> str | None:
     """The text of a small marker file, or None if there is none."""
     file_system, location = hadoop_path(spark, path)

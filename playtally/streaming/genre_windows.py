@@ -9,7 +9,7 @@ from playtally.operators.enrichment import PLAY_DURATION_MS, dated_plays, track_
 from playtally.scratch import materialize
 from playtally.sources.keyed_table import KeyedTable
 from playtally.sources.song_store import read_song_labels
-from playtally.streaming.micro_batches import upsert_each_batch
+from playtally.streaming.micro_batches import near_batch_days, upsert_each_batch
 
 WINDOW_SECONDS = 3_600
 SLIDE_SECONDS = 600
@@ -23,7 +23,7 @@ SCHEMA = (
 
 def genre_window_table(spark: SparkSession, path: str) -> KeyedTable:
     """The table that `start_genre_windows` maintains."""
-    return KeyedTable(spark, path, SCHEMA, KEY)
+    return KeyedTable(spark, path, SCHEMA, KEY, order="window_start")
 
 
 def sliding_genre_counts(plays: DataFrame, songs: DataFrame) -> DataFrame:
@@ -48,8 +48,9 @@ def start_genre_windows(stored: DataFrame, songs_path: str, path: str, every: st
 
     def upsert(batch: DataFrame, _: int) -> None:
         added = materialize(sliding_genre_counts(dated_plays(batch), read_song_labels(spark, songs_path)))
+        earlier = table.find(added.select(*KEY), near_batch_days(added, "window_start", "window_start"))
         table.upsert(
-            added.unionByName(table.read().join(added, KEY, "left_semi").select(*added.columns))
+            added.unionByName(earlier.select(*added.columns))
             .groupBy(*KEY, "window_end")
             .agg(F.sum("listen_count").alias("listen_count"))
             .withColumn("total_listening_time_ms", F.col("listen_count") * PLAY_DURATION_MS)

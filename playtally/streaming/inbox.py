@@ -13,12 +13,12 @@ from playtally.operators.inbox import OLDEST_FIRST, triage
 from playtally.plans.archive import FILE_IDENTITY, read_archive
 from playtally.plans.transform import raw_plays
 from playtally.schemas import PLAYS
-from playtally.scratch import materialize
+from playtally.scratch import materialize, scratch_scope
 from playtally.session import concurrently
-from playtally.sources.files import list_files
+from playtally.sources.files import list_files, relist_files
 from playtally.sources.inbox import FolderInbox
 from playtally.sources.lake import Lake
-from playtally.sources.parquet import read_table
+from playtally.sources.parquet import appending, read_table
 from playtally.sources.play_store import PlayStore
 from playtally.streaming.micro_batches import for_each_batch, watch
 
@@ -42,37 +42,53 @@ def start_inbox_watch(
     """Store the plays of the first sound file of each name that arrives in the inbox under `root`.
 
     The file stream only sets how far each batch reaches in arrival time; the ledger decides what is new.
-    Spark never reports a path twice, which would hide a rejected file that is fixed and sent again.
+    Spark never reports a path twice, so a rejected file that is fixed and sent again is loaded with the
+    next batch, or when the watch is started.
     """
+    _load_fixed_files(spark, root)
     reader = watch(spark, files_per_batch).format("binaryFile").schema(ARRIVAL_SCHEMA)
     arrivals = reader.load(storage.make_folder(spark, storage.join(root, INBOX_PREFIX))).select("modificationTime")
 
     def load_batch(batch: DataFrame, _: int) -> None:
-        reached = batch.agg(F.max(F.unix_millis("modificationTime"))).first()[0]
-        waiting = list_files(spark, root, INBOX_PREFIX)
-        load_arrivals(root, waiting if reached is None else waiting.where(F.unix_millis("modified_at") <= reached))
+        load_arrivals(spark, root, _latest_millis(batch, "modificationTime"))
 
     return for_each_batch(arrivals, Lake(root).state("inbox_stream"), load_batch, every)
 
 
-def load_arrivals(root: str, files: DataFrame) -> None:
-    """Judge the listed files that the ledger lacks, store the plays of those to load, then record them all."""
-    spark, lake = files.sparkSession, Lake(root)
-    inbox, ledger, is_load = FolderInbox(spark, root), read_ledger(spark, root), F.col("status") == "load"
-    unseen = files.join(ledger, FILE_IDENTITY, "left_anti")
+def load_arrivals(spark: SparkSession, root: str, until_millis: int | None = None) -> None:
+    """Judge the files that arrived by then and that the ledger lacks, store the plays of those to load, record all."""
+    lake, inbox, ledger = Lake(root), FolderInbox(spark, root), read_ledger(spark, root)
+    is_load = F.col("status") == "load"
+    unseen = list_files(spark, root, INBOX_PREFIX).join(ledger, FILE_IDENTITY, "left_anti")
+    if until_millis is not None:
+        unseen = unseen.where(F.unix_millis("modified_at") <= until_millis)
     arrivals, archived = concurrently(spark, lambda: inbox.peek(unseen), lambda: read_archive(spark, lake))
     taken = archived.unionByName(ledger.where(is_load).select("file_name"))
     verdicts = materialize(triage(arrivals, taken, OLDEST_FIRST))
 
     records = materialize(raw_plays(inbox, verdicts.where(is_load)).drop("object_key"))
-    plays = clean_plays(records)
+    plays = materialize(clean_plays(records))
     PlayStore(spark, lake.processed(PLAYS)).add(plays)
 
     entries = verdicts
     for rows, name in [(records, "records_read"), (plays, "plays_stored")]:
         counts = rows.groupBy("source_file").agg(F.count("*").alias(name))
         entries = entries.join(counts, is_load & F.expr("file_name = source_file"), "left").drop("source_file")
-    entries.fillna(0).write.mode("append").parquet(lake.state("arrivals"))
+    appending(entries.fillna(0)).parquet(lake.state("arrivals"))
 
     if rejected := verdicts.where(F.col("status") == "rejected").count():
         log.warning("Rejected %d files; their faults are listed in %s", rejected, lake.state("arrivals"))
+
+
+def _load_fixed_files(spark: SparkSession, root: str) -> None:
+    """Catch up as far as the last rejected file that was replaced since."""
+    ledger = read_ledger(spark, root)
+    rejected = ledger.where(F.col("status") == "rejected")
+    replaced = relist_files(rejected, root).join(ledger, FILE_IDENTITY, "left_anti")
+    if (latest := _latest_millis(replaced, "modified_at")) is not None:
+        with scratch_scope(spark):
+            load_arrivals(spark, root, latest)
+
+
+def _latest_millis(files: DataFrame, instant: str) -> int | None:
+    return files.agg(F.max(F.unix_millis(instant))).first()[0]

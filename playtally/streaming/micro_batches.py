@@ -1,14 +1,21 @@
 """Reading a folder as a stream, and running a job over its micro-batches."""
 
 from collections.abc import Callable
+from heapq import nlargest
+from itertools import batched, pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from playtally import storage
+from playtally.functions.dates import SECONDS_PER_DAY, time_slot
 from playtally.scratch import scratch_scope
 from playtally.sources.keyed_table import KeyedTable
 
+# A batch's days are covered by at most this many periods, which leave out the longest stretches without plays.
+PERIODS_PER_BATCH = 8
+
 
 def watch(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
     """A reader for files that appear in a folder or its subfolders, oldest first and however old."""
@@ -54,3 +61,22 @@ def upsert_each_batch(
             raise RuntimeError(f"{table.path} has had {version} upserts, but its stream is at batch {batch_id}")
 
     return for_each_batch(stream, storage.join(table.path, "_checkpoint"), once, every)
+
+
+def near_batch_days(batch: DataFrame, start: str, end: str, margin_seconds: int = 0) -> Column:
+    """A condition met by every span from `start` to `end` within the margin of a day on which a batch row starts.
+
+    It reaches the Parquet scan, so a batch reads the stored rows of its own days and not all of history.
+    A few plays with wrong clocks add periods of their own instead of widening one.
+    """
+    days = sorted(batch.agg(F.collect_set(time_slot(start, SECONDS_PER_DAY))).first()[0])
+    if not days:
+        return F.lit(False)
+    pauses = nlargest(PERIODS_PER_BATCH - 1, pairwise(days), key=lambda pair: pair[1] - pair[0])
+    bounds = sorted([days[0], *(day for pause in pauses for day in pause), days[-1]])
+    periods = [
+        f"{end} >= timestamp_seconds({first * SECONDS_PER_DAY - margin_seconds}) "
+        f"AND {start} <= timestamp_seconds({(last + 1) * SECONDS_PER_DAY + margin_seconds})"
+        for first, last in batched(bounds, 2)
+    ]
+    return F.expr(" OR ".join(periods))

@@ -5,40 +5,52 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from playtally.operators.enrichment import dated_plays
-from playtally.operators.sequences import SESSION_GAP_SECONDS, merge_spans, number_sessions, slot_spans
+from playtally.operators.sequences import SESSION_GAP_SECONDS, number_sessions, slot_spans
 from playtally.scratch import materialize
 from playtally.sources.keyed_table import KeyedTable
-from playtally.streaming.micro_batches import upsert_each_batch
+from playtally.streaming.micro_batches import near_batch_days, upsert_each_batch
 
 SCHEMA = "user_id bigint, session_start timestamp, session_end timestamp, plays bigint"
 
 
 def session_table(spark: SparkSession, path: str) -> KeyedTable:
     """The table that `start_sessions` maintains."""
-    return KeyedTable(spark, path, SCHEMA, ["user_id", "session_start"])
+    return KeyedTable(spark, path, SCHEMA, ["user_id", "session_start"], order="session_start")
 
 
 def start_sessions(
     stored: DataFrame, path: str, every: str | None = None, gap_seconds: int = SESSION_GAP_SECONDS
 ) -> StreamingQuery:
-    """Merge each batch of processed plays into the stored sessions of its listeners.
+    """Merge each batch of processed plays into the stored sessions of its listeners and days.
 
     A late play may extend a session or bridge two. Only sessions that gained a play are written, and
     those they absorbed are deleted.
     """
     table = session_table(stored.sparkSession, path)
-    whole_session = Window.partitionBy("user_id", "session_no")
 
     def upsert(batch: DataFrame, _: int) -> None:
         new = materialize(slot_spans(dated_plays(batch), gap_seconds).drop("slot"))
-        old = table.read().join(new, "user_id", "left_semi")
-        spans = new.withColumn("is_new", F.lit(True)).unionByName(old.withColumn("is_new", F.lit(False)))
-        touched = materialize(
-            number_sessions(spans, gap_seconds)
-            .withColumn("touched", F.max("is_new").over(whole_session))
-            .withColumn("merged_start", F.min("session_start").over(whole_session))
-            .where("touched")
-        )
-        table.upsert(merge_spans(touched), delete=touched.where("NOT is_new AND session_start > merged_start"))
+        # A span lasts up to one gap, and joins sessions that begin up to one gap after that.
+        within_reach = near_batch_days(new, "session_start", "session_end", margin_seconds=2 * gap_seconds)
+        table.upsert(session_changes(table.find(new.select("user_id"), within_reach), new, gap_seconds))
 
     return upsert_each_batch(stored, table, upsert, every)
+
+
+def session_changes(sessions: DataFrame, new_spans: DataFrame, gap_seconds: int) -> DataFrame:
+    """The sessions that gain a span, and under their old start, marked `deleted`, the sessions they absorb."""
+    spans = new_spans.withColumn("is_new", F.lit(True)).unionByName(sessions.withColumn("is_new", F.lit(False)))
+    whole_session = Window.partitionBy("user_id", "session_no")
+    merged = {
+        "touched": F.max("is_new").over(whole_session),
+        "deleted": F.col("session_start") > F.min("session_start").over(whole_session),
+        "session_end": F.max("session_end").over(whole_session),
+        "plays": F.sum("plays").over(whole_session),
+    }
+    return (
+        number_sessions(spans, gap_seconds)
+        .withColumns(merged)
+        .where("touched AND NOT (is_new AND deleted)")
+        .select(*sessions.columns, "deleted")
+        .distinct()
+    )

@@ -43,7 +43,7 @@ def start_user_tracks(raw: DataFrame, path: str, every: str | None = None) -> St
             )
         )
         table.upsert(
-            added.unionByName(table.read().join(added, "uuid", "left_semi"))
+            added.unionByName(table.find(added.select("uuid")))
             .groupBy(*identity)
             .agg(
                 F.min("first_listen").alias("first_listen"),

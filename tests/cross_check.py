@@ -27,12 +27,13 @@ def run_sql(folder: str, sql: str) -> pa.Table:
 def assert_matches_sql(result: DataFrame, folder: str, sql: str) -> None:
     """Both sides have the same columns, types and rows, in any order. Floats may differ in the last digits."""
     actual, expected = _comparable(result.toArrow()), _comparable(run_sql(folder, sql))
-    assert dict(zip(actual.column_names, actual.schema.types)) == dict(zip(expected.column_names, expected.schema.types))
+    assert actual.column_names == expected.column_names
+    assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows
     for name in actual.column_names:
         if not actual[name].equals(expected[name]):
             for row, (ours, theirs) in enumerate(zip(actual[name].to_pylist(), expected[name].to_pylist())):
-                assert _same(ours, theirs), f"{name}: {actual.slice(row, 1).to_pylist()} != {expected.slice(row, 1).to_pylist()}"
+                assert _same(ours, theirs), [side.slice(row, 1).to_pylist() for side in (actual, expected)]
 
 
 def _comparable(table: pa.Table) -> pa.Table:

@@ -11,7 +11,8 @@ from playtally.sources.tables import SCHEMAS
 from tests.builders import PLAY_HEADER, arrow_table, at, csv_text, song, user
 
 TRACKS = ["hit"] * 8 + [f"t{number}" for number in range(14)] + ["", "t1\t", "é", "\U0001f3b5", "\uff5e", "unlisted"]
-TITLES = ["Alpha", " ALPHA ", 'say "hi", twice', "two\nlines", "cr\r\nlf", "back\\slash\\", "42", "\xa0x", " ", "NA", "", None]
+HARD_TO_QUOTE = ['say "hi", twice', "two\nlines", "cr\r\nlf", "back\\slash\\"]
+TITLES = ["Alpha", " ALPHA ", *HARD_TO_QUOTE, "42", "\xa0x", " ", "NA", "", None]
 GENRES = ["Rock", "rock ", "pop", "jazz", "folk", "dub", "soul", "unknown", "ALL", " ", "", None]
 NUMBERS = ["7", " 8 ", "+9", "-1", "12.7", "0", "1e2", "3000000000", "NaN", "", None]
 TIMES = [
@@ -27,6 +28,7 @@ TIMES = [
     "",
     None,
 ]
+SESSION_STARTS = ["1969-12-31 23:30", "2024-05-29 23:59", "2024-06-18 01:30", "2024-06-24 23:30", "2024-06-25 10:00"]
 
 
 def write_odd_exports(folder: Path) -> str:
@@ -52,7 +54,8 @@ def write_odd_exports(folder: Path) -> str:
 
     def raw_user():
         signed_up = pick(["2024-06-03", "2024-06-26T23:30:00-05:00", "2031-01-01", "2023-02-29", None])
-        return user(pick(NUMBERS), pick(TITLES), pick([*NUMBERS, "119", "120"]), pick(["SE", " se", "NA", None]), signed_up)
+        ages, countries = [*NUMBERS, "119", "120"], ["SE", " se", "NA", None]
+        return user(pick(NUMBERS), pick(TITLES), pick(ages), pick(countries), signed_up)
 
     def loaded(make, count):
         return [make() | {"loaded_at": at(f"2024-07-0{pick('345')}")} for _ in range(count)]
@@ -60,11 +63,12 @@ def write_odd_exports(folder: Path) -> str:
     history = []
     for _ in range(90):
         listener = pick([7, 7, 7, 8, 9, -1, 0, 12, 2**40])
-        start = pick(["1969-12-31 23:30", "2024-05-29 23:59", "2024-06-18 01:30", "2024-06-24 23:30", "2024-06-25 10:00"])
+        start = pick(SESSION_STARTS)
         seconds = pick([0, 0, 86_400, 5 * 86_400])
         for _ in range(chance.randint(1, 6)):
             tag = pick(["stream"] * 12 + ["Stream", "song", None])
-            history += [(listener, pick(TRACKS), at(start, seconds), tag, pick(["a.csv", "b.csv", "c.csv", ""]))] * pick([1, 1, 2])
+            play = (listener, pick(TRACKS), at(start, seconds), tag, pick(["a.csv", "b.csv", "c.csv", ""]))
+            history += [play] * pick([1, 1, 2])
             seconds += pick([0, 29.999999, 30, 200, 1800, 1800.000001])
 
     def plays_csv(**dialect):

@@ -6,7 +6,7 @@ import pytest
 from playtally.models import audio, neighbors, queries
 from playtally.models.audio import AUDIO_FEATURES
 from playtally.sql_text import load_sql
-from tests.builders import bag, rows_of, song, songs_frame
+from tests.builders import bag, mapping, rows_of, song, songs_frame
 from tests.cross_check import data_folder, run_sql
 
 FOLDER = data_folder("sf0.1")
@@ -51,7 +51,8 @@ def test_most_neighbours_are_among_the_true_five_nearest(spark, catalog, points)
 def test_songs_that_sound_identical_all_get_their_neighbours(spark, songs, each):
     catalog = songs_frame(spark, *[song(f"t{number}") for number in range(songs)], song("silent", tempo=None))
     found = neighbors.similar_songs(catalog, block_size=16)
-    assert found.select("track_id", "similar_track_id").distinct().count() == found.where("distance = 0").count() == songs * each
+    assert found.select("track_id", "similar_track_id").distinct().count() == songs * each
+    assert found.where("distance = 0").count() == songs * each
 
 
 def test_clusters_are_stable_and_tighter_than_a_split_on_three_features(spark, catalog, points):
@@ -67,7 +68,8 @@ def test_clusters_are_stable_and_tighter_than_a_split_on_three_features(spark, c
 
 @pytest.mark.parametrize("sounds", [1, 3, 8])
 def test_every_distinct_sound_gets_a_cluster_beside_a_dominant_one(spark, sounds):
-    rows = [song(f"copy{number}") for number in range(500)] + [song(f"t{number}", tempo=3**number) for number in range(sounds)]
+    rows = [song(f"copy{number}") for number in range(500)]
+    rows += [song(f"t{number}", tempo=3**number) for number in range(sounds)]
     result = rows_of(audio.cluster_songs(songs_frame(spark, *rows)), "cluster_id", "distance")
     assert len({cluster for cluster, _ in result}) == sounds
     assert max(distance for _, distance in result) < 1e-9
@@ -79,14 +81,18 @@ def test_genres_are_predicted_at_least_as_well_as_by_the_nearest_mean(spark, cat
     means = points.groupby(catalog.track_genre).mean()
     assert set(result.predicted_genre) <= set(means.index)
     nearest = means.index[distances(points, means).argmin(axis=1)]
-    assert (result.predicted_genre == catalog.track_genre)[labelled].mean() >= (catalog.track_genre == nearest)[labelled].mean()
+    baseline = (catalog.track_genre == nearest)[labelled].mean()
+    assert (result.predicted_genre == catalog.track_genre)[labelled].mean() >= baseline
 
 
 def test_a_songs_own_label_is_never_used(spark):
-    rows = [song(f"{genre}{n}", track_genre=genre, tempo=base + n) for genre, base in [("slow", 60), ("fast", 160)] for n in range(4)]
-    rows += [song("only", track_genre="unique", tempo=150), song("wrong", track_genre="fast", tempo=61), song("new", "x", None, tempo=62)]
+    tempos = {"slow": 60, "fast": 160}
+    rows = [song(f"{genre}{n}", track_genre=genre, tempo=base + n) for genre, base in tempos.items() for n in range(4)]
+    rows += [song("only", track_genre="unique", tempo=150), song("wrong", track_genre="fast", tempo=61)]
+    rows += [song("new", "x", None, tempo=62)]
     predicted = audio.predict_genres(songs_frame(spark, *rows)).where("track_id IN ('only', 'wrong', 'new')")
-    assert rows_of(predicted, "track_id", "predicted_genre") == bag(("only", "fast"), ("wrong", "slow"), ("new", "slow"))
+    expected = bag(("only", "fast"), ("wrong", "slow"), ("new", "slow"))
+    assert rows_of(predicted, "track_id", "predicted_genre") == expected
 
 
 def test_expected_popularity_is_the_least_squares_fit(spark, catalog):
@@ -98,5 +104,5 @@ def test_expected_popularity_is_the_least_squares_fit(spark, catalog):
 
 def test_constant_and_dependent_features_do_not_upset_the_fit(spark):
     rows = [song(f"t{n}", popularity=10 * n if n < 4 else None, tempo=n, energy=n / 10, valence=0.1) for n in range(5)]
-    fitted = dict(list(rows_of(audio.expected_popularity(songs_frame(spark, *rows)), "track_id", "expected_popularity")))
+    fitted = mapping(audio.expected_popularity(songs_frame(spark, *rows)), "track_id", "expected_popularity")
     assert fitted == pytest.approx({f"t{n}": 10 * n for n in range(5)}, abs=1e-8)

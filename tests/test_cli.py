@@ -22,6 +22,16 @@ def test_a_missing_column_fails_validation_and_leaves_later_datasets_unwritten(t
     assert [path.name for path in (tmp_path / "validated").iterdir()] == ["streams"]
 
 
+def test_validation_replaces_its_earlier_output_but_no_other_files(spark, tmp_path):
+    for listener in "12":
+        streams = put_plays(tmp_path, "a.csv", f"{listener},t,2024-06-25")
+        assert run("validate", streams=streams, validated=tmp_path / "validated") == 0
+    assert rows_of(spark.read.csv(str(tmp_path / "validated/streams"), header=True), "user_id") == bag(("2",))
+
+    assert run("validate", streams=streams, validated=tmp_path / "raw") == 1
+    assert files_under(tmp_path / "raw") == {"streams/a.csv"}
+
+
 def test_the_separate_jobs_chain_into_served_kpis(spark, tmp_path):
     plays = put_plays(tmp_path, "a.csv", "1,T,2024-06-25", "2,t,2024-06-25", "guest,t,2024-06-25")
     songs = put_file(tmp_path, "songs.csv", csv_text([song("t")]))
@@ -33,6 +43,7 @@ def test_the_separate_jobs_chain_into_served_kpis(spark, tmp_path):
         assert run("transform", plays=plays, root=tmp_path, run_date="2024-07-15") == 0
     assert run("quarantine", plays=plays, root=tmp_path) == 0
     assert run("kpis", processed=tmp_path / "processed", serving=serving) == 0
+    assert run("audit", root=tmp_path, output=tmp_path / "stale") == 0
     assert run("load-entities", root=tmp_path) == 0
     assert run("archive", root=tmp_path, run_date="2024-07-15") == 0
     assert run("lookup", serving=serving, kpi="listen_count", first_day="2024-06-25", output=tmp_path / "answer") == 0
@@ -42,6 +53,7 @@ def test_the_separate_jobs_chain_into_served_kpis(spark, tmp_path):
         return rows_of(spark.read.parquet(str(tmp_path / folder)), *columns)
 
     assert stored("answer", "track_genre", "listen_count") == bag(("rock", 2))
+    assert stored("stale") == bag()
     assert stored("processed/users", "account_age_days") == bag((10,))
     assert stored("reports/quarantine", "source_file", "reasons") == bag(("a.csv", "bad_user_id"))
     assert stored("serving/entities", "uuid") == bag(("song_t",), ("user_1",), ("stream_1_t",), ("stream_2_t",))

@@ -9,7 +9,7 @@ import pytest
 from playtally.schemas import PLAYS
 from playtally.sources.csv import read_csv, read_csv_inferred, read_written_csv, write_csv
 from playtally.sources.inbox import scan_deliveries
-from tests.builders import PLAY_HEADER, bag, csv_text, frame, put_file, rows_of
+from tests.builders import PLAY_HEADER, bag, csv_text, frame, mapping, put_file, rows_of
 
 PIECES = ["a", "B", " ", ",", '"', '""', "\n", "\r\n", "\n\n", "\\", "\t", "é", "\U0001f3b5", "#", "NA", "'"]
 
@@ -36,6 +36,22 @@ def test_records_are_whole_wherever_a_file_is_split(spark, tmp_path, configure,
     assert rows_of(read_csv(spark, str(tmp_path)), *"xyz") == as_read(rows)
 
 
+@pytest.mark.parametrize("split_bytes", ["128m", "97"])
+def test_only_a_files_first_record_is_its_header(spark, tmp_path, configure, split_bytes):
+    files = {
+        "plain.csv": "x,y\n" + "1,a\n\n" * 50,
+        "marked.csv": "\ufeffy,x\r\n" + "b,2\r\n" * 50,
+        "joined.csv": ("x,y\n" + "3,c\n" * 25) * 2,
+        "late.csv": "\n" * 200 + "x,y\n4,d",
+        "blank.csv": "\n" * 200,
+    }
+    for name, content in files.items():
+        put_file(tmp_path, name, content)
+    configure("spark.sql.files.maxPartitionBytes", split_bytes)
+    expected = {("1", "a"): 50, ("2", "b"): 50, ("3", "c"): 50, ("x", "y"): 1, ("4", "d"): 1}
+    assert rows_of(read_csv(spark, str(tmp_path)), "x", "y") == expected
+
+
 def test_written_csv_reads_back_exactly(spark, tmp_path):
     rows = [*garbled_rows(5, 400), {"x": "lone\rreturn", "y": "x" * 50_000, "z": "\r"}]
     write_csv(frame(spark, "x string, y string, z string", rows), str(tmp_path))
@@ -69,13 +85,14 @@ def test_values_are_bound_by_each_files_own_header(spark, tmp_path):
 def test_a_damaged_record_does_not_take_its_neighbours_along(spark, tmp_path):
     records = b'1,12" single,a\n2,\xff\xfe,b\n3,"two\nlines",c\n4,"cut off\n5,t,d\n'
     put_file(tmp_path, "raw/streams/a.csv", PLAY_HEADER.encode() + b"\n" + records)
-    tracks = dict(list(rows_of(scan_deliveries(spark, str(tmp_path), PLAYS), "user_id", "track_id")))
+    tracks = mapping(scan_deliveries(spark, str(tmp_path), PLAYS), "user_id", "track_id")
     assert sorted(tracks) == list("12345")
     assert (tracks["1"], tracks["3"], tracks["5"]) == ('12" single', "two\nlines", "t")
 
 
 def test_inferred_types_treat_na_tokens_as_null(spark, tmp_path):
-    path = put_file(tmp_path, "a.csv", "whole,gap,huge,flag,a.date\n1,NA,1,true,2024-07-01\n -2 ,3,9223372036854775808,FALSE,n/a\n")
+    lines = ["whole,gap,huge,flag,a.date", "1,NA,1,true,2024-07-01", " -2 ,3,9223372036854775808,FALSE,n/a"]
+    path = put_file(tmp_path, "a.csv", "\n".join(lines) + "\n")
     typed = read_csv_inferred(spark, str(path))
     assert [data_type for _, data_type in typed.dtypes] == ["bigint", "double", "double", "boolean", "string"]
     assert sorted(typed.collect()) == [(-2, 3.0, 2.0**63, False, None), (1, None, 1.0, True, "2024-07-01")]

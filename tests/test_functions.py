@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 
 from playtally.functions import dates, numbers, parsing, paths, text
-from tests.builders import RUN_DATE, at, frame, rows_of
+from tests.builders import RUN_DATE, at, frame, mapping
 
 PARSED = {
     "int": {
@@ -51,18 +51,19 @@ PARSED = {
 
 def evaluate(spark, function, inputs, input_type="string") -> dict:
     rows = frame(spark, f"value {input_type}", [(value,) for value in inputs])
-    return dict(list(rows_of(rows.select("value", function("value").alias("result")))))
+    return mapping(rows.withColumn("result", function("value")), "value", "result")
 
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
 @pytest.mark.parametrize("rule", PARSED)
 def test_parsers(spark, configure, rule, ansi):
     configure("spark.sql.ansi.enabled", ansi)
-    assert evaluate(spark, parsing.PARSERS[rule], PARSED[rule]) == PARSED[rule]
+    assert evaluate(spark, lambda value: parsing.parse(value, rule), PARSED[rule]) == PARSED[rule]
 
 
 def test_only_exact_tokens_are_missing(spark):
-    expected = dict.fromkeys([None, "", "NA", "#N/A N/A", "-1.#IND"], True) | dict.fromkeys([" NA", "na", " ", "0"], False)
+    expected = dict.fromkeys([None, "", "NA", "#N/A N/A", "-1.#IND"], True)
+    expected |= dict.fromkeys([" NA", "na", " ", "0"], False)
     assert evaluate(spark, text.is_missing, expected) == expected
 
 

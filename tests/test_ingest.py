@@ -47,7 +47,8 @@ def listen_counts(spark, root):
 
 def test_sound_files_are_loaded_and_archived_while_the_rest_stay(spark, root):
     import_history(spark, str(root), stored_frame(spark, [(9, "t1", at("2024-06-01"))] * 2))
-    content = put_plays(root, "sub/a.csv", "1,T1,2024-06-25", "1,t1,2024-06-25", "2,t2,2024-06-25", minute=5).read_bytes()
+    records = ["1,T1,2024-06-25", "1,t1,2024-06-25", "2,t2,2024-06-25"]
+    content = put_plays(root, "sub/a.csv", *records, minute=5).read_bytes()
     put_plays(root, "b.csv", "2024-06-25,1,t1", header="listen_time,user_id,track_id")
     put_plays(root, "a.csv", "3,t1,2024-06-25", minute=1)
     put_plays(root, "known.csv", "3,t1,2024-06-25")
@@ -107,7 +108,8 @@ def test_a_broken_catalogue_stops_the_run_and_a_new_one_restates_old_days(spark,
 
 
 def test_a_rerun_finishes_interrupted_moves(spark, root):
-    contents = {name: put_plays(root, name, f"1,{name},2024-06-25").read_bytes() for name in ("a.csv", "b.csv", "c.csv")}
+    names = ("a.csv", "b.csv", "c.csv")
+    contents = {name: put_plays(root, name, f"1,{name},2024-06-25").read_bytes() for name in names}
     claim_files(spark, Lake(str(root)), RUN_DATE)
     put_file(root, "archive/streams/2024-07-15/a.csv", contents["a.csv"])
     put_file(root, "archive/streams/2024-07-15/b.csv", contents["b.csv"][:5])

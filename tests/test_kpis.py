@@ -9,10 +9,11 @@ from playtally.operators.cleaning import clean_plays
 from playtally.operators.enrichment import dated_plays
 from playtally.operators.kpis import daily_kpis
 from playtally.plans.maintenance import append_song_loads
-from playtally.plans.publish import merge_batch, publish, restate, run_kpi_job
+from playtally.plans.publish import audit, merge_batch, publish, restate, run_kpi_job
 from playtally.schemas import SONGS
 from playtally.sources.play_store import PlayStore
 from playtally.sources.serving_table import ServingTable, export_items, send_items
+from playtally.sources.song_store import read_song_labels, replace_songs
 from tests.builders import at, bag, files_under, frame, june, raw_plays_frame, rows_of, song, songs_frame, stored_frame
 
 CATALOG = [
@@ -117,7 +118,8 @@ def test_restating_moves_plays_out_of_unknown(spark, tmp_path, serving, plays, s
 
 def test_appended_song_copies_multiply_no_play(spark, tmp_path):
     songs_path, plays_path = str(tmp_path / "songs"), str(tmp_path / "plays")
-    later = frame(spark, f"{SONGS.text_schema}, loaded_at timestamp", [song("t", "new", "pop") | {"loaded_at": at("2024-07-01")}])
+    update = song("t", "new", "pop") | {"loaded_at": at("2024-07-01")}
+    later = frame(spark, f"{SONGS.text_schema}, loaded_at timestamp", [update])
     append_song_loads(later, songs_path)
     append_song_loads(frame(spark, SONGS.text_schema, [song("t", "old")]), songs_path)
     assert append_song_loads(later, songs_path).count() == 2
@@ -127,6 +129,22 @@ def test_appended_song_copies_multiply_no_play(spark, tmp_path):
     assert rows_of(served, "track_genre", "track_name", "play_count") == bag(("rock", "old", 1))
 
 
+def test_a_snapshot_is_trusted_only_until_something_is_added(spark, tmp_path, songs):
+    replace_songs(songs, str(tmp_path))
+    labels = read_song_labels(spark, str(tmp_path))
+    assert all(tmp_path.name in path for path in labels.inputFiles())
+
+    expected = rows_of(labels)
+    songs.write.mode("append").parquet(str(tmp_path))
+    assert rows_of(read_song_labels(spark, str(tmp_path))) == expected
+
+
+def test_an_audit_finds_the_items_that_a_lost_play_leaves_behind(serving, plays, songs):
+    assert audit(serving, dated_plays(plays), songs).isEmpty()
+    changes = audit(serving, dated_plays(plays).where("day < '2024-06-26'"), songs)
+    assert rows_of(changes, "day", "change") == {(june(26), "deleted"): 6}
+
+
 def test_exported_and_sent_items_are_sparse_and_tagged(tmp_path, serving):
     exported = [json.loads(item) for (item,) in rows_of(export_items(serving.read(), str(tmp_path / "items")))]
     (alpha,) = [item for item in exported if item.get("play_count") == {"N": "3"}]

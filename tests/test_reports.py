@@ -1,4 +1,4 @@
-"""The reports that plain SQL cannot state: estimates, frequent sets and suspect accounts."""
+"""Estimates against exact counts, frequent sets against brute force, and detectors on planted faults."""
 
 from collections import Counter
 from itertools import combinations
@@ -6,16 +6,19 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from playtally.reports import affinity, artificial, estimates, queries
+from playtally.reports import affinity, artificial, estimates, genres, queries, royalties
 from playtally.sql_text import load_sql
-from tests.builders import at, bag, plays_frame, rows_of, song, songs_frame
+from tests.builders import at, bag, june, mapping, plays_frame, rows_of, song, songs_frame
 from tests.cross_check import data_folder, run_sql
 
-FOLDER = data_folder("sf0.01")
 
+@pytest.fixture(params=["exports", "odd rows"])
+def folder(request, odd_folder):
+    return odd_folder if request.param == "odd rows" else data_folder("sf0.01")
 
-def exact(select: str, statement: str) -> list[tuple]:
-    rows = run_sql(FOLDER, f"SELECT {select} FROM ({load_sql(statement)}) GROUP BY ALL").to_pylist()
+
+def exact(folder: str, select: str, statement: str) -> list[tuple]:
+    rows = run_sql(folder, f"SELECT {select} FROM ({load_sql(statement)}) GROUP BY ALL").to_pylist()
     return [tuple(row.values()) for row in rows]
 
 
@@ -28,29 +31,33 @@ def assert_close_counts(estimated, true):
     assert np.mean([error <= max(0.05 * count, 2) for error, count in errors]) >= 0.99
 
 
-def test_daily_listener_estimates(spark):
-    true = exact("period, day, track_genre, count(*), count(DISTINCT user_id)", "plays_by_period")
-    assert_close_counts(rows_of(queries.approx_unique_listeners(spark, FOLDER)), [row[1:] for row in true])
+def test_daily_listener_estimates(spark, folder):
+    true = exact(folder, "period, day, track_genre, count(*), count(DISTINCT user_id)", "plays_by_period")
+    assert_close_counts(rows_of(queries.approx_unique_listeners(spark, folder)), [row[1:] for row in true])
 
 
-def test_reach_from_stored_sketches(spark):
-    true = exact("period, period_start, track_genre, count(DISTINCT day), count(DISTINCT user_id)", "plays_by_period")
-    assert_close_counts(rows_of(queries.listener_sketch_rollup(spark, FOLDER)), true)
+def test_reach_from_stored_sketches(spark, folder):
+    figures = "period, period_start, track_genre, count(DISTINCT day), count(DISTINCT user_id)"
+    true = exact(folder, figures, "plays_by_period")
+    assert_close_counts(rows_of(queries.listener_sketch_rollup(spark, folder)), true)
 
 
 def test_sketches_stay_small_and_close_for_large_audiences(spark):
-    plays = spark.range(600_000).selectExpr("id DIV 2 AS user_id", "if(id % 2 = 0, 't', '') AS track_id", "DATE '2024-06-25' AS day")
+    plays = spark.range(600_000).selectExpr(
+        "id DIV 2 AS user_id", "if(id % 2 = 0, 't', '') AS track_id", "DATE '2024-06-25' AS day"
+    )
     sketches = estimates.listener_sketches(plays, songs_frame(spark, song("t")))
     assert all(len(sketch) < 17_000 for (sketch,) in rows_of(sketches, "sketch"))
-    reach = dict(list(rows_of(estimates.daily_reach(sketches), "track_genre", "approx_listeners")))
+    reach = mapping(estimates.daily_reach(sketches), "track_genre", "approx_listeners")
     assert reach == pytest.approx(dict.fromkeys(["rock", "unknown", "ALL"], 300_000), rel=0.03)
 
 
-def test_quantiles_are_real_values_of_nearly_the_right_rank(spark):
+def test_quantiles_are_real_values_of_nearly_the_right_rank(spark, folder):
     groups = {}
-    for week, genre, _, time in exact("date_trunc('week', day)::DATE, track_genre, user_id, sum(time_ms)", "plays_with_durations"):
+    weekly_times = "date_trunc('week', day)::DATE, track_genre, user_id, sum(time_ms)"
+    for week, genre, _, time in exact(folder, weekly_times, "plays_with_durations"):
         groups.setdefault((week, genre), []).append(int(time))
-    result = rows_of(queries.approx_listening_quantiles(spark, FOLDER))
+    result = rows_of(queries.approx_listening_quantiles(spark, folder))
     assert result.total() == 3 * len(groups)
     for week, genre, quantile, listeners, time in result:
         values, q = np.array(groups[week, genre]), estimates.QUANTILES[quantile]
@@ -58,17 +65,19 @@ def test_quantiles_are_real_values_of_nearly_the_right_rank(spark):
         assert (values < time).mean() <= q + 0.005 and (values <= time).mean() >= q - 0.005
 
 
-def test_frequent_sets_equal_a_count_of_every_subset(spark):
+def test_frequent_sets_equal_a_count_of_every_subset(spark, folder):
     genres_played = "list(DISTINCT track_genre ORDER BY track_genre) FILTER (track_genre != 'unknown')"
-    baskets = [genres for _, _, genres in exact(f"user_id, day, {genres_played}", "enrich_plays") if genres]
-    result = rows_of(queries.frequent_genre_sets(spark, FOLDER))
+    baskets = [basket for _, _, basket in exact(folder, f"user_id, day, {genres_played}", "enrich_plays") if basket]
+    result = rows_of(queries.frequent_genre_sets(spark, folder))
     sizes = range(1, max(size for _, size, _, _ in result) + 2)
     counts = Counter(subset for basket in baskets for size in sizes for subset in combinations(basket, size))
     frequent = {subset: count for subset, count in counts.items() if count >= 5 and 100 * count >= len(baskets)}
     assert result == bag(*[("|".join(subset), len(subset), n, n / len(baskets)) for subset, n in frequent.items()])
 
 
-@pytest.mark.parametrize(("rock", "pop", "expected"), [(4, 0, []), (5, 0, ["rock"]), (693, 7, ["pop", "rock"]), (694, 7, ["rock"])])
+@pytest.mark.parametrize(
+    ("rock", "pop", "expected"), [(4, 0, []), (5, 0, ["rock"]), (693, 7, ["pop", "rock"]), (694, 7, ["rock"])]
+)
 def test_frequent_sets_at_the_very_threshold(spark, rock, pop, expected):
     tracks = ["r"] * rock + ["p"] * pop + ["unlisted"]
     plays = plays_frame(spark, [(listener, track, at("2024-06-25")) for listener, track in enumerate(tracks)])
@@ -99,3 +108,24 @@ def test_each_kind_of_artificial_listening_is_told_from_keen_listening(spark):
         (5, False, "", 1, 0),
     )
     assert (1, "again", 40) in rows_of(verdicts, "user_id", "peak_track_name", "peak_track_plays")
+
+
+def test_a_loop_inflates_the_pro_rata_share_but_not_the_user_centric_one(spark):
+    loop = [(1, "loop", at("2024-06-25", 60 * minute)) for minute in range(97)]
+    duets = [(listener, "duet", at("2024-06-25")) for listener in (2, 3, 4, 4)]
+    plays = plays_frame(spark, [*loop, *duets, (5, "unlisted", at("2024-06-25"))])
+    songs = songs_frame(spark, song("loop", artists="Bot"), song("duet", artists="Ann; Bo;ann"))
+    shares = royalties.artist_shares(plays, songs)
+    assert mapping(shares, "artist", "pro_rata_share") == pytest.approx({"bot": 0.97, "ann": 0.015, "bo": 0.015})
+    assert mapping(shares, "artist", "user_centric_share") == pytest.approx({"bot": 0.25, "ann": 0.375, "bo": 0.375})
+
+    rock = artificial.organic_metrics(plays, songs).where("track_genre = 'rock'")
+    assert rows_of(rock, "listen_count", "organic_listen_count", "organic_listeners") == bag((101, 4, 3))
+
+
+def test_a_missing_and_a_doubled_delivery_stand_out(spark):
+    volumes = [(day, track, 200) for day in (4, 11, 18) for track in "abc"] + [(25, "a", 210), (25, "b", 400)]
+    plays = [(listener, track, at(str(june(day)))) for day, track, count in volumes for listener in range(count)]
+    songs = songs_frame(spark, *[song(track, track_genre=track) for track in "abc"])
+    verdicts = genres.volume_anomalies(plays_frame(spark, plays), songs)
+    assert rows_of(verdicts, "track_genre", "verdict") == bag(("a", "usual"), ("b", "spike"), ("c", "drop"))

@@ -1,5 +1,6 @@
 """The play store, the keyed table, and the scratch tables behind the jobs."""
 
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -30,6 +31,17 @@ def test_adding_again_completes_a_half_written_batch(spark, tmp_path):
     assert all("day=2024-06-26" in path for path in store.read(["2024-06-26"]).inputFiles())
 
 
+def test_the_task_output_of_a_killed_run_is_not_stored_beside_its_retry(spark, tmp_path):
+    store = PlayStore(spark, str(tmp_path / "plays"))
+    store.add(delivery(spark, "a.csv", 25))
+    PlayStore(spark, str(tmp_path / "killed")).add(delivery(spark, "b.csv", 25))
+    uncommitted = tmp_path / "plays/origin=delivered/_temporary/0/task_202407150000_0001_m_000000"
+    shutil.copytree(tmp_path / "killed/origin=delivered", uncommitted)
+
+    store.add(delivery(spark, "b.csv", 25))
+    assert rows_of(store.read(), "source_file") == bag(("a.csv",), ("b.csv",))
+
+
 def test_a_play_in_another_file_counts_again_unless_asked_otherwise(spark, tmp_path):
     store = PlayStore(spark, str(tmp_path))
     store.import_history(stored_frame(spark, [(1, "t", at("2024-06-25"))], "a.csv"))
@@ -62,10 +74,13 @@ def test_a_keyed_table_behaves_like_a_dictionary_across_snapshots(spark, tmp_pat
     table, expected = keyed_table.KeyedTable(spark, str(tmp_path), "key int, value int", ["key"]), {}
     assert table.read().isEmpty()
     for step, (keys, gone) in enumerate([([1, 2, 3], 9), ([2, 4], 1), ([1], 4), ([5], 2), ([2, 5], 3)]):
-        table.upsert(frame(spark, table.schema, [(key, step) for key in keys]), frame(spark, "key int", [(gone,)]))
+        changes = [(gone, None, True), *[(key, step, False) for key in keys]]
+        table.upsert(frame(spark, f"{table.schema}, deleted boolean", changes))
         expected.update(dict.fromkeys(keys, step))
         expected.pop(gone, None)
         assert rows_of(table.read()) == bag(*expected.items())
+        found = table.find(frame(spark, "key int", [(1,), (2,), (2,)]))
+        assert rows_of(found) == bag(*[item for item in expected.items() if item[0] in (1, 2)])
     assert not any("version=0" in path for path in table.read().inputFiles())
 
 

@@ -9,7 +9,7 @@ from playtally.sources.lake import Lake
 from playtally.sources.play_store import PlayStore
 from playtally.sources.serving_table import ServingTable
 from playtally.streaming import genre_windows, inbox, plays, sessions, user_tracks
-from playtally.streaming.micro_batches import parquet_stream
+from playtally.streaming.micro_batches import near_batch_days, parquet_stream
 from tests.builders import at, bag, june, put_file, put_plays, raw_plays_frame, rows_of, song, songs_frame, stored_frame
 
 
@@ -53,18 +53,21 @@ def crash_after(monkeypatch):
 
 def test_repeats_collapse_across_batches_and_no_clock_is_too_wrong(spark, lake, deliver, crash_after):
     first = raw_plays_frame(spark, [("1", "t", "2031-01-01", "a.csv"), ("1", "t", "2024-06-25", "a.csv")])
-    second = raw_plays_frame(
-        spark, [("1.0", "T", "2024-06-25", "a.csv"), ("1", "t", "2024-06-25", "b.csv"), ("1", "t", "1970-01-01", "b.csv")]
-    )
+    respelled = ("1.0", "T", "2024-06-25", "a.csv")
+    second = raw_plays_frame(spark, [respelled, ("1", "t", "2024-06-25", "b.csv"), ("1", "t", "1970-01-01", "b.csv")])
     stream = deliver(RAW_PLAY_SCHEMA, first, second)
     crash_after(PlayStore, "add", lambda: plays.start_cleaning(stream, lake.root))
     assert rows_of(PlayStore(spark, lake.processed(PLAYS)).read(), "source_file", "listen_time") == bag(
-        ("a.csv", at("2031-01-01")), ("a.csv", at("2024-06-25")), ("b.csv", at("2024-06-25")), ("b.csv", at("1970-01-01"))
+        ("a.csv", at("2031-01-01")),
+        ("a.csv", at("2024-06-25")),
+        ("b.csv", at("2024-06-25")),
+        ("b.csv", at("1970-01-01")),
     )
 
 
 def test_a_day_stored_just_before_a_crash_is_still_published(spark, lake, deliver, crash_after):
-    stream = deliver(RAW_PLAY_SCHEMA, raw_plays_frame(spark, [("1", "t", f"2024-06-{day}", "a.csv") for day in (10, 25)]))
+    first = raw_plays_frame(spark, [("1", "t", f"2024-06-{day}", "a.csv") for day in (10, 25)])
+    stream = deliver(RAW_PLAY_SCHEMA, first)
     plays.start_kpi_refresh(stream, lake.root).awaitTermination()
     deliver(RAW_PLAY_SCHEMA, raw_plays_frame(spark, [("2", "t", "2024-06-10", "late.csv")]))
     crash_after(PlayStore, "add", lambda: plays.start_kpi_refresh(stream, lake.root))
@@ -110,7 +113,8 @@ def test_late_plays_extend_and_bridge_sessions(spark, lake, deliver, crash_after
     def batch(*plays_at):
         return stored_frame(spark, [(listener, "t", after(seconds)) for listener, seconds in plays_at])
 
-    stream = deliver(STORED_PLAY_SCHEMA, batch((1, 0), (1, 3600), (1, 5400.000001), (2, 0), (2, 1500), (2, 3000), (3, 0)))
+    first = batch((1, 0), (1, 3600), (1, 5400.000001), (2, 0), (2, 1500), (2, 3000), (3, 0))
+    stream = deliver(STORED_PLAY_SCHEMA, first)
     sessions.start_sessions(stream, path).awaitTermination()
     deliver(STORED_PLAY_SCHEMA, batch((1, 1800), (2, 10), (2, 4000)), batch((2, -60), (2, -60)))
     crash_after(KeyedTable, "upsert", lambda: sessions.start_sessions(stream, path))
@@ -122,6 +126,37 @@ def test_late_plays_extend_and_bridge_sessions(spark, lake, deliver, crash_after
     )
 
 
+def test_a_session_of_several_days_is_found_from_either_end(spark, lake, deliver):
+    path, start, end = lake.serving("sessions"), at("2024-06-21 00:10"), at("2024-06-24 23:40")
+    unbroken = stored_frame(spark, [(1, "t", at("2024-06-21 00:10", 1800 * step)) for step in range(192)])
+    sessions.start_sessions(deliver(STORED_PLAY_SCHEMA, unbroken), path).awaitTermination()
+    assert rows_of(sessions.session_table(spark, path).read()) == bag((1, start, end, 192))
+
+    later, earlier = at("2024-06-25 00:10"), at("2024-06-20 23:40")
+    batches = [stored_frame(spark, [(1, "t", instant)]) for instant in (later, earlier, end)]
+    sessions.start_sessions(deliver(STORED_PLAY_SCHEMA, *batches), path).awaitTermination()
+    assert rows_of(sessions.session_table(spark, path).read()) == bag((1, earlier, later, 195))
+
+
+def test_wrong_clocks_do_not_make_a_batch_read_all_history(spark):
+    def plays_on(*days):
+        return stored_frame(spark, [(1, "t", at(day)) for day in days])
+
+    batch = plays_on("2024-06-25", "2031-01-01", *[f"1970-01-{day}" for day in range(10, 30)])
+    is_near = near_batch_days(batch, "listen_time", "listen_time")
+    assert batch.where(is_near).count() == 22
+    assert plays_on("2000-01-01", "2024-06-23", "2024-06-27").where(is_near).isEmpty()
+
+
+def test_a_fixed_file_is_loaded_even_if_nothing_else_arrives(spark, tmp_path):
+    put_plays(tmp_path, "a.csv", "1,t", header="user_id,track_id")
+    inbox.start_inbox_watch(spark, str(tmp_path)).awaitTermination()
+    put_plays(tmp_path, "a.csv", "1,t,2024-06-25", minute=1)
+    inbox.start_inbox_watch(spark, str(tmp_path)).awaitTermination()
+    ledger = inbox.read_ledger(spark, str(tmp_path))
+    assert rows_of(ledger, "status", "plays_stored") == bag(("rejected", 0), ("load", 1))
+
+
 def test_each_file_name_is_loaded_once_and_a_rejected_one_can_be_fixed(spark, tmp_path, crash_after):
     put_file(tmp_path, "archive/streams/2024-06-01/known.csv", "")
     put_plays(tmp_path, "known.csv", "1,t,2024-06-25")
@@ -135,8 +170,8 @@ def test_each_file_name_is_loaded_once_and_a_rejected_one_can_be_fixed(spark, tm
     put_plays(tmp_path, "header-only.csv", minute=3)
     inbox.start_inbox_watch(spark, str(tmp_path)).awaitTermination()
 
-    ledger = inbox.read_ledger(spark, str(tmp_path))
-    assert rows_of(ledger.where("status IN ('load', 'rejected')"), "object_key", "status", "records_read", "plays_stored") == bag(
+    ledger = inbox.read_ledger(spark, str(tmp_path)).where("status IN ('load', 'rejected')")
+    assert rows_of(ledger, "object_key", "status", "records_read", "plays_stored") == bag(
         ("raw/streams/a.csv", "load", 2, 1),
         ("raw/streams/b.csv", "rejected", 0, 0),
         ("raw/streams/b.csv", "load", 1, 1),
