@@ -62,7 +62,9 @@ def read_csv(spark: SparkSession, path: str, exact_names: bool = True, name_colu
     if "object_key" in columns:
         raise ColumnError(f"{path} uses the reserved column name object_key")
     rows = files.select(columns, exact_names)
-    if name_column and name_column not in columns:
+    if name_column in columns:
+        rows = rows.fillna({name_column: ""})
+    elif name_column:
         rows = rows.withColumn(name_column, base_name("object_key"))
     return rows.drop("object_key")
 

@@ -30,6 +30,9 @@ LEDGER_SCHEMA = (
     "missing string, extras string, records_read bigint, plays_stored bigint"
 )
 
+# Spark's file stream does not report these keys, so they join whichever batch comes next.
+_HIDDEN_KEY = "/[._]"
+
 
 def read_ledger(spark: SparkSession, root: str) -> DataFrame:
     """The lasting record of every arrival: its triage `status`, header faults and row counts."""
@@ -61,7 +64,7 @@ def load_arrivals(spark: SparkSession, root: str, until_millis: int | None = Non
     is_load = F.col("status") == "load"
     unseen = list_files(spark, root, INBOX_PREFIX).join(ledger, FILE_IDENTITY, "left_anti")
     if until_millis is not None:
-        unseen = unseen.where(F.unix_millis("modified_at") <= until_millis)
+        unseen = unseen.where((F.unix_millis("modified_at") <= until_millis) | F.col("object_key").rlike(_HIDDEN_KEY))
     arrivals, archived = concurrently(spark, lambda: inbox.peek(unseen), lambda: read_archive(spark, lake))
     taken = archived.unionByName(ledger.where(is_load).select("file_name"))
     verdicts = materialize(triage(arrivals, taken, OLDEST_FIRST))

@@ -6,9 +6,10 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from playtally.reports import affinity, artificial, estimates, genres, queries, royalties
+from playtally.reports import affinity, artificial, estimates, genres, quality, queries, royalties
+from playtally.schemas import USERS
 from playtally.sql_text import load_sql
-from tests.builders import at, bag, june, mapping, plays_frame, rows_of, song, songs_frame
+from tests.builders import at, bag, frame, june, mapping, plays_frame, rows_of, song, songs_frame
 from tests.cross_check import data_folder, run_sql
 
 
@@ -123,6 +124,11 @@ def test_a_loop_inflates_the_pro_rata_share_but_not_the_user_centric_one(spark):
     assert rows_of(rock, "listen_count", "organic_listen_count", "organic_listeners") == bag((101, 4, 3))
 
 
+def test_an_empty_dataset_is_still_profiled_column_by_column(spark):
+    profile = quality.column_profile(frame(spark, USERS.text_schema, []), USERS)
+    assert rows_of(profile) == bag(*[("users", name, 0, 0, 0, 0, 0, None) for name in USERS.columns])
+
+
 def test_a_missing_and_a_doubled_delivery_stand_out(spark):
     volumes = [(day, track, 200) for day in (4, 11, 18) for track in "abc"] + [(25, "a", 210), (25, "b", 400)]
     plays = [(listener, track, at(str(june(day)))) for day, track, count in volumes for listener in range(count)]

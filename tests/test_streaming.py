@@ -168,6 +168,7 @@ def test_each_file_name_is_loaded_once_and_a_rejected_one_can_be_fixed(spark, tm
     put_plays(tmp_path, "b.csv", "2,t,2024-06-25", minute=2)
     put_plays(tmp_path, "a.csv", "9,t,2024-06-25", minute=2)
     put_plays(tmp_path, "header-only.csv", minute=3)
+    put_plays(tmp_path, "_hidden.csv", "guest,t,2024-06-25", minute=4)
     inbox.start_inbox_watch(spark, str(tmp_path)).awaitTermination()
 
     ledger = inbox.read_ledger(spark, str(tmp_path)).where("status IN ('load', 'rejected')")
@@ -176,6 +177,7 @@ def test_each_file_name_is_loaded_once_and_a_rejected_one_can_be_fixed(spark, tm
         ("raw/streams/b.csv", "rejected", 0, 0),
         ("raw/streams/b.csv", "load", 1, 1),
         ("raw/streams/header-only.csv", "load", 0, 0),
+        ("raw/streams/_hidden.csv", "load", 1, 0),
     )
     stored = PlayStore(spark, Lake(str(tmp_path)).processed(PLAYS)).read()
     assert rows_of(stored, "source_file", "user_id") == bag(("a.csv", 1), ("b.csv", 2))
