@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from playtally import storage
 from playtally.errors import InputError
 from playtally.functions.paths import ARCHIVE_PREFIX
+from playtally.functions.text import NA_TOKENS
 from playtally.operators.enrichment import dated_plays
 from playtally.operators.kpis import KPI_TYPES
 from playtally.plans import archive, entities, ingest, maintenance, publish, transform, validate
@@ -77,7 +78,7 @@ def _validate(spark: SparkSession, args: Namespace) -> None:
     inputs = {dataset: path for dataset in DATASETS if (path := getattr(args, dataset.name))}
     if not inputs:
         raise InputError("Give at least one of --streams, --songs and --users")
-    validate.run_validation(spark, inputs, args.validated)
+    validate.run_validation(spark, inputs, args.validated, args.na_token or NA_TOKENS)
 
 
 def _transform(spark: SparkSession, args: Namespace) -> None:
@@ -174,6 +175,7 @@ def _parser() -> ArgumentParser:
         "--stop-after": {"choices": ingest.STAGES, "default": "archive", "help": "end early; the next run finishes"},
         **{f"--{dataset.name}": {"help": f"raw {dataset.name}: CSV file, folder or Parquet"} for dataset in DATASETS},
         "--validated": {"required": True, "help": "folder to write the validated datasets to"},
+        "--na-token": {"action": "append", "help": "text that means a missing value (default: NA, NULL and others)"},
         "--plays": {"required": True, "help": "file or folder to read plays from"},
         "--processed": {"required": True, "help": "folder that holds streams/ and songs/"},
         "--serving": {"required": True, "help": "folder of the KPI serving table"},
@@ -201,7 +203,7 @@ def _parser() -> ArgumentParser:
     add("ingest", _ingest, "--root", "--run-date", "--stop-after")
     add("ingest-latest", _ingest_latest, "--root", "--output")
     add("check-inbox", _check_inbox, "--root", "--output")
-    add("validate", _validate, "--streams", "--songs", "--users", "--validated")
+    add("validate", _validate, "--streams", "--songs", "--users", "--validated", "--na-token")
     add("transform", _transform, "--plays", "--root", "--run-date")
     add("kpis", _kpis, "--processed", "--serving")
     add("audit", _audit, "--root", "--output")

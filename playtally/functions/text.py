@@ -1,11 +1,12 @@
 """Recognising missing values, and handling lists of names."""
 
+from collections.abc import Collection
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Texts that stand for a missing value: the default markers of pandas' CSV reader.
 NA_TOKENS = (
-    "",
     "NA",
     "N/A",
     "n/a",
@@ -25,7 +26,6 @@ NA_TOKENS = (
     "1.#QNAN",
     "-1.#QNAN",
 )
-_NA_LIST = ", ".join(f"'{token}'" for token in NA_TOKENS)
 
 
 def quoted(name: str) -> str:
@@ -33,14 +33,14 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def missing_sql(text: str) -> str:
-    """The SQL condition that a value is null or exactly one of the NA tokens."""
-    return f"coalesce({text}, '') IN ({_NA_LIST})"
+def missing_sql(text: str, na_tokens: Collection[str] = NA_TOKENS) -> str:
+    """The SQL condition that a value is null, empty or exactly one of the NA tokens."""
+    return f"coalesce({text}, '') IN ({', '.join(map(_literal, ['', *na_tokens]))})"
 
 
-def is_missing(*texts: str) -> Column:
+def is_missing(*texts: str, na_tokens: Collection[str] = NA_TOKENS) -> Column:
     """Whether any of the values is missing."""
-    return F.expr(" OR ".join(map(missing_sql, texts)))
+    return F.expr(" OR ".join(missing_sql(text, na_tokens) for text in texts))
 
 
 def artist_names(artists: str) -> Column:
@@ -51,3 +51,7 @@ def artist_names(artists: str) -> Column:
 def name_list(names: Column | str) -> Column:
     """An array of names as one sorted, bar-separated text."""
     return F.array_join(F.sort_array(names), "|")
+
+
+def _literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -1,7 +1,7 @@
 """From raw text rows to typed plays, songs and users."""
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from playtally.functions.dates import account_age_days
 from playtally.functions.keys import stream_key
 from playtally.functions.parsing import parse, parse_sql
-from playtally.functions.text import is_missing
+from playtally.functions.text import NA_TOKENS, is_missing
 from playtally.operators.columns import (
     cast_columns,
     evaluate_once,
@@ -22,9 +22,9 @@ from playtally.schemas import PLAYS, SONGS, USERS, Dataset
 from playtally.session import use_all_cores
 
 
-def complete_rows(raw: DataFrame, dataset: Dataset) -> DataFrame:
+def complete_rows(raw: DataFrame, dataset: Dataset, na_tokens: Collection[str] = NA_TOKENS) -> DataFrame:
     """Validate a raw dataset: demand all its columns and drop the rows that miss a value in one."""
-    return require_columns(raw, dataset.columns, dataset.name).where(~is_missing(*dataset.columns))
+    return require_columns(raw, dataset.columns, dataset.name).where(~is_missing(*dataset.columns, na_tokens=na_tokens))
 
 
 def typed_rows(raw: DataFrame, dataset: Dataset, keep: Sequence[str] = ()) -> DataFrame:

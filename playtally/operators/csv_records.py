@@ -54,15 +54,18 @@ class CsvFiles:
         return evaluate_once(trimmed.withColumn("fields", F.expr(csv_text.split_fields("record"))).drop("record"))
 
     def shared_columns(self, exact_names: bool = False) -> list[str]:
-        """The names that every header has, in the order of one of them."""
+        """The names that every header has, in the order of their first places."""
         headers = self.headers().select(F.array_distinct(_names(exact_names)).alias("names"))
-        headers = evaluate_once(headers).where(F.size("names") > 0)
-        some_header = headers.first()
-        if some_header is None:
-            return []
-        lacking = headers.select(F.explode(F.array_except(F.lit(some_header.names), "names"))).distinct()
-        not_shared = {name for (name,) in lacking.collect()}
-        return [name for name in some_header.names if name not in not_shared]
+        # Every header gets a null name too, so the names that tie with it for first place are in all of them.
+        uses = (
+            evaluate_once(headers)
+            .where(F.size("names") > 0)
+            .selectExpr("posexplode(concat(names, array(NULL))) AS (place, name)")
+            .groupBy("name")
+            .agg(F.count("*").alias("files"), F.min("place").alias("place"))
+        )
+        shared = uses.selectExpr("place", "name", "rank() OVER (ORDER BY files DESC) AS rank").where("rank = 1")
+        return [name for _, name, _ in sorted(shared.where("name IS NOT NULL").collect())]
 
     def select(self, columns: Sequence[str], exact_names: bool = False) -> DataFrame:
         """`object_key` and the named text columns of every data record, bound by each file's own header.

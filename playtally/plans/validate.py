@@ -1,13 +1,13 @@
 """Checking raw inputs for their required columns and complete rows."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally import storage
-from playtally.functions.text import missing_sql, name_list
+from playtally.functions.text import NA_TOKENS, missing_sql, name_list
 from playtally.operators.cleaning import complete_rows
 from playtally.operators.csv_records import field_places, field_value
 from playtally.operators.inbox import csv_files
@@ -19,16 +19,19 @@ from playtally.sources.inbox import Inbox
 log = logging.getLogger(__name__)
 
 
-def run_validation(spark: SparkSession, inputs: Mapping[Dataset, str], output: str) -> None:
+def run_validation(
+    spark: SparkSession, inputs: Mapping[Dataset, str], output: str, na_tokens: Collection[str] = NA_TOKENS
+) -> None:
     """Write the complete rows of each given dataset as CSV to `<output>/<dataset>`, replacing earlier output.
 
     The order is plays, songs, users. A missing column raises `ColumnError`, and later datasets stay unwritten.
+    The default `na_tokens` include `NA`, which is also Namibia's country code; pass others to keep its users.
     """
     for dataset in DATASETS:
         if dataset in inputs:
             target = storage.join(output, dataset.name)
             with scratch_scope(spark):
-                write_csv(complete_rows(read_raw(spark, inputs[dataset]), dataset), target)
+                write_csv(complete_rows(read_raw(spark, inputs[dataset]), dataset, na_tokens), target)
             log.info("Validated %s into %s", inputs[dataset], target)
 
 

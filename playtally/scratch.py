@@ -28,8 +28,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path inside the shared folder."""
-    return storage.join(shared_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
+    """An unused path inside the shared folder. One taken within a `scratch_scope` goes with that scope."""
+    return storage.join(_scope_folder.get() or shared_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -39,7 +39,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     than Spark's smallest shuffle partition is read as one partition, which spares those steps their shuffles.
     """
     spark = rows.sparkSession
-    path = storage.join(_scope_folder.get() or shared_folder(spark), f"table-{uuid.uuid4().hex}")
+    path = new_folder(spark, "table")
     rows.write.parquet(path)
     table = spark.read.schema(rows.schema).parquet(path)
     return table.coalesce(1) if estimated_bytes(table) < SMALLEST_PARTITION_BYTES else table

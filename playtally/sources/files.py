@@ -8,7 +8,9 @@ import io
 import posixpath
 import sys
 from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import suppress
+from itertools import batched, chain
 
 import pyarrow as pa
 from pyarrow import fs
@@ -28,6 +30,9 @@ _ENTRY_SCHEMA = "object_key string, modified_at bigint, size_bytes bigint"
 # A task hands its results on whenever they hold about this much text.
 _BATCH_CHARACTERS = 4_000_000
 
+# Object stores are slow to answer each request, so a task works on this many files at a time.
+_OPEN_REQUESTS = 8
+
 
 class _Root:
     """A root folder as one task sees it. Keys are relative to it, and times are epoch microseconds."""
@@ -39,6 +44,12 @@ class _Root:
         else:
             self.file_system, self.path = fs.FileSystem.from_uri("s3:" + rest if scheme == "s3a" else uri)
 
+    def for_each(self, files: Iterable[dict], action: Callable[["_Root", dict], Iterable[dict]]) -> Iterator[dict]:
+        """The rows that `action` gives for each of the files."""
+        with ThreadPoolExecutor(_OPEN_REQUESTS) as pool:
+            for some in batched(files, _OPEN_REQUESTS):
+                yield from chain.from_iterable(pool.map(lambda file: list(action(self, file)), some))
+
     def locate(self, key: str) -> str:
         return posixpath.join(self.path, key).rstrip("/")
 
@@ -108,14 +119,14 @@ def with_first_lines(files: DataFrame, root: str) -> DataFrame:
     return _with_instants(_per_file(_spread(_with_micros(files)), root, peek, f"{_ENTRY_SCHEMA}, first_line string"))
 
 
-def read_contents(files: DataFrame, root: str) -> DataFrame:
-    """`object_key` and the whole `content` of each listed file."""
+def read_contents(files: DataFrame, root: str, tasks: int = 1) -> DataFrame:
+    """`object_key` and the whole `content` of each listed file, read by at least so many `tasks`."""
 
     def read(folder: _Root, file: dict) -> Iterator[dict]:
         with folder.open(file["object_key"]) as stream:
             yield {**file, "content": stream.read().decode(errors="replace")}
 
-    return _per_file(_spread(files.select("object_key")), root, read, "object_key string, content string")
+    return _per_file(_spread(files.select("object_key"), tasks), root, read, "object_key string, content string")
 
 
 def move_files(files: DataFrame, root: str) -> dict[str, int]:
@@ -142,8 +153,8 @@ def _with_instants(files: DataFrame) -> DataFrame:
     return files.withColumn("modified_at", F.timestamp_micros("modified_at"))
 
 
-def _spread(files: DataFrame) -> DataFrame:
-    return files.repartition(files.sparkSession.sparkContext.defaultParallelism, "object_key")
+def _spread(files: DataFrame, tasks: int = 1) -> DataFrame:
+    return files.repartition(max(tasks, files.sparkSession.sparkContext.defaultParallelism), "object_key")
 
 
 def _per_file(files: DataFrame, root: str, action: Callable[[_Root, dict], Iterable[dict]], schema: str) -> DataFrame:
@@ -152,8 +163,8 @@ def _per_file(files: DataFrame, root: str, action: Callable[[_Root, dict], Itera
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches):
-        folder, results, characters = _Root(uri), [], 0
-        for result in (result for batch in batches for file in batch.to_pylist() for result in action(folder, file)):
+        results, characters = [], 0
+        for result in _Root(uri).for_each((file for batch in batches for file in batch.to_pylist()), action):
             results.append(result)
             characters += sum(len(value) for value in result.values() if isinstance(value, str))
             if characters >= _BATCH_CHARACTERS:

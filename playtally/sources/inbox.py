@@ -12,6 +12,7 @@ from playtally.operators.csv_records import CsvFiles, whole_file_bytes
 from playtally.operators.inbox import csv_files
 from playtally.schemas import Dataset
 from playtally.scratch import materialize
+from playtally.session import scan_partition_bytes
 from playtally.sources.csv import split_files
 from playtally.sources.files import list_files, read_contents, with_first_lines
 
@@ -51,8 +52,11 @@ class FolderInbox(Inbox):
         return materialize(with_first_lines(files, self.root))
 
     def parse(self, files: DataFrame) -> CsvFiles:
-        is_large = (F.col("size_bytes") > whole_file_bytes(self.spark)) & ~F.col("object_key").rlike(_UNSCANNABLE_NAME)
-        return CsvFiles(read_contents(files.where(~is_large), self.root), split_files(files.where(is_large), self.root))
+        size = F.col("size_bytes")
+        is_large = (size > whole_file_bytes(self.spark)) & ~F.col("object_key").rlike(_UNSCANNABLE_NAME)
+        small_bytes, large_files = files.agg(F.sum(F.when(~is_large, size)), F.count_if(is_large)).first()
+        small = read_contents(files.where(~is_large), self.root, (small_bytes or 0) // scan_partition_bytes(self.spark))
+        return CsvFiles(small, split_files(files.where(is_large), self.root) if large_files else None)
 
 
 @dataclass(frozen=True)

@@ -70,7 +70,7 @@ def read_days(spark: SparkSession, path: str, schema: str, days: Collection[str]
     """The given ISO days of a table laid out by day, or all of it. Other days' files are not even listed."""
     if days is None:
         return read_table(spark, path, schema)
-    folders = [folder for day in sorted(days) if storage.exists(spark, folder := storage.join(path, f"day={day}"))]
+    folders = storage.existing(spark, path, [f"day={day}" for day in sorted(days)])
     if not folders:
         return empty_table(spark, schema)
     return spark.read.schema(schema).option("basePath", path).parquet(*folders)

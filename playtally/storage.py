@@ -1,12 +1,15 @@
 """Path handling on whichever file system Spark is configured for."""
 
 import re
+from collections.abc import Iterable
 from contextlib import closing
 
 from pyspark.sql import SparkSession
 
 from playtally.errors import InputError
 
+_HADOOP_PATH = "org.apache.hadoop.fs.Path"
+
 
 def join(folder: str, *names: str) -> str:
     """Append names to a path or URI."""
@@ -20,7 +23,7 @@ def escape_glob(path: str) -> str:
 
 def hadoop_path(spark: SparkSession, path: str):
     """The Hadoop file system that holds `path`, and the path as that file system takes it."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    location = getattr(spark._jvm, _HADOOP_PATH)(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -30,6 +33,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def existing(spark: SparkSession, folder: str, names: Iterable[str]) -> list[str]:
+    """The paths of those `names` that exist directly inside `folder`, found without listing it."""
+    file_system, location = hadoop_path(spark, folder)
+    return [join(folder, name) for name in names if file_system.exists(location.suffix(f"/{name}"))]
+
+
 def make_folder(spark: SparkSession, path: str) -> str:
     """Create the folder if it is absent, and return its path."""
     file_system, location = hadoop_path(spark, path)

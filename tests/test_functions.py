@@ -67,6 +67,11 @@ def test_only_exact_tokens_are_missing(spark):
     assert evaluate(spark, text.is_missing, expected) == expected
 
 
+def test_other_tokens_replace_the_default_ones(spark):
+    expected = {None: True, "": True, "\\N": True, "don't know": True, "NA": False}
+    assert evaluate(spark, lambda value: text.is_missing(value, na_tokens=["\\N", "don't know"]), expected) == expected
+
+
 def test_days_and_hours_are_utc_also_before_1970(spark):
     instants = [at("2024-06-25 23:59:59.999999"), at("2024-06-26"), at("1969-12-31 23:59:59.999999"), at("1970-01-01")]
     assert evaluate(spark, dates.event_day, instants, "timestamp") == {each: each.date() for each in instants}
