@@ -1,16 +1,19 @@
 """Ingest, clean and measure song plays. A fault in the input ends a job with status 1."""
 
 import datetime as dt
+import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from playtally import storage
 from playtally.errors import InputError
 from playtally.functions.paths import ARCHIVE_PREFIX
 from playtally.functions.text import NA_TOKENS
+from playtally.operators.cleaning import clean_plays
 from playtally.operators.enrichment import dated_plays
 from playtally.operators.kpis import KPI_TYPES
 from playtally.plans import archive, entities, ingest, maintenance, publish, transform, validate
@@ -18,7 +21,7 @@ from playtally.queries import named_queries
 from playtally.schemas import DATASETS, PLAYS, RAW_PLAY_SCHEMA, SONGS, STORED_PLAY_SCHEMA, USERS
 from playtally.scratch import scratch_scope
 from playtally.session import build_session
-from playtally.sources.csv import read_csv
+from playtally.sources.csv import read_csv, read_play_csv
 from playtally.sources.files import list_files
 from playtally.sources.inbox import FolderInbox
 from playtally.sources.lake import Lake
@@ -92,6 +95,14 @@ def _kpis(spark: SparkSession, args: Namespace) -> None:
     publish.run_kpi_job(spark, plays_path, songs_path, args.serving)
 
 
+def _merge(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Store a play CSV, publish the days it touches and list the KPIs that changed."""
+    lake = Lake(args.root)
+    serving, store = ServingTable(spark, lake.serving()), PlayStore(spark, lake.processed(PLAYS))
+    songs, batch = read_song_labels(spark, lake.processed(SONGS)), clean_plays(read_play_csv(spark, args.plays))
+    return publish.merge_batch(serving, store, songs, batch, args.once_across_files)
+
+
 def _audit(spark: SparkSession, args: Namespace) -> DataFrame:
     """List the published KPIs that differ from what the stored plays and songs give."""
     lake = Lake(args.root)
@@ -106,8 +117,7 @@ def _archive(spark: SparkSession, args: Namespace) -> None:
 
 def _quarantine(spark: SparkSession, args: Namespace) -> None:
     """Keep the rows of a play CSV that cleaning rejects, with the reasons."""
-    raw = read_csv(spark, args.plays, exact_names=False, name_column="source_file")
-    maintenance.quarantine_plays(raw, Lake(args.root).report("quarantine"))
+    maintenance.quarantine_plays(read_play_csv(spark, args.plays), Lake(args.root).report("quarantine"))
 
 
 def _import_history(spark: SparkSession, args: Namespace) -> None:
@@ -120,6 +130,15 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
     maintenance.compact_plays(spark, args.plays, args.target)
 
 
+def _record_catalog(spark: SparkSession, args: Namespace) -> None:
+    """Keep a catalogue delivery beside the earlier ones, and rebuild the history of titles and genres."""
+    lake = Lake(args.root)
+    loaded_at = args.loaded_at if args.loaded_at.tzinfo else args.loaded_at.replace(tzinfo=dt.UTC)
+    delivery = read_csv(spark, args.songs or lake.raw(SONGS)).withColumn("loaded_at", F.lit(loaded_at))
+    loads = maintenance.append_song_loads(delivery, lake.state("song_loads"))
+    maintenance.write_song_history(loads, lake.serving("song_history"))
+
+
 def _load_entities(spark: SparkSession, args: Namespace) -> None:
     """Upsert the processed songs, users and plays into the entity table."""
     lake = Lake(args.root)
@@ -163,8 +182,13 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
 
 
 def _query(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Run a ready-made query on a folder of Parquet exports."""
-    return named_queries()[args.name](spark, args.tables)
+    """Run a ready-made query on the root of an ingest or on a folder of Parquet exports."""
+    query = named_queries()[args.name]
+    if args.cutoff is None:
+        return query(spark, args.tables)
+    if "cutoff" not in inspect.signature(query).parameters:
+        raise InputError(f"{args.name} takes no cutoff")
+    return query(spark, args.tables, cutoff=args.cutoff)
 
 
 def _parser() -> ArgumentParser:
@@ -187,7 +211,10 @@ def _parser() -> ArgumentParser:
         "--last-day": date,
         "--every": {"metavar": "INTERVAL", "help": "keep running, e.g. '10 minutes' (default: catch up and stop)"},
         "--files-per-batch": {"type": int, "metavar": "N"},
-        "--tables": {"required": True, "help": "folder of <table>.parquet exports"},
+        "--tables": {"required": True, "help": "root of an ingest, or folder of <table>.parquet exports"},
+        "--cutoff": {**date, "help": "for predictions: the first day that is not learned from"},
+        "--once-across-files": {"action": "store_true", "help": "skip plays that any file has brought before"},
+        "--loaded-at": {"required": True, "type": dt.datetime.fromisoformat, "help": "time of the delivery, in UTC"},
         "table": {"choices": ["plays", "kpis", "user_tracks", "genre_windows", "sessions"]},
         "name": {"choices": list(named_queries()), "metavar": "name", "help": "see the list command"},
     }
@@ -206,16 +233,18 @@ def _parser() -> ArgumentParser:
     add("validate", _validate, "--streams", "--songs", "--users", "--validated", "--na-token")
     add("transform", _transform, "--plays", "--root", "--run-date")
     add("kpis", _kpis, "--processed", "--serving")
+    add("merge", _merge, "--plays", "--root", "--once-across-files", "--output")
     add("audit", _audit, "--root", "--output")
     add("archive", _archive, "--root", "--run-date")
     add("quarantine", _quarantine, "--plays", "--root")
     add("import-history", _import_history, "--plays", "--root")
     add("compact", _compact, "--plays", "--target")
+    add("record-catalog", _record_catalog, "--root", "--songs", "--loaded-at")
     add("load-entities", _load_entities, "--root")
     add("lookup", _lookup, "--serving", "--kpi", "--genre", "--first-day", "--last-day", "--output")
     add("export-items", _export_items, "--serving", "--target")
     add("watch-inbox", _watch_inbox, "--root", "--every", "--files-per-batch")
     add("stream", _stream, "table", "--plays", "--root", "--every", "--files-per-batch")
-    add("query", _query, "name", "--tables", "--output")
+    add("query", _query, "name", "--tables", "--cutoff", "--output")
     commands.add_parser("list", help="List the ready-made queries.")
     return parser

@@ -1,4 +1,4 @@
-"""Each column function beside its input, over a folder of Parquet exports, to see how real values are read."""
+"""Each column function beside its input, over a folder of tables, to see how real values are read."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -7,54 +7,54 @@ from playtally.functions.parsing import parse
 from playtally.operators.items import kpi_items
 from playtally.operators.kpis import GENRE_DAY, listening_metrics
 from playtally.schemas import SONGS
-from playtally.sources.tables import EXPORT_DATE, Tables
+from playtally.sources.tables import open_tables
 
 
 def folded_titles(spark: SparkSession, folder: str) -> DataFrame:
     """Every raw title and its folded form."""
-    return Tables(spark, folder)["raw_songs"].select("track_name", parse("track_name", "folded").alias("folded"))
+    return open_tables(spark, folder)["raw_songs"].select("track_name", parse("track_name", "folded").alias("folded"))
 
 
 def parsed_explicit_flags(spark: SparkSession, folder: str) -> DataFrame:
     """Every raw `explicit` and the truth value it is read as."""
-    return Tables(spark, folder)["raw_songs"].select("explicit", parse("explicit", "boolean").alias("parsed"))
+    return open_tables(spark, folder)["raw_songs"].select("explicit", parse("explicit", "boolean").alias("parsed"))
 
 
 def parsed_listen_times(spark: SparkSession, folder: str) -> DataFrame:
     """Every raw `listen_time` and the instant it is read as."""
     parsed = parse("listen_time", "timestamp")
-    return Tables(spark, folder)["raw_streams"].select("listen_time", parsed.alias("parsed"))
+    return open_tables(spark, folder)["raw_streams"].select("listen_time", parsed.alias("parsed"))
 
 
 def parsed_signup_dates(spark: SparkSession, folder: str) -> DataFrame:
     """Every raw `created_at` and the date it is read as."""
-    return Tables(spark, folder)["raw_users"].select("created_at", parse("created_at", "date").alias("parsed"))
+    return open_tables(spark, folder)["raw_users"].select("created_at", parse("created_at", "date").alias("parsed"))
 
 
 def play_days(spark: SparkSession, folder: str) -> DataFrame:
     """Every stored `listen_time` and the day it counts for."""
-    return Tables(spark, folder)["play_history"].select("listen_time", dates.event_day("listen_time").alias("day"))
+    return open_tables(spark, folder)["play_history"].select("listen_time", dates.event_day("listen_time").alias("day"))
 
 
 def account_ages(spark: SparkSession, folder: str) -> DataFrame:
-    """Every user's sign-up date and account age on the day of the export."""
-    return Tables(spark, folder).users().select("user_id", "created_at", "account_age_days")
+    """Every user's sign-up date and account age on the run date."""
+    return open_tables(spark, folder).users().select("user_id", "created_at", "account_age_days")
 
 
 def play_keys(spark: SparkSession, folder: str) -> DataFrame:
     """The entity key of every stored play."""
-    return Tables(spark, folder).plays().select("user_id", "track_id", keys.stream_key().alias("uuid"))
+    return open_tables(spark, folder).plays().select("user_id", "track_id", keys.stream_key().alias("uuid"))
 
 
 def song_keys(spark: SparkSession, folder: str) -> DataFrame:
     """The entity key of every song."""
     key = keys.entity_key(SONGS.record_type, "track_id")
-    return Tables(spark, folder).songs().select("track_id", key.alias("uuid"))
+    return open_tables(spark, folder).songs().select("track_id", key.alias("uuid"))
 
 
 def kpi_item_keys(spark: SparkSession, folder: str) -> DataFrame:
     """The key of every KPI item beside the columns it is made from."""
-    tables = Tables(spark, folder)
+    tables = open_tables(spark, folder)
     return kpi_items(tables.plays(), tables.songs()).select(*keys.KPI_ITEM_KEY, "uuid")
 
 
@@ -62,16 +62,17 @@ def served_averages(spark: SparkSession, folder: str) -> DataFrame:
     """Every average listening time as computed, as stored and as exported."""
     average = "avg_listening_time_ms"
     forms = numbers.round_metric(average).alias("stored"), numbers.metric_text(average).alias("exported")
-    return listening_metrics(Tables(spark, folder).enriched_plays()).select(*GENRE_DAY, average, *forms)
+    return listening_metrics(open_tables(spark, folder).enriched_plays()).select(*GENRE_DAY, average, *forms)
 
 
 def key_parts(spark: SparkSession, folder: str) -> DataFrame:
     """The folder and base name of every archive key."""
     parts = paths.folder_of("object_key").alias("folder"), paths.base_name("object_key").alias("file_name")
-    return Tables(spark, folder)["archive_files"].select("object_key", *parts)
+    return open_tables(spark, folder)["archive_files"].select("object_key", *parts)
 
 
 def archive_targets(spark: SparkSession, folder: str) -> DataFrame:
-    """Where each waiting play file would be archived on the day of the export."""
-    target = paths.archive_key("object_key", EXPORT_DATE)
-    return Tables(spark, folder).inbox().listing().select("object_key", target.alias("target_key"))
+    """Where each waiting play file would be archived on the run date."""
+    tables = open_tables(spark, folder)
+    target = paths.archive_key("object_key", tables.run_date)
+    return tables.inbox().listing().select("object_key", target.alias("target_key"))

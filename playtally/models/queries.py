@@ -1,4 +1,4 @@
-"""The models, run on a folder of Parquet exports. The dates leave the end of the history for checking them."""
+"""The models, run on a folder of tables. The default cutoffs leave the end of the exports for checking them."""
 
 import datetime as dt
 
@@ -16,7 +16,7 @@ from playtally.models import (
     recommender,
     recordings,
 )
-from playtally.sources.tables import Tables
+from playtally.sources.tables import open_tables
 
 LAST_WEEK_START = dt.date(2024, 6, 24)
 LAST_FORTNIGHT_START = dt.date(2024, 6, 17)
@@ -24,56 +24,56 @@ LAST_FORTNIGHT_START = dt.date(2024, 6, 17)
 
 def similar_songs_by_audio(spark: SparkSession, folder: str) -> DataFrame:
     """For every song, five songs that sound most alike, found approximately."""
-    return neighbors.similar_songs(Tables(spark, folder).songs())
+    return neighbors.similar_songs(open_tables(spark, folder).songs())
 
 
 def cluster_songs_by_audio(spark: SparkSession, folder: str) -> DataFrame:
     """The catalogue in eight clusters of similar sound, whatever the genre labels say."""
-    return audio.cluster_songs(Tables(spark, folder).songs())
+    return audio.cluster_songs(open_tables(spark, folder).songs())
 
 
 def predict_song_genre(spark: SparkSession, folder: str) -> DataFrame:
     """The genre that each song's sound suggests, to fill gaps and question doubtful labels."""
-    return audio.predict_genres(Tables(spark, folder).songs())
+    return audio.predict_genres(open_tables(spark, folder).songs())
 
 
 def fit_song_popularity(spark: SparkSession, folder: str) -> DataFrame:
     """Each song's popularity beside the one its sound suggests."""
-    return audio.expected_popularity(Tables(spark, folder).songs())
+    return audio.expected_popularity(open_tables(spark, folder).songs())
 
 
 def track_pagerank(spark: SparkSession, folder: str) -> DataFrame:
     """How central each track is in listeners' track-to-track flow."""
-    return pagerank.track_pagerank(Tables(spark, folder).plays())
+    return pagerank.track_pagerank(open_tables(spark, folder).plays())
 
 
 def track_communities(spark: SparkSession, folder: str) -> DataFrame:
     """Scenes of tracks that are played together, found from listening alone."""
-    return communities.track_communities(Tables(spark, folder).plays())
+    return communities.track_communities(open_tables(spark, folder).plays())
 
 
 def same_recording_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Re-releases of one recording under different track ids, with their combined plays."""
-    tables = Tables(spark, folder)
+    tables = open_tables(spark, folder)
     return recordings.recording_groups(tables.songs(), tables.plays())
 
 
 def learn_track_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """A vector per track from the order of plays in sessions, for radio and related-track features."""
-    return embeddings.track_embeddings(Tables(spark, folder).plays())
+    return embeddings.track_embeddings(open_tables(spark, folder).plays())
 
 
-def recommend_tracks(spark: SparkSession, folder: str) -> DataFrame:
-    """Ten unheard tracks per listener, learned from the plays before the last week."""
-    return recommender.recommend_tracks(Tables(spark, folder).plays().where(F.col("day") < LAST_WEEK_START))
+def recommend_tracks(spark: SparkSession, folder: str, cutoff: dt.date = LAST_WEEK_START) -> DataFrame:
+    """Ten unheard tracks per listener, learned from the plays before the cutoff."""
+    return recommender.recommend_tracks(open_tables(spark, folder).plays().where(F.col("day") < cutoff))
 
 
-def predict_listener_churn(spark: SparkSession, folder: str) -> DataFrame:
-    """Who will play nothing in the last two weeks, predicted from the plays before them."""
-    return churn.churn_probabilities(Tables(spark, folder).plays(), LAST_FORTNIGHT_START)
+def predict_listener_churn(spark: SparkSession, folder: str, cutoff: dt.date = LAST_FORTNIGHT_START) -> DataFrame:
+    """Who will play nothing in the two weeks from the cutoff, predicted from the plays before it."""
+    return churn.churn_probabilities(open_tables(spark, folder).plays(), cutoff)
 
 
-def forecast_genre_listens(spark: SparkSession, folder: str) -> DataFrame:
-    """Each genre's daily plays in the last week, forecast from the plays before it."""
-    tables = Tables(spark, folder)
-    return forecast.genre_forecast(tables.plays(), tables.songs(), LAST_WEEK_START)
+def forecast_genre_listens(spark: SparkSession, folder: str, cutoff: dt.date = LAST_WEEK_START) -> DataFrame:
+    """Each genre's daily plays in the week from the cutoff, forecast from the plays before it."""
+    tables = open_tables(spark, folder)
+    return forecast.genre_forecast(tables.plays(), tables.songs(), cutoff)

@@ -1,4 +1,4 @@
-"""Single steps of the KPI flow, run on a folder of Parquet exports, for inspecting what each one does."""
+"""Single steps of the KPI flow, run on a folder of tables, for inspecting what each one does."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,31 +9,31 @@ from playtally.operators import catalog, cleaning, columns, enrichment, entities
 from playtally.operators.joins import lookup
 from playtally.operators.ranking import first_per_key
 from playtally.schemas import PLAY_KEY, PLAYS, SONGS, USERS
-from playtally.sources.tables import Tables
+from playtally.sources.tables import open_tables
 
 
 def check_stream_headers(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each waiting play file has exactly the expected columns, naming what is missing and extra."""
-    return inbox.gate_headers(Tables(spark, folder).inbox().peek()).select("object_key", "missing", "extras", "ok")
+    return inbox.gate_headers(open_tables(spark, folder).inbox().peek()).select("object_key", "missing", "extras", "ok")
 
 
 def header_faults(spark: SparkSession, folder: str) -> DataFrame:
     """The ways in which play headers differ from the expected one, with the number of files for each."""
-    differences = inbox.header_difference(Tables(spark, folder).inbox().peek(), PLAYS.columns)
+    differences = inbox.header_difference(open_tables(spark, folder).inbox().peek(), PLAYS.columns)
     faults = [name_list(name).alias(name) for name in ("missing", "extras")]
     return differences.groupBy(*faults).agg(F.count("*").alias("files"))
 
 
 def header_columns(spark: SparkSession, folder: str) -> DataFrame:
     """The column names in the first line of every waiting file, in order."""
-    files = Tables(spark, folder).inbox("").peek()
+    files = open_tables(spark, folder).inbox("").peek()
     names = files.select("object_key", F.posexplode(F.expr(header_names("first_line"))).alias("index", "column_name"))
     return names.select("object_key", (F.col("index") + 1).alias("column_no"), "column_name")
 
 
 def required_column_presence(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each required column is present in each waiting play file. Extra columns do not matter."""
-    differences = inbox.header_difference(Tables(spark, folder).inbox().peek(), PLAYS.columns)
+    differences = inbox.header_difference(open_tables(spark, folder).inbox().peek(), PLAYS.columns)
     required = differences.withColumn("column_name", F.explode(F.lit(PLAYS.columns)))
     present = ~F.array_contains("missing", F.col("column_name"))
     return required.select("object_key", "column_name", present.alias("present"))
@@ -41,94 +41,94 @@ def required_column_presence(spark: SparkSession, folder: str) -> DataFrame:
 
 def triage_inbox_files(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each waiting play file is to be loaded, or why not."""
-    tables = Tables(spark, folder)
+    tables = open_tables(spark, folder)
     verdicts = inbox.triage(tables.inbox().peek(), inbox.archived_names(tables["archive_files"]))
     return verdicts.select("object_key", "file_name", "status")
 
 
 def unprocessed_files(spark: SparkSession, folder: str) -> DataFrame:
     """The waiting play files whose name is nowhere in the archive."""
-    tables = Tables(spark, folder)
+    tables = open_tables(spark, folder)
     screened = inbox.screen(tables.inbox().peek(), inbox.archived_names(tables["archive_files"]))
     return screened.where(~F.col("known")).select("object_key", "file_name", "modified_at")
 
 
 def latest_file(spark: SparkSession, folder: str) -> DataFrame:
     """The play file that arrived last."""
-    return inbox.latest_file(Tables(spark, folder).inbox().listing()).select("object_key", "modified_at")
+    return inbox.latest_file(open_tables(spark, folder).inbox().listing()).select("object_key", "modified_at")
 
 
 def file_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """All inbox and archive files with folder, name, size and time, marking each folder's newest."""
-    tables = Tables(spark, folder)
+    tables = open_tables(spark, folder)
     return inbox.manifest(tables.inbox("").listing(), tables["archive_files"])
 
 
 def infer_csv_types(spark: SparkSession, folder: str) -> DataFrame:
     """The column types of every waiting CSV file, which reveal drift between deliveries."""
-    waiting = Tables(spark, folder).inbox("")
+    waiting = open_tables(spark, folder).inbox("")
     return inference.file_column_types(waiting.parse(inbox.csv_files(waiting.listing())))
 
 
 def complete_users(spark: SparkSession, folder: str) -> DataFrame:
     """The raw accounts that miss no value."""
-    return cleaning.complete_rows(Tables(spark, folder)["raw_users"], USERS)
+    return cleaning.complete_rows(open_tables(spark, folder)["raw_users"], USERS)
 
 
 def typed_songs(spark: SparkSession, folder: str) -> DataFrame:
     """Every catalogue row with its columns cast, before any row is dropped."""
-    return cleaning.typed_rows(Tables(spark, folder)["raw_songs"], SONGS)
+    return cleaning.typed_rows(open_tables(spark, folder)["raw_songs"], SONGS)
 
 
 def tagged_users(spark: SparkSession, folder: str) -> DataFrame:
     """The raw accounts with their record type."""
-    return columns.tag_record_type(Tables(spark, folder)["raw_users"], USERS.record_type)
+    return columns.tag_record_type(open_tables(spark, folder)["raw_users"], USERS.record_type)
 
 
 def stream_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The stored rows that are tagged as plays."""
-    return columns.filter_record_type(Tables(spark, folder)["play_history"], PLAYS.record_type)
+    return columns.filter_record_type(open_tables(spark, folder)["play_history"], PLAYS.record_type)
 
 
 def distinct_plays(spark: SparkSession, folder: str) -> DataFrame:
     """Each new play once per file, however it was spelled."""
-    return Tables(spark, folder).new_plays().select("source_file", *PLAY_KEY)
+    return open_tables(spark, folder).new_plays().select("source_file", *PLAY_KEY)
 
 
 def latest_user_updates(spark: SparkSession, folder: str) -> DataFrame:
     """One row per updated user: that of their latest delivery."""
-    updates = cleaning.clean_users(Tables(spark, folder)["user_updates"], per=["loaded_at"])
+    updates = cleaning.clean_users(open_tables(spark, folder)["user_updates"], per=["loaded_at"])
     return first_per_key(updates, ["user_id"], "loaded_at DESC").select(*USERS.columns, "loaded_at")
 
 
 def first_song_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Each track's title and genre as the earliest load had them."""
-    tables = Tables(spark, folder)
+    tables = open_tables(spark, folder)
     first = catalog.first_copies(catalog.song_loads(tables["raw_songs"], tables["song_updates"]))
     return first.select("track_id", "track_name", "track_genre")
 
 
 def plays_with_songs(spark: SparkSession, folder: str) -> DataFrame:
     """Every play beside its song's artists, album and popularity, null where the catalogue lacks the track."""
-    tables = Tables(spark, folder)
+    tables = open_tables(spark, folder)
     details = ["artists", "album_name", "popularity"]
     return lookup(tables.plays(), tables.songs().select("track_id", *details), "track_id").select(*PLAY_KEY, *details)
 
 
 def played_track_labels(spark: SparkSession, folder: str) -> DataFrame:
     """The genre and title under which each played track counts, placeholders included."""
-    tables = Tables(spark, folder)
+    tables = open_tables(spark, folder)
     return enrichment.with_song(tables.plays().select("track_id").distinct(), tables.songs())
 
 
 def timed_plays(spark: SparkSession, folder: str) -> DataFrame:
     """Every play with its day and the fixed duration."""
-    return enrichment.assign_play_duration(Tables(spark, folder).plays())
+    return enrichment.assign_play_duration(open_tables(spark, folder).plays())
 
 
 def enrich_plays(spark: SparkSession, folder: str) -> DataFrame:
     """Every stored play with its day, genre, title and duration."""
-    return Tables(spark, folder).enriched_plays()
+    return open_tables(spark, folder).enriched_plays()
 
 
 def daily_genre_metrics(spark: SparkSession, folder: str) -> DataFrame:
@@ -163,13 +163,13 @@ def listeners_and_time(spark: SparkSession, folder: str) -> DataFrame:
 
 def song_play_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Plays per day, genre and title."""
-    tables = Tables(spark, folder)
+    tables = open_tables(spark, folder)
     return kpis.song_play_counts(tables.plays(), tables.songs())
 
 
 def genre_play_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The counts by which genres are ranked."""
-    tables = Tables(spark, folder)
+    tables = open_tables(spark, folder)
     return kpis.genre_play_counts(tables.plays(), tables.songs())
 
 
@@ -195,17 +195,17 @@ def top_5_genres(spark: SparkSession, folder: str) -> DataFrame:
 
 def stacked_kpis(spark: SparkSession, folder: str) -> DataFrame:
     """The six KPI tables in one, with the average at full precision."""
-    tables = Tables(spark, folder)
+    tables = open_tables(spark, folder)
     return items.union_kpis(kpis.daily_kpis(tables.plays(), tables.songs()))
 
 
 def kpi_items(spark: SparkSession, folder: str) -> DataFrame:
     """The six KPIs as they would be served, without their keys and without writing them."""
-    tables = Tables(spark, folder)
+    tables = open_tables(spark, folder)
     return items.kpi_items(tables.plays(), tables.songs()).drop("uuid")
 
 
 def dimension_items(spark: SparkSession, folder: str) -> DataFrame:
     """Songs and users stacked as keyed items."""
-    tables = Tables(spark, folder)
+    tables = open_tables(spark, folder)
     return entities.dimension_entities(tables.songs(), tables.users())

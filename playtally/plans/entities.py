@@ -1,12 +1,11 @@
 """Loading songs, users and plays into the keyed entity table."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from playtally.operators.columns import filter_record_type
 from playtally.operators.entities import dimension_entities, play_entities
 from playtally.operators.ranking import first_per_key
 from playtally.schemas import PLAYS, SONGS, USERS
+from playtally.scratch import materialize
 from playtally.sources.keyed_table import KeyedTable
 
 _COLUMN_TYPES = {
@@ -40,5 +39,9 @@ def load_dimensions(table: KeyedTable, songs: DataFrame, users: DataFrame) -> No
 
 def load_plays(table: KeyedTable, plays: DataFrame) -> None:
     """Upsert each user's latest play per track. A late, older play leaves the stored item alone."""
-    stored = filter_record_type(table.read(), PLAYS.record_type).select("uuid", F.col("listen_time").alias("stored"))
-    table.upsert(play_entities(plays).join(stored, "uuid", "left").where("stored IS NULL OR listen_time > stored"))
+    latest = play_entities(plays)
+    if table.next_version():
+        latest = materialize(latest)
+        stored = table.find(latest.select("uuid")).selectExpr("uuid", "listen_time AS stored")
+        latest = latest.join(stored, "uuid", "left").where("stored IS NULL OR listen_time > stored")
+    table.upsert(latest)

@@ -13,11 +13,11 @@ from playtally.operators.cleaning import clean_plays
 from playtally.operators.inbox import archived_names, latest_file, screen
 from playtally.plans.archive import archive_files, claim_files
 from playtally.plans.publish import publish_stale_days
-from playtally.plans.transform import raw_plays, refresh_dimension
+from playtally.plans.transform import refresh_dimension
 from playtally.schemas import PLAYS, SONGS, USERS, Dataset
 from playtally.scratch import materialize, scratch_scope
 from playtally.session import concurrently
-from playtally.sources.inbox import FolderInbox, Inbox
+from playtally.sources.inbox import FolderInbox, Inbox, raw_plays
 from playtally.sources.lake import Lake
 from playtally.sources.play_store import PlayStore
 from playtally.sources.serving_table import ServingTable

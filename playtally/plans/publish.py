@@ -44,9 +44,11 @@ def publish_stale_days(serving: ServingTable, store: PlayStore, songs: DataFrame
         publish(serving, dated_plays(store.read(days)), songs)
 
 
-def merge_batch(serving: ServingTable, store: PlayStore, songs: DataFrame, new_plays: DataFrame) -> DataFrame:
+def merge_batch(
+    serving: ServingTable, store: PlayStore, songs: DataFrame, new_plays: DataFrame, once_across_files: bool = False
+) -> DataFrame:
     """Store cleaned plays, publish the days they touch, and return the items that changed."""
-    days = store.add(new_plays)
+    days = store.add(new_plays, once_across_files)
     before = materialize(serving.read(days))
     publish(serving, dated_plays(store.read(days)), songs)
     return materialize(item_changes(before, serving.read(days)))

@@ -1,4 +1,4 @@
-"""The batch jobs, run on a folder of Parquet exports. Each writes to a new folder and returns what it stored."""
+"""The batch jobs, run on a folder of tables. Each writes to a new folder and returns what it stored."""
 
 import datetime as dt
 from functools import reduce
@@ -20,7 +20,7 @@ from playtally.sources.parquet import write_snapshot
 from playtally.sources.play_store import PlayStore, as_cleaned
 from playtally.sources.serving_table import ServingTable, export_items
 from playtally.sources.song_store import replace_songs
-from playtally.sources.tables import EXPORT_DATE, Tables
+from playtally.sources.tables import Tables, open_tables
 
 # Three typical lookups by analysts, as arguments of `ServingTable.lookup`.
 LOOKUPS = {
@@ -41,7 +41,7 @@ LOOKUPS = {
 
 def validate_datasets(spark: SparkSession, folder: str) -> DataFrame:
     """Validate plays, songs and users into CSV; return each kept row as bar-separated text."""
-    tables, lake = Tables(spark, folder), Lake(new_folder(spark, "validation"))
+    tables, lake = open_tables(spark, folder), Lake(new_folder(spark, "validation"))
     validate.run_validation(spark, {each: tables.path(f"raw_{each.name}") for each in DATASETS}, lake.validated_root)
     texts = [
         read_written_csv(spark, lake.validated(each)).select(
@@ -55,42 +55,42 @@ def validate_datasets(spark: SparkSession, folder: str) -> DataFrame:
 def clean_streams(spark: SparkSession, folder: str) -> DataFrame:
     """Clean the raw plays into a play store."""
     store = PlayStore(spark, new_folder(spark, "plays"))
-    store.add(Tables(spark, folder).new_plays())
+    store.add(open_tables(spark, folder).new_plays())
     return as_cleaned(store.delivered())
 
 
 def clean_songs(spark: SparkSession, folder: str) -> DataFrame:
     """Clean the raw catalogue into one stored row per track."""
-    return replace_songs(Tables(spark, folder).songs(), new_folder(spark, "songs"))
+    return replace_songs(open_tables(spark, folder).songs(), new_folder(spark, "songs"))
 
 
 def clean_users(spark: SparkSession, folder: str) -> DataFrame:
     """Clean the raw accounts into one stored row per user."""
-    return write_snapshot(Tables(spark, folder).users(), new_folder(spark, "users"))
+    return write_snapshot(open_tables(spark, folder).users(), new_folder(spark, "users"))
 
 
 def daily_kpi_job(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the six daily genre KPIs of the stored plays to a keyed serving table."""
-    return _published_history(Tables(spark, folder)).read()
+    return _published_history(open_tables(spark, folder)).read()
 
 
 def lookup_kpis(spark: SparkSession, folder: str) -> DataFrame:
     """Answer typical lookups by day, genre and KPI type from the serving table."""
-    serving = _published_history(Tables(spark, folder))
+    serving = _published_history(open_tables(spark, folder))
     answers = [serving.lookup(**filters).select(F.lit(name).alias("request"), "*") for name, filters in LOOKUPS.items()]
     return reduce(DataFrame.unionByName, answers).drop("uuid")
 
 
 def encode_kpi_items(spark: SparkSession, folder: str) -> DataFrame:
     """Export the KPIs as tagged JSON items; return one row per written attribute other than the key."""
-    tables = Tables(spark, folder)
+    tables = open_tables(spark, folder)
     exported = export_items(kpi_items(tables.plays(), tables.songs()), new_folder(spark, "items"))
     return item_attributes(exported).where(F.col("attribute") != "uuid")
 
 
 def incremental_kpi_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the history, merge the new and late plays into it, and return the items that changed."""
-    tables, lake = Tables(spark, folder), Lake(new_folder(spark, "refresh"))
+    tables, lake = open_tables(spark, folder), Lake(new_folder(spark, "refresh"))
     store, serving = PlayStore(spark, lake.processed(PLAYS)), ServingTable(spark, lake.serving())
     songs = replace_songs(tables.songs(), lake.processed(SONGS))
     concurrently(
@@ -103,7 +103,7 @@ def incremental_kpi_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 def catalog_change_restatement(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the history, restate it under the updated catalogue, and return the genre figures that moved."""
-    tables, serving = Tables(spark, folder), ServingTable(spark, new_folder(spark, "kpis"))
+    tables, serving = open_tables(spark, folder), ServingTable(spark, new_folder(spark, "kpis"))
     loads = materialize(catalog.song_loads(tables["raw_songs"], tables["song_updates"]))
     first_load = loads.where(F.col("loaded_at").isNull())
     publish.publish(serving, tables.plays(), first_load)
@@ -112,18 +112,18 @@ def catalog_change_restatement(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_latest_file(spark: SparkSession, folder: str) -> DataFrame:
     """Pick up the newest waiting play file: gate it, skip it if known, else clean and store it."""
-    tables, store = Tables(spark, folder), PlayStore(spark, new_folder(spark, "plays"))
+    tables, store = open_tables(spark, folder), PlayStore(spark, new_folder(spark, "plays"))
     return ingest.ingest_latest(tables.inbox(), tables["archive_files"], store).drop("missing", "extras")
 
 
 def load_dimension_entities(spark: SparkSession, folder: str) -> DataFrame:
     """Load songs and users into the entity table, then upsert their later deliveries."""
-    tables, table = Tables(spark, folder), entities.entity_table(spark, new_folder(spark, "entities"))
+    tables, table = open_tables(spark, folder), entities.entity_table(spark, new_folder(spark, "entities"))
     entities.load_dimensions(table, tables.songs(), tables.users())
     entities.load_dimensions(
         table,
         cleaning.clean_songs(tables["song_updates"], per=["loaded_at"]),
-        cleaning.clean_users(tables["user_updates"], EXPORT_DATE, per=["loaded_at"]),
+        cleaning.clean_users(tables["user_updates"], tables.run_date, per=["loaded_at"]),
     )
     song_columns = ["track_name", "track_genre", "popularity"]
     user_columns = ["user_name", "user_age", "user_country", "created_at"]
@@ -132,7 +132,7 @@ def load_dimension_entities(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_stream_entities(spark: SparkSession, folder: str) -> DataFrame:
     """Load the stored plays into the entity table, then upsert the new ones: one item per user and track."""
-    tables, table = Tables(spark, folder), entities.entity_table(spark, new_folder(spark, "entities"))
+    tables, table = open_tables(spark, folder), entities.entity_table(spark, new_folder(spark, "entities"))
     entities.load_plays(table, tables["play_history"])
     entities.load_plays(table, tables.new_plays())
     return table.read().select("uuid", "user_id", "track_id", "listen_time", "record_type")
@@ -140,7 +140,7 @@ def load_stream_entities(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_all_entities(spark: SparkSession, folder: str) -> DataFrame:
     """Load songs, users and new plays side by side into one entity table."""
-    tables, table = Tables(spark, folder), entities.entity_table(spark, new_folder(spark, "entities"))
+    tables, table = open_tables(spark, folder), entities.entity_table(spark, new_folder(spark, "entities"))
     entities.load_dimensions(table, tables.songs(), tables.users())
     entities.load_plays(table, tables.new_plays())
     return table.read().select("uuid", "record_type", "user_id", "track_id", "track_name", "user_name", "listen_time")
@@ -148,7 +148,8 @@ def load_all_entities(spark: SparkSession, folder: str) -> DataFrame:
 
 def compact_play_store(spark: SparkSession, folder: str) -> DataFrame:
     """Rewrite the stored plays into few files per day; summarise the copy by day and source file."""
-    compacted = maintenance.compact_plays(spark, Tables(spark, folder).path("play_history"), new_folder(spark, "plays"))
+    source = open_tables(spark, folder).path("play_history")
+    compacted = maintenance.compact_plays(spark, source, new_folder(spark, "plays"))
     return compacted.groupBy("day", "source_file").agg(
         F.count("*").alias("stored_rows"),
         F.count_if(F.col("record_type") == PLAYS.record_type).alias("stream_rows"),
@@ -161,7 +162,7 @@ def compact_play_store(spark: SparkSession, folder: str) -> DataFrame:
 
 def merge_plays_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Merge new plays into a store that holds each play once across all files, and recount the genres."""
-    tables, store = Tables(spark, folder), PlayStore(spark, new_folder(spark, "plays"))
+    tables, store = open_tables(spark, folder), PlayStore(spark, new_folder(spark, "plays"))
     maintenance.import_without_repeats(store, tables["play_history"])
     store.add(tables.new_plays(), once_across_files=True)
     return (
@@ -177,12 +178,12 @@ def merge_plays_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
 
 def quarantine_bad_plays(spark: SparkSession, folder: str) -> DataFrame:
     """Store the raw play rows that cleaning rejects, with the reasons, so that senders can fix them."""
-    return maintenance.quarantine_plays(Tables(spark, folder)["raw_streams"], new_folder(spark, "quarantine"))
+    return maintenance.quarantine_plays(open_tables(spark, folder)["raw_streams"], new_folder(spark, "quarantine"))
 
 
 def append_song_loads(spark: SparkSession, folder: str) -> DataFrame:
     """Append every catalogue load to one song store; return each track's first stored copy."""
-    tables, path = Tables(spark, folder), new_folder(spark, "songs")
+    tables, path = open_tables(spark, folder), new_folder(spark, "songs")
     maintenance.append_song_loads(tables["raw_songs"], path)
     first = catalog.first_copies(maintenance.append_song_loads(tables["song_updates"], path))
     return first.select("track_id", "track_name", "track_genre", "duration_ms", "loaded_at", "stored_copies")
@@ -190,7 +191,7 @@ def append_song_loads(spark: SparkSession, folder: str) -> DataFrame:
 
 def song_change_history(spark: SparkSession, folder: str) -> DataFrame:
     """Store the versions of each track's title and genre, with their validity periods."""
-    tables = Tables(spark, folder)
+    tables = open_tables(spark, folder)
     loads = catalog.song_loads(tables["raw_songs"], tables["song_updates"])
     return maintenance.write_song_history(loads, new_folder(spark, "song-history"))
 

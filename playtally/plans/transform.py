@@ -3,19 +3,17 @@
 import datetime as dt
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from playtally import storage
 from playtally.functions.dates import today
-from playtally.functions.paths import base_name
 from playtally.operators.cleaning import clean_plays, clean_songs, clean_users
 from playtally.plans.validate import run_validation
 from playtally.schemas import PLAYS, SONGS, USERS, Dataset
 from playtally.scratch import scratch_scope
 from playtally.session import concurrently
-from playtally.sources.csv import read_csv, read_written_csv
-from playtally.sources.inbox import Inbox
+from playtally.sources.csv import read_play_csv, read_written_csv
 from playtally.sources.lake import Lake
 from playtally.sources.parquet import write_snapshot
 from playtally.sources.play_store import PlayStore
@@ -25,15 +23,12 @@ from playtally.sources.song_store import replace_songs
 def run_transform(spark: SparkSession, plays_path: str, root: str, run_date: dt.date | None = None) -> None:
     """Clean the play CSV at `plays_path`, and the validated songs and users under `root`, into Parquet.
 
-    A play's `source_file` is the name of its CSV file, unless the file has such a column itself, as an
-    export of several deliveries does. Plays are added only if absent and the dimensions are replaced,
-    so a retry stores nothing twice.
+    Plays are added only if absent and the dimensions are replaced, so a retry stores nothing twice.
     """
     lake = Lake(root)
 
     def store_plays() -> None:
-        raw = read_csv(spark, plays_path, exact_names=False, name_column="source_file")
-        PlayStore(spark, lake.processed(PLAYS)).add(clean_plays(raw))
+        PlayStore(spark, lake.processed(PLAYS)).add(clean_plays(read_play_csv(spark, plays_path)))
 
     store_dimensions = [partial(store_dimension, spark, lake, dataset, run_date) for dataset in (SONGS, USERS)]
     with scratch_scope(spark):
@@ -64,8 +59,3 @@ def refresh_dimension(spark: SparkSession, lake: Lake, dataset: Dataset, run_dat
     store_dimension(spark, lake, dataset, run_date)
     storage.write_note(spark, note, source)
     return True
-
-
-def raw_plays(inbox: Inbox, files: DataFrame) -> DataFrame:
-    """The records of some play files as text, each with its `object_key` and `source_file`."""
-    return inbox.parse(files).select(PLAYS.columns).withColumn("source_file", base_name("object_key"))

@@ -1,4 +1,4 @@
-"""The ready-made queries of all packages. Each takes a session and a folder of Parquet exports."""
+"""The ready-made queries of all packages. Each takes a session and a folder of tables."""
 
 import inspect
 from collections.abc import Callable

@@ -22,10 +22,9 @@ def weekly_chart(plays: DataFrame, songs: DataFrame, size: int = 100) -> DataFra
     """
     weekly = plays.withColumn("week_start", week_start("day"))
     counts = weekly.groupBy("week_start", "track_id").agg(F.count("*").alias("plays"))
-    # At most `size` rows per calendar week, however many plays there are.
-    winners = F.broadcast(top_per_group(counts, ["week_start"], "plays DESC, track_id", size, "chart_position"))
+    winners = materialize(top_per_group(counts, ["week_start"], "plays DESC, track_id", size, "chart_position"))
     chart = (
-        weekly.join(winners, ["week_start", "track_id"])
+        lookup(weekly, winners, ["week_start", "track_id"], "inner")
         .groupBy(*winners.columns)
         .agg(F.count_distinct("user_id").alias("listeners"))
     )
@@ -72,13 +71,11 @@ def top_artists(plays: DataFrame, songs: DataFrame, size: int = 10) -> DataFrame
         .groupBy("day", "artist")
         .agg(F.sum("count").alias("plays"), F.count("*").alias("tracks"))
     )
-    # At most `size` rows per calendar day, however many plays there are.
-    winners = F.broadcast(materialize(top_per_group(totals, ["day"], "plays DESC, artist", size, "artist_rank")))
+    winners = materialize(top_per_group(totals, ["day"], "plays DESC, artist", size, "artist_rank"))
     if not fits_broadcast(credits):
         credits = materialize(credits.join(winners, "artist", "left_semi"))
     return (
-        lookup(plays, credits, "track_id", "inner")
-        .join(winners, ["day", "artist"])
+        lookup(lookup(plays, credits, "track_id", "inner"), winners, ["day", "artist"], "inner")
         .groupBy(*winners.columns)
         .agg(F.count_distinct("user_id").alias("listeners"))
         .select("day", "artist", "artist_rank", "plays", "listeners", "tracks")

@@ -1,4 +1,4 @@
-"""The reports, run on a folder of Parquet exports."""
+"""The reports, run on a folder of tables."""
 
 from functools import reduce
 
@@ -10,210 +10,210 @@ from playtally.reports import affinity, artificial, audience, charts, estimates,
 from playtally.schemas import DATASETS
 from playtally.scratch import new_folder
 from playtally.sources.parquet import write_snapshot
-from playtally.sources.tables import Tables
+from playtally.sources.tables import open_tables
 
 
 def catalog_listening_time(spark: SparkSession, folder: str) -> DataFrame:
     """Daily genre listening time from the songs' real durations instead of the fixed three minutes."""
-    tables = Tables(spark, folder)
+    tables = open_tables(spark, folder)
     return genres.catalog_listening_time(tables.plays(), tables.songs())
 
 
 def genre_period_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """The genre KPIs by week and month, with totals over all genres."""
-    tables = Tables(spark, folder)
+    tables = open_tables(spark, folder)
     return genres.period_rollup(tables.plays(), tables.songs())
 
 
 def genre_trends(spark: SparkSession, folder: str) -> DataFrame:
     """Each genre's daily rank, share, change from the day before and seven-day average."""
-    tables = Tables(spark, folder)
+    tables = open_tables(spark, folder)
     return genres.trends(tables.plays(), tables.songs())
 
 
 def genre_volume_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each genre's daily plays are usual for the weekday, to catch missing and repeated deliveries."""
-    tables = Tables(spark, folder)
+    tables = open_tables(spark, folder)
     return genres.volume_anomalies(tables.plays(), tables.songs())
 
 
 def point_in_time_genre_listens(spark: SparkSession, folder: str) -> DataFrame:
     """Daily genre figures of the stored and new plays, each under the catalogue in force when it was played."""
-    tables = Tables(spark, folder)
+    tables = open_tables(spark, folder)
     history = change_history(song_loads(tables["raw_songs"], tables["song_updates"]))
     return genres.point_in_time_listens(tables.plays().unionByName(dated_plays(tables.new_plays())), history)
 
 
 def genre_audio_profile(spark: SparkSession, folder: str) -> DataFrame:
     """How the music played in each genre sounds, week by week."""
-    tables = Tables(spark, folder)
+    tables = open_tables(spark, folder)
     return genres.audio_profile(tables.plays(), tables.songs())
 
 
 def listening_by_hour(spark: SparkSession, folder: str) -> DataFrame:
     """When each genre is played, by weekday and hour."""
-    tables = Tables(spark, folder)
+    tables = open_tables(spark, folder)
     return genres.by_hour(tables.plays(), tables.songs())
 
 
 def genre_audience_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """How many listeners each pair of genres shares."""
-    tables = Tables(spark, folder)
+    tables = open_tables(spark, folder)
     return affinity.audience_overlap(tables.plays(), tables.songs())
 
 
 def frequent_genre_sets(spark: SparkSession, folder: str) -> DataFrame:
     """The combinations of genres that listeners often play on the same day."""
-    tables = Tables(spark, folder)
+    tables = open_tables(spark, folder)
     return affinity.frequent_sets(tables.plays(), tables.songs())
 
 
 def weekly_track_chart(spark: SparkSession, folder: str) -> DataFrame:
     """A weekly top 100 of tracks with last week's position and weeks on the chart."""
-    tables = Tables(spark, folder)
+    tables = open_tables(spark, folder)
     return charts.weekly_chart(tables.plays(), tables.songs())
 
 
 def trending_tracks(spark: SparkSession, folder: str) -> DataFrame:
     """Each day's twenty tracks whose audience grew most against their previous week."""
-    return charts.trending_tracks(Tables(spark, folder).plays())
+    return charts.trending_tracks(open_tables(spark, folder).plays())
 
 
 def top_artists(spark: SparkSession, folder: str) -> DataFrame:
     """Each day's ten most played artists."""
-    tables = Tables(spark, folder)
+    tables = open_tables(spark, folder)
     return charts.top_artists(tables.plays(), tables.songs())
 
 
 def artist_royalty_shares(spark: SparkSession, folder: str) -> DataFrame:
     """Each artist's share of a month's revenue, divided by plays and divided by listeners."""
-    tables = Tables(spark, folder)
+    tables = open_tables(spark, folder)
     return royalties.artist_shares(tables.plays(), tables.songs())
 
 
 def song_performance(spark: SparkSession, folder: str) -> DataFrame:
     """A scorecard per catalogue song: plays, audience, returning listeners and skips."""
-    tables = Tables(spark, folder)
+    tables = open_tables(spark, folder)
     return charts.song_performance(tables.plays(), tables.songs())
 
 
 def tracks_played_next(spark: SparkSession, folder: str) -> DataFrame:
     """How often listeners go from one track straight to another, as a basis for autoplay."""
-    return charts.played_next(Tables(spark, folder).plays())
+    return charts.played_next(open_tables(spark, folder).plays())
 
 
 def daily_time_per_user(spark: SparkSession, folder: str) -> DataFrame:
     """Mean and median listening time per user and day, across all genres."""
-    return audience.time_per_user(Tables(spark, folder).plays())
+    return audience.time_per_user(open_tables(spark, folder).plays())
 
 
 def audience_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Daily plays, listeners and listening time by country and age group."""
-    tables = Tables(spark, folder)
+    tables = open_tables(spark, folder)
     return audience.by_country_and_age(tables.plays(), tables.users())
 
 
 def top_genres_by_country(spark: SparkSession, folder: str) -> DataFrame:
     """Each country's five most played genres per week, and how far they stand out from worldwide taste."""
-    tables = Tables(spark, folder)
+    tables = open_tables(spark, folder)
     return audience.top_genres_by_country(tables.plays(), tables.songs(), tables.users())
 
 
 def listener_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """One summary per listener: activity, variety, favourites and account details."""
-    tables = Tables(spark, folder)
+    tables = open_tables(spark, folder)
     return audience.profiles(tables.plays(), tables.songs(), tables.users())
 
 
 def listening_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Each listener's plays cut into sessions at pauses of more than half an hour."""
-    return audience.sessions(Tables(spark, folder).plays())
+    return audience.sessions(open_tables(spark, folder).plays())
 
 
 def active_listeners(spark: SparkSession, folder: str) -> DataFrame:
     """Daily, weekly and four-weekly active listeners, with first-time listeners and stickiness."""
-    return audience.active_listeners(Tables(spark, folder).plays())
+    return audience.active_listeners(open_tables(spark, folder).plays())
 
 
 def signup_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     """The share of each sign-up week's users who listen in each later week."""
-    tables = Tables(spark, folder)
+    tables = open_tables(spark, folder)
     return audience.cohort_retention(tables.plays(), tables.users())
 
 
 def detect_artificial_listening(spark: SparkSession, folder: str) -> DataFrame:
     """Which accounts inflate the KPIs and charts by looping a track or playing day and night."""
-    tables = Tables(spark, folder)
+    tables = open_tables(spark, folder)
     return artificial.flag_accounts(tables.plays(), tables.songs())
 
 
 def organic_genre_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Daily genre plays and listeners with and without artificial listening."""
-    tables = Tables(spark, folder)
+    tables = open_tables(spark, folder)
     return artificial.organic_metrics(tables.plays(), tables.songs())
 
 
 def approx_unique_listeners(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated daily listeners per genre and overall."""
-    tables = Tables(spark, folder)
+    tables = open_tables(spark, folder)
     return estimates.daily_reach(estimates.listener_sketches(tables.plays(), tables.songs()))
 
 
 def listener_sketch_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Store a listener sketch per day and genre, and answer weekly and monthly reach from those alone."""
-    tables = Tables(spark, folder)
+    tables = open_tables(spark, folder)
     sketches = estimates.listener_sketches(tables.plays(), tables.songs())
     return estimates.period_reach(write_snapshot(sketches, new_folder(spark, "sketches")))
 
 
 def approx_listening_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate median and upper percentiles of weekly listening time per listener in each genre."""
-    tables = Tables(spark, folder)
+    tables = open_tables(spark, folder)
     return estimates.listening_quantiles(tables.plays(), tables.songs())
 
 
 def heavy_hitter_tracks(spark: SparkSession, folder: str) -> DataFrame:
     """Each week's tracks with at least a thousandth of all plays."""
-    return estimates.heavy_hitters(Tables(spark, folder).plays())
+    return estimates.heavy_hitters(open_tables(spark, folder).plays())
 
 
 def file_load_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Every row of each delivered play file accounted for as rejected, repeated or kept."""
-    return quality.file_load_audit(Tables(spark, folder)["raw_streams"])
+    return quality.file_load_audit(open_tables(spark, folder)["raw_streams"])
 
 
 def column_quality_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Nulls, NA tokens, unparseable values and cardinality of every raw input column."""
-    tables = Tables(spark, folder)
+    tables = open_tables(spark, folder)
     profiles = [quality.column_profile(tables[f"raw_{dataset.name}"], dataset) for dataset in DATASETS]
     return reduce(DataFrame.unionByName, profiles)
 
 
 def cross_file_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The plays that the KPIs count more than once because they were sent or stored again."""
-    tables = Tables(spark, folder)
+    tables = open_tables(spark, folder)
     return quality.repeated_plays(tables["play_history"], tables.new_plays())
 
 
 def catalog_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """Tracks listed with conflicting genres or titles, which copy wins, and the plays that depend on it."""
-    tables = Tables(spark, folder)
+    tables = open_tables(spark, folder)
     return quality.catalog_conflicts(tables["raw_songs"], tables.plays())
 
 
 def unmatched_references(spark: SparkSession, folder: str) -> DataFrame:
     """Played tracks and listening users that the cleaned dimensions lack, and whether cleaning lost them."""
-    tables = Tables(spark, folder)
+    tables = open_tables(spark, folder)
     return quality.unmatched_ids(tables.plays(), tables["raw_songs"], tables["raw_users"])
 
 
 def late_arrival_report(spark: SparkSession, folder: str) -> DataFrame:
     """How many days after listening plays were loaded, which tells when a day's KPIs settle."""
-    tables = Tables(spark, folder)
+    tables = open_tables(spark, folder)
     return quality.late_arrivals(tables["play_history"], tables["archive_files"])
 
 
 def reconcile_archive(spark: SparkSession, folder: str) -> DataFrame:
     """The play store compared with the archive, to find half-finished, empty and repeated loads."""
-    tables = Tables(spark, folder)
+    tables = open_tables(spark, folder)
     return quality.reconcile_archive(tables["play_history"], tables["archive_files"])

@@ -69,6 +69,11 @@ def read_csv(spark: SparkSession, path: str, exact_names: bool = True, name_colu
     return rows.drop("object_key")
 
 
+def read_play_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Raw plays with their `source_file`: the file's name, unless it has such a column, as joined deliveries do."""
+    return read_csv(spark, path, exact_names=False, name_column="source_file")
+
+
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     """Like `read_csv`, with each column cast to the type its values suggest and NA tokens as nulls."""
     return with_inferred_types(read_csv(spark, path))

@@ -6,11 +6,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playtally.functions.paths import INBOX_PREFIX
+from playtally.functions.paths import INBOX_PREFIX, base_name
 from playtally.operators.csv_lines import assemble_records, content_lines
 from playtally.operators.csv_records import CsvFiles, whole_file_bytes
 from playtally.operators.inbox import csv_files
-from playtally.schemas import Dataset
+from playtally.schemas import PLAYS, Dataset
 from playtally.scratch import materialize
 from playtally.session import scan_partition_bytes
 from playtally.sources.csv import split_files
@@ -86,6 +86,12 @@ class TableInbox(Inbox):
         return files.withColumn("size_bytes", F.octet_length("content").cast("bigint"))
 
 
+def raw_plays(inbox: Inbox, files: DataFrame) -> DataFrame:
+    """The records of some play files as text, each with its `source_file`."""
+    records = inbox.parse(files).select(PLAYS.columns)
+    return records.select(*PLAYS.columns, base_name("object_key").alias("source_file"))
+
+
 def scan_deliveries(spark: SparkSession, root: str, dataset: Dataset) -> DataFrame:
     """`object_key` and the dataset's text columns for every record of the CSV files under `raw/<dataset>/`."""
     inbox = FolderInbox(spark, root, f"raw/{dataset.name}/")

@@ -1,4 +1,4 @@
-"""Reading and writing the Parquet exports in each supported form. Writers return what they stored."""
+"""Reading and writing a folder's tables in each supported form. Writers return what they stored."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -6,30 +6,30 @@ from playtally.operators.catalog import latest_copies, song_loads
 from playtally.scratch import new_folder
 from playtally.sources.csv import read_written_csv, write_csv
 from playtally.sources.parquet import read_table, write_by_day, write_snapshot
-from playtally.sources.tables import Tables
+from playtally.sources.tables import open_tables
 
 
 def stored_plays(spark: SparkSession, folder: str) -> DataFrame:
     """All Parquet files of the play history as one table."""
-    return Tables(spark, folder)["play_history"]
+    return open_tables(spark, folder)["play_history"]
 
 
 def catalog_as_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Export the raw catalogue as CSV. All text survives, except that CSV reads empty text as null."""
     path = new_folder(spark, "catalog-csv")
-    write_csv(Tables(spark, folder)["raw_songs"], path)
+    write_csv(open_tables(spark, folder)["raw_songs"], path)
     return read_written_csv(spark, path)
 
 
 def current_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """Store a Parquet snapshot of the catalogue with all updates applied."""
-    tables = Tables(spark, folder)
+    tables = open_tables(spark, folder)
     loads = song_loads(tables["raw_songs"], tables["song_updates"])
     return write_snapshot(latest_copies(loads), new_folder(spark, "songs"))
 
 
 def plays_by_day(spark: SparkSession, folder: str) -> DataFrame:
     """Store the plays in one Parquet folder of few files per day."""
-    plays, path = Tables(spark, folder).plays("source_file"), new_folder(spark, "plays")
+    plays, path = open_tables(spark, folder).plays("source_file"), new_folder(spark, "plays")
     write_by_day(plays, path)
     return read_table(spark, path, plays.schema).select(*plays.columns)

@@ -1,4 +1,4 @@
-"""A folder of Parquet exports, `<folder>/<table>.parquet`, which the ready-made queries run on."""
+"""The tables that the ready-made queries run on, from a folder of Parquet exports or from the root of an ingest."""
 
 import datetime as dt
 from dataclasses import dataclass
@@ -6,11 +6,17 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from playtally import storage
-from playtally.functions.paths import INBOX_PREFIX
+from playtally.functions.dates import today
+from playtally.functions.paths import ARCHIVE_PREFIX, INBOX_PREFIX
 from playtally.operators.cleaning import clean_plays, clean_songs, clean_users
 from playtally.operators.enrichment import dated_plays, enrich_plays
-from playtally.schemas import RAW_PLAY_SCHEMA, SONGS, STORED_PLAY_SCHEMA, USERS
-from playtally.sources.inbox import TableInbox
+from playtally.operators.inbox import csv_files
+from playtally.schemas import PLAYS, RAW_PLAY_SCHEMA, SONGS, STORED_PLAY_SCHEMA, USERS
+from playtally.sources.csv import read_csv
+from playtally.sources.files import list_files
+from playtally.sources.inbox import FolderInbox, Inbox, TableInbox, raw_plays
+from playtally.sources.lake import Lake
+from playtally.sources.parquet import empty_table
 
 # The day on which the exports were taken. Queries use it as their run date, so their results repeat.
 EXPORT_DATE = dt.date(2024, 7, 15)
@@ -29,10 +35,11 @@ SCHEMAS = {
 
 @dataclass(frozen=True)
 class Tables:
-    """The exports by name, and the cleaned forms that most queries start from."""
+    """The exports `<folder>/<name>.parquet` by name, and the cleaned forms that most queries start from."""
 
     spark: SparkSession
     folder: str
+    run_date: dt.date = EXPORT_DATE
 
     def path(self, name: str) -> str:
         return storage.join(self.folder, f"{name}.parquet")
@@ -52,10 +59,53 @@ class Tables:
         return clean_songs(self["raw_songs"])
 
     def users(self) -> DataFrame:
-        return clean_users(self["raw_users"], EXPORT_DATE)
+        return clean_users(self["raw_users"], self.run_date)
 
     def enriched_plays(self) -> DataFrame:
         return enrich_plays(self.plays(), self.songs())
 
-    def inbox(self, prefix: str = INBOX_PREFIX) -> TableInbox:
+    def inbox(self, prefix: str = INBOX_PREFIX) -> Inbox:
         return TableInbox(self["inbox_files"], prefix)
+
+
+class LakeTables(Tables):
+    """The same tables as an ingest keeps them. New plays are those still in the inbox, and there are no updates."""
+
+    def path(self, name: str) -> str:
+        lake = Lake(self.folder)
+        return {
+            "play_history": lake.processed(PLAYS),
+            "raw_streams": storage.join(lake.root, INBOX_PREFIX),
+            "raw_songs": lake.raw(SONGS),
+            "raw_users": lake.raw(USERS),
+        }[name]
+
+    def __getitem__(self, name: str) -> DataFrame:
+        match name:
+            case "play_history":
+                return super().__getitem__(name).drop("origin", "day")
+            case "raw_streams":
+                return raw_plays(self.inbox(), csv_files(self.inbox().listing()))
+            case "raw_songs" | "raw_users":
+                return read_csv(self.spark, self.path(name))
+            case "archive_files":
+                return list_files(self.spark, self.folder, ARCHIVE_PREFIX).drop("size_bytes")
+            case "song_updates" | "user_updates":
+                return empty_table(self.spark, SCHEMAS[name])
+        raise KeyError(name)
+
+    def songs(self) -> DataFrame:
+        return self.spark.read.parquet(Lake(self.folder).processed(SONGS))
+
+    def users(self) -> DataFrame:
+        return self.spark.read.parquet(Lake(self.folder).processed(USERS))
+
+    def inbox(self, prefix: str = INBOX_PREFIX) -> Inbox:
+        return FolderInbox(self.spark, self.folder, prefix or "raw/")
+
+
+def open_tables(spark: SparkSession, folder: str) -> Tables:
+    """The tables of a folder, which is taken for the root of an ingest if it holds processed plays."""
+    if storage.exists(spark, Lake(folder).processed(PLAYS)):
+        return LakeTables(spark, folder, today())
+    return Tables(spark, folder)

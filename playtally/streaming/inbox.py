@@ -11,12 +11,11 @@ from playtally.functions.paths import INBOX_PREFIX
 from playtally.operators.cleaning import clean_plays
 from playtally.operators.inbox import OLDEST_FIRST, triage
 from playtally.plans.archive import FILE_IDENTITY, read_archive
-from playtally.plans.transform import raw_plays
 from playtally.schemas import PLAYS
 from playtally.scratch import materialize, scratch_scope
 from playtally.session import concurrently
 from playtally.sources.files import list_files, relist_files
-from playtally.sources.inbox import FolderInbox
+from playtally.sources.inbox import FolderInbox, raw_plays
 from playtally.sources.lake import Lake
 from playtally.sources.parquet import appending, read_table
 from playtally.sources.play_store import PlayStore
@@ -69,7 +68,7 @@ def load_arrivals(spark: SparkSession, root: str, until_millis: int | None = Non
     taken = archived.unionByName(ledger.where(is_load).select("file_name"))
     verdicts = materialize(triage(arrivals, taken, OLDEST_FIRST))
 
-    records = materialize(raw_plays(inbox, verdicts.where(is_load)).drop("object_key"))
+    records = materialize(raw_plays(inbox, verdicts.where(is_load)))
     plays = materialize(clean_plays(records))
     PlayStore(spark, lake.processed(PLAYS)).add(plays)
 

@@ -3,7 +3,7 @@
 import pytest
 
 from playtally.cli import main
-from tests.builders import at, bag, csv_text, files_under, put_file, put_plays, rows_of, song, stored_frame, user
+from tests.builders import at, bag, csv_text, files_under, june, put_file, put_plays, rows_of, song, stored_frame, user
 from tests.cross_check import data_folder
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -62,6 +62,41 @@ def test_the_separate_jobs_chain_into_served_kpis(spark, tmp_path):
     assert run("ingest-latest", root=tmp_path) == 1
 
 
+def test_reports_and_merges_run_on_what_the_ingest_stored(spark, tmp_path_factory):
+    root = tmp_path_factory.mktemp("lake")
+    put_file(root, "raw/songs/songs.csv", csv_text([song("t")]))
+    put_file(root, "raw/users/users.csv", csv_text([user("1")]))
+    put_plays(root, "a.csv", "1,t,2024-06-25")
+    assert run("ingest", root=root) == 0
+    resent = put_plays(root, "b.csv", "1,t,2024-06-25", "2,t,2024-06-25", "guest,t,2024-06-25")
+
+    def result(*words, **options):
+        output = tmp_path_factory.mktemp("result") / "rows"
+        assert run(*words, output=output, **options) == 0
+        return spark.read.parquet(str(output))
+
+    def report(name, *columns, **options):
+        return rows_of(result("query", name, tables=root, **options), *columns)
+
+    assert report("top_genres_by_country", "user_country", "track_genre", "plays") == bag(("se", "rock", 1))
+    assert report("reconcile_archive", "file_name", "status") == bag(("a.csv", "ok"))
+    assert report("triage_inbox_files", "file_name", "status") == bag(("b.csv", "load"))
+    assert report("file_load_audit", "source_file", "rows_kept", "rows_rejected") == bag(("b.csv", 2, 1))
+    assert report("song_change_history", "track_id", "version") == bag(("t", 1))
+    assert min(report("forecast_genre_listens", "day", cutoff="2024-06-27")) == (june(27),)
+
+    changes = result("merge", "--once-across-files", plays=resent, root=root).where("kpi_type = 'listen_count'")
+    assert rows_of(changes, "old_value", "new_value") == bag((1.0, 2.0))
+
+
+def test_catalogue_deliveries_build_a_history(spark, tmp_path):
+    for genre, day in [("rock", "2024-07-01"), ("pop", "2024-07-03"), ("pop", "2024-07-03")]:
+        put_file(tmp_path, "raw/songs/songs.csv", csv_text([song("t", track_genre=genre)]))
+        assert run("record-catalog", root=tmp_path, loaded_at=day) == 0
+    history = spark.read.parquet(str(tmp_path / "serving/song_history"))
+    assert rows_of(history, "track_genre", "valid_to") == bag(("rock", at("2024-07-03")), ("pop", None))
+
+
 def test_a_stream_catches_up_and_stops(spark, tmp_path):
     stored_frame(spark, [(1, "t", at("2024-06-25"))]).write.parquet(str(tmp_path / "landing"))
     assert run("stream", "sessions", plays=tmp_path / "landing", root=tmp_path) == 0

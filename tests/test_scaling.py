@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from playtally.operators.joins import lookup
 from playtally.operators.ranking import rank_large_groups, rank_within
 from playtally.queries import named_queries
+from playtally.reports import charts
 from tests.builders import rows_of
 from tests.cross_check import data_folder
 
@@ -49,11 +50,17 @@ def test_the_kpi_scan_is_pruned_and_stays_in_the_jvm(spark, capsys):
     assert "Python" not in plan
 
 
-@pytest.mark.parametrize(("name", "k"), [("top_3_songs", 3), ("weekly_track_chart", 100), ("trending_tracks", 20)])
+@pytest.mark.parametrize(("name", "k"), [("top_3_songs", 3), ("top_5_genres", 5), ("trending_tracks", 20)])
 def test_top_lists_are_cut_before_the_shuffle(spark, capsys, name, k):
     assert f"row_number(), {k}, Partial" in physical_plan(spark, capsys, name)
 
 
+@pytest.mark.parametrize(("name", "k"), [("weekly_track_chart", 100), ("top_artists", 10)])
+def test_stored_top_lists_are_cut_before_the_shuffle(spark, capsys, monkeypatch, name, k):
+    monkeypatch.setattr(charts, "materialize", lambda rows: rows)
+    assert f"row_number(), {k}, Partial" in physical_plan(spark, capsys, name)
+
+
 @pytest.mark.parametrize("name", ["enrich_plays", "top_genres_by_country", "listening_sessions", "tracks_played_next"])
 def test_growing_tables_are_not_broadcast_beyond_the_threshold(spark, capsys, without_broadcast, name):
     plan = physical_plan(spark, capsys, name)
