@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from playtally.operators.cleaning import clean_songs
 from playtally.operators.joins import lookup
 from playtally.operators.ranking import first_per_key
+from playtally.schemas import SONG_LABELS
 
 
 def song_loads(raw_songs: DataFrame, raw_updates: DataFrame) -> DataFrame:
@@ -63,13 +64,5 @@ def with_version_then(plays: DataFrame, history: DataFrame) -> DataFrame:
 
 def relabelled_tracks(old_songs: DataFrame, new_songs: DataFrame) -> DataFrame:
     """The `track_id` of every track that was added or removed, or changed its title or genre."""
-    labels = ["track_id", "track_name", "track_genre"]
-    both = old_songs.select(*labels).unionByName(new_songs.select(*labels))
-    return both.groupBy(*labels).count().where(F.col("count") == 1).select("track_id").distinct()
-
-
-def label_fingerprint(songs: DataFrame) -> str:
-    """A short text that changes when any track's title or genre does, whatever the row order."""
-    row_hash = F.xxhash64(F.to_json(F.struct("track_id", "track_name", "track_genre")))
-    tracks, digest = songs.agg(F.count("*"), F.bit_xor(row_hash)).first()
-    return f"{tracks}:{digest}"
+    both = old_songs.select(*SONG_LABELS).unionByName(new_songs.select(*SONG_LABELS))
+    return both.groupBy(*SONG_LABELS).count().where(F.col("count") == 1).select("track_id").distinct()

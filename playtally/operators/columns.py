@@ -44,6 +44,12 @@ def filter_record_type(rows: DataFrame, record_type: str) -> DataFrame:
     return rows.where(F.col("record_type") == record_type)
 
 
+def fingerprint(rows: DataFrame, columns: Sequence[str]) -> str:
+    """A short text that changes when any value in the columns does, whatever the row order."""
+    count, digest = rows.agg(F.count("*"), F.bit_xor(F.xxhash64(F.to_json(F.struct(*columns))))).first()
+    return f"{count}:{digest}"
+
+
 def evaluate_once(rows: DataFrame) -> DataFrame:
     """The same rows, behind a step that later filters cannot be pushed through.
 

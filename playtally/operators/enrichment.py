@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from playtally.functions.dates import event_day
 from playtally.operators.columns import filter_record_type
 from playtally.operators.joins import lookup
-from playtally.schemas import PLAY_KEY, PLAYS
+from playtally.schemas import PLAY_KEY, PLAYS, SONG_LABELS
 from playtally.session import fits_broadcast
 
 # What a play gets where the catalogue is silent. The KPIs give every play this duration.
@@ -28,7 +28,7 @@ def fill_unknowns(rows: DataFrame) -> DataFrame:
 
 def with_song(rows: DataFrame, songs: DataFrame, *attributes: str, skewed_like: DataFrame | None = None) -> DataFrame:
     """Add each row's genre, title and further song `attributes`. `songs` has one row per track."""
-    return fill_unknowns(lookup(rows, _labels(songs, *attributes), "track_id", skewed_like=skewed_like))
+    return fill_unknowns(lookup(rows, songs.select(*SONG_LABELS, *attributes), "track_id", skewed_like=skewed_like))
 
 
 def track_counts(plays: DataFrame, songs: DataFrame, period: Column | str, *attributes: str) -> DataFrame:
@@ -37,7 +37,7 @@ def track_counts(plays: DataFrame, songs: DataFrame, period: Column | str, *attr
     A small catalogue is broadcast, and every play counts for itself. A large one has to be shuffled, so
     plays are counted first and the most played track brings only one row per period to the join.
     """
-    labels = _labels(songs, *attributes)
+    labels = songs.select(*SONG_LABELS, *attributes)
     if fits_broadcast(labels):
         counts, labels = plays.select(period, "track_id", F.lit(1).cast("bigint").alias("plays")), F.broadcast(labels)
     else:
@@ -65,7 +65,3 @@ def with_duration_fallback(rows: DataFrame) -> DataFrame:
     listed = F.when(F.col("duration_ms") > 0, F.col("duration_ms"))
     duration = F.coalesce(listed, F.lit(PLAY_DURATION_MS)).cast("bigint")
     return rows.withColumns({"is_fallback": listed.isNull(), "duration_ms": duration})
-
-
-def _labels(songs: DataFrame, *attributes: str) -> DataFrame:
-    return songs.select("track_id", "track_genre", "track_name", *attributes)

@@ -56,7 +56,7 @@ def claim_files(spark: SparkSession, lake: Lake, run_date: dt.date | None = None
         chosen = verdicts.where(F.col("status") == "load")
         entries = chosen.select(*FILE_IDENTITY, "file_name", archive_key("object_key", run_date).alias("target_key"))
         appending(entries).parquet(lake.state("journal"))
-    return read_journal(spark, lake).join(waiting, FILE_IDENTITY, "left_semi")
+    return materialize(read_journal(spark, lake).join(waiting, FILE_IDENTITY, "left_semi"))
 
 
 def archive_files(lake: Lake, claimed: DataFrame) -> int:

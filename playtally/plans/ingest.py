@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from playtally.errors import EmptyInboxError
 from playtally.operators.cleaning import clean_plays
+from playtally.operators.columns import fingerprint
 from playtally.operators.inbox import archived_names, latest_file, screen
-from playtally.plans.archive import archive_files, claim_files
+from playtally.plans.archive import FILE_IDENTITY, archive_files, claim_files
+from playtally.plans.progress import Progress
 from playtally.plans.publish import publish_stale_days
 from playtally.plans.transform import refresh_dimension
 from playtally.schemas import PLAYS, SONGS, USERS, Dataset
@@ -47,25 +49,33 @@ def run_ingest(
     lake = Lake(root)
     store = PlayStore(spark, lake.processed(PLAYS))
 
-    def store_plays() -> tuple[DataFrame, list[str]]:
-        claimed = claim_files(spark, lake, run_date)
-        return claimed, store.add(clean_plays(raw_plays(FolderInbox(spark, root), claimed)))
-
     with scratch_scope(spark):
         store_dimensions = [partial(refresh_dimension, spark, lake, dataset, run_date) for dataset in dimensions]
-        files, days = concurrently(spark, store_plays, *store_dimensions)[0]
-        log.info("Stored plays of %d days", len(days))
+        files, progress = concurrently(spark, partial(_store_plays, lake, store, run_date), *store_dimensions)[0]
+        log.info("Days with new plays: %d", len(progress.unpublished_days))
         if stop_after == "store":
             return 0
 
         songs = read_song_labels(spark, lake.processed(SONGS))
-        publish_stale_days(ServingTable(spark, lake.serving()), store, songs, days)
+        publish_stale_days(ServingTable(spark, lake.serving()), store, songs, progress.unpublished_days)
+        Progress(progress.stored_files).write(spark, lake)
         if stop_after == "publish":
             return 0
 
         return archive_files(lake, files)
 
 
+def _store_plays(lake: Lake, store: PlayStore, run_date: dt.date | None) -> tuple[DataFrame, Progress]:
+    """Claim the files to process and store their plays, unless an earlier run stored those of the same files."""
+    spark = store.spark
+    files, progress = claim_files(spark, lake, run_date), Progress.read(spark, lake)
+    if not files.isEmpty() and (claimed := fingerprint(files, FILE_IDENTITY)) != progress.stored_files:
+        days = store.add(clean_plays(raw_plays(FolderInbox(spark, lake.root), files)))
+        progress = Progress(claimed, sorted({*days, *progress.unpublished_days}))
+        progress.write(spark, lake)
+    return files, progress
+
+
 def import_history(spark: SparkSession, root: str, history: DataFrame) -> None:
     """Take over an earlier play store. The next ingest then publishes every day."""
     lake = Lake(root)

@@ -9,10 +9,12 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playtally.operators.catalog import label_fingerprint, relabelled_tracks
+from playtally.operators.catalog import relabelled_tracks
+from playtally.operators.columns import fingerprint
 from playtally.operators.enrichment import dated_plays
 from playtally.operators.items import genre_figure_changes, item_changes, kpi_items
-from playtally.schemas import STORED_PLAY_SCHEMA
+from playtally.operators.joins import lookup
+from playtally.schemas import SONG_LABELS, STORED_PLAY_SCHEMA
 from playtally.scratch import materialize, scratch_scope
 from playtally.sources.play_store import PlayStore
 from playtally.sources.serving_table import ServingTable
@@ -35,11 +37,11 @@ def publish(serving: ServingTable, plays: DataFrame, songs: DataFrame) -> None:
 
 def publish_stale_days(serving: ServingTable, store: PlayStore, songs: DataFrame, days: Collection[str]) -> None:
     """Publish the days that got new plays, or every day if titles or genres changed since the last time."""
-    fingerprint = label_fingerprint(songs)
-    if fingerprint != serving.catalog_fingerprint():
+    catalog = fingerprint(songs, SONG_LABELS)
+    if catalog != serving.catalog_fingerprint():
         serving.record_catalog(None)
         publish(serving, dated_plays(store.read()), songs)
-        serving.record_catalog(fingerprint)
+        serving.record_catalog(catalog)
     elif days:
         publish(serving, dated_plays(store.read(days)), songs)
 
@@ -61,9 +63,8 @@ def audit(serving: ServingTable, plays: DataFrame, songs: DataFrame) -> DataFram
 
 def restate(serving: ServingTable, plays: DataFrame, old_songs: DataFrame, new_songs: DataFrame) -> DataFrame:
     """Publish again the days on which a relabelled track was played, and return the genre figures that moved."""
-    new_songs = materialize(new_songs.select("track_id", "track_name", "track_genre"))
-    played = plays.select("day", "track_id").distinct()
-    affected = played.join(relabelled_tracks(old_songs, new_songs), "track_id", "left_semi")
+    new_songs = materialize(new_songs.select(*SONG_LABELS))
+    affected = lookup(plays, materialize(relabelled_tracks(old_songs, new_songs)), "track_id", "left_semi")
     days = affected.agg(F.collect_set("day").cast("array<string>")).first()[0]
 
     before = materialize(serving.read(days))

@@ -19,7 +19,7 @@ from playtally.sources.lake import Lake
 from playtally.sources.parquet import write_snapshot
 from playtally.sources.play_store import PlayStore, as_cleaned
 from playtally.sources.serving_table import ServingTable, export_items
-from playtally.sources.song_store import replace_songs
+from playtally.sources.song_store import read_song_labels, replace_songs
 from playtally.sources.tables import Tables, open_tables
 
 # Three typical lookups by analysts, as arguments of `ServingTable.lookup`.
@@ -71,12 +71,12 @@ def clean_users(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_kpi_job(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the six daily genre KPIs of the stored plays to a keyed serving table."""
-    return _published_history(open_tables(spark, folder)).read()
+    return _published_history(open_tables(spark, folder), Lake(new_folder(spark, "kpis"))).read()
 
 
 def lookup_kpis(spark: SparkSession, folder: str) -> DataFrame:
     """Answer typical lookups by day, genre and KPI type from the serving table."""
-    serving = _published_history(open_tables(spark, folder))
+    serving = _published_history(open_tables(spark, folder), Lake(new_folder(spark, "kpis")))
     answers = [serving.lookup(**filters).select(F.lit(name).alias("request"), "*") for name, filters in LOOKUPS.items()]
     return reduce(DataFrame.unionByName, answers).drop("uuid")
 
@@ -91,14 +91,11 @@ def encode_kpi_items(spark: SparkSession, folder: str) -> DataFrame:
 def incremental_kpi_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the history, merge the new and late plays into it, and return the items that changed."""
     tables, lake = open_tables(spark, folder), Lake(new_folder(spark, "refresh"))
-    store, serving = PlayStore(spark, lake.processed(PLAYS)), ServingTable(spark, lake.serving())
-    songs = replace_songs(tables.songs(), lake.processed(SONGS))
-    concurrently(
-        spark,
-        lambda: store.import_history(tables["play_history"]),
-        lambda: publish.publish(serving, tables.plays(), songs),
+    store = PlayStore(spark, lake.processed(PLAYS))
+    _, serving = concurrently(
+        spark, lambda: store.import_history(tables["play_history"]), lambda: _published_history(tables, lake)
     )
-    return publish.merge_batch(serving, store, songs, tables.new_plays())
+    return publish.merge_batch(serving, store, read_song_labels(spark, lake.processed(SONGS)), tables.new_plays())
 
 
 def catalog_change_restatement(spark: SparkSession, folder: str) -> DataFrame:
@@ -196,7 +193,6 @@ def song_change_history(spark: SparkSession, folder: str) -> DataFrame:
     return maintenance.write_song_history(loads, new_folder(spark, "song-history"))
 
 
-def _published_history(tables: Tables) -> ServingTable:
-    lake = Lake(new_folder(tables.spark, "kpis"))
+def _published_history(tables: Tables, lake: Lake) -> ServingTable:
     replace_songs(tables.songs(), lake.processed(SONGS))
     return publish.run_kpi_job(tables.spark, tables.path("play_history"), lake.processed(SONGS), lake.serving())

@@ -4,11 +4,11 @@ import datetime as dt
 from functools import partial
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
 from playtally import storage
 from playtally.functions.dates import today
 from playtally.operators.cleaning import clean_plays, clean_songs, clean_users
+from playtally.operators.columns import fingerprint
 from playtally.plans.validate import run_validation
 from playtally.schemas import PLAYS, SONGS, USERS, Dataset
 from playtally.scratch import scratch_scope
@@ -50,8 +50,8 @@ def refresh_dimension(spark: SparkSession, lake: Lake, dataset: Dataset, run_dat
     Users are also redone on a new run date, because their account age moves. Returns whether work was done.
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(lake.raw(dataset))
-    digest = files.agg(F.bit_xor(F.xxhash64("path", "modificationTime", "length"))).first()[0]
-    source = f"{digest} {run_date or today()}" if dataset is USERS else str(digest)
+    digest = fingerprint(files, ["path", "modificationTime", "length"])
+    source = f"{digest} {run_date or today()}" if dataset is USERS else digest
     note = storage.join(lake.processed(dataset), "_source")
     if storage.read_note(spark, note) == source:
         return False

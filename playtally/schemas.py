@@ -74,5 +74,8 @@ DATASETS = (PLAYS, SONGS, USERS)
 # What tells one play from another, whichever file brought it.
 PLAY_KEY = ("user_id", "track_id", "listen_time")
 
+# All that the KPIs need to know about a song.
+SONG_LABELS = ("track_id", "track_name", "track_genre")
+
 RAW_PLAY_SCHEMA = f"{PLAYS.text_schema}, source_file string"
 STORED_PLAY_SCHEMA = "user_id bigint, track_id string, listen_time timestamp, record_type string, source_file string"

@@ -8,12 +8,10 @@ from pyspark.sql import functions as F
 from playtally import storage
 from playtally.errors import InputError
 from playtally.operators.ranking import first_per_key
-from playtally.schemas import SONGS
+from playtally.schemas import SONG_LABELS, SONGS
 from playtally.scratch import materialize
 from playtally.sources.parquet import write_snapshot
 
-LABELS = ("track_id", "track_name", "track_genre")
-
 # Names the files of the latest snapshot, so that readers can tell whether anything was added since.
 _SNAPSHOT_NOTE = "_snapshot"
 
@@ -35,10 +33,10 @@ def read_song_labels(spark: SparkSession, path: str) -> DataFrame:
     if not stored.inputFiles():
         raise InputError(f"{path} holds no songs; they may be being replaced")
     if storage.read_note(spark, storage.join(path, _SNAPSHOT_NOTE)) == _file_digest(stored):
-        return stored.select(*LABELS)
-    copies = stored.select(*LABELS, "loaded_at", "_metadata.file_path", "_metadata.row_index")
+        return stored.select(*SONG_LABELS)
+    copies = stored.select(*SONG_LABELS, "loaded_at", "_metadata.file_path", "_metadata.row_index")
     first = first_per_key(copies, ["track_id"], "loaded_at NULLS FIRST, file_path, row_index")
-    return materialize(first.select(*LABELS).withColumn("track_genre", F.lower("track_genre")))
+    return materialize(first.select(*SONG_LABELS).withColumn("track_genre", F.lower("track_genre")))
 
 
 def _file_digest(table: DataFrame) -> str:

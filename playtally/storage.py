@@ -4,6 +4,7 @@ import re
 from collections.abc import Iterable
 from contextlib import closing
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 from playtally.errors import InputError
@@ -77,12 +78,17 @@ def require_replaceable(spark: SparkSession, folder: str) -> None:
 
 
 def read_note(spark: SparkSession, path: str) -> str | None:
-    """The text of a small marker file, or None if there is none."""
+    """The text of a small marker file, or None if there is none or it fails its checksum."""
     file_system, location = hadoop_path(spark, path)
     if not file_system.exists(location):
         return None
-    with closing(file_system.open(location)) as stream:
-        return bytes(stream.readAllBytes()).decode()
+    try:
+        with closing(file_system.open(location)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+    except Py4JJavaError as error:
+        if error.java_exception.getClass().getSimpleName() != "ChecksumException":
+            raise
+        return None
 
 
 def write_note(spark: SparkSession, path: str, text: str) -> None:

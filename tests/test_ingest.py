@@ -91,6 +91,23 @@ def test_restarts_finish_with_the_files_first_chosen(spark, root):
     assert files_under(root / "raw/streams") == {"retry/a.csv"}
 
 
+def test_a_restart_repeats_no_finished_stage(spark, root, monkeypatch):
+    put_plays(root, "a.csv", "1,t1,2024-06-25")
+    run_ingest(spark, str(root), RUN_DATE, dimensions=[SONGS], stop_after="publish")
+    monkeypatch.delattr(PlayStore, "add")
+    monkeypatch.delattr(ServingTable, "publish")
+    assert run_ingest(spark, str(root), RUN_DATE, dimensions=[SONGS]) == 1
+
+
+def test_a_cut_off_progress_record_only_costs_time(spark, root):
+    put_plays(root, "a.csv", "1,t1,2024-06-25")
+    run_ingest(spark, str(root), RUN_DATE, dimensions=[SONGS], stop_after="store")
+    record = root / "state/progress.json"
+    record.write_text(record.read_text()[:-5])
+    assert run_ingest(spark, str(root), RUN_DATE, dimensions=[SONGS]) == 1
+    assert listen_counts(spark, root) == bag((june(25), "rock", 1))
+
+
 def test_a_broken_catalogue_stops_the_run_and_a_new_one_restates_old_days(spark, root):
     put_plays(root, "a.csv", "1,t3,2024-06-01")
     run_ingest(spark, str(root), RUN_DATE, dimensions=[SONGS])
