@@ -34,7 +34,7 @@ def read_journal(spark: SparkSession, lake: Lake) -> DataFrame:
 
 def read_archive(spark: SparkSession, lake: Lake) -> DataFrame:
     """The `file_name` of every play file in the archive, as of this call."""
-    return materialize(archived_names(list_files(spark, lake.root, ARCHIVE_PREFIX)))
+    return archived_names(list_files(spark, lake.root, ARCHIVE_PREFIX))
 
 
 def claim_files(spark: SparkSession, lake: Lake, run_date: dt.date | None = None) -> DataFrame:

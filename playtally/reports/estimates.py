@@ -14,6 +14,12 @@ SKETCH_BITS = 14
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 QUANTILE_RANK_ERROR = 0.001
 
+# A frequent-items sketch with n counters overcounts by at most 2.7 / n of all plays.
+COUNTERS_PER_HITTER = 10
+
+# A week's sketches are first merged in this many groups, so that no task merges them all.
+MERGE_LANES = 256
+
 
 def listener_sketches(plays: DataFrame, songs: DataFrame) -> DataFrame:
     """The exact `listen_count` and a mergeable `sketch` of the listeners, per day and genre."""
@@ -51,20 +57,19 @@ def listening_quantiles(plays: DataFrame, songs: DataFrame) -> DataFrame:
 
 
 def heavy_hitters(plays: DataFrame, one_in: int = 1_000) -> DataFrame:
-    """The tracks with at least one in `one_in` of their week's plays.
+    """The tracks with at least one in `one_in` of their week's plays, found in one pass that shuffles only sketches.
 
-    `approx_plays` has no error: tasks combine their counts per week and track before the shuffle,
-    which leaves a frequency sketch little to save.
+    `approx_plays` is never too low, so no such track is missed. It is too high by at most a third of that share.
     """
-    weekly = plays.select(week_start("day").alias("week_start"), "track_id")
-    # One row per calendar week.
-    totals = F.broadcast(weekly.groupBy("week_start").agg(F.count("*").alias("week_plays")))
+    counters = COUNTERS_PER_HITTER * one_in
     return (
-        weekly.groupBy("week_start", "track_id")
-        .agg(F.count("*").alias("approx_plays"))
-        .join(totals, "week_start")
-        .where(F.col("approx_plays") * one_in >= F.col("week_plays"))
-        .select("week_start", "track_id", "week_plays", "approx_plays")
+        plays.groupBy(week_start("day").alias("week_start"), F.spark_partition_id() % MERGE_LANES)
+        .agg(F.count("*").alias("plays"), F.expr(f"approx_top_k_accumulate(track_id, {counters:d}) AS sketch"))
+        .groupBy("week_start")
+        .agg(F.sum("plays").alias("week_plays"), F.expr(f"approx_top_k_combine(sketch, {counters:d}) AS sketch"))
+        .selectExpr("week_start", "week_plays", f"inline(approx_top_k_estimate(sketch, {2 * one_in:d}))")
+        .where(F.col("count") * one_in >= F.col("week_plays"))
+        .selectExpr("week_start", "item AS track_id", "week_plays", "count AS approx_plays")
     )
 
 

@@ -21,6 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from playtally import storage
+from playtally.scratch import materialize
 
 # Tasks get these helpers with their closure, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -84,9 +85,14 @@ class _Root:
 
 
 def list_files(spark: SparkSession, root: str, prefix: str) -> DataFrame:
-    """`object_key`, `modified_at` and `size_bytes` of every file under a folder of `root`.
+    """`object_key`, `modified_at` and `size_bytes` of every file under a folder of `root`, as of this call."""
+    return materialize(walk_files(spark, root, prefix))
 
-    Subfolders are listed in parallel, and no listing is collected.
+
+def walk_files(spark: SparkSession, root: str, prefix: str) -> DataFrame:
+    """Like `list_files`, but listed whenever it is read. Subfolders are listed in parallel.
+
+    Spark takes the result for tiny and would broadcast it, so it must not be the lookup side of a join.
     """
 
     def top_level(folder: _Root, _: dict) -> Iterator[dict]:

@@ -14,7 +14,7 @@ from playtally.schemas import PLAYS, Dataset
 from playtally.scratch import materialize
 from playtally.session import scan_partition_bytes
 from playtally.sources.csv import split_files
-from playtally.sources.files import list_files, read_contents, with_first_lines
+from playtally.sources.files import list_files, read_contents, walk_files, with_first_lines
 
 # Spark's file sources skip names that start with `_` or `.`, and cannot open those with a colon.
 _UNSCANNABLE_NAME = r"(^|/)[._][^/]*\z|:"
@@ -45,10 +45,10 @@ class FolderInbox(Inbox):
     prefix: str = INBOX_PREFIX
 
     def listing(self) -> DataFrame:
-        return materialize(list_files(self.spark, self.root, self.prefix))
+        return list_files(self.spark, self.root, self.prefix)
 
     def peek(self, files: DataFrame | None = None) -> DataFrame:
-        files = list_files(self.spark, self.root, self.prefix) if files is None else files
+        files = walk_files(self.spark, self.root, self.prefix) if files is None else files
         return materialize(with_first_lines(files, self.root))
 
     def parse(self, files: DataFrame) -> CsvFiles:

@@ -12,6 +12,7 @@ from playtally.operators.cleaning import clean_plays, clean_songs, clean_users
 from playtally.operators.enrichment import dated_plays, enrich_plays
 from playtally.operators.inbox import csv_files
 from playtally.schemas import PLAYS, RAW_PLAY_SCHEMA, SONGS, STORED_PLAY_SCHEMA, USERS
+from playtally.scratch import materialize
 from playtally.sources.csv import read_csv
 from playtally.sources.files import list_files
 from playtally.sources.inbox import FolderInbox, Inbox, TableInbox, raw_plays
@@ -85,7 +86,7 @@ class LakeTables(Tables):
             case "play_history":
                 return super().__getitem__(name).drop("origin", "day")
             case "raw_streams":
-                return raw_plays(self.inbox(), csv_files(self.inbox().listing()))
+                return materialize(raw_plays(self.inbox(), csv_files(self.inbox().listing())))
             case "raw_songs" | "raw_users":
                 return read_csv(self.spark, self.path(name))
             case "archive_files":

@@ -14,7 +14,7 @@ from playtally.plans.archive import FILE_IDENTITY, read_archive
 from playtally.schemas import PLAYS
 from playtally.scratch import materialize, scratch_scope
 from playtally.session import concurrently
-from playtally.sources.files import list_files, relist_files
+from playtally.sources.files import relist_files, walk_files
 from playtally.sources.inbox import FolderInbox, raw_plays
 from playtally.sources.lake import Lake
 from playtally.sources.parquet import appending, read_table
@@ -61,7 +61,7 @@ def load_arrivals(spark: SparkSession, root: str, until_millis: int | None = Non
     """Judge the files that arrived by then and that the ledger lacks, store the plays of those to load, record all."""
     lake, inbox, ledger = Lake(root), FolderInbox(spark, root), read_ledger(spark, root)
     is_load = F.col("status") == "load"
-    unseen = list_files(spark, root, INBOX_PREFIX).join(ledger, FILE_IDENTITY, "left_anti")
+    unseen = walk_files(spark, root, INBOX_PREFIX).join(ledger, FILE_IDENTITY, "left_anti")
     if until_millis is not None:
         unseen = unseen.where((F.unix_millis("modified_at") <= until_millis) | F.col("object_key").rlike(_HIDDEN_KEY))
     arrivals, archived = concurrently(spark, lambda: inbox.peek(unseen), lambda: read_archive(spark, lake))

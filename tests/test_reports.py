@@ -66,6 +66,23 @@ def test_quantiles_are_real_values_of_nearly_the_right_rank(spark, folder):
         assert (values < time).mean() <= q + 0.005 and (values <= time).mean() >= q - 0.005
 
 
+def test_heavy_hitters_are_exact_while_every_track_has_a_counter(spark, folder):
+    counts = exact(folder, "week_start, track_id, week_plays, plays", "weekly_track_plays")
+    heavy = [(week, track, total, plays) for week, track, total, plays in counts if 1000 * plays >= total]
+    assert rows_of(queries.heavy_hitter_tracks(spark, folder)) == bag(*heavy)
+
+
+@pytest.mark.parametrize("tasks", [1, 12])
+def test_heavy_hitters_are_found_among_far_more_tracks_than_counters(spark, tasks):
+    track = """CASE WHEN id < 600 THEN 'early' WHEN id % 1000 = 999 THEN 'even' WHEN id % 2500 = 2498 THEN 'light'
+        WHEN id % 4 = 0 THEN 'hit' ELSE string(id) END"""
+    plays = spark.range(600_000, numPartitions=tasks).selectExpr(f"{track} AS track_id", "DATE '2024-06-25' AS day")
+    found = mapping(estimates.heavy_hitters(plays), "track_id", "approx_plays")
+    true = {"early": 600, "even": 600, "hit": 149_850}
+    assert found.keys() == true.keys()
+    assert all(count <= found[name] <= count + 200 for name, count in true.items())
+
+
 def test_frequent_sets_equal_a_count_of_every_subset(spark, folder):
     genres_played = "list(DISTINCT track_genre ORDER BY track_genre) FILTER (track_genre != 'unknown')"
     baskets = [basket for _, _, basket in exact(folder, f"user_id, day, {genres_played}", "enrich_plays") if basket]
