@@ -34,30 +34,34 @@ def lookup(
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), key, how)
     # Where each task can hash its part of the dimension, the facts need no sort.
-    method = "shuffle_hash" if fits_broadcast(dimension, pieces=shuffle_partitions(facts.sparkSession)) else "merge"
+    hashable = fits_broadcast(dimension, pieces=shuffle_partitions(facts.sparkSession))
     key_hash = F.xxhash64(*[F.col(name).try_cast(facts.schema[name].dataType) for name in key])
     hot_keys = _hot_keys(facts if skewed_like is None else skewed_like, key_hash)
-    if hot_keys is None:
-        return facts.join(dimension.hint(method), key, how)
+    if hot_keys is not None:
+        facts, dimension = _salted(facts, dimension, key_hash, hot_keys)
+        key.append("_salt")
+    return facts.join(dimension.hint("shuffle_hash") if hashable else dimension, key, how).drop("_salt")
 
+
+def absent_from(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key `stored` lacks, with null equal to null. Either side may repeat a key."""
+    known = stored.select(*[F.col(name).alias(f"_stored_{name}") for name in key]).distinct()
+    return rows.join(known, [F.col(name).eqNullSafe(F.col(f"_stored_{name}")) for name in key], "left_anti")
+
+
+def _salted(facts: DataFrame, dimension: DataFrame, key_hash: Column, hot_keys: DataFrame) -> tuple[DataFrame, ...]:
+    """Both sides with a `_salt`: for a hot key, one of its salts on each fact and all of them on the dimension."""
     salts = F.col("_salts")
     # The partition number separates identical rows, and unlike a random salt it is the same on a retry.
     row_hash = F.xxhash64(F.spark_partition_id(), F.struct(facts["*"]))
     one_salt = F.when(salts.isNull(), 0).otherwise(F.pmod(row_hash, salts))
     every_salt = F.explode(F.sequence(F.lit(0), F.coalesce(salts - 1, F.lit(0))))
 
-    def salted(rows: DataFrame, salt: Column) -> DataFrame:
+    def with_salt(rows: DataFrame, salt: Column) -> DataFrame:
         marked = rows.join(F.broadcast(hot_keys), key_hash == F.col("_hash"), "left")
         return marked.withColumn("_salt", salt).drop("_hash", "_salts")
 
-    copies = salted(dimension, every_salt).hint(method)
-    return salted(facts, one_salt).join(copies, [*key, "_salt"], how).drop("_salt")
-
-
-def absent_from(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key `stored` lacks, with null equal to null. Either side may repeat a key."""
-    known = stored.select(*[F.col(name).alias(f"_stored_{name}") for name in key]).distinct()
-    return rows.join(known, [F.col(name).eqNullSafe(F.col(f"_stored_{name}")) for name in key], "left_anti")
+    return with_salt(facts, one_salt), with_salt(dimension, every_salt)
 
 
 def _hot_keys(facts: DataFrame, key_hash: Column) -> DataFrame | None:

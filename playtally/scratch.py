@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +15,7 @@ from playtally.session import SMALLEST_PARTITION_BYTES, estimated_bytes
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+_materialized: WeakSet[DataFrame] = WeakSet()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -33,16 +35,21 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into a Parquet table and read from there.
+    """Compute `rows` once into a Parquet table and read from there, unless it is such a table already.
 
     This cuts the lineage, and later steps are planned from the real size, not an estimate. A table smaller
     than Spark's smallest shuffle partition is read as one partition, which spares those steps their shuffles.
     """
+    if rows in _materialized:
+        return rows
     spark = rows.sparkSession
     path = new_folder(spark, "table")
     rows.write.parquet(path)
     table = spark.read.schema(rows.schema).parquet(path)
-    return table.coalesce(1) if estimated_bytes(table) < SMALLEST_PARTITION_BYTES else table
+    if estimated_bytes(table) < SMALLEST_PARTITION_BYTES:
+        table = table.coalesce(1)
+    _materialized.add(table)
+    return table
 
 
 @contextmanager

@@ -34,6 +34,9 @@ _BATCH_CHARACTERS = 4_000_000
 # Object stores are slow to answer each request, so a task works on this many files at a time.
 _OPEN_REQUESTS = 8
 
+# A longer first line is no header. Without this bound, a huge file without line feeds would exhaust its task.
+_LONGEST_HEADER_BYTES = 1 << 24
+
 
 class _Root:
     """A root folder as one task sees it. Keys are relative to it, and times are epoch microseconds."""
@@ -120,7 +123,8 @@ def with_first_lines(files: DataFrame, root: str) -> DataFrame:
 
     def peek(folder: _Root, file: dict) -> Iterator[dict]:
         with suppress(FileNotFoundError), folder.open(file["object_key"]) as stream:
-            yield {**file, "first_line": stream.readline().removesuffix(b"\n").decode(errors="replace")}
+            line = stream.readline(_LONGEST_HEADER_BYTES)
+            yield {**file, "first_line": line.removesuffix(b"\n").decode(errors="replace")}
 
     return _with_instants(_per_file(_spread(_with_micros(files)), root, peek, f"{_ENTRY_SCHEMA}, first_line string"))
 

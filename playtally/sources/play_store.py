@@ -11,6 +11,7 @@ from playtally.functions.dates import event_day
 from playtally.operators.ranking import first_per_key
 from playtally.schemas import PLAY_KEY, STORED_PLAY_SCHEMA
 from playtally.scratch import materialize, scratch_scope
+from playtally.session import fits_broadcast
 from playtally.sources.parquet import read_days, stored_days, write_by_day
 
 SCHEMA = f"{STORED_PLAY_SCHEMA}, uuid string, day date"
@@ -47,22 +48,25 @@ class PlayStore:
         """
         if once_across_files:
             plays = first_per_key(plays, PLAY_KEY, "source_file")
-        plays, folder = _for_storage(plays), self._folder("delivered")
+        folder = self._folder("delivered")
         if not storage.exists(self.spark, self.path if once_across_files else folder):
-            write_by_day(plays, folder)
+            write_by_day(_for_storage(plays), folder)
             return stored_days(self.spark, folder)
 
         with scratch_scope(self.spark):
-            batch = materialize(plays)
-            days, first_file, last_file = batch.agg(
+            batch = _for_storage(materialize(plays))
+            coverage = materialize(batch.select("day", "source_file").distinct())
+            days, first_file, last_file = coverage.agg(
                 F.collect_set("day").cast("array<string>"), F.min("source_file"), F.max("source_file")
             ).first()
             if once_across_files:
-                fresh = batch.join(self.read(days), list(PLAY_KEY), "left_anti")
+                key = list(PLAY_KEY)
+                stored = _narrowed(self.read(days).select(key), batch.select(key)).distinct()
             else:
-                same_files = self.delivered(days).where(F.col("source_file").between(first_file, last_file))
-                fresh = batch.join(same_files, ["source_file", *PLAY_KEY], "left_anti")
-            write_by_day(fresh, folder)
+                key = ["source_file", *PLAY_KEY]
+                similar_files = self.delivered(days).where(F.col("source_file").between(first_file, last_file))
+                stored = _narrowed(similar_files, coverage.select("source_file"))
+            write_by_day(batch.join(stored, key, "left_anti"), folder)
         return sorted(days)
 
     def _read(self, origin: str, days: Collection[str] | None) -> DataFrame:
@@ -72,6 +76,11 @@ class PlayStore:
         return storage.join(self.path, f"origin={origin}")
 
 
+def _narrowed(stored: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Drop the rows that match none of `wanted` before they reach a shuffle, if `wanted` is small enough for that."""
+    return stored.join(F.broadcast(wanted), wanted.columns, "left_semi") if fits_broadcast(wanted) else stored
+
+
 def _for_storage(plays: DataFrame) -> DataFrame:
     return plays.withColumns({"user_id": F.col("user_id").cast("bigint"), "day": event_day("listen_time")})
 

@@ -58,7 +58,7 @@ def start_inbox_watch(
 
 
 def load_arrivals(spark: SparkSession, root: str, until_millis: int | None = None) -> None:
-    """Judge the files that arrived by then and that the ledger lacks, store the plays of those to load, record all."""
+    """Triage the files that arrived by then and are not in the ledger, store the plays to load, and record them."""
     lake, inbox, ledger = Lake(root), FolderInbox(spark, root), read_ledger(spark, root)
     is_load = F.col("status") == "load"
     unseen = walk_files(spark, root, INBOX_PREFIX).join(ledger, FILE_IDENTITY, "left_anti")
@@ -68,7 +68,7 @@ def load_arrivals(spark: SparkSession, root: str, until_millis: int | None = Non
     taken = archived.unionByName(ledger.where(is_load).select("file_name"))
     verdicts = materialize(triage(arrivals, taken, OLDEST_FIRST))
 
-    records = materialize(raw_plays(inbox, verdicts.where(is_load)))
+    records = raw_plays(inbox, verdicts.where(is_load))
     plays = materialize(clean_plays(records))
     PlayStore(spark, lake.processed(PLAYS)).add(plays)
 

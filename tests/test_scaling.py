@@ -29,6 +29,15 @@ def test_a_salted_lookup_equals_the_plain_join(spark, without_broadcast, facts,
     assert rows_of(lookup(facts, dimension, "key", how)) == rows_of(facts.join(dimension, "key", how))
 
 
+def test_a_dimension_that_fits_in_pieces_is_hashed_and_the_facts_are_not_sorted(spark, configure, capsys, facts):
+    configure("spark.sql.autoBroadcastJoinThreshold", "200k")
+    dimension = spark.range(60_000).selectExpr("id AS key", "-id AS label")
+    joined = lookup(facts, dimension, "key")
+    joined.explain()
+    assert "ShuffledHashJoin" in capsys.readouterr().out
+    assert rows_of(joined) == rows_of(facts.join(dimension, "key", "left"))
+
+
 def test_a_lookup_spreads_a_hot_key(spark, configure, without_broadcast, facts):
     configure("spark.sql.adaptive.enabled", "false")
     joined = lookup(facts, spark.range(60_000).selectExpr("id AS key", "-id AS label"), "key")
