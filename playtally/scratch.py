@@ -5,12 +5,12 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
 from weakref import WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
 
 from playtally import storage
-from playtally.session import SMALLEST_PARTITION_BYTES, estimated_bytes
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -25,7 +25,7 @@ def shared_folder(spark: SparkSession) -> str:
     if context.getCheckpointDir() is None:
         if not configured and not context.master.startswith("local"):
             raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-        context.setCheckpointDir(configured or "file://" + tempfile.mkdtemp(prefix="playtally-"))
+        context.setCheckpointDir(configured or f"file://{_local_folder().name}")
     return configured or context.getCheckpointDir()
 
 
@@ -37,8 +37,7 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a Parquet table and read from there, unless it is such a table already.
 
-    This cuts the lineage, and later steps are planned from the real size, not an estimate. A table smaller
-    than Spark's smallest shuffle partition is read as one partition, which spares those steps their shuffles.
+    This cuts the lineage, and later steps are planned from the real size, not an estimate.
     """
     if rows in _materialized:
         return rows
@@ -46,8 +45,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = new_folder(spark, "table")
     rows.write.parquet(path)
     table = spark.read.schema(rows.schema).parquet(path)
-    if estimated_bytes(table) < SMALLEST_PARTITION_BYTES:
-        table = table.coalesce(1)
     _materialized.add(table)
     return table
 
@@ -66,3 +63,9 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         _scope_folder.reset(token)
         file_system, location = storage.hadoop_path(spark, folder)
         file_system.delete(location, True)
+
+
+@cache
+def _local_folder() -> tempfile.TemporaryDirectory:
+    """The stand-in for the shared folder in a local session. It is removed when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="playtally-", ignore_cleanup_errors=True)
