@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playtally.operators.graphs import connected_components
 from playtally.operators.joins import lookup
 from playtally.scratch import materialize
 
@@ -29,37 +30,8 @@ def recording_groups(songs: DataFrame, plays: DataFrame) -> DataFrame:
     return lookup(members, totals, "group_id", "inner").select("track_id", "group_id", "group_size", "group_plays")
 
 
-def connected_components(links: DataFrame) -> DataFrame:
-    """Turn links from a `node` to a smaller `parent` into one link to the smallest node of its component.
-
-    This is the alternating star contraction of Kiveris et al. (2014). Each pass about halves every chain,
-    so long chains need few passes.
-    """
-    links = materialize(links.distinct())
-    while not _are_stars(links):
-        grandparents = _smallest_parents(links).withColumnRenamed("node", "parent")
-        shortened = lookup(links, grandparents, "parent").selectExpr("node", "coalesce(smallest, parent) AS parent")
-        links = materialize(shortened.distinct())
-
-        reattached = F.when(F.col("parent") == F.col("smallest"), F.col("node")).otherwise(F.col("parent"))
-        gathered = lookup(links, _smallest_parents(links), "node", "inner")
-        links = materialize(gathered.select(reattached.alias("node"), F.col("smallest").alias("parent")).distinct())
-    return links
-
-
 def _link_to_smallest(songs: DataFrame, key: list[str]) -> DataFrame:
     """One link per song to the smallest track that shares its key, which connects them without pairing them."""
     shared = songs.groupBy(*key).agg(F.min("track_id").alias("parent"), F.count("*").alias("songs")).where("songs > 1")
     linked = lookup(songs, shared, key, "inner")
     return linked.select(F.col("track_id").alias("node"), "parent").where("node != parent")
-
-
-def _smallest_parents(links: DataFrame) -> DataFrame:
-    return links.groupBy("node").agg(F.min("parent").alias("smallest"))
-
-
-def _are_stars(links: DataFrame) -> bool:
-    """Whether every node that has a parent occurs in no other link."""
-    ends = links.select(F.posexplode(F.array("parent", "node")).alias("is_child", "end"))
-    uses = ends.groupBy("end").agg(F.count("*").alias("links"), F.max("is_child").alias("is_child"))
-    return uses.where("is_child = 1 AND links > 1").isEmpty()

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from playtally.models import churn, communities, embeddings, forecast, pagerank, queries, recommender, recordings
+from playtally.operators.graphs import connected_components
 from playtally.sql_text import load_sql
 from tests.builders import at, bag, frame, june, mapping, plays_frame, rows_of, song, songs_frame
 from tests.cross_check import data_folder, run_sql
@@ -63,7 +64,7 @@ def test_pagerank_with_a_sharded_hit_a_dead_end_and_a_loner(spark):
 def test_a_long_shuffled_chain_is_one_component(spark):
     chain = random.Random(1).sample(range(300), 300)
     links = [(max(pair), min(pair)) for pair in zip(chain, chain[1:])] + [(501, 500)]
-    roots = recordings.connected_components(frame(spark, "node int, parent int", links))
+    roots = connected_components(frame(spark, "node int, parent int", links))
     assert rows_of(roots) == bag(*[(node, 0) for node in range(1, 300)], (501, 500))
 
 
