@@ -29,13 +29,13 @@ PEELING_ROUNDS = 24
 _PARAGRAPH = r"\S(?:[^\r\n]*\S)?"
 
 
-def paragraph_digests(text: Column) -> Column:
+def paragraph_digests(text: Column | str) -> Column:
     """The distinct 63-bit digests of a text's paragraphs."""
     paragraphs = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_PARAGRAPH), 0)
     return F.array_distinct(F.transform(paragraphs, lambda paragraph: F.shiftrightunsigned(F.xxhash64(paragraph), 1)))
 
 
-def fingerprint(text: Column, width: int = WIDTH) -> Column:
+def fingerprint(text: Column | str, width: int = WIDTH) -> Column:
     """A text's table as a string: cells joined by commas, each `count:digests:checks` in hex, or nothing if empty."""
 
     def spelled(cell: Column) -> Column:
@@ -44,7 +44,7 @@ def fingerprint(text: Column, width: int = WIDTH) -> Column:
     return F.array_join(F.transform(_table(_items(text), F.lit(width)), spelled), ",")
 
 
-def fingerprint_difference(old: Column, new: Column) -> Column:
+def fingerprint_difference(old: Column | str, new: Column | str) -> Column:
     """Compare two stored fingerprints of one width without their texts.
 
     The result is a struct of `solved`, `width`, the sorted digests `removed` and `added`, and `likeness`: the Jaccard
@@ -63,7 +63,7 @@ def fingerprint_difference(old: Column, new: Column) -> Column:
     return let(F.transform(F.array(old, new), lambda spelled: F.transform(F.split(spelled, ","), parsed)), compared)
 
 
-def version_difference(old_text: Column, new_text: Column, width: int = WIDTH) -> Column:
+def version_difference(old_text: Column | str, new_text: Column | str, width: int = WIDTH) -> Column:
     """`fingerprint_difference` of two texts, with their fingerprints made ever wider until it is solved."""
     widths = F.lit([width * GROWTH**attempt for attempt in range(ATTEMPTS)])
     unsolved = F.lit(None).cast("struct<solved:boolean,width:int,removed:array<long>,added:array<long>,likeness:double>")

@@ -57,7 +57,7 @@ class LanguageModel:
     def features(self, words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each template, the hashed features of all words, and where each word's begin."""
         data, offsets = flat_bytes(pc.binary_join_element_wise("<", words, ">", ""))
-        ahead, one_each = np.ascontiguousarray(sliding_integers(data, 4)), np.arange(len(words) + 1)
+        ahead, one_each = sliding_integers(data, 4).copy(), np.arange(len(words) + 1)
         for left in (1, 2, 3):
             ahead[offsets[1:] - left] &= np.uint32((1 << 8 * left) - 1)
         templates = []
