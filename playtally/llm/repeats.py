@@ -55,7 +55,7 @@ def remove_repeats(docs: DataFrame, *, min_bytes: int = 400, anchor_bytes: int =
         lambda start, end: F.substring("bytes", start + 1, end - start),
     )
     return (
-        texts.join(spans, "key", "left")
+        texts.join(spans.hint("shuffle_hash"), "key", "left")
         .withColumn("spans", F.coalesce("spans", F.array()))
         .select("key.doc_id", F.length("bytes").cast("long").alias("n_bytes"), "spans", concat_bytes(kept).alias("kept"))
     )
