@@ -11,9 +11,11 @@ _LINE_END = r"\r?(?:\n|\z)"
 _FIELD = rf"(?:{_QUOTED}(?=,|{_LINE_END})|[^,\n]*+)"
 _RECORD = rf"(?!{_LINE_END}){_FIELD}(?:,{_FIELD})*+\r?"
 
-_SOUND_FIELD = rf'(?:{_QUOTED}|[^",]*+)'
-_OPENS_QUOTES = rf'(?:{_SOUND_FIELD},)*+"{_INSIDE_QUOTES}'
-_CLOSES_QUOTES = rf'{_INSIDE_QUOTES}"(?:,{_SOUND_FIELD})*+\r?'
+# A piece of a file may end inside a quoted value.
+_UNCLOSED = rf'"{_INSIDE_QUOTES}\z'
+_CLOSED_FIELD = rf"(?!{_UNCLOSED}){_FIELD}"
+_ANY_FIELD = rf"(?:{_UNCLOSED}|{_FIELD})"
+_RECORD_OR_ITS_START = rf"(?!{_LINE_END}){_ANY_FIELD}(?:,{_ANY_FIELD})*+\r?"
 
 
 def without_byte_order_mark(text: str) -> str:
@@ -26,11 +28,6 @@ def without_carriage_return(line: str) -> str:
     return rf"if(endswith({line}, '\r'), substr({line}, 1, length({line}) - 1), {line})"
 
 
-def is_blank(line: str) -> str:
-    """Whether a line is empty, apart from the rest of a CRLF ending."""
-    return rf"{line} IN ('', '\r')"
-
-
 def split_records(text: str) -> str:
     """The records of a whole file, without its empty lines. A CRLF ending leaves its carriage return."""
     lines = rf"array_remove(array_remove(split({text}, '\n'), ''), '\r')"
@@ -61,6 +58,18 @@ def header_names(header: str) -> str:
     return f"if({record} = '', array(), transform({split_fields(record)}, name -> coalesce({unquote('name')}, '')))"
 
 
-def toggles_quoting(line: str) -> str:
-    """Whether a line is the first or last of a record that spans several lines."""
-    return rf"""contains({line}, '"') AND {line} RLIKE r'^(?:{_OPENS_QUOTES}|{_CLOSES_QUOTES})\z'"""
+def split_cut_records(text: str) -> str:
+    """Like `split_records`, for a text that is known to end inside a quoted value. The last record is unfinished."""
+    return f"regexp_extract_all({text}, r'{_RECORD_OR_ITS_START}', 0)"
+
+
+def ends_after_opening_quote(text: str, in_first_record: bool = False) -> str:
+    """Whether a field starts with a quote that has no partner before the text ends."""
+    separator = "," if in_first_record else r"\r?[,\n]"
+    return rf"""(contains({text}, '"') AND {text} RLIKE r'\A(?:{_CLOSED_FIELD}{separator})*+{_UNCLOSED}')"""
+
+
+def closes_value(text: str) -> str:
+    """Whether the first quote that is not doubled ends a field, as a partner must. Null if there is no such quote."""
+    return rf"""CASE WHEN contains({text}, '"') AND {text} RLIKE r'\A{_INSIDE_QUOTES}"'
+        THEN {text} RLIKE r'\A{_INSIDE_QUOTES}"(?:,|{_LINE_END})' END"""

@@ -4,16 +4,15 @@ Spark's CSV source binds all files to one header by position, which silently swa
 order their columns differently. So files are read as text and split here, with built-in functions.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.functions import csv_text
-from playtally.functions.text import quoted
 from playtally.operators.columns import evaluate_once
-from playtally.operators.csv_lines import SplitFiles
+from playtally.operators.csv_pieces import SplitFiles
 from playtally.session import scan_partition_bytes
 
 # A file takes several times its size in memory while it is split, so a task's share is divided by this.
@@ -21,8 +20,8 @@ WHOLE_FILES_PER_PARTITION = 16
 
 
 def whole_file_bytes(spark: SparkSession) -> int:
-    """The size up to which a file is read as one value: 8 MiB under Spark's defaults."""
-    return scan_partition_bytes(spark) // WHOLE_FILES_PER_PARTITION
+    """The size up to which a file is read as one value, and that of a larger file's pieces: 8 MiB by default."""
+    return max(scan_partition_bytes(spark) // WHOLE_FILES_PER_PARTITION, 1)
 
 
 @dataclass(frozen=True)
@@ -53,29 +52,37 @@ class CsvFiles:
         trimmed = records.withColumn("record", F.expr(csv_text.without_carriage_return("record")))
         return evaluate_once(trimmed.withColumn("fields", F.expr(csv_text.split_fields("record"))).drop("record"))
 
-    def shared_columns(self, exact_names: bool = False) -> list[str]:
-        """The names that every header has, in the order of their first places."""
+    def columns(self, exact_names: bool = False) -> dict[str, bool]:
+        """The names of all headers in the order of their first places, each with whether every header has it."""
         headers = self.headers().select(F.array_distinct(_names(exact_names)).alias("names"))
-        # Every header gets a null name too, so the names that tie with it for first place are in all of them.
+        # Every header gets a null name too, whose uses are the number of headers.
         uses = (
             evaluate_once(headers)
             .where(F.size("names") > 0)
             .selectExpr("posexplode(concat(names, array(NULL))) AS (place, name)")
             .groupBy("name")
-            .agg(F.count("*").alias("files"), F.min("place").alias("place"))
+            .agg(F.min("place").alias("place"), F.count("*").alias("files"))
+            .collect()
         )
-        shared = uses.selectExpr("place", "name", "rank() OVER (ORDER BY files DESC) AS rank").where("rank = 1")
-        return [name for _, name, _ in sorted(shared.where("name IS NOT NULL").collect())]
+        all_files = max((use.files for use in uses), default=0)
+        named = sorted((use for use in uses if use.name is not None), key=lambda use: (use.place, use.name))
+        return {use.name: use.files == all_files for use in named}
 
-    def select(self, columns: Sequence[str], exact_names: bool = False) -> DataFrame:
+    def select(
+        self, columns: Sequence[str], exact_names: bool = False, if_absent: Mapping[str, Column] | None = None
+    ) -> DataFrame:
         """`object_key` and the named text columns of every data record, bound by each file's own header.
 
         Header names are trimmed and lower-cased unless `exact_names` is set; the first of repeated names
-        wins. Absent columns, empty fields and the fields that a short record lacks are null.
+        wins. Empty fields and the fields that a short record lacks are null. So are the columns that a header
+        lacks, unless `if_absent` has a value for them.
         """
         places = field_places(F.lit(list(columns)).cast("array<string>"), _names(exact_names))
-        values = [f"{field_value(f'places[{index}]')} AS {quoted(name)}" for index, name in enumerate(columns)]
-        return evaluate_once(self.data(places.alias("places")).selectExpr("object_key", *values))
+        values = {name: F.expr(field_value(f"places[{index}]")) for index, name in enumerate(columns)}
+        for name, stand_in in (if_absent or {}).items():
+            values[name] = F.when(F.col("places")[columns.index(name)] < 0, stand_in).otherwise(values[name])
+        named = [value.alias(name) for name, value in values.items()]
+        return evaluate_once(self.data(places.alias("places")).select("object_key", *named))
 
     def _texts(self) -> DataFrame:
         return self.small.selectExpr("object_key", f"{csv_text.without_byte_order_mark('content')} AS text")

@@ -31,7 +31,8 @@ def run_validation(
         if dataset in inputs:
             target = storage.join(output, dataset.name)
             with scratch_scope(spark):
-                write_csv(complete_rows(read_raw(spark, inputs[dataset]), dataset, na_tokens), target)
+                raw = read_raw(spark, inputs[dataset], dataset.columns)
+                write_csv(complete_rows(raw, dataset, na_tokens), target)
             log.info("Validated %s into %s", inputs[dataset], target)
 
 

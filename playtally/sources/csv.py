@@ -1,6 +1,7 @@
 """CSV in and out. Every column is text; typing is the cleaners' work."""
 
 import re
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,10 +9,11 @@ from pyspark.sql import functions as F
 from playtally import storage
 from playtally.errors import ColumnError
 from playtally.functions.paths import URI_PATTERN, base_name, uri_key
-from playtally.operators.csv_lines import SplitFiles, assemble_records
-from playtally.operators.csv_records import CsvFiles, whole_file_bytes
+from playtally.operators.csv_pieces import SplitFiles, assemble_records
+from playtally.operators.csv_records import WHOLE_FILES_PER_PARTITION, CsvFiles, whole_file_bytes
 from playtally.operators.inference import with_inferred_types
-from playtally.sources.files import with_first_lines
+from playtally.schemas import PLAYS
+from playtally.sources.files import read_pieces
 
 # Values survive a round trip under these options: quotes are doubled, spaces and backslashes are data.
 EXACT_DIALECT = {
@@ -24,21 +26,13 @@ EXACT_DIALECT = {
 
 
 def split_files(files: DataFrame, root: str) -> SplitFiles | None:
-    """The records of the listed large files under `root`, or None if there are none.
-
-    Their names are collected, because Spark plans the splits of a scan from its list of files.
-    """
-    spark = files.sparkSession
-    paths = [storage.escape_glob(storage.join(root, key)) for (key,) in files.select("object_key").collect()]
-    if not paths:
+    """The records of the listed large files under `root`, read in byte ranges, or None if there are no files."""
+    piece_bytes = whole_file_bytes(files.sparkSession)
+    last_piece = f"(size_bytes - 1) DIV {piece_bytes}"
+    if not (count := files.selectExpr(f"sum({last_piece} + 1)").first()[0]):
         return None
-    lines = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).select(
-        _object_key(spark, root),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("line_no"),
-        F.col("value").alias("line"),
-    )
-    return assemble_records(with_first_lines(files, root), lines)
+    pieces = files.selectExpr("object_key", f"explode(sequence(0, {last_piece})) AS piece")
+    return assemble_records(pieces, lambda some: read_pieces(some, root, piece_bytes, count // WHOLE_FILES_PER_PARTITION))
 
 
 def scan_csv_files(spark: SparkSession, path: str) -> CsvFiles:
@@ -47,31 +41,38 @@ def scan_csv_files(spark: SparkSession, path: str) -> CsvFiles:
     key, is_small = _object_key(spark, root), F.col("_metadata.file_size") <= whole_file_bytes(spark)
     small = spark.read.text(path, wholetext=True, recursiveFileLookup=True).where(is_small)
     large = spark.read.load(path, "binaryFile", recursiveFileLookup=True).where(~is_small)
-    listing = large.select(key, F.col("modificationTime").alias("modified_at"), F.col("length").alias("size_bytes"))
+    listing = large.select(key, F.col("length").alias("size_bytes"))
     return CsvFiles(small.select(key, F.col("value").alias("content")), split_files(listing, root))
 
 
-def read_csv(spark: SparkSession, path: str, exact_names: bool = True, name_column: str | None = None) -> DataFrame:
-    """A CSV file, or a folder of them, as the text columns that all the files have.
+def read_csv(
+    spark: SparkSession,
+    path: str,
+    exact_names: bool = True,
+    name_column: str | None = None,
+    required: Collection[str] = (),
+) -> DataFrame:
+    """A CSV file, or a folder of them, with a text column for every name that any of the files has.
 
-    Values are bound by each file's own header. With `name_column`, every row gets the base name of its
-    file in that column, unless the files already carry it.
+    Values are bound by each file's own header, and are null where it lacks a column; if that is a `required` one,
+    `ColumnError` is raised. With `name_column`, the rows of files that lack that column get their file's base name.
     """
     files = scan_csv_files(spark, path)
-    columns = files.shared_columns(exact_names)
-    if "object_key" in columns:
+    in_all_files = files.columns(exact_names)
+    if "object_key" in in_all_files:
         raise ColumnError(f"{path} uses the reserved column name object_key")
-    rows = files.select(columns, exact_names)
-    if name_column in columns:
-        rows = rows.fillna({name_column: ""})
-    elif name_column:
-        rows = rows.withColumn(name_column, base_name("object_key"))
-    return rows.drop("object_key")
+    if absent := sorted(name for name in required if not in_all_files.get(name)):
+        raise ColumnError(f"{path} lacks required columns: {', '.join(absent)}")
+    if name_column is None:
+        return files.select(list(in_all_files), exact_names).drop("object_key")
+    columns = list(in_all_files | {name_column: False})
+    rows = files.select(columns, exact_names, {name_column: base_name("object_key")})
+    return rows.fillna({name_column: ""}).drop("object_key")
 
 
 def read_play_csv(spark: SparkSession, path: str) -> DataFrame:
     """Raw plays with their `source_file`: the file's name, unless it has such a column, as joined deliveries do."""
-    return read_csv(spark, path, exact_names=False, name_column="source_file")
+    return read_csv(spark, path, exact_names=False, name_column="source_file", required=PLAYS.columns)
 
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
@@ -79,9 +80,10 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     return with_inferred_types(read_csv(spark, path))
 
 
-def read_raw(spark: SparkSession, path: str) -> DataFrame:
-    """A raw dataset of text columns: Parquet if the path ends in `.parquet`, else CSV."""
-    return spark.read.parquet(path) if path.rstrip("/").endswith(".parquet") else read_csv(spark, path)
+def read_raw(spark: SparkSession, path: str, required: Collection[str] = ()) -> DataFrame:
+    """A raw dataset of text columns: Parquet if the path ends in `.parquet`, else CSV files with the `required` ones."""
+    is_parquet = path.rstrip("/").endswith(".parquet")
+    return spark.read.parquet(path) if is_parquet else read_csv(spark, path, required=required)
 
 
 def write_csv(rows: DataFrame, path: str) -> None:

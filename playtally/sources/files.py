@@ -34,9 +34,6 @@ _BATCH_CHARACTERS = 4_000_000
 # Object stores are slow to answer each request, so a task works on this many files at a time.
 _OPEN_REQUESTS = 8
 
-# A longer first line is no header. Without this bound, a huge file without line feeds would exhaust its task.
-_LONGEST_HEADER_BYTES = 1 << 24
-
 
 class _Root:
     """A root folder as one task sees it. Keys are relative to it, and times are epoch microseconds."""
@@ -73,7 +70,7 @@ class _Root:
                 yield {"object_key": key + "/"}
 
     def open(self, key: str) -> io.BufferedReader:
-        return io.BufferedReader(self.file_system.open_input_stream(self.locate(key), compression=None))
+        return io.BufferedReader(self.file_system.open_input_file(self.locate(key)))
 
     def move(self, file: dict) -> str:
         found = self.entry(file["object_key"])
@@ -123,7 +120,7 @@ def with_first_lines(files: DataFrame, root: str) -> DataFrame:
 
     def peek(folder: _Root, file: dict) -> Iterator[dict]:
         with suppress(FileNotFoundError), folder.open(file["object_key"]) as stream:
-            line = stream.readline(_LONGEST_HEADER_BYTES)
+            line = stream.readline()
             yield {**file, "first_line": line.removesuffix(b"\n").decode(errors="replace")}
 
     return _with_instants(_per_file(_spread(_with_micros(files)), root, peek, f"{_ENTRY_SCHEMA}, first_line string"))
@@ -139,6 +136,24 @@ def read_contents(files: DataFrame, root: str, tasks: int = 1) -> DataFrame:
     return _per_file(_spread(files.select("object_key"), tasks), root, read, "object_key string, content string")
 
 
+def read_pieces(pieces: DataFrame, root: str, piece_bytes: int, tasks: int = 1) -> DataFrame:
+    """Add the `content` of each numbered `piece` of a file: the lines that start within its range of bytes."""
+
+    def read(folder: _Root, piece: dict) -> Iterator[dict]:
+        start = piece["piece"] * piece_bytes
+        with folder.open(piece["object_key"]) as stream:
+            if start:
+                stream.seek(start - 1)
+                stream.readline(piece_bytes + 1)
+            lines = stream.read(start + piece_bytes - stream.tell())
+            if lines and not lines.endswith(b"\n"):
+                lines += stream.readline()
+        yield {**piece, "content": lines.decode(errors="replace")}
+
+    schema = ", ".join(f"{name} {data_type}" for name, data_type in [*pieces.dtypes, ("content", "string")])
+    return _per_file(_spread(pieces, tasks, "piece"), root, read, schema)
+
+
 def move_files(files: DataFrame, root: str) -> dict[str, int]:
     """Move each listed file to its `target_key`, and count the outcomes.
 
@@ -163,8 +178,8 @@ def _with_instants(files: DataFrame) -> DataFrame:
     return files.withColumn("modified_at", F.timestamp_micros("modified_at"))
 
 
-def _spread(files: DataFrame, tasks: int = 1) -> DataFrame:
-    return files.repartition(max(tasks, files.sparkSession.sparkContext.defaultParallelism), "object_key")
+def _spread(files: DataFrame, tasks: int = 1, *also_by: str) -> DataFrame:
+    return files.repartition(max(tasks, files.sparkSession.sparkContext.defaultParallelism), "object_key", *also_by)
 
 
 def _per_file(files: DataFrame, root: str, action: Callable[[_Root, dict], Iterable[dict]], schema: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.functions.paths import INBOX_PREFIX, base_name
-from playtally.operators.csv_lines import assemble_records, content_lines
+from playtally.operators.csv_pieces import SplitFiles, assemble_records
 from playtally.operators.csv_records import CsvFiles, whole_file_bytes
 from playtally.operators.inbox import csv_files
 from playtally.schemas import PLAYS, Dataset
@@ -16,9 +16,6 @@ from playtally.session import scan_partition_bytes
 from playtally.sources.csv import split_files
 from playtally.sources.files import list_files, read_contents, walk_files, with_first_lines
 
-# Spark's file sources skip names that start with `_` or `.`, and cannot open those with a colon.
-_UNSCANNABLE_NAME = r"(^|/)[._][^/]*\z|:"
-
 
 class Inbox(ABC):
     """A set of files that can be listed first and opened selectively afterwards."""
@@ -53,7 +50,7 @@ class FolderInbox(Inbox):
 
     def parse(self, files: DataFrame) -> CsvFiles:
         size = F.col("size_bytes")
-        is_large = (size > whole_file_bytes(self.spark)) & ~F.col("object_key").rlike(_UNSCANNABLE_NAME)
+        is_large = size > whole_file_bytes(self.spark)
         small_bytes, large_files = files.agg(F.sum(F.when(~is_large, size)), F.count_if(is_large)).first()
         small = read_contents(files.where(~is_large), self.root, (small_bytes or 0) // scan_partition_bytes(self.spark))
         return CsvFiles(small, split_files(files.where(is_large), self.root) if large_files else None)
@@ -70,14 +67,14 @@ class TableInbox(Inbox):
         return self._files().drop("content")
 
     def peek(self, files: DataFrame | None = None) -> DataFrame:
-        return _with_first_line(self._files(files))
+        return self._files(files).withColumn("first_line", F.substring_index("content", "\n", 1)).drop("content")
 
     def parse(self, files: DataFrame) -> CsvFiles:
         contents = self._files(files)
-        is_large = F.col("size_bytes") > whole_file_bytes(contents.sparkSession)
+        piece_size = whole_file_bytes(contents.sparkSession)
+        is_large = F.col("size_bytes") > piece_size
         large = contents.where(is_large)
-        split = None if large.isEmpty() else assemble_records(_with_first_line(large), content_lines(large))
-        return CsvFiles(contents.where(~is_large), split)
+        return CsvFiles(contents.where(~is_large), None if large.isEmpty() else _split_contents(large, piece_size))
 
     def _files(self, among: DataFrame | None = None) -> DataFrame:
         files = self.objects.where(F.col("object_key").startswith(self.prefix))
@@ -98,5 +95,8 @@ def scan_deliveries(spark: SparkSession, root: str, dataset: Dataset) -> DataFra
     return inbox.parse(csv_files(inbox.listing())).select(dataset.columns)
 
 
-def _with_first_line(contents: DataFrame) -> DataFrame:
-    return contents.withColumn("first_line", F.substring_index("content", "\n", 1)).drop("content")
+def _split_contents(files: DataFrame, piece_size: int) -> SplitFiles:
+    """Cut each `content` at the first line end after every so many characters, and spread the pieces over the tasks."""
+    key, cut = ["object_key", "piece"], F.regexp_extract_all("content", F.lit(rf"(?s).{{1,{piece_size}}}+[^\n]*+\n?"), 0)
+    pieces = materialize(files.select("object_key", F.posexplode(cut).alias("piece", "content")).repartition(*key))
+    return assemble_records(pieces.select(key), lambda some: pieces.join(some, key))

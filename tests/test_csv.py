@@ -6,9 +6,11 @@ from collections import Counter
 
 import pytest
 
+from playtally.errors import ColumnError
+from playtally.operators.inbox import gate_headers
 from playtally.schemas import PLAYS
-from playtally.sources.csv import read_csv, read_csv_inferred, read_written_csv, write_csv
-from playtally.sources.inbox import scan_deliveries
+from playtally.sources.csv import read_csv, read_csv_inferred, read_play_csv, read_written_csv, write_csv
+from playtally.sources.inbox import FolderInbox, TableInbox, scan_deliveries
 from tests.builders import PLAY_HEADER, bag, csv_text, frame, mapping, put_file, rows_of
 
 PIECES = ["a", "B", " ", ",", '"', '""', "\n", "\r\n", "\n\n", "\\", "\t", "é", "\U0001f3b5", "#", "NA", "'"]
@@ -82,7 +84,9 @@ def test_values_are_bound_by_each_files_own_header(spark, tmp_path):
     )
 
 
-def test_a_damaged_record_does_not_take_its_neighbours_along(spark, tmp_path):
+@pytest.mark.parametrize("split_bytes", ["128m", "97"])
+def test_a_damaged_record_does_not_take_its_neighbours_along(spark, tmp_path, configure, split_bytes):
+    configure("spark.sql.files.maxPartitionBytes", split_bytes)
     records = b'1,12" single,a\n2,\xff\xfe,b\n3,"two\nlines",c\n4,"cut off\n5,t,d\n'
     put_file(tmp_path, "raw/streams/a.csv", PLAY_HEADER.encode() + b"\n" + records)
     tracks = mapping(scan_deliveries(spark, str(tmp_path), PLAYS), "user_id", "track_id")
@@ -90,6 +94,56 @@ def test_a_damaged_record_does_not_take_its_neighbours_along(spark, tmp_path):
     assert (tracks["1"], tracks["3"], tracks["5"]) == ('12" single', "two\nlines", "t")
 
 
+def both_inboxes(spark, folder, files: dict[str, str]):
+    for name, content in files.items():
+        put_file(folder, f"raw/streams/{name}", content)
+    objects = [(f"raw/streams/{name}", content) for name, content in files.items()]
+    table = frame(spark, "object_key string, content string, modified_at timestamp", objects)
+    return FolderInbox(spark, str(folder)), TableInbox(table)
+
+
+def test_broken_quoting_gives_the_same_records_at_every_file_size(spark, tmp_path, configure):
+    chance = random.Random(1)
+    bits = ["a", "é", ",", ",", '"', '"', '""', ',"', '",', '"\n', '\n"', "\n", "\n", "\r\n", "\r", '"two\nlines"']
+    files = {f"{n}.csv": chance.choice(["", "﻿"]) + "".join(chance.choices(bits, k=90)) for n in range(120)}
+
+    def parsed(inbox):
+        read = inbox.parse(inbox.listing())
+        headers = read.headers().selectExpr("object_key", "to_json(names) AS names")
+        return rows_of(headers), rows_of(read.data().selectExpr("object_key", "to_json(fields) AS fields"))
+
+    inboxes = both_inboxes(spark, tmp_path, files)
+    whole = parsed(inboxes[0])
+    for split_bytes in ("48", "400"):
+        configure("spark.sql.files.maxPartitionBytes", split_bytes)
+        assert [parsed(inbox) for inbox in inboxes] == [whole, whole]
+
+
+def test_stray_quotes_cost_a_large_file_no_record_whatever_its_name(spark, tmp_path):
+    records = [f"{number},{'t' * 22},2024-07-01 10:00:00" for number in range(200_000)]
+    records[10], records[-10] = '10,mix 12",2024-07-01 10:00:00', '199990,mix 7",2024-07-01 10:00:00'
+    put_file(tmp_path, "raw/streams/_plays-2024-07-01T10:00.csv", "\n".join([PLAY_HEADER, *records]))
+    inbox = FolderInbox(spark, str(tmp_path))
+    read = inbox.parse(inbox.listing())
+    assert read.small.isEmpty() and read.large.pieces.count() == 2 and read.large.rejoined.isEmpty()
+    assert tuple(read.select(["user_id"]).selectExpr("count(*)", "count(DISTINCT user_id)").first()) == (200_000, 200_000)
+
+
+def test_folders_and_tables_agree_on_a_very_long_header(spark, tmp_path):
+    for inbox in both_inboxes(spark, tmp_path, {"a.csv": f"{'x' * (17 << 20)},{PLAY_HEADER}\n"}):
+        assert tuple(gate_headers(inbox.peek()).selectExpr("missing", "length(extras)").first()) == ("", 17 << 20)
+
+
+def test_mixed_headers_lose_no_column_and_a_required_one_must_be_in_all(spark, tmp_path):
+    put_file(tmp_path, "joined.csv", f"{PLAY_HEADER},source_file\n1,t,noon,a.csv\n1,t,noon,b.csv\n")
+    put_file(tmp_path, "plain.csv", f"device,{PLAY_HEADER}\ntv,1,t,noon\n")
+    plays = read_play_csv(spark, str(tmp_path))
+    assert rows_of(plays, "source_file", "device") == bag(("a.csv", None), ("b.csv", None), ("plain.csv", "tv"))
+    put_file(tmp_path, "partial.csv", "user_id,track_id\n1,t\n")
+    with pytest.raises(ColumnError, match="listen_time"):
+        read_play_csv(spark, str(tmp_path))
+
+
 def test_inferred_types_treat_na_tokens_as_null(spark, tmp_path):
     lines = ["whole,gap,huge,flag,a.date", "1,NA,1,true,2024-07-01", " -2 ,3,9223372036854775808,FALSE,n/a"]
     path = put_file(tmp_path, "a.csv", "\n".join(lines) + "\n")
