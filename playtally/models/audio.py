@@ -1,5 +1,7 @@
 """Models of how songs sound: clusters, genre and expected popularity."""
 
+import logging
+
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.clustering import KMeans
@@ -10,6 +12,8 @@ from pyspark.sql import functions as F
 from playtally.models.linear_algebra import gram_matrix
 from playtally.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 AUDIO_FEATURES = (
     "danceability",
     "energy",
@@ -36,12 +40,14 @@ def audio_vectors(songs: DataFrame, *keep: str) -> DataFrame:
     return complete.select("track_id", *keep, F.array(*scaled).alias("audio"))
 
 
-def cluster_songs(songs: DataFrame, clusters: int = 8, seed: int = 0) -> DataFrame:
+def cluster_songs(songs: DataFrame, clusters: int = 8, seed: int = 0, max_iterations: int = 40) -> DataFrame:
     """Each song's k-means `cluster_id` and its `distance` from the mean of that cluster."""
     vectors = audio_vectors(songs).withColumn("features", array_to_vector(F.col("audio")))
     if vectors.isEmpty():
         return vectors.select("track_id", F.lit(0).alias("cluster_id"), F.lit(0.0).alias("distance"))
-    model = KMeans(k=clusters, seed=seed, maxIter=40, tol=0.01, predictionCol="cluster_id").fit(vectors)
+    model = KMeans(k=clusters, seed=seed, maxIter=max_iterations, tol=0.01, predictionCol="cluster_id").fit(vectors)
+    if model.summary.numIter >= max_iterations:
+        log.warning("K-means used all its %d iterations, so its clusters may not have settled", max_iterations)
     assigned = _with_distances(model.transform(vectors).drop("features"))
 
     # With few distinct sounds k-means can leave a cluster empty; the worst-fitting sound then gets it.

@@ -1,6 +1,8 @@
 """Scenes of tracks that are played together, found by the Louvain method (Blondel et al., 2008)."""
 
+import logging
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,8 +11,7 @@ from playtally.operators.joins import lookup
 from playtally.operators.sequences import transition_counts
 from playtally.scratch import materialize
 
-MOVES_PER_LEVEL = 4
-MAX_LEVELS = 10
+log = logging.getLogger(__name__)
 
 # If all nodes moved at once, neighbours would swap communities for ever. One in this many sits out.
 RESTING_ONE_IN = 3
@@ -41,8 +42,8 @@ class _Graph:
 def track_communities(plays: DataFrame, min_gain: float = 0.1) -> DataFrame:
     """Each connected track's `strength`, its community's smallest track id, and the community's size.
 
-    Two tracks are joined by their transitions in either direction. Communities are merged level by level
-    until a level raises modularity by less than the share `min_gain`.
+    Two tracks are joined by their transitions in either direction. Nodes change community in sweeps, and communities
+    are merged level by level. Either ends once a sweep or level raises modularity by less than the share `min_gain`.
     """
     pairs = materialize(transition_counts(plays))
     links = pairs.union(pairs.select("next_track_id", "track_id", "transitions"))
@@ -63,12 +64,8 @@ def track_communities(plays: DataFrame, min_gain: float = 0.1) -> DataFrame:
 def _levels(edges: DataFrame, min_gain: float) -> list[DataFrame]:
     """The `community` of each `node`, per level. One level's communities are the next level's nodes."""
     graph, levels = _Graph.of(edges), []
-    while graph.total and len(levels) < MAX_LEVELS:
-        labels = graph.nodes.selectExpr("node", "strength", "node AS community", "strength AS community_strength")
-        between = graph.edges.where("node != neighbor")
-        between = materialize(lookup(between, graph.nodes.drop("inside"), "node", "inner"))
-        for move in range(MOVES_PER_LEVEL):
-            labels = _move(between, labels, graph.total, seed=len(levels) * MOVES_PER_LEVEL + move)
+    while graph.total:
+        labels = _settled_labels(graph, min_gain, len(levels))
         merged = _Graph.of(_relabel(graph.edges, labels, "node", "neighbor"))
         gain = merged.modularity - graph.modularity
         if gain > 0:
@@ -79,26 +76,43 @@ def _levels(edges: DataFrame, min_gain: float) -> list[DataFrame]:
     return levels
 
 
-def _move(edges: DataFrame, labels: DataFrame, total: int, seed: int) -> DataFrame:
-    """Let most nodes join the neighbouring community, or stay in their own, where modularity gains most."""
-    moving = edges.where(F.xxhash64("node", F.lit(str(seed))) % RESTING_ONE_IN != 0)
-    neighbors = labels.selectExpr("node AS neighbor", "community", "community_strength")
-    staying = labels.withColumns({"weight": F.lit(0), "community_strength": F.expr("community_strength - strength")})
+def _settled_labels(graph: _Graph, min_gain: float, level: int) -> DataFrame:
+    """Sweep from single nodes until modularity stops rising by `min_gain`, and return the best labels."""
+    between = materialize(lookup(graph.edges.where("node != neighbor"), graph.nodes.drop("inside"), "node", "inner"))
+    labels = graph.nodes.selectExpr("node", "strength", "node AS community")
+    modularity, (when_apart, proposal) = graph.modularity, _sweep(between, labels, graph.total, f"{level}:0")
+    for sweep in count(1):
+        cohesion, following = _sweep(between, proposal, graph.total, f"{level}:{sweep}")
+        gain = graph.modularity + cohesion - when_apart - modularity
+        log.info("Level %d, sweep %d: modularity %.4f, gain %.4f", level, sweep, modularity + gain, gain)
+        if gain <= min_gain * abs(modularity + gain):
+            return proposal if gain > 0 else labels
+        labels, proposal, modularity = proposal, following, modularity + gain
+
+
+def _sweep(edges: DataFrame, labels: DataFrame, total: int, seed: str) -> tuple[float, DataFrame]:
+    """The modularity of `labels` up to a constant, and labels with most nodes in the community where it gains most."""
+    strengths = labels.groupBy("community").agg(F.sum("strength").alias("community_strength"))
+    labels = materialize(lookup(labels.select("node", "strength", "community"), strengths, "community", "inner"))
+    neighbors = labels.selectExpr("node AS neighbor", "community", "community_strength", "false AS is_own")
+    staying = labels.selectExpr(
+        "node", "strength", "community", "community_strength - strength AS community_strength", "0 AS weight", "true AS is_own"
+    )
     # For a node's own community the smaller strength is the one without the node itself.
     options = (
-        lookup(moving, neighbors, "neighbor", "inner")
+        lookup(edges, neighbors, "neighbor", "inner")
         .drop("neighbor")
         .unionByName(staying)
         .groupBy("node", "strength", "community")
-        .agg(F.sum("weight").alias("weight"), F.min("community_strength").alias("others"))
+        .agg(F.sum("weight").alias("weight"), F.min("community_strength").alias("others"), F.max("is_own").alias("is_own"))
     )
     gain = F.col("weight") - F.col("strength") * (F.col("others") / total)
     # A trace of the community's number settles ties the same way in every run.
     trace = F.col("community") / 2.0**64 * 1e-6
-    best = F.max_by("community", gain - trace).alias("community")
-    chosen = materialize(options.groupBy("node", "strength").agg(best))
-    strengths = chosen.groupBy("community").agg(F.sum("strength").alias("community_strength"))
-    return materialize(lookup(chosen, strengths, "community", "inner"))
+    is_open = F.col("is_own") | (F.xxhash64("node", F.lit(seed)) % RESTING_ONE_IN != 0)
+    best = F.max_by("community", F.when(is_open, gain - trace)).alias("community")
+    chosen = materialize(options.groupBy("node", "strength").agg(best, F.sum(F.when(F.col("is_own"), gain)).alias("held")))
+    return chosen.agg(F.sum("held")).first()[0] / total, chosen
 
 
 def _relabel(rows: DataFrame, labels: DataFrame, *columns: str) -> DataFrame:

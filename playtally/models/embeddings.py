@@ -1,5 +1,8 @@
 """A vector per track, such that tracks played in the same company point the same way."""
 
+import logging
+from itertools import count
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -10,18 +13,21 @@ from playtally.operators.joins import lookup
 from playtally.operators.sequences import SESSION_GAP_SECONDS, with_following_plays
 from playtally.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 STEPS_PER_CYCLE = 3
 
 
 def track_embeddings(
-    plays: DataFrame, size: int = 32, context: int = 3, cycles: int = 2, edges_per_task: int = 100_000
+    plays: DataFrame, size: int = 32, context: int = 3, tolerance: float = 0.05, edges_per_task: int = 100_000
 ) -> DataFrame:
     """Every played track's `embedding`, of unit length so that a dot product is a cosine similarity.
 
     The vectors span the leading eigenvectors of the normalised matrix of how closely tracks follow each
     other, within `context` plays of a session. They are found by subspace iteration, as joins and sums,
-    so unlike with word2vec no machine holds the vocabulary. `context_weight` is the evidence behind a
-    vector; a track that was only ever played alone has none, and a vector of zeros.
+    so unlike with word2vec no machine holds the vocabulary. The iteration ends once a cycle changes the estimated
+    eigenvalues by less than the share `tolerance`. `context_weight` is the evidence behind a vector; a track that
+    was only ever played alone has none, and a vector of zeros.
     """
     node = F.xxhash64("track_id")
     pairs = materialize(_closeness(plays.withColumn("track_id", node), context))
@@ -34,11 +40,16 @@ def track_embeddings(
     )
 
     random_signs = F.expr(f"transform(sequence(1, {size:d}), axis -> float(signum(xxhash64(node, axis))))")
-    vectors = nodes.withColumn("vector", random_signs)
-    for _ in range(cycles):
+    vectors, axis_weight, eigenvalues = nodes.withColumn("vector", random_signs), max(nodes.count(), 1), 0.0
+    for cycle in count(1):
         for _ in range(STEPS_PER_CYCLE):
             vectors = _step(neighbors, nodes, vectors, size)
-        vectors = _orthonormal(materialize(vectors), size)
+        vectors, spread = _orthonormal(materialize(vectors), size)
+        earlier, eigenvalues, axis_weight = eigenvalues, (spread / axis_weight) ** (0.5 / STEPS_PER_CYCLE), 1
+        change = np.linalg.norm(eigenvalues - earlier) / (np.linalg.norm(eigenvalues) or 1)
+        log.info("Cycle %d changed the eigenvalues by %.4f", cycle, change)
+        if change <= tolerance:
+            break
 
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
     unit = F.when(F.col("length") > 0, F.transform("vector", lambda x: x / F.col("length")))
@@ -102,9 +113,9 @@ def _step(neighbors: DataFrame, nodes: DataFrame, vectors: DataFrame, size: int)
     )
 
 
-def _orthonormal(vectors: DataFrame, size: int) -> DataFrame:
-    """The same span with uncorrelated axes of equal weight. Axes that the data cannot fill become zero."""
+def _orthonormal(vectors: DataFrame, size: int) -> tuple[DataFrame, np.ndarray]:
+    """The same span with uncorrelated axes of weight 1, and their weights before. Axes without data become zero."""
     spread, axes = np.linalg.eigh(gram_matrix(vectors, F.col("vector").cast("array<double>"), size))
     filled = spread > 1e-12 * spread.max()
     whitening = axes * filled / np.sqrt(np.where(filled, spread, 1))
-    return vectors.withColumn("vector", times_matrix("vector", whitening))
+    return vectors.withColumn("vector", times_matrix("vector", whitening)), spread * filled

@@ -106,3 +106,11 @@ def test_constant_and_dependent_features_do_not_upset_the_fit(spark):
     rows = [song(f"t{n}", popularity=10 * n if n < 4 else None, tempo=n, energy=n / 10, valence=0.1) for n in range(5)]
     fitted = mapping(audio.expected_popularity(songs_frame(spark, *rows)), "track_id", "expected_popularity")
     assert fitted == pytest.approx({f"t{n}": 10 * n for n in range(5)}, abs=1e-8)
+
+
+def test_clusters_that_had_no_time_to_settle_are_reported(spark, caplog):
+    songs = songs_frame(spark, *[song(f"t{number}", tempo=number**2, energy=number % 7) for number in range(60)])
+    audio.cluster_songs(songs, clusters=3)
+    assert "settled" not in caplog.text
+    audio.cluster_songs(songs, clusters=3, max_iterations=1)
+    assert "settled" in caplog.text

@@ -68,7 +68,8 @@ def test_a_long_shuffled_chain_is_one_component(spark):
     assert rows_of(roots) == bag(*[(node, 0) for node in range(1, 300)], (501, 500))
 
 
-def test_communities_are_about_as_modular_as_genres(spark, history, edges):
+def test_communities_are_about_as_modular_as_genres(spark, history, edges, caplog):
+    caplog.set_level("INFO", communities.__name__)
     result = table(queries.track_communities(spark, FOLDER)).set_index("track_id")
     ends = edges.melt("transitions", ["track_id", "next_track_id"])
     strength = ends.groupby("value").transitions.sum()
@@ -82,6 +83,12 @@ def test_communities_are_about_as_modular_as_genres(spark, history, edges):
 
     assert modularity(result.community_id) >= 0.9 * modularity(history.groupby("track_id").track_genre.first())
 
+    sweeps = [record.args for record in caplog.records if record.name == communities.__name__]
+    assert max(reached for _, _, reached, _ in sweeps) == pytest.approx(modularity(result.community_id))
+    for level in {level for level, *_ in sweeps}:
+        *earlier, last = [gain > 0.1 * abs(reached) for at_level, _, reached, gain in sweeps if at_level == level]
+        assert all(earlier) and not last
+
 
 def test_two_scenes_with_one_bridge_are_told_apart(spark, without_broadcast):
     plays = sittings(spark, *["abca"] * 3, *["xyzx"] * 3, "cx", "ss")
@@ -109,6 +116,13 @@ def test_embeddings_separate_scenes_and_leave_a_loner_at_zero(spark, edges_per_t
     assert not vectors["s"].any()
 
 
+def test_embeddings_iterate_until_their_eigenvalues_settle(spark, caplog):
+    caplog.set_level("INFO", embeddings.__name__)
+    embeddings.track_embeddings(sittings(spark, "abcdefghijkl", "axbycz"), size=2, tolerance=0.003)
+    *earlier, last = [record.args[1] for record in caplog.records if record.name == embeddings.__name__]
+    assert len(earlier) >= 2 and min(earlier) > 0.003 >= last
+
+
 def test_recommendations_beat_the_overall_chart_on_the_held_out_week(spark, history):
     result = table(queries.recommend_tracks(spark, FOLDER)).sort_values(["user_id", "rec_rank"])
     training = history[history.day < queries.LAST_WEEK_START]
