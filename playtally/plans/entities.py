@@ -6,6 +6,7 @@ from playtally.operators.entities import dimension_entities, play_entities
 from playtally.operators.ranking import first_per_key
 from playtally.schemas import PLAYS, SONGS, USERS
 from playtally.scratch import materialize
+from playtally.session import shuffle_partitions
 from playtally.sources.keyed_table import KeyedTable
 
 _COLUMN_TYPES = {
@@ -22,8 +23,8 @@ SCHEMA = ", ".join(f"{name} {data_type}" for name, data_type in _COLUMN_TYPES.it
 
 
 def entity_table(spark: SparkSession, path: str) -> KeyedTable:
-    """The table at `path`, keyed by `uuid` and with every cleaned column of the three datasets."""
-    return KeyedTable(spark, path, SCHEMA, ["uuid"])
+    """The table at `path`, with every cleaned column of the three datasets. A new one gets a bucket per shuffle task."""
+    return KeyedTable(spark, path, SCHEMA, ["uuid"], buckets=shuffle_partitions(spark))
 
 
 def load_dimensions(table: KeyedTable, songs: DataFrame, users: DataFrame) -> None:

@@ -117,11 +117,7 @@ def load_dimension_entities(spark: SparkSession, folder: str) -> DataFrame:
     """Load songs and users into the entity table, then upsert their later deliveries."""
     tables, table = open_tables(spark, folder), entities.entity_table(spark, new_folder(spark, "entities"))
     entities.load_dimensions(table, tables.songs(), tables.users())
-    entities.load_dimensions(
-        table,
-        cleaning.clean_songs(tables["song_updates"], per=["loaded_at"]),
-        cleaning.clean_users(tables["user_updates"], tables.run_date, per=["loaded_at"]),
-    )
+    entities.load_dimensions(table, *_later_deliveries(tables))
     song_columns = ["track_name", "track_genre", "popularity"]
     user_columns = ["user_name", "user_age", "user_country", "created_at"]
     return table.read().select("uuid", "record_type", *song_columns, *user_columns, "loaded_at")
@@ -136,9 +132,11 @@ def load_stream_entities(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_all_entities(spark: SparkSession, folder: str) -> DataFrame:
-    """Load songs, users and new plays side by side into one entity table."""
+    """Load songs, users and plays side by side into one entity table, then upsert the later deliveries of each."""
     tables, table = open_tables(spark, folder), entities.entity_table(spark, new_folder(spark, "entities"))
+    entities.load_plays(table, tables["play_history"])
     entities.load_dimensions(table, tables.songs(), tables.users())
+    entities.load_dimensions(table, *_later_deliveries(tables))
     entities.load_plays(table, tables.new_plays())
     return table.read().select("uuid", "record_type", "user_id", "track_id", "track_name", "user_name", "listen_time")
 
@@ -196,3 +194,10 @@ def song_change_history(spark: SparkSession, folder: str) -> DataFrame:
 def _published_history(tables: Tables, lake: Lake) -> ServingTable:
     replace_songs(tables.songs(), lake.processed(SONGS))
     return publish.run_kpi_job(tables.spark, tables.path("play_history"), lake.processed(SONGS), lake.serving())
+
+
+def _later_deliveries(tables: Tables) -> tuple[DataFrame, DataFrame]:
+    return (
+        cleaning.clean_songs(tables["song_updates"], per=["loaded_at"]),
+        cleaning.clean_users(tables["user_updates"], tables.run_date, per=["loaded_at"]),
+    )

@@ -4,14 +4,19 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from playtally import storage
 from playtally.operators.ranking import first_per_key
+from playtally.sources.buckets import read_bucketed, save_bucketed
 from playtally.sources.parquet import empty_table
 
 SNAPSHOT_EVERY = 100
 
+# Up to this many wanted keys are named in the scan, which then opens only their buckets. More would leave few out.
+NAMED_KEYS = 1_000
+
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -20,6 +25,8 @@ class KeyedTable:
     The first version, and every hundredth, holds the whole table. The others hold only changed keys.
     Versions before the latest whole one are never read again and may be expired. Files are sorted by
     the column `order`, if one is named, so that a condition on it skips most of each file.
+
+    A table with `buckets` is laid out by key instead, and is never shuffled. The count is fixed by its first upsert.
     """
 
     spark: SparkSession
@@ -27,6 +34,7 @@ class KeyedTable:
     schema: str
     key: Sequence[str]
     order: str | None = None
+    buckets: int | None = None
 
     def next_version(self) -> int:
         """The number of upserts that have completed."""
@@ -50,7 +58,11 @@ class KeyedTable:
         holds for a key, it must also hold for every row written for that key later.
         """
         versions = self._current_versions()
-        rows = self._rows(versions).where(within).join(keys, keys.columns, "left_semi")
+        rows = self._rows(versions).where(within)
+        if versions and self._bucket_count() and len(self.key) == 1 and len(few := keys.take(NAMED_KEYS + 1)) <= NAMED_KEYS:
+            rows = rows.where(F.col(self.key[0]).isin([key for (key,) in few]))
+        else:
+            rows = rows.join(keys, keys.columns, "left_semi")
         if len(versions) > 1:
             rows = self._newest(rows).where("deleted IS NOT TRUE")
         return rows.select(*self._columns().names)
@@ -70,8 +82,19 @@ class KeyedTable:
             content = self._apply(self.read(), content)
         if self.order:
             content = content.sortWithinPartitions(self.order)
-        writer = content.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.mode("overwrite").parquet(self._folder(version))
+        if version == 0:
+            storage.write_note(self.spark, storage.join(self.path, "_buckets"), str(self.buckets or ""))
+        if buckets := self._bucket_count():
+            content = content.withColumn("version", F.lit(version)).repartition(buckets, *self.key)
+        writer = content.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        if buckets:
+            save_bucketed(self.spark, writer, storage.qualified(self.spark, self._folder(version)), self.key, buckets)
+        else:
+            writer.parquet(self._folder(version))
+
+    def _bucket_count(self) -> int:
+        """The number of buckets in which the table was created; 0 if it has none."""
+        return int(storage.read_note(self.spark, storage.join(self.path, "_buckets")) or 0)
 
     def _current_versions(self) -> range:
         """The latest whole version and all after it."""
@@ -82,6 +105,9 @@ class KeyedTable:
         schema = f"{self.schema}, deleted boolean, version int"
         if not versions:
             return empty_table(self.spark, schema)
+        if buckets := self._bucket_count():
+            root, numbers = storage.qualified(self.spark, self.path), ",".join(map(str, versions))
+            return read_bucketed(self.spark, storage.join(root, f"version={{{numbers}}}"), schema, self.key, buckets)
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*map(self._folder, versions))
 
     def _newest(self, rows: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from playtally import storage
 from playtally.operators.cleaning import clean_plays
 from playtally.scratch import materialize
+from playtally.session import shuffle_partitions
 from playtally.sources.keyed_table import KeyedTable
 from playtally.sources.play_store import PlayStore
 from playtally.streaming.micro_batches import upsert_each_batch
@@ -15,8 +16,8 @@ SCHEMA = "uuid string, user_id int, track_id string, first_listen timestamp, las
 
 
 def user_track_table(spark: SparkSession, path: str) -> KeyedTable:
-    """The table that `start_user_tracks` maintains."""
-    return KeyedTable(spark, path, SCHEMA, ["uuid"])
+    """The table that `start_user_tracks` maintains. A new one gets a bucket per shuffle task."""
+    return KeyedTable(spark, path, SCHEMA, ["uuid"], buckets=shuffle_partitions(spark))
 
 
 def start_user_tracks(raw: DataFrame, path: str, every: str | None = None) -> StreamingQuery:
