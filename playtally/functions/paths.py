@@ -1,4 +1,4 @@
-"""Taking object keys and URIs apart, and building archive keys."""
+"""Taking object keys and URIs apart, and building URIs and archive keys."""
 
 import datetime as dt
 
@@ -36,6 +36,11 @@ def uri_key(uri: Column | str) -> Column:
     return F.regexp_extract(uri, URI_PATTERN, 2)
 
 
+def object_uri(bucket: Column | str, key: Column | str, scheme: str = "s3") -> Column:
+    """The URI that `uri_bucket` and `uri_key` take apart."""
+    return F.concat(F.lit(f"{scheme}://"), bucket, F.lit("/"), key)
+
+
 def archive_key(key: Column | str, run_date: dt.date | None = None) -> Column:
     """Where a file processed on the run date is archived. Its subfolder is dropped."""
     return F.concat(F.lit(f"{ARCHIVE_PREFIX}{(run_date or today()).isoformat()}/"), base_name(key))

@@ -1,6 +1,7 @@
 """Each column function beside its input, over a folder of tables, to see how real values are read."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from playtally.functions import dates, keys, numbers, paths
 from playtally.functions.parsing import parse
@@ -65,10 +66,16 @@ def served_averages(spark: SparkSession, folder: str) -> DataFrame:
     return listening_metrics(open_tables(spark, folder).enriched_plays()).select(*GENRE_DAY, average, *forms)
 
 
-def key_parts(spark: SparkSession, folder: str) -> DataFrame:
-    """The folder and base name of every archive key."""
-    parts = paths.folder_of("object_key").alias("folder"), paths.base_name("object_key").alias("file_name")
-    return open_tables(spark, folder)["archive_files"].select("object_key", *parts)
+def key_parts(spark: SparkSession, folder: str, bucket: str = "example-bucket") -> DataFrame:
+    """The URI of every archive key in a bucket, taken apart into bucket, key, folder and base name, and rejoined."""
+    located = open_tables(spark, folder)["archive_files"].withColumn("uri", paths.object_uri(F.lit(bucket), "object_key"))
+    parts = located.select(paths.uri_bucket("uri").alias("bucket"), paths.uri_key("uri").alias("object_key"))
+    return parts.select(
+        "*",
+        paths.folder_of("object_key").alias("folder"),
+        paths.base_name("object_key").alias("file_name"),
+        paths.object_uri("bucket", "object_key").alias("uri"),
+    )
 
 
 def archive_targets(spark: SparkSession, folder: str) -> DataFrame:

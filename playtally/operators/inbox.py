@@ -47,12 +47,23 @@ def gate_headers(files: DataFrame, expected: Sequence[str] = tuple(PLAYS.columns
     )
 
 
+def column_presence(files: DataFrame, headers: DataFrame, required: Sequence[str]) -> DataFrame:
+    """Whether each required `column_name` is `present` among the `names` that reading each file as CSV gave."""
+    named = files.join(headers, "object_key", "left").withColumn("column_name", F.explode(F.lit(list(required))))
+    return named.selectExpr("object_key", "column_name", "array_contains(names, column_name) IS TRUE AS present")
+
+
 def archived_names(archive: DataFrame) -> DataFrame:
     """The `file_name` of every archived play file, whatever its date."""
     play_files = archive.where(F.col("object_key").startswith(ARCHIVE_PREFIX))
     return play_files.select(base_name("object_key").alias("file_name"))
 
 
+def unprocessed(files: DataFrame, processed_names: DataFrame) -> DataFrame:
+    """The listed files, with their `file_name`, whose name was not processed before. No file is opened."""
+    return files.withColumn("file_name", base_name("object_key")).join(processed_names, "file_name", "left_anti")
+
+
 def screen(files: DataFrame, processed_names: DataFrame) -> DataFrame:
     """Gate the headers, and add `file_name` and whether that name is `known` as processed."""
     gated = gate_headers(files).withColumn("file_name", base_name("object_key"))

@@ -33,10 +33,9 @@ def header_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 def required_column_presence(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each required column is present in each waiting play file. Extra columns do not matter."""
-    differences = inbox.header_difference(open_tables(spark, folder).inbox().peek(), PLAYS.columns)
-    required = differences.withColumn("column_name", F.explode(F.lit(PLAYS.columns)))
-    present = ~F.array_contains("missing", F.col("column_name"))
-    return required.select("object_key", "column_name", present.alias("present"))
+    waiting = open_tables(spark, folder).inbox()
+    files = waiting.listing()
+    return inbox.column_presence(files, waiting.parse(files).headers(), PLAYS.columns)
 
 
 def triage_inbox_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,8 +48,8 @@ def triage_inbox_files(spark: SparkSession, folder: str) -> DataFrame:
 def unprocessed_files(spark: SparkSession, folder: str) -> DataFrame:
     """The waiting play files whose name is nowhere in the archive."""
     tables = open_tables(spark, folder)
-    screened = inbox.screen(tables.inbox().peek(), inbox.archived_names(tables["archive_files"]))
-    return screened.where(~F.col("known")).select("object_key", "file_name", "modified_at")
+    waiting = inbox.unprocessed(tables.inbox().listing(), inbox.archived_names(tables["archive_files"]))
+    return waiting.select("object_key", "file_name", "modified_at")
 
 
 def latest_file(spark: SparkSession, folder: str) -> DataFrame:

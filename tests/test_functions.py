@@ -93,5 +93,7 @@ def test_key_and_uri_parts(spark):
     assert evaluate(spark, paths.uri_bucket, uris) == dict(zip(uris, ["music", "", "", ""]))
     assert evaluate(spark, paths.uri_key, uris) == dict(zip(uris, ["raw/a b.csv", "data/a.csv", "a.csv", "archive/"]))
     assert evaluate(spark, paths.base_name, uris) == dict(zip(uris, ["a b.csv", "a.csv", "a.csv", ""]))
+    rejoined = evaluate(spark, lambda uri: paths.object_uri(paths.uri_bucket(uri), paths.uri_key(uri), "s3a"), uris[:1])
+    assert rejoined == {uris[0]: uris[0]}
     archived = evaluate(spark, lambda key: paths.archive_key(key, RUN_DATE), ["raw/streams/sub/a.csv"])
     assert list(archived.values()) == ["archive/streams/2024-07-15/a.csv"]
