@@ -11,7 +11,9 @@ from playtally.operators.inbox import gate_headers
 from playtally.schemas import PLAYS
 from playtally.sources.csv import read_csv, read_csv_inferred, read_play_csv, read_written_csv, write_csv
 from playtally.sources.inbox import FolderInbox, TableInbox, scan_deliveries
+from playtally.sources.tables import Tables
 from tests.builders import PLAY_HEADER, bag, csv_text, frame, mapping, put_file, rows_of
+from tests.cross_check import data_folder
 
 PIECES = ["a", "B", " ", ",", '"', '""', "\n", "\r\n", "\n\n", "\\", "\t", "é", "\U0001f3b5", "#", "NA", "'"]
 
@@ -150,3 +152,9 @@ def test_inferred_types_treat_na_tokens_as_null(spark, tmp_path):
     typed = read_csv_inferred(spark, str(path))
     assert [data_type for _, data_type in typed.dtypes] == ["bigint", "double", "double", "boolean", "string"]
     assert sorted(typed.collect()) == [(-2, 3.0, 2.0**63, False, None), (1, None, 1.0, True, "2024-07-01")]
+
+
+def test_inferred_types_restore_the_exported_values(spark, tmp_path):
+    songs, columns = Tables(spark, data_folder("sf0.001")).songs(), ("explicit", "tempo", "popularity")
+    write_csv(songs, str(tmp_path))
+    assert rows_of(read_csv_inferred(spark, str(tmp_path)), *columns) == rows_of(songs, *columns)
