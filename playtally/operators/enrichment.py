@@ -26,9 +26,17 @@ def fill_unknowns(rows: DataFrame) -> DataFrame:
     return rows.fillna({"track_genre": UNKNOWN_GENRE, "track_name": UNKNOWN_TITLE})
 
 
-def with_song(rows: DataFrame, songs: DataFrame, *attributes: str, skewed_like: DataFrame | None = None) -> DataFrame:
-    """Add each row's genre, title and further song `attributes`. `songs` has one row per track."""
-    return fill_unknowns(lookup(rows, songs.select(*SONG_LABELS, *attributes), "track_id", skewed_like=skewed_like))
+def with_song(rows: DataFrame, songs: DataFrame, *attributes: str, **skew) -> DataFrame:
+    """Add each row's genre, title and further song `attributes`. `songs` has one row per track.
+
+    The options tell `lookup` where to find the hot tracks.
+    """
+    return fill_unknowns(lookup(rows, songs.select(*SONG_LABELS, *attributes), "track_id", **skew))
+
+
+def count_tracks(plays: DataFrame, period: Column | str = "day") -> DataFrame:
+    """The number of `plays` per period and track."""
+    return plays.groupBy(period, "track_id").agg(F.count("*").alias("plays"))
 
 
 def track_counts(plays: DataFrame, songs: DataFrame, period: Column | str, *attributes: str) -> DataFrame:
@@ -41,7 +49,7 @@ def track_counts(plays: DataFrame, songs: DataFrame, period: Column | str, *attr
     if fits_broadcast(labels):
         counts, labels = plays.select(period, "track_id", F.lit(1).cast("bigint").alias("plays")), F.broadcast(labels)
     else:
-        counts = plays.groupBy(period, "track_id").agg(F.count("*").alias("plays"))
+        counts = count_tracks(plays, period)
     return fill_unknowns(counts.join(labels, "track_id", "left"))
 
 
@@ -50,9 +58,9 @@ def assign_play_duration(plays: DataFrame, duration_ms: int = PLAY_DURATION_MS)
     return plays.withColumn("duration_ms", F.lit(duration_ms).cast("bigint"))
 
 
-def enrich_plays(plays: DataFrame, songs: DataFrame) -> DataFrame:
+def enrich_plays(plays: DataFrame, songs: DataFrame, **skew) -> DataFrame:
     """Dated plays with genre, title and the fixed duration. No play is lost or multiplied."""
-    return assign_play_duration(with_song(plays, songs).select(*plays.columns, "track_genre", "track_name"))
+    return assign_play_duration(with_song(plays, songs, **skew).select(*plays.columns, "track_genre", "track_name"))
 
 
 def enrich_with_catalog_durations(plays: DataFrame, songs: DataFrame) -> DataFrame:

@@ -22,12 +22,14 @@ def lookup(
     how: str = "left",
     *,
     skewed_like: DataFrame | None = None,
+    weight: str | None = None,
 ) -> DataFrame:
     """Join facts, whose keys may be skewed, to a dimension with few rows per key.
 
     A dimension within the session's broadcast threshold is broadcast. Beyond it, the facts of each hot
     key are spread over several salts, and only those keys' dimension rows are copied to match. Hot keys
     are found in a sample of the facts or, where these are costly to compute, of the table `skewed_like`.
+    If that table already counts the facts, `weight` names the count, and it is summed instead of sampled.
     `how` is `left`, `inner`, `left_semi` or `left_anti`.
     """
     key = [key] if isinstance(key, str) else list(key)
@@ -36,7 +38,7 @@ def lookup(
     # Where each task can hash its part of the dimension, the facts need no sort.
     hashable = fits_broadcast(dimension, pieces=shuffle_partitions(facts.sparkSession))
     key_hash = F.xxhash64(*[F.col(name).try_cast(facts.schema[name].dataType) for name in key])
-    hot_keys = _hot_keys(facts if skewed_like is None else skewed_like, key_hash)
+    hot_keys = _hot_keys(facts if skewed_like is None else skewed_like, key_hash, weight)
     if hot_keys is not None:
         facts, dimension = _salted(facts, dimension, key_hash, hot_keys)
         key.append("_salt")
@@ -64,7 +66,7 @@ def _salted(facts: DataFrame, dimension: DataFrame, key_hash: Column, hot_keys:
     return with_salt(facts, one_salt), with_salt(dimension, every_salt)
 
 
-def _hot_keys(facts: DataFrame, key_hash: Column) -> DataFrame | None:
+def _hot_keys(facts: DataFrame, key_hash: Column, weight: str | None) -> DataFrame | None:
     """Hashes of the keys that would fill over half a shuffle partition, with the salts each needs.
 
     There are at most two such keys per partition, whatever the size of the data. The sample only
@@ -72,7 +74,8 @@ def _hot_keys(facts: DataFrame, key_hash: Column) -> DataFrame | None:
     """
     spark = facts.sparkSession
     partitions = shuffle_partitions(spark)
-    counts = facts.select(key_hash.alias("_hash")).sample(HOT_KEY_SAMPLE, seed=0).rollup("_hash").count()
+    keys = facts.select(key_hash.alias("_hash"), F.expr(weight or "1").alias("rows"))
+    counts = (keys if weight else keys.sample(HOT_KEY_SAMPLE, seed=0)).rollup("_hash").agg(F.sum("rows").alias("count"))
     largest = dict(counts.orderBy(F.desc("count"), "_hash").limit(2 * partitions + 1).collect())
     rows_per_partition = largest.pop(None, 0) / partitions
     salts = {

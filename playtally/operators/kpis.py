@@ -41,7 +41,12 @@ def with_time_per_listener(totals: DataFrame) -> DataFrame:
 
 def song_play_counts(plays: DataFrame, songs: DataFrame) -> DataFrame:
     """Plays per day, genre and title. Tracks that share a title within a genre count together."""
-    return track_counts(plays, songs, "day").groupBy(*GENRE_DAY, "track_name").agg(F.sum("plays").alias("play_count"))
+    return sum_by_title(track_counts(plays, songs, "day"))
+
+
+def sum_by_title(counts: DataFrame) -> DataFrame:
+    """`song_play_counts` from partial counts of `plays` that have their day, genre and title."""
+    return counts.groupBy(*GENRE_DAY, "track_name").agg(F.sum("plays").alias("play_count"))
 
 
 def genre_play_counts(plays: DataFrame, songs: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from playtally.operators.enrichment import PLAY_DURATION_MS, with_song
 from playtally.operators.joins import lookup
 from playtally.operators.kpis import with_time_per_listener
 from playtally.operators.ranking import top_per_group
-from playtally.operators.sequences import SESSION_GAP_SECONDS, number_sessions, slot_spans
+from playtally.operators.sequences import SESSION_GAP_SECONDS, number_sessions
 from playtally.scratch import materialize
 
 UNKNOWN_COUNTRY = "unknown"
@@ -80,20 +80,27 @@ def top_genres_by_country(plays: DataFrame, songs: DataFrame, users: DataFrame,
 def profiles(plays: DataFrame, songs: DataFrame, users: DataFrame) -> DataFrame:
     """One summary per listener: activity, variety, favourite genre and track, and account details."""
 
-    def variety(rows: DataFrame, column: str, distinct: str, favourite: str) -> DataFrame:
-        most_played = F.min(F.struct(-F.col("count"), column))[column]
-        counts = rows.groupBy("user_id", column).count()
-        return counts.groupBy("user_id").agg(F.count("*").alias(distinct), most_played.alias(favourite))
+    def most_played(column: str) -> Column:
+        return F.min(F.struct(-F.col("plays"), column))[column]
 
-    activity = plays.groupBy("user_id").agg(
-        F.count("*").alias("plays"),
-        F.count_distinct("day").alias("active_days"),
-        F.min("listen_time").alias("first_listen"),
-        F.max("listen_time").alias("last_listen"),
+    per_track = materialize(
+        plays.groupBy("user_id", "track_id").agg(*_span_of_plays(), F.collect_set("day").alias("days"))
+    )
+    activity = per_track.groupBy("user_id").agg(
+        F.sum("plays").alias("plays"),
+        F.count("*").alias("distinct_tracks"),
+        F.min("first").alias("first_listen"),
+        F.max("last").alias("last_listen"),
+        most_played("track_id").alias("top_track_id"),
+    )
+    days = per_track.select("user_id", F.explode("days").alias("day"))
+    per_genre = with_song(per_track, songs).groupBy("user_id", "track_genre").agg(F.sum("plays").alias("plays"))
+    genres = per_genre.groupBy("user_id").agg(
+        F.count("*").alias("distinct_genres"), most_played("track_genre").alias("top_genre")
     )
     return (
-        activity.join(variety(plays, "track_id", "distinct_tracks", "top_track_id"), "user_id")
-        .join(variety(with_song(plays, songs), "track_genre", "distinct_genres", "top_genre"), "user_id")
+        activity.join(days.groupBy("user_id").agg(F.count_distinct("day").alias("active_days")), "user_id")
+        .join(genres, "user_id")
         .join(users.withColumn("user_id", F.col("user_id").cast("bigint")), "user_id", "left")
         .select(
             "user_id",
@@ -113,13 +120,14 @@ def profiles(plays: DataFrame, songs: DataFrame, users: DataFrame) -> DataFrame:
 
 def sessions(plays: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Each listener's plays cut into numbered sessions at pauses longer than the gap."""
-    numbered = number_sessions(slot_spans(plays, gap_seconds), gap_seconds)
-    slots = materialize(numbered.select("user_id", "slot", "session_no"))
+    slot = ["user_id", "slot"]
     slotted = plays.withColumn("slot", time_slot("listen_time", gap_seconds))
+    heard = materialize(slotted.groupBy(*slot, "track_id").agg(*_span_of_plays()))
+    spans = heard.groupBy(*slot).agg(F.min("first").alias("session_start"), F.max("last").alias("session_end"))
     per_track = (
-        lookup(slotted, slots, ["user_id", "slot"], "inner")
+        heard.join(number_sessions(spans, gap_seconds), slot)
         .groupBy("user_id", "session_no", "track_id")
-        .agg(F.min("listen_time").alias("first"), F.max("listen_time").alias("last"), F.count("*").alias("plays"))
+        .agg(F.min("first").alias("first"), F.max("last").alias("last"), F.sum("plays").alias("plays"))
     )
     return per_track.groupBy("user_id", "session_no").agg(
         F.min("first").alias("session_start"),
@@ -178,3 +186,7 @@ def cohort_retention(plays: DataFrame, users: DataFrame) -> DataFrame:
 
 def _country() -> Column:
     return F.coalesce("user_country", F.lit(UNKNOWN_COUNTRY)).alias("user_country")
+
+
+def _span_of_plays() -> list[Column]:
+    return [F.min("listen_time").alias("first"), F.max("listen_time").alias("last"), F.count("*").alias("plays")]

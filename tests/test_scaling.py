@@ -1,12 +1,16 @@
 """That hot keys are spread over tasks, and that plans keep the shapes that scale."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
+from playtally.operators.items import kpi_items
 from playtally.operators.joins import lookup
 from playtally.operators.ranking import rank_large_groups, rank_within
 from playtally.queries import named_queries
-from playtally.reports import charts
+from playtally.reports import audience, charts
+from playtally.sources.tables import Tables
 from tests.builders import rows_of
 from tests.cross_check import data_folder
 
@@ -73,5 +77,27 @@ def test_stored_top_lists_are_cut_before_the_shuffle(spark, capsys, monkeypatch,
 @pytest.mark.parametrize("name", ["enrich_plays", "top_genres_by_country", "listening_sessions", "tracks_played_next"])
 def test_growing_tables_are_not_broadcast_beyond_the_threshold(spark, capsys, without_broadcast, name):
     plan = physical_plan(spark, capsys, name)
+    broadcasts = re.findall(r"\) BroadcastExchange\nInput \[\d+\]: \[(.*)\]", re.sub(r"#\d+L?", "", plan))
+    assert len(broadcasts) == plan.count(") BroadcastExchange") and set(broadcasts) <= {"_hash, _salts"}
     assert "SortMergeJoin" in plan
     assert "NestedLoop" not in plan and "Cartesian" not in plan
+
+
+@pytest.mark.parametrize(
+    ("report", "scans"),
+    [
+        pytest.param(lambda plays, tables: kpi_items(plays, tables.songs()), 2, id="kpis"),
+        pytest.param(lambda plays, tables: audience.profiles(plays, tables.songs(), tables.users()), 1, id="profiles"),
+        pytest.param(lambda plays, tables: audience.sessions(plays), 1, id="sessions"),
+    ],
+)
+def test_plays_are_read_no_more_often_than_needed(spark, without_broadcast, report, scans):
+    tables, rows_read = Tables(spark, data_folder("sf0.001")), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    report(tables.plays().mapInArrow(counted, tables.plays().schema), tables).collect()
+    assert rows_read.value == scans * tables.plays().count()
