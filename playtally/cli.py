@@ -3,6 +3,7 @@
 import datetime as dt
 import inspect
 import logging
+import pkgutil
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
@@ -24,6 +25,7 @@ from playtally.session import build_session
 from playtally.sources.csv import read_csv, read_play_csv
 from playtally.sources.files import list_files
 from playtally.sources.inbox import FolderInbox
+from playtally.sources.journal import Journal
 from playtally.sources.lake import Lake
 from playtally.sources.play_store import PlayStore
 from playtally.sources.serving_table import ServingTable, export_items
@@ -62,7 +64,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Load all waiting play files, publish the KPIs and archive the files."""
-    ingest.run_ingest(spark, args.root, args.run_date, stop_after=args.stop_after)
+    ingest.run_ingest(spark, args.root, args.run_date, stop_after=args.stop_after, writer=args.writer)
 
 
 def _ingest_latest(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -92,13 +94,13 @@ def _transform(spark: SparkSession, args: Namespace) -> None:
 def _kpis(spark: SparkSession, args: Namespace) -> None:
     """Publish the KPIs of every day from the processed plays and songs."""
     plays_path, songs_path = (storage.join(args.processed, dataset.name) for dataset in (PLAYS, SONGS))
-    publish.run_kpi_job(spark, plays_path, songs_path, args.serving)
+    publish.run_kpi_job(spark, plays_path, songs_path, args.serving, args.writer)
 
 
 def _merge(spark: SparkSession, args: Namespace) -> DataFrame:
     """Store a play CSV, publish the days it touches and list the KPIs that changed."""
     lake = Lake(args.root)
-    serving, store = ServingTable(spark, lake.serving()), PlayStore(spark, lake.processed(PLAYS))
+    serving, store = ServingTable(spark, lake.serving(), args.writer), PlayStore(spark, lake.processed(PLAYS))
     songs, batch = read_song_labels(spark, lake.processed(SONGS)), clean_plays(read_play_csv(spark, args.plays))
     return publish.merge_batch(serving, store, songs, batch, args.once_across_files)
 
@@ -115,6 +117,11 @@ def _archive(spark: SparkSession, args: Namespace) -> None:
     archive.run_archive(spark, args.root, args.run_date)
 
 
+def _rescan_archive(spark: SparkSession, args: Namespace) -> None:
+    """List the archive anew, after files were put there or taken out by hand."""
+    Journal(spark, Lake(args.root)).scan_archive()
+
+
 def _quarantine(spark: SparkSession, args: Namespace) -> None:
     """Keep the rows of a play CSV that cleaning rejects, with the reasons."""
     maintenance.quarantine_plays(read_play_csv(spark, args.plays), Lake(args.root).report("quarantine"))
@@ -158,8 +165,8 @@ def _export_items(spark: SparkSession, args: Namespace) -> None:
 
 
 def _watch_inbox(spark: SparkSession, args: Namespace) -> None:
-    """Store the plays of arriving files, each file name once."""
-    inbox.start_inbox_watch(spark, args.root, args.files_per_batch, args.every).awaitTermination()
+    """Load arriving play files, each name once, publish their KPIs and archive them."""
+    inbox.start_inbox_watch(spark, args.root, args.files_per_batch, args.every, args.writer).awaitTermination()
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
@@ -171,7 +178,7 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
         case "plays":
             query = plays.start_cleaning(rows, lake.root, args.every)
         case "kpis":
-            query = plays.start_kpi_refresh(rows, lake.root, args.every)
+            query = plays.start_kpi_refresh(rows, lake.root, args.every, args.writer)
         case "user_tracks":
             query = user_tracks.start_user_tracks(rows, lake.serving(args.table), args.every)
         case "genre_windows":
@@ -211,6 +218,7 @@ def _parser() -> ArgumentParser:
         "--last-day": date,
         "--every": {"metavar": "INTERVAL", "help": "keep running, e.g. '10 minutes' (default: catch up and stop)"},
         "--files-per-batch": {"type": int, "metavar": "N"},
+        "--writer": {"type": pkgutil.resolve_name, "metavar": "MODULE:OBJECT", "help": "key-value client for changed KPIs"},
         "--tables": {"required": True, "help": "root of an ingest, or folder of <table>.parquet exports"},
         "--cutoff": {**date, "help": "for predictions: the first day that is not learned from"},
         "--once-across-files": {"action": "store_true", "help": "skip plays that any file has brought before"},
@@ -227,15 +235,16 @@ def _parser() -> ArgumentParser:
         for flag in flags:
             command.add_argument(flag, **options[flag])
 
-    add("ingest", _ingest, "--root", "--run-date", "--stop-after")
+    add("ingest", _ingest, "--root", "--run-date", "--stop-after", "--writer")
     add("ingest-latest", _ingest_latest, "--root", "--output")
     add("check-inbox", _check_inbox, "--root", "--output")
     add("validate", _validate, "--streams", "--songs", "--users", "--validated", "--na-token")
     add("transform", _transform, "--plays", "--root", "--run-date")
-    add("kpis", _kpis, "--processed", "--serving")
-    add("merge", _merge, "--plays", "--root", "--once-across-files", "--output")
+    add("kpis", _kpis, "--processed", "--serving", "--writer")
+    add("merge", _merge, "--plays", "--root", "--once-across-files", "--writer", "--output")
     add("audit", _audit, "--root", "--output")
     add("archive", _archive, "--root", "--run-date")
+    add("rescan-archive", _rescan_archive, "--root")
     add("quarantine", _quarantine, "--plays", "--root")
     add("import-history", _import_history, "--plays", "--root")
     add("compact", _compact, "--plays", "--target")
@@ -243,8 +252,8 @@ def _parser() -> ArgumentParser:
     add("load-entities", _load_entities, "--root")
     add("lookup", _lookup, "--serving", "--kpi", "--genre", "--first-day", "--last-day", "--output")
     add("export-items", _export_items, "--serving", "--target")
-    add("watch-inbox", _watch_inbox, "--root", "--every", "--files-per-batch")
-    add("stream", _stream, "table", "--plays", "--root", "--every", "--files-per-batch")
+    add("watch-inbox", _watch_inbox, "--root", "--every", "--files-per-batch", "--writer")
+    add("stream", _stream, "table", "--plays", "--root", "--every", "--files-per-batch", "--writer")
     add("query", _query, "name", "--tables", "--cutoff", "--output")
     commands.add_parser("list", help="List the ready-made queries.")
     return parser

@@ -19,6 +19,7 @@ from playtally.operators.columns import (
 )
 from playtally.operators.ranking import first_per_key
 from playtally.schemas import PLAYS, SONGS, USERS, Dataset
+from playtally.scratch import materialize
 from playtally.session import use_all_cores
 
 
@@ -36,7 +37,22 @@ def typed_rows(raw: DataFrame, dataset: Dataset, keep: Sequence[str] = ()) -> Da
 def clean_plays(raw: DataFrame) -> DataFrame:
     """Typed, tagged and keyed plays, each once per `source_file`. Rows that do not parse are dropped."""
     sound = evaluate_once(typed_rows(raw, PLAYS, ["source_file"])).dropna(subset=PLAYS.columns)
-    return tag_record_type(sound.distinct(), PLAYS.record_type).withColumn("uuid", stream_key())
+    return _tagged_and_keyed(sound.distinct())
+
+
+def tallied_plays(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """`clean_plays`, and each `source_file` with its `records_read` and `plays_stored`, from one pass over `raw`."""
+    is_sound = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in PLAYS.columns))
+    typed = evaluate_once(typed_rows(raw, PLAYS, ["source_file"]))
+    counted = materialize(typed.groupBy(*typed.columns).count())
+    tallies = counted.groupBy("source_file").agg(
+        F.sum("count").alias("records_read"), F.count_if(is_sound).alias("plays_stored")
+    )
+    return _tagged_and_keyed(counted.where(is_sound).drop("count")), tallies
+
+
+def _tagged_and_keyed(plays: DataFrame) -> DataFrame:
+    return tag_record_type(plays, PLAYS.record_type).withColumn("uuid", stream_key())
 
 
 def rejected_plays(raw: DataFrame) -> DataFrame:

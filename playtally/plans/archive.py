@@ -6,63 +6,96 @@ run that stops half-way is finished with the same files and the same targets, wh
 
 import datetime as dt
 import logging
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playtally.functions.paths import ARCHIVE_PREFIX, archive_key
-from playtally.operators.inbox import archived_names, triage
+from playtally.functions.paths import archive_key
+from playtally.operators.inbox import NEWEST_FIRST, triage
+from playtally.plans.progress import Progress
+from playtally.schemas import PLAYS
 from playtally.scratch import materialize, scratch_scope
 from playtally.session import concurrently
-from playtally.sources.files import list_files, move_files
+from playtally.sources.files import move_files, relist_files
 from playtally.sources.inbox import FolderInbox
+from playtally.sources.journal import FILE_IDENTITY, Journal
 from playtally.sources.lake import Lake
-from playtally.sources.parquet import appending, read_table, write_snapshot
+from playtally.sources.parquet import write_snapshot
+from playtally.sources.play_store import PlayStore
 
 log = logging.getLogger(__name__)
 
-JOURNAL_SCHEMA = "object_key string, modified_at timestamp, size_bytes bigint, file_name string, target_key string"
 
-# What tells a file from a later one sent to the same key.
-FILE_IDENTITY = ["object_key", "modified_at", "size_bytes"]
+@dataclass(frozen=True)
+class Batch:
+    """The claimed `files` to process now, and the `verdicts` on all files that were waiting unclaimed."""
 
+    files: DataFrame
+    verdicts: DataFrame
 
-def read_journal(spark: SparkSession, lake: Lake) -> DataFrame:
-    """Every file that was ever chosen for processing, with the `target_key` it is archived under."""
-    return read_table(spark, lake.state("journal"), JOURNAL_SCHEMA)
 
-
-def read_archive(spark: SparkSession, lake: Lake) -> DataFrame:
-    """The `file_name` of every play file in the archive, as of this call."""
-    return archived_names(list_files(spark, lake.root, ARCHIVE_PREFIX))
-
-
-def claim_files(spark: SparkSession, lake: Lake, run_date: dt.date | None = None) -> DataFrame:
-    """The files to process now: those an earlier run left unfinished, and the new ones that pass triage.
+def claim_files(
+    spark: SparkSession,
+    lake: Lake,
+    run_date: dt.date | None = None,
+    prefer: str = NEWEST_FIRST,
+    max_files: int | None = None,
+) -> Batch:
+    """Take on the files an earlier run left unfinished, and the new ones that pass triage, or the oldest `max_files`.
 
     The verdict on every new file, rejected ones included, is written to the report `inbox`.
     """
-    waiting, archived = concurrently(spark, FolderInbox(spark, lake.root).peek, lambda: read_archive(spark, lake))
-    unfinished = read_journal(spark, lake).join(waiting, FILE_IDENTITY, "left_semi")
-    arrivals = waiting.join(unfinished, FILE_IDENTITY, "left_anti")
-    taken = archived.unionByName(unfinished.select("file_name"))
-    verdicts = write_snapshot(triage(arrivals, taken), lake.report("inbox"))
+    journal = Journal(spark, lake)
+    waiting, _ = concurrently(spark, FolderInbox(spark, lake.root).peek, journal.archived_names)
+    files = _unfinished_claims(journal, waiting)
+    taken = journal.archived_names().unionByName(files.select("file_name"))
+    verdicts = write_snapshot(triage(waiting.join(files, FILE_IDENTITY, "left_anti"), taken, prefer), lake.report("inbox"))
 
     statuses = dict(verdicts.groupBy("status").count().collect())
     level = logging.WARNING if "rejected" in statuses else logging.INFO
     log.log(level, "Waiting files by status: %s. Details are in %s", statuses, lake.report("inbox"))
 
     if "load" in statuses:
-        chosen = verdicts.where(F.col("status") == "load")
-        entries = chosen.select(*FILE_IDENTITY, "file_name", archive_key("object_key", run_date).alias("target_key"))
-        appending(entries).parquet(lake.state("journal"))
-    return materialize(read_journal(spark, lake).join(waiting, FILE_IDENTITY, "left_semi"))
+        chosen = verdicts.where(F.col("status") == "load").withColumn("target_key", archive_key("object_key", run_date))
+        if max_files is not None:
+            chosen = chosen.orderBy("modified_at", "object_key").limit(max_files)
+        files = files.unionByName(journal.claim(chosen))
+    return Batch(files, verdicts)
 
 
-def archive_files(lake: Lake, claimed: DataFrame) -> int:
-    """Move claimed files to the archive, and return how many are there now."""
-    outcomes = move_files(claimed, lake.root)
-    moved = outcomes.pop("moved", 0)
+def _unfinished_claims(journal: Journal, waiting: DataFrame) -> DataFrame:
+    """The open claims whose files still wait unchanged. The others are settled.
+
+    Those whose files reached the archive are done. The rest were replaced or taken away during a stop, so their plays
+    are withdrawn: the store then holds only what archived files hold, and a replacement is loaded like a new file.
+    """
+    spark, lake = journal.spark, journal.lake
+    if (claims := journal.open_claims()).isEmpty():
+        return claims.limit(0)
+    claims = materialize(claims)
+    gone = claims.join(waiting, FILE_IDENTITY, "left_anti")
+    if not gone.isEmpty():
+        targets = relist_files(gone.selectExpr("target_key AS object_key"), lake.root)
+        found = materialize(targets.selectExpr("object_key AS target_key", "size_bytes", "true AS is_archived"))
+        gone = materialize(gone.join(found, ["target_key", "size_bytes"], "left").fillna({"is_archived": False}))
+        withdrawn = gone.where("NOT is_archived").selectExpr("file_name AS source_file")
+        if not withdrawn.isEmpty():
+            store = PlayStore(spark, lake.processed(PLAYS))
+            days = store.days_of(withdrawn)
+            log.warning("Some files changed before they were archived; withdrawing their plays on %d days", len(days))
+            Progress(None, sorted({*days, *Progress.read(spark, lake).unpublished_days})).write(spark, lake)
+            store.withdraw(withdrawn, days)
+        journal.settle(gone)
+    return claims.join(waiting, FILE_IDENTITY, "left_semi")
+
+
+def archive_files(lake: Lake, batch: Batch) -> int:
+    """Move a batch's files to the archive, and return how many are there now."""
+    moves = move_files(batch.files, lake.root)
+    outcomes = dict(moves.groupBy("outcome").count().collect())
+    if moved := outcomes.pop("moved", 0):
+        Journal(moves.sparkSession, lake).settle(moves.where("outcome = 'moved'").withColumn("is_archived", F.lit(True)))
     if outcomes:
         log.warning("Some files were altered while they were processed and are not archived: %s", outcomes)
     log.info("Archived %d files", moved)

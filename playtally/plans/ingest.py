@@ -8,11 +8,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playtally import storage
 from playtally.errors import EmptyInboxError
-from playtally.operators.cleaning import clean_plays
+from playtally.operators.cleaning import clean_plays, tallied_plays
 from playtally.operators.columns import fingerprint
-from playtally.operators.inbox import archived_names, latest_file, screen
-from playtally.plans.archive import FILE_IDENTITY, archive_files, claim_files
+from playtally.operators.inbox import NEWEST_FIRST, archived_names, latest_file, screen
+from playtally.plans.archive import Batch, archive_files, claim_files
 from playtally.plans.progress import Progress
 from playtally.plans.publish import publish_stale_days
 from playtally.plans.transform import refresh_dimension
@@ -20,15 +21,23 @@ from playtally.schemas import PLAYS, SONGS, USERS, Dataset
 from playtally.scratch import materialize, scratch_scope
 from playtally.session import concurrently
 from playtally.sources.inbox import FolderInbox, Inbox, raw_plays
+from playtally.sources.journal import FILE_IDENTITY
 from playtally.sources.lake import Lake
+from playtally.sources.parquet import append_absent, empty_table, read_table
 from playtally.sources.play_store import PlayStore
-from playtally.sources.serving_table import ServingTable
+from playtally.sources.publication_record import PublicationRecord
+from playtally.sources.serving_table import ItemWriter, ServingTable
 from playtally.sources.song_store import read_song_labels
 
 log = logging.getLogger(__name__)
 
 STAGES = ("store", "publish", "archive")
 
+ARRIVAL_SCHEMA = (
+    "object_key string, modified_at timestamp, size_bytes bigint, file_name string, status string, "
+    "missing string, extras string, records_read bigint, plays_stored bigint"
+)
+
 
 def run_ingest(
     spark: SparkSession,
@@ -37,49 +46,72 @@ def run_ingest(
     *,
     dimensions: Sequence[Dataset] = (SONGS, USERS),
     stop_after: str = "archive",
+    prefer: str = NEWEST_FIRST,
+    max_files: int | None = None,
+    writer: ItemWriter | None = None,
 ) -> int:
-    """Load every waiting play file under `root`, publish the KPIs, and return the number of files archived.
+    """Load the waiting play files under `root`, publish the KPIs, and return the number of files archived.
 
     A file counts as done only once it is archived, and every stage can be repeated. After a failure,
     or after `stop_after` ended a run early, the next run finishes from what is stored. Files that are
     rejected or already known stay in the inbox and hold up no others. Run one ingest at a time.
+
+    `prefer` orders the waiting files of one name, `max_files` leaves all but the oldest files to later runs, and a
+    `writer` is sent the KPI items that change.
     """
     if stop_after not in STAGES:
         raise ValueError(f"stop_after must be one of {', '.join(STAGES)}")
     lake = Lake(root)
     store = PlayStore(spark, lake.processed(PLAYS))
 
+    def store_plays() -> tuple[Batch, Progress]:
+        batch = claim_files(spark, lake, run_date, prefer, max_files)
+        return batch, _store_plays(lake, store, batch)
+
     with scratch_scope(spark):
         store_dimensions = [partial(refresh_dimension, spark, lake, dataset, run_date) for dataset in dimensions]
-        files, progress = concurrently(spark, partial(_store_plays, lake, store, run_date), *store_dimensions)[0]
+        batch, progress = concurrently(spark, store_plays, *store_dimensions)[0]
         log.info("Days with new plays: %d", len(progress.unpublished_days))
         if stop_after == "store":
             return 0
 
-        songs = read_song_labels(spark, lake.processed(SONGS))
-        publish_stale_days(ServingTable(spark, lake.serving()), store, songs, progress.unpublished_days)
+        has_songs = storage.exists(spark, lake.processed(SONGS))
+        songs = read_song_labels(spark, lake.processed(SONGS)) if has_songs else empty_table(spark, SONGS.schema)
+        publish_stale_days(ServingTable(spark, lake.serving(), writer), store, songs, progress.unpublished_days)
         Progress(progress.stored_files).write(spark, lake)
         if stop_after == "publish":
             return 0
 
-        return archive_files(lake, files)
+        return archive_files(lake, batch)
+
+
+def read_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """The report on every file that a run has met: `load`, `skipped`, `rejected` or `ignored`, with faults and counts."""
+    return read_table(spark, Lake(root).report("arrivals"), ARRIVAL_SCHEMA)
 
 
-def _store_plays(lake: Lake, store: PlayStore, run_date: dt.date | None) -> tuple[DataFrame, Progress]:
-    """Claim the files to process and store their plays, unless an earlier run stored those of the same files."""
-    spark = store.spark
-    files, progress = claim_files(spark, lake, run_date), Progress.read(spark, lake)
-    if not files.isEmpty() and (claimed := fingerprint(files, FILE_IDENTITY)) != progress.stored_files:
-        days = store.add(clean_plays(raw_plays(FolderInbox(spark, lake.root), files)))
-        progress = Progress(claimed, sorted({*days, *progress.unpublished_days}))
-        progress.write(spark, lake)
-    return files, progress
+def _store_plays(lake: Lake, store: PlayStore, batch: Batch) -> Progress:
+    """Store a batch's plays, unless an earlier run stored those of the same claims, and report on its files."""
+    spark, progress = store.spark, Progress.read(store.spark, lake)
+    status = "if(status IN ('archived', 'superseded'), 'skipped', status) AS status"
+    arrivals = batch.verdicts.where("status != 'load'").selectExpr(*FILE_IDENTITY, "file_name", status, "missing", "extras")
+    claimed = fingerprint(batch.files, [*FILE_IDENTITY, "run_id"])
+    if claimed != progress.stored_files and not batch.files.isEmpty():
+        plays, tallies = tallied_plays(raw_plays(FolderInbox(spark, lake.root), batch.files))
+        progress = Progress(claimed, sorted({*store.add(plays, from_table=True), *progress.unpublished_days}))
+        loaded = batch.files.selectExpr(*FILE_IDENTITY, "file_name", "'load' AS status", "'' AS missing", "'' AS extras")
+        counted = loaded.join(tallies.withColumnRenamed("source_file", "file_name"), "file_name", "left")
+        arrivals = arrivals.unionByName(counted, allowMissingColumns=True)
+    report = empty_table(spark, ARRIVAL_SCHEMA).unionByName(arrivals, allowMissingColumns=True).fillna(0)
+    append_absent(report, lake.report("arrivals"), [*FILE_IDENTITY, "status"])
+    progress.write(spark, lake)
+    return progress
 
 
 def import_history(spark: SparkSession, root: str, history: DataFrame) -> None:
     """Take over an earlier play store. The next ingest then publishes every day."""
     lake = Lake(root)
-    ServingTable(spark, lake.serving()).record_catalog(None)
+    PublicationRecord.of(ServingTable(spark, lake.serving())).mark_stale()
     PlayStore(spark, lake.processed(PLAYS)).import_history(history)
 
 

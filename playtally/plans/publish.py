@@ -11,39 +11,69 @@ from pyspark.sql import functions as F
 
 from playtally.operators.catalog import relabelled_tracks
 from playtally.operators.columns import fingerprint
-from playtally.operators.enrichment import dated_plays
+from playtally.operators.enrichment import count_tracks, dated_plays
 from playtally.operators.items import genre_figure_changes, item_changes, kpi_items
 from playtally.operators.joins import lookup
 from playtally.schemas import SONG_LABELS, STORED_PLAY_SCHEMA
 from playtally.scratch import materialize, scratch_scope
+from playtally.session import concurrently
+from playtally.sources.parquet import days_in
 from playtally.sources.play_store import PlayStore
-from playtally.sources.serving_table import ServingTable
+from playtally.sources.publication_record import PublicationRecord
+from playtally.sources.serving_table import ItemWriter, ServingTable
 from playtally.sources.song_store import read_song_labels
 
 
-def run_kpi_job(spark: SparkSession, plays_path: str, songs_path: str, serving_path: str) -> ServingTable:
+def run_kpi_job(
+    spark: SparkSession, plays_path: str, songs_path: str, serving_path: str, writer: ItemWriter | None = None
+) -> ServingTable:
     """Publish the six KPIs of every day, from all the plays and songs stored in two Parquet folders."""
-    serving = ServingTable(spark, serving_path)
+    serving = ServingTable(spark, serving_path, writer)
     plays = spark.read.schema(STORED_PLAY_SCHEMA).parquet(plays_path)
     with scratch_scope(spark):
         publish(serving, dated_plays(plays), read_song_labels(spark, songs_path))
     return serving
 
 
-def publish(serving: ServingTable, plays: DataFrame, songs: DataFrame) -> None:
-    """Publish the days of the dated `plays`, which must hold all plays of those days."""
-    serving.publish(kpi_items(plays, songs))
+def publish(serving: ServingTable, plays: DataFrame, songs: DataFrame, days: Collection[str] | None = None) -> None:
+    """Publish the given ISO days, or the whole table, from the dated `plays`, which are all the plays of those days."""
+    record = PublicationRecord.of(serving)
+    if record.catalog is not None and days is None:
+        _publish_on_record(serving, record, plays, songs, fingerprint(songs, SONG_LABELS), days)
+    else:
+        record.mark_stale(days or ())
+        serving.publish(kpi_items(plays, songs), days)
 
 
 def publish_stale_days(serving: ServingTable, store: PlayStore, songs: DataFrame, days: Collection[str]) -> None:
-    """Publish the days that got new plays, or every day if titles or genres changed since the last time."""
-    catalog = fingerprint(songs, SONG_LABELS)
-    if catalog != serving.catalog_fingerprint():
-        serving.record_catalog(None)
-        publish(serving, dated_plays(store.read()), songs)
-        serving.record_catalog(catalog)
-    elif days:
-        publish(serving, dated_plays(store.read(days)), songs)
+    """Publish the ISO days that got new plays, and those on which a track was played that has been relabelled since.
+
+    No other day's plays are read. Only a table without a record of its last publication is published whole.
+    """
+    record, catalog = PublicationRecord.of(serving), fingerprint(songs, SONG_LABELS)
+    if record.catalog is None:
+        _publish_on_record(serving, record, dated_plays(store.read()), songs, catalog, None)
+    elif stale := {*days, *record.stale_days, *(record.days_relabelled_by(songs) if catalog != record.catalog else ())}:
+        _publish_on_record(serving, record, dated_plays(store.read(stale)), songs, catalog, stale)
+    elif catalog != record.catalog:
+        record.mark_current(songs, catalog)
+
+
+def _publish_on_record(
+    serving: ServingTable,
+    record: PublicationRecord,
+    plays: DataFrame,
+    songs: DataFrame,
+    catalog: str,
+    days: Collection[str] | None,
+) -> None:
+    """Publish all stale days. They are noted first, so that a restart redoes them under whatever catalogue it finds."""
+    record.mark_stale(days)
+    counts = materialize(count_tracks(plays))
+    concurrently(
+        serving.spark, lambda: serving.publish(kpi_items(plays, songs, counts), days), lambda: record.store_counts(counts)
+    )
+    record.mark_current(songs, catalog)
 
 
 def merge_batch(
@@ -52,7 +82,7 @@ def merge_batch(
     """Store cleaned plays, publish the days they touch, and return the items that changed."""
     days = store.add(new_plays, once_across_files)
     before = materialize(serving.read(days))
-    publish(serving, dated_plays(store.read(days)), songs)
+    publish(serving, dated_plays(store.read(days)), songs, days)
     return materialize(item_changes(before, serving.read(days)))
 
 
@@ -64,9 +94,8 @@ def audit(serving: ServingTable, plays: DataFrame, songs: DataFrame) -> DataFram
 def restate(serving: ServingTable, plays: DataFrame, old_songs: DataFrame, new_songs: DataFrame) -> DataFrame:
     """Publish again the days on which a relabelled track was played, and return the genre figures that moved."""
     new_songs = materialize(new_songs.select(*SONG_LABELS))
-    affected = lookup(plays, materialize(relabelled_tracks(old_songs, new_songs)), "track_id", "left_semi")
-    days = affected.agg(F.collect_set("day").cast("array<string>")).first()[0]
+    days = days_in(lookup(plays, materialize(relabelled_tracks(old_songs, new_songs)), "track_id", "left_semi"))
 
     before = materialize(serving.read(days))
-    publish(serving, plays.where(F.col("day").isin([F.lit(day).cast("date") for day in days])), new_songs)
+    publish(serving, plays.where(F.col("day").isin([F.lit(day).cast("date") for day in days])), new_songs, days)
     return materialize(genre_figure_changes(before, serving.read(days)))

@@ -5,12 +5,14 @@ has to see both, so these steps use Arrow's file systems inside tasks.
 """
 
 import io
+import os
 import posixpath
 import sys
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import suppress
-from itertools import batched, chain
+from functools import reduce
+from itertools import batched, chain, islice
 
 import pyarrow as pa
 from pyarrow import fs
@@ -46,10 +48,15 @@ class _Root:
             self.file_system, self.path = fs.FileSystem.from_uri("s3:" + rest if scheme == "s3a" else uri)
 
     def for_each(self, files: Iterable[dict], action: Callable[["_Root", dict], Iterable[dict]]) -> Iterator[dict]:
-        """The rows that `action` gives for each of the files."""
+        """The rows that `action` gives for each of the files. Only the first row of each is fetched ahead."""
+
+        def started(file: dict) -> Iterator[dict]:
+            rows = iter(action(self, file))
+            return chain(list(islice(rows, 1)), rows)
+
         with ThreadPoolExecutor(_OPEN_REQUESTS) as pool:
             for some in batched(files, _OPEN_REQUESTS):
-                yield from chain.from_iterable(pool.map(lambda file: list(action(self, file)), some))
+                yield from chain.from_iterable(pool.map(started, some))
 
     def locate(self, key: str) -> str:
         return posixpath.join(self.path, key).rstrip("/")
@@ -59,16 +66,26 @@ class _Root:
         info = self.file_system.get_file_info(self.locate(key))
         return _entry(key, info) if info.is_file else None
 
-    def entries(self, prefix: str, recursive: bool) -> Iterator[dict]:
-        """The files under a prefix. Without `recursive`, subfolders appear as keys ending in a slash."""
-        selector = fs.FileSelector(self.locate(prefix), allow_not_found=True, recursive=recursive)
-        for info in self.file_system.get_file_info(selector):
-            key = info.path[len(self.path) :].lstrip("/")
+    def entries(self, prefix: str) -> Iterator[dict]:
+        """What lies directly in a folder, with subfolders as keys that end in a slash.
+
+        A mounted folder is read entry by entry. From an object store, Arrow gives one folder's names only at once.
+        """
+        if isinstance(self.file_system, fs.LocalFileSystem):
+            found = self._mounted_entries(self.locate(prefix))
+        else:
+            found = self.file_system.get_file_info(fs.FileSelector(self.locate(prefix), allow_not_found=True))
+        for info in found:
+            key = posixpath.join(prefix, info.base_name)
             if info.is_file:
                 yield _entry(key, info)
-            elif not recursive:
+            elif info.type == fs.FileType.Directory:
                 yield {"object_key": key + "/"}
 
+    def _mounted_entries(self, path: str) -> Iterator[fs.FileInfo]:
+        with suppress(FileNotFoundError), os.scandir(path) as children:
+            yield from (self.file_system.get_file_info(child.path) for child in children)
+
     def open(self, key: str) -> io.BufferedReader:
         return io.BufferedReader(self.file_system.open_input_file(self.locate(key)))
 
@@ -85,25 +102,19 @@ class _Root:
 
 
 def list_files(spark: SparkSession, root: str, prefix: str) -> DataFrame:
-    """`object_key`, `modified_at` and `size_bytes` of every file under a folder of `root`, as of this call."""
-    return materialize(walk_files(spark, root, prefix))
-
+    """`object_key`, `modified_at` and `size_bytes` of every file under a folder of `root`, as of this call.
 
-def walk_files(spark: SparkSession, root: str, prefix: str) -> DataFrame:
-    """Like `list_files`, but listed whenever it is read. Subfolders are listed in parallel.
-
-    Spark takes the result for tiny and would broadcast it, so it must not be the lookup side of a join.
+    The tree is listed level by level, and the folders of each level are spread over the executors.
     """
 
-    def top_level(folder: _Root, _: dict) -> Iterator[dict]:
-        return folder.entries(prefix, recursive=False)
-
-    def descend(folder: _Root, entry: dict) -> Iterable[dict]:
-        is_subfolder = entry["object_key"].endswith("/")
-        return folder.entries(entry["object_key"], recursive=True) if is_subfolder else [entry]
+    def children(folders: DataFrame) -> DataFrame:
+        return materialize(_per_file(folders, root, lambda top, folder: top.entries(folder["object_key"]), _ENTRY_SCHEMA))
 
-    entries = _per_file(spark.range(1, numPartitions=1), root, top_level, _ENTRY_SCHEMA)
-    return _with_instants(_per_file(_spread(entries), root, descend, _ENTRY_SCHEMA))
+    is_folder = F.col("size_bytes").isNull()
+    levels = [children(spark.range(1, numPartitions=1).select(F.lit(prefix).alias("object_key")))]
+    while not (folders := levels[-1].where(is_folder)).isEmpty():
+        levels.append(children(_spread(folders)))
+    return _with_instants(reduce(DataFrame.union, levels).where(~is_folder))
 
 
 def relist_files(files: DataFrame, root: str) -> DataFrame:
@@ -112,7 +123,7 @@ def relist_files(files: DataFrame, root: str) -> DataFrame:
     def look_up(folder: _Root, file: dict) -> Iterable[dict]:
         return filter(None, [folder.entry(file["object_key"])])
 
-    return _with_instants(_per_file(files.select("object_key"), root, look_up, _ENTRY_SCHEMA))
+    return _with_instants(_per_file(_spread(files.select("object_key")), root, look_up, _ENTRY_SCHEMA))
 
 
 def with_first_lines(files: DataFrame, root: str) -> DataFrame:
@@ -150,26 +161,32 @@ def read_pieces(pieces: DataFrame, root: str, piece_bytes: int, tasks: int = 1)
                 lines += stream.readline()
         yield {**piece, "content": lines.decode(errors="replace")}
 
-    schema = ", ".join(f"{name} {data_type}" for name, data_type in [*pieces.dtypes, ("content", "string")])
-    return _per_file(_spread(pieces, tasks, "piece"), root, read, schema)
+    return _per_file(_spread(pieces, tasks, "piece"), root, read, _schema_with(pieces, "content string"))
 
 
-def move_files(files: DataFrame, root: str) -> dict[str, int]:
-    """Move each listed file to its `target_key`, and count the outcomes.
+def move_files(files: DataFrame, root: str) -> DataFrame:
+    """Move each listed file to its `target_key`, and return the files with their `outcome`.
 
     A move is a rename or, on object stores, a complete copy before the source goes, so a stop at any
     point loses nothing and a repeat finishes the work. A file that was `changed` since it was listed
     stays where it is.
     """
+
+    def move(folder: _Root, file: dict) -> list[dict]:
+        return [{**file, "outcome": folder.move(file)}]
+
     moves = _spread(_with_micros(files))
-    outcomes = _per_file(moves, root, lambda folder, file: [{"outcome": folder.move(file)}], "outcome string")
-    return dict(outcomes.groupBy("outcome").count().collect())
+    return materialize(_with_instants(_per_file(moves, root, move, _schema_with(moves, "outcome string"))))
 
 
 def _entry(key: str, info: fs.FileInfo) -> dict:
     return {"object_key": key, "modified_at": info.mtime_ns // 1000, "size_bytes": info.size}
 
 
+def _schema_with(rows: DataFrame, column: str) -> str:
+    return ", ".join([*map(" ".join, rows.dtypes), column])
+
+
 def _with_micros(files: DataFrame) -> DataFrame:
     return files.withColumn("modified_at", F.unix_micros("modified_at"))
 

@@ -14,7 +14,7 @@ from playtally.schemas import PLAYS, Dataset
 from playtally.scratch import materialize
 from playtally.session import scan_partition_bytes
 from playtally.sources.csv import split_files
-from playtally.sources.files import list_files, read_contents, walk_files, with_first_lines
+from playtally.sources.files import list_files, read_contents, with_first_lines
 
 
 class Inbox(ABC):
@@ -45,8 +45,7 @@ class FolderInbox(Inbox):
         return list_files(self.spark, self.root, self.prefix)
 
     def peek(self, files: DataFrame | None = None) -> DataFrame:
-        files = walk_files(self.spark, self.root, self.prefix) if files is None else files
-        return materialize(with_first_lines(files, self.root))
+        return materialize(with_first_lines(self.listing() if files is None else files, self.root))
 
     def parse(self, files: DataFrame) -> CsvFiles:
         size = F.col("size_bytes")

@@ -4,6 +4,7 @@ import secrets
 from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from playtally import storage
@@ -61,6 +62,17 @@ def write_by_day(plays: DataFrame, path: str, *, replace: bool = False, above: S
     writer.partitionBy(*folders).parquet(path)
 
 
+def clear_days(spark: SparkSession, path: str, schema: str, days: Collection[str]) -> None:
+    """Replace the rows of those ISO days that a table laid out by day holds by none."""
+    for folder in storage.existing(spark, path, [f"day={day}" for day in days]):
+        write_snapshot(empty_table(spark, schema).drop("day"), folder)
+
+
+def days_in(rows: DataFrame) -> list[str]:
+    """The distinct values of `day` as ISO days, in order."""
+    return sorted(rows.agg(F.collect_set("day").cast("array<string>")).first()[0])
+
+
 def stored_days(spark: SparkSession, path: str) -> list[str]:
     """The ISO days that a table laid out by day holds, in order."""
     return sorted(name.removeprefix("day=") for name in storage.child_names(spark, path) if name.startswith("day="))

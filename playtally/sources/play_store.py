@@ -1,4 +1,4 @@
-"""The processed plays: an append-only Parquet store laid out by day."""
+"""The processed plays: a Parquet store laid out by day."""
 
 from collections.abc import Collection
 from dataclasses import dataclass
@@ -8,11 +8,20 @@ from pyspark.sql import functions as F
 
 from playtally import storage
 from playtally.functions.dates import event_day
+from playtally.operators.joins import lookup
 from playtally.operators.ranking import first_per_key
 from playtally.schemas import PLAY_KEY, STORED_PLAY_SCHEMA
 from playtally.scratch import materialize, scratch_scope
 from playtally.session import fits_broadcast
-from playtally.sources.parquet import read_days, stored_days, write_by_day
+from playtally.sources.parquet import (
+    clear_days,
+    days_in,
+    read_days,
+    read_table,
+    stored_days,
+    write_by_day,
+    write_snapshot,
+)
 
 SCHEMA = f"{STORED_PLAY_SCHEMA}, uuid string, day date"
 
@@ -39,13 +48,14 @@ class PlayStore:
         """Take over the rows of an earlier store, repeats included, in place of any earlier import of their days."""
         write_by_day(_for_storage(history), self._folder("imported"), replace=True)
 
-    def add(self, plays: DataFrame, once_across_files: bool = False) -> list[str]:
+    def add(self, plays: DataFrame, once_across_files: bool = False, *, from_table: bool = False) -> list[str]:
         """Append the cleaned plays that are not stored yet, and return the ISO days that `plays` covers.
 
         Adding a batch again, or after half of it was written, stores each play once. A play counts as
         stored if the same file brought it before or, with `once_across_files`, if any file did.
-        Only the batch's days are compared.
+        Only the batch's days are compared. Unless `plays` come straight `from_table`, they are computed once first.
         """
+        self._finish_withdrawal()
         if once_across_files:
             plays = first_per_key(plays, PLAY_KEY, "source_file")
         folder = self._folder("delivered")
@@ -54,7 +64,7 @@ class PlayStore:
             return stored_days(self.spark, folder)
 
         with scratch_scope(self.spark):
-            batch = _for_storage(materialize(plays))
+            batch = _for_storage(plays if from_table else materialize(plays))
             coverage = materialize(batch.select("day", "source_file").distinct())
             days, first_file, last_file = coverage.agg(
                 F.collect_set("day").cast("array<string>"), F.min("source_file"), F.max("source_file")
@@ -69,6 +79,30 @@ class PlayStore:
             write_by_day(batch.join(stored, key, "left_anti"), folder)
         return sorted(days)
 
+    def days_of(self, files: DataFrame) -> list[str]:
+        """The ISO days on which any `source_file` in `files` has delivered plays."""
+        return days_in(self.delivered().select("source_file", "day").distinct().join(files, "source_file", "left_semi"))
+
+    def withdraw(self, files: DataFrame, days: Collection[str]) -> None:
+        """Rewrite these ISO days without the plays that any `source_file` in `files` delivered.
+
+        The plays that stay are put aside first, so after a stop the next change to the store finishes the rewrite.
+        """
+        self._finish_withdrawal()
+        if days:
+            staying = lookup(self.delivered(days).drop("origin"), files.select("source_file"), "source_file", "left_anti")
+            write_snapshot(staying, storage.join(self.path, "_withdrawal", "staying"))
+            storage.write_note(self.spark, storage.join(self.path, "_withdrawal", "days"), " ".join(days))
+            self._finish_withdrawal()
+
+    def _finish_withdrawal(self) -> None:
+        note, folder = storage.join(self.path, "_withdrawal", "days"), self._folder("delivered")
+        if days := (storage.read_note(self.spark, note) or "").split():
+            staying = read_table(self.spark, storage.join(self.path, "_withdrawal", "staying"), SCHEMA)
+            write_by_day(staying, folder, replace=True)
+            clear_days(self.spark, folder, SCHEMA, set(days).difference(days_in(staying)))
+            storage.write_note(self.spark, note, "")
+
     def _read(self, origin: str, days: Collection[str] | None) -> DataFrame:
         return read_days(self.spark, self._folder(origin), SCHEMA, days).withColumn("origin", F.lit(origin))
 

@@ -4,7 +4,8 @@ import datetime as dt
 import json
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
-from itertools import islice
+from itertools import batched
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,8 @@ from pyspark.sql import functions as F
 from playtally import storage
 from playtally.functions.keys import KPI_ITEM_KEY
 from playtally.operators.items import MEASURES, encode_items
-from playtally.sources.parquet import read_days, replacing_partitions
+from playtally.scratch import materialize
+from playtally.sources.parquet import clear_days, days_in, read_days, replacing_partitions, stored_days
 
 SCHEMA = (
     "uuid string, kpi_type string, track_genre string, track_name string, listen_count bigint, "
@@ -20,18 +22,43 @@ SCHEMA = (
     "play_count bigint, genre_count bigint, day date"
 )
 
+ITEMS_PER_REQUEST = 25
+
+
+class ItemWriter(Protocol):
+    """A client of a key-value store. It is pickled and called from all executors, at times again for a batch."""
+
+    def put(self, items: list[dict]) -> None:
+        """Insert or replace tagged items, whose key is `item["uuid"]["S"]`."""
+
+    def delete(self, keys: list[str]) -> None:
+        """Remove the items with these keys, if they exist."""
+
 
 @dataclass(frozen=True)
 class ServingTable:
-    """KPI items keyed by `uuid`, in one Parquet folder per day. The first publication creates it."""
+    """KPI items keyed by `uuid`, in one Parquet folder per day. The first publication creates it.
+
+    A `writer` is sent every change before the table takes it, so after a stop it gets a change twice, not never.
+    """
 
     spark: SparkSession
     path: str
-
-    def publish(self, items: DataFrame) -> None:
-        """Replace every day that `items` covers, whole, and leave the other days as they are."""
+    writer: ItemWriter | None = None
+
+    def publish(self, items: DataFrame, days: Collection[str] | None = None) -> None:
+        """Make `items` the content of the given ISO days, or of the whole table. Days without any are emptied."""
+        replaced = [day for day in stored_days(self.spark, self.path) if days is None or day in days]
+        if replaced or self.writer:
+            items = materialize(items)
+        if self.writer:
+            before = self.read(replaced)
+            send_items(items.subtract(before.select(*items.columns)), self.writer.put)
+            _send(before.select("uuid").subtract(items.select("uuid")), str, self.writer.delete, ITEMS_PER_REQUEST)
         by_day = items.repartition(self.spark.sparkContext.defaultParallelism, "day")
         replacing_partitions(by_day).partitionBy("day").parquet(self.path)
+        if replaced:
+            clear_days(self.spark, self.path, SCHEMA, set(replaced).difference(days_in(items)))
 
     def read(self, days: Collection[str] | None = None) -> DataFrame:
         """All stored items, or those of the given ISO days."""
@@ -56,14 +83,6 @@ class ServingTable:
             items = items.where(F.col("day") <= last_day)
         return items
 
-    def catalog_fingerprint(self) -> str | None:
-        """The fingerprint of the catalogue under which all days were published, if one is on record."""
-        return storage.read_note(self.spark, storage.join(self.path, "_catalog")) or None
-
-    def record_catalog(self, fingerprint: str | None) -> None:
-        """Note under which catalogue all days now stand, or with None that they may differ."""
-        storage.write_note(self.spark, storage.join(self.path, "_catalog"), fingerprint or "")
-
 
 def export_items(items: DataFrame, path: str) -> DataFrame:
     """Write one tagged JSON object per item and line to a new folder. Return what is stored."""
@@ -71,14 +90,17 @@ def export_items(items: DataFrame, path: str) -> DataFrame:
     return items.sparkSession.read.text(path).toDF("item")
 
 
-def send_items(items: DataFrame, put_batch: Callable[[list[dict]], None], batch_size: int = 25) -> None:
+def send_items(items: DataFrame, put_batch: Callable[[list[dict]], None], batch_size: int = ITEMS_PER_REQUEST) -> None:
     """Hand tagged items to a key-value store, in batches and from all executors at once.
 
     A retried task sends its items again. Their keys are stable, so the store ends up with one of each.
     """
+    _send(encode_items(items), json.loads, put_batch, batch_size)
+
 
+def _send(texts: DataFrame, parse: Callable[[str], object], request: Callable[[list], None], batch_size: int) -> None:
     def send(rows):
-        while batch := [json.loads(row.item) for row in islice(rows, batch_size)]:
-            put_batch(batch)
+        for batch in batched(rows, batch_size):
+            request([parse(text) for (text,) in batch])
 
-    encode_items(items).foreachPartition(send)
+    texts.foreachPartition(send)

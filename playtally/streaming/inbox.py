@@ -1,96 +1,43 @@
-"""Watching the inbox and loading each play file name once."""
-
-import logging
+"""Watching the inbox: each arriving play file is stored, published and archived, and each name only once."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from playtally import storage
-from playtally.functions.paths import INBOX_PREFIX
-from playtally.operators.cleaning import clean_plays
-from playtally.operators.inbox import OLDEST_FIRST, triage
-from playtally.plans.archive import FILE_IDENTITY, read_archive
-from playtally.schemas import PLAYS
-from playtally.scratch import materialize, scratch_scope
-from playtally.session import concurrently
-from playtally.sources.files import relist_files, walk_files
-from playtally.sources.inbox import FolderInbox, raw_plays
+from playtally.operators.inbox import OLDEST_FIRST
+from playtally.plans.ingest import run_ingest
+from playtally.schemas import SONGS, USERS
+from playtally.scratch import new_folder
 from playtally.sources.lake import Lake
-from playtally.sources.parquet import appending, read_table
-from playtally.sources.play_store import PlayStore
-from playtally.streaming.micro_batches import for_each_batch, watch
-
-log = logging.getLogger(__name__)
-
-ARRIVAL_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-LEDGER_SCHEMA = (
-    "object_key string, modified_at timestamp, size_bytes bigint, file_name string, status string, "
-    "missing string, extras string, records_read bigint, plays_stored bigint"
-)
-
-# Spark's file stream does not report these keys, so they join whichever batch comes next.
-_HIDDEN_KEY = "/[._]"
-
-
-def read_ledger(spark: SparkSession, root: str) -> DataFrame:
-    """The lasting record of every arrival: its triage `status`, header faults and row counts."""
-    return read_table(spark, Lake(root).state("arrivals"), LEDGER_SCHEMA)
+from playtally.sources.serving_table import ItemWriter
+from playtally.streaming.micro_batches import for_each_batch
 
 
 def start_inbox_watch(
-    spark: SparkSession, root: str, files_per_batch: int | None = None, every: str | None = None
+    spark: SparkSession,
+    root: str,
+    files_per_batch: int | None = None,
+    every: str | None = None,
+    writer: ItemWriter | None = None,
 ) -> StreamingQuery:
-    """Store the plays of the first sound file of each name that arrives in the inbox under `root`.
+    """Ingest the first sound file of each name that arrives under `root`, oldest first and ties by key.
 
-    The file stream only sets how far each batch reaches in arrival time; the ledger decides what is new.
-    Spark never reports a path twice, so a rejected file that is fixed and sent again is loaded with the
-    next batch, or when the watch is started.
+    Spark's file source hides names that start with `_` or `.`, and never reports a path twice, so it would miss a
+    file that is repaired in place. The stream therefore only ticks, and at every tick the inbox is compared with the
+    ingest's journal until nothing is left to load. That journal is all the state, so a watch and scheduled ingests
+    can take turns. Songs and users are refreshed if they have been delivered; until then all genres are unknown.
     """
-    _load_fixed_files(spark, root)
-    reader = watch(spark, files_per_batch).format("binaryFile").schema(ARRIVAL_SCHEMA)
-    arrivals = reader.load(storage.make_folder(spark, storage.join(root, INBOX_PREFIX))).select("modificationTime")
-
-    def load_batch(batch: DataFrame, _: int) -> None:
-        load_arrivals(spark, root, _latest_millis(batch, "modificationTime"))
-
-    return for_each_batch(arrivals, Lake(root).state("inbox_stream"), load_batch, every)
-
-
-def load_arrivals(spark: SparkSession, root: str, until_millis: int | None = None) -> None:
-    """Triage the files that arrived by then and are not in the ledger, store the plays to load, and record them."""
-    lake, inbox, ledger = Lake(root), FolderInbox(spark, root), read_ledger(spark, root)
-    is_load = F.col("status") == "load"
-    unseen = walk_files(spark, root, INBOX_PREFIX).join(ledger, FILE_IDENTITY, "left_anti")
-    if until_millis is not None:
-        unseen = unseen.where((F.unix_millis("modified_at") <= until_millis) | F.col("object_key").rlike(_HIDDEN_KEY))
-    arrivals, archived = concurrently(spark, lambda: inbox.peek(unseen), lambda: read_archive(spark, lake))
-    taken = archived.unionByName(ledger.where(is_load).select("file_name"))
-    verdicts = materialize(triage(arrivals, taken, OLDEST_FIRST))
-
-    records = raw_plays(inbox, verdicts.where(is_load))
-    plays = materialize(clean_plays(records))
-    PlayStore(spark, lake.processed(PLAYS)).add(plays)
-
-    entries = verdicts
-    for rows, name in [(records, "records_read"), (plays, "plays_stored")]:
-        counts = rows.groupBy("source_file").agg(F.count("*").alias(name))
-        entries = entries.join(counts, is_load & F.expr("file_name = source_file"), "left").drop("source_file")
-    appending(entries.fillna(0)).parquet(lake.state("arrivals"))
-
-    if rejected := verdicts.where(F.col("status") == "rejected").count():
-        log.warning("Rejected %d files; their faults are listed in %s", rejected, lake.state("arrivals"))
-
-
-def _load_fixed_files(spark: SparkSession, root: str) -> None:
-    """Catch up as far as the last rejected file that was replaced since."""
-    ledger = read_ledger(spark, root)
-    rejected = ledger.where(F.col("status") == "rejected")
-    replaced = relist_files(rejected, root).join(ledger, FILE_IDENTITY, "left_anti")
-    if (latest := _latest_millis(replaced, "modified_at")) is not None:
-        with scratch_scope(spark):
-            load_arrivals(spark, root, latest)
-
-
-def _latest_millis(files: DataFrame, instant: str) -> int | None:
-    return files.agg(F.max(F.unix_millis(instant))).first()[0]
+    if files_per_batch is not None and files_per_batch < 1:
+        raise ValueError("files_per_batch must be at least 1")
+
+    def catch_up(_: DataFrame, __: int) -> None:
+        delivered = [dataset for dataset in (SONGS, USERS) if storage.exists(spark, Lake(root).raw(dataset))]
+        while True:
+            archived = run_ingest(
+                spark, root, dimensions=delivered, prefer=OLDEST_FIRST, max_files=files_per_batch, writer=writer
+            )
+            if files_per_batch is None or archived < files_per_batch:
+                return
+
+    ticks = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+    return for_each_batch(ticks, new_folder(spark, "ticks"), catch_up, every)

@@ -8,7 +8,7 @@ from playtally.plans.publish import publish_stale_days
 from playtally.schemas import PLAYS, SONGS
 from playtally.sources.lake import Lake
 from playtally.sources.play_store import PlayStore
-from playtally.sources.serving_table import ServingTable
+from playtally.sources.serving_table import ItemWriter, ServingTable
 from playtally.sources.song_store import read_song_labels
 from playtally.streaming.micro_batches import for_each_batch
 
@@ -27,13 +27,16 @@ def start_cleaning(raw: DataFrame, root: str, every: str | None = None) -> Strea
     return for_each_batch(raw, lake.state("cleaning_stream"), store_batch, every)
 
 
-def start_kpi_refresh(raw: DataFrame, root: str, every: str | None = None) -> StreamingQuery:
+def start_kpi_refresh(
+    raw: DataFrame, root: str, every: str | None = None, writer: ItemWriter | None = None
+) -> StreamingQuery:
     """Like `start_cleaning`, and publish the days that each batch touches, however old they are.
 
     The processed songs are read anew for each batch, so a changed catalogue takes effect without a restart.
+    A `writer` is sent the items that change.
     """
     spark, lake = raw.sparkSession, Lake(root)
-    store, serving = PlayStore(spark, lake.processed(PLAYS)), ServingTable(spark, lake.serving())
+    store, serving = PlayStore(spark, lake.processed(PLAYS)), ServingTable(spark, lake.serving(), writer)
 
     def store_and_publish(batch: DataFrame, _: int) -> None:
         days = store.add(clean_plays(batch))

@@ -3,9 +3,12 @@
 import csv
 import datetime as dt
 import io
+import json
 import os
+import uuid
 from collections import Counter
 from pathlib import Path
+from types import SimpleNamespace
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -108,3 +111,18 @@ def put_plays(root: Path, name: str, *records: str, header: str = PLAY_HEADER, m
 
 def files_under(folder: Path) -> set[str]:
     return {str(path.relative_to(folder)) for path in folder.rglob("*") if path.is_file()}
+
+
+def file_writer(folder: Path) -> SimpleNamespace:
+    """A stand-in for a key-value client that keeps each request as a file in `folder`."""
+    folder.mkdir()
+
+    def keeping(kind: str):
+        return lambda batch: (folder / f"{uuid.uuid4()}.{kind}").write_text(json.dumps(batch))
+
+    return SimpleNamespace(put=keeping("put"), delete=keeping("delete"))
+
+
+def requested(folder: Path, kind: str) -> list:
+    """All that a `file_writer` was asked to `put` or `delete`."""
+    return [entry for path in folder.glob(f"*.{kind}") for entry in json.loads(path.read_text())]

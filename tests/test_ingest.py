@@ -6,12 +6,14 @@ import pytest
 
 from playtally.errors import ColumnError, EmptyInboxError
 from playtally.functions.paths import ARCHIVE_PREFIX
+from playtally.operators.inbox import column_presence
 from playtally.plans.archive import archive_files, claim_files, run_archive
 from playtally.plans.ingest import import_history, ingest_latest, run_ingest
 from playtally.plans.validate import inbox_report
 from playtally.schemas import PLAYS, SONGS
 from playtally.sources.files import list_files
 from playtally.sources.inbox import FolderInbox
+from playtally.sources.journal import Journal
 from playtally.sources.lake import Lake
 from playtally.sources.play_store import PlayStore
 from playtally.sources.serving_table import ServingTable
@@ -144,6 +146,59 @@ def test_a_file_that_grew_meanwhile_is_not_archived(spark, root):
     assert files_under(root / "raw/streams") == {"a.csv"}
 
 
+def test_a_file_replaced_or_removed_during_a_stop_leaves_no_play_behind(spark, root):
+    put_plays(root, "a.csv", "1,t1,2024-06-20", "1,t1,2024-06-25")
+    put_plays(root, "b.csv", "2,t1,2024-06-25")
+    removed = put_plays(root, "c.csv", "3,t1,2024-06-25")
+    run_ingest(spark, str(root), RUN_DATE, dimensions=[SONGS], stop_after="publish")
+    put_plays(root, "a.csv", "4,t1,2024-06-25", "4,t1,2024-06-26", minute=1)
+    removed.unlink()
+
+    assert run_ingest(spark, str(root), RUN_DATE, dimensions=[SONGS]) == 2
+    stored = PlayStore(spark, Lake(str(root)).processed(PLAYS)).read()
+    assert rows_of(stored, "source_file", "user_id") == bag(("a.csv", 4), ("a.csv", 4), ("b.csv", 2))
+    assert listen_counts(spark, root) == bag((june(25), "rock", 2), (june(26), "rock", 1))
+
+
+def test_a_file_moved_just_before_a_stop_keeps_its_plays_and_its_name(spark, root, monkeypatch):
+    put_plays(root, "a.csv", "1,t1,2024-06-25")
+    with monkeypatch.context() as patch, pytest.raises(AttributeError):
+        patch.delattr(Journal, "settle")
+        run_ingest(spark, str(root), RUN_DATE, dimensions=[SONGS])
+    put_plays(root, "a.csv", "2,t1,2024-06-26", minute=1)
+    assert run_ingest(spark, str(root), RUN_DATE, dimensions=[SONGS]) == 0
+    assert listen_counts(spark, root) == bag((june(25), "rock", 1))
+
+
+def test_the_archive_is_walked_once_and_then_only_on_request(spark, root, monkeypatch):
+    earlier = put_file(root, "archive/streams/2024-06-01/old.csv", "")
+    put_plays(root, "deeply/nested/folder/a.csv")
+    assert run_archive(spark, str(root), RUN_DATE) == 1
+    for name in ("old.csv", "a.csv", "b.csv"):
+        put_plays(root, name, minute=1)
+    with monkeypatch.context() as patch:
+        patch.delattr("playtally.sources.journal.list_files")
+        assert run_archive(spark, str(root), RUN_DATE) == 1
+    assert files_under(root / "raw/streams") == {"old.csv", "a.csv"}
+
+    earlier.unlink()
+    Journal(spark, Lake(str(root))).scan_archive()
+    assert rows_of(Journal(spark, Lake(str(root))).archived_names()) == bag(("a.csv",), ("b.csv",))
+
+
+def test_required_columns_are_found_behind_a_byte_order_mark_or_a_blank_line(spark, root):
+    put_plays(root, "marked.csv", header=f"\ufeff{PLAY_HEADER},device")
+    put_plays(root, "late.csv", header=f"\r\n{PLAY_HEADER}")
+    put_plays(root, "recased.csv", header="User_ID,track_id,listen_time")
+    put_file(root, "raw/streams/empty.csv", "")
+    inbox = FolderInbox(spark, str(root))
+    presence = column_presence(inbox.listing(), inbox.parse(inbox.listing()).headers(), PLAYS.columns)
+    absent = bag(("raw/streams/recased.csv", "user_id"), *[("raw/streams/empty.csv", name) for name in PLAYS.columns])
+    assert rows_of(presence.where("NOT present"), "object_key", "column_name") == absent
+    reported = inbox_report(inbox).where("missing != ''").selectExpr("object_key", "explode(split(missing, '[|]'))")
+    assert rows_of(reported) == absent
+
+
 def test_picking_up_the_newest_file(spark, root):
     store = PlayStore(spark, Lake(str(root)).processed(PLAYS))
 

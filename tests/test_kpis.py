@@ -9,12 +9,25 @@ from playtally.operators.cleaning import clean_plays
 from playtally.operators.enrichment import dated_plays
 from playtally.operators.kpis import daily_kpis
 from playtally.plans.maintenance import append_song_loads
-from playtally.plans.publish import audit, merge_batch, publish, restate, run_kpi_job
+from playtally.plans.publish import audit, merge_batch, publish, publish_stale_days, restate, run_kpi_job
 from playtally.schemas import SONGS
 from playtally.sources.play_store import PlayStore
 from playtally.sources.serving_table import ServingTable, export_items, send_items
 from playtally.sources.song_store import read_song_labels, replace_songs
-from tests.builders import at, bag, files_under, frame, june, raw_plays_frame, rows_of, song, songs_frame, stored_frame
+from tests.builders import (
+    at,
+    bag,
+    file_writer,
+    files_under,
+    frame,
+    june,
+    raw_plays_frame,
+    requested,
+    rows_of,
+    song,
+    songs_frame,
+    stored_frame,
+)
 
 CATALOG = [
     song(" T1 ", "Alpha", "Rock"),
@@ -145,6 +158,50 @@ def test_an_audit_finds_the_items_that_a_lost_play_leaves_behind(serving, plays,
     assert rows_of(changes, "day", "change") == {(june(26), "deleted"): 6}
 
 
+def test_a_full_publication_empties_a_day_without_plays(serving, plays, songs):
+    remaining = dated_plays(plays).where("day < '2024-06-26'")
+    publish(serving, remaining, songs)
+    assert audit(serving, remaining, songs).isEmpty()
+    assert serving.lookup(first_day=june(26)).isEmpty()
+
+
+def test_a_catalogue_change_costs_only_the_days_of_its_tracks(spark, tmp_path, monkeypatch, plays, songs):
+    store, serving = PlayStore(spark, str(tmp_path / "plays")), ServingTable(spark, str(tmp_path / "kpis"))
+    publish_stale_days(serving, store, songs, store.add(plays))
+    days_read, read = [], PlayStore.read
+    monkeypatch.setattr(PlayStore, "read", lambda self, days=None: days_read.append(days) or read(self, days))
+
+    def days_rewritten_under(*added):
+        before = set(tmp_path.glob("kpis/day=*/*"))
+        publish_stale_days(serving, store, songs_frame(spark, *CATALOG, *added), [])
+        return {path.parent.name for path in before.symmetric_difference(tmp_path.glob("kpis/day=*/*"))}
+
+    assert days_rewritten_under(song("unplayed")) == set() and days_read == []
+    assert days_rewritten_under(song("zz", "Zulu", "pop")) == {"day=2024-06-25"} and days_read == [{"2024-06-25"}]
+    assert audit(serving, dated_plays(plays), songs_frame(spark, *CATALOG, song("zz", "Zulu", "pop"))).isEmpty()
+
+
+def test_days_published_under_a_catalogue_that_was_taken_back_are_redone(spark, tmp_path, monkeypatch, plays, songs):
+    store, serving = PlayStore(spark, str(tmp_path / "plays")), ServingTable(spark, str(tmp_path / "kpis"))
+    publish_stale_days(serving, store, songs, store.add(plays))
+    with monkeypatch.context() as patch, pytest.raises(AttributeError):
+        patch.delattr("playtally.sources.publication_record.PublicationRecord.mark_current")
+        publish_stale_days(serving, store, songs_frame(spark, *CATALOG, song("zz", "Zulu", "pop")), [])
+    publish_stale_days(serving, store, songs, [])
+    assert audit(serving, dated_plays(plays), songs).isEmpty()
+
+
+def test_a_writer_gets_only_changed_items_and_deletions(spark, tmp_path, serving, plays, songs):
+    store, sent = PlayStore(spark, str(tmp_path / "plays")), tmp_path / "sent"
+    store.add(plays)
+    (delta,) = serving.read().where("track_name = 'delta'").select("uuid").first()
+    late = clean_plays(raw_plays_frame(spark, [("3", "t3", "2024-06-25 20:00:00", "late.csv")]))
+    changes = merge_batch(ServingTable(spark, serving.path, file_writer(sent)), store, songs, late)
+    put = [(item["kpi_type"]["S"], item["track_genre"]["S"]) for item in requested(sent, "put")]
+    assert bag(*put) == rows_of(changes.where("change != 'deleted'"), "kpi_type", "track_genre")
+    assert requested(sent, "delete") == [delta]
+
+
 def test_exported_and_sent_items_are_sparse_and_tagged(tmp_path, serving):
     exported = [json.loads(item) for (item,) in rows_of(export_items(serving.read(), str(tmp_path / "items")))]
     (alpha,) = [item for item in exported if item.get("play_count") == {"N": "3"}]

@@ -69,9 +69,14 @@ def test_quarantine_keeps_repeats_but_not_retries(spark, tmp_path):
     assert [quarantine_plays(raw, str(tmp_path)).count() for _ in range(2)] == [2, 2]
 
 
-def test_a_keyed_table_behaves_like_a_dictionary_across_snapshots(spark, tmp_path, monkeypatch):
+@pytest.fixture(params=[None, 8], ids=["plain", "bucketed"])
+def table(spark, tmp_path, request):
+    return keyed_table.KeyedTable(spark, str(tmp_path), "key int, value int", ["key"], buckets=request.param)
+
+
+def test_a_keyed_table_behaves_like_a_dictionary_across_snapshots(spark, table, monkeypatch):
     monkeypatch.setattr(keyed_table, "SNAPSHOT_EVERY", 3)
-    table, expected = keyed_table.KeyedTable(spark, str(tmp_path), "key int, value int", ["key"]), {}
+    expected = {}
     assert table.read().isEmpty()
     for step, (keys, gone) in enumerate([([1, 2, 3], 9), ([2, 4], 1), ([1], 4), ([5], 2), ([2, 5], 3)]):
         changes = [(gone, None, True), *[(key, step, False) for key in keys]]
@@ -84,8 +89,7 @@ def test_a_keyed_table_behaves_like_a_dictionary_across_snapshots(spark, tmp_pat
     assert not any("version=0" in path for path in table.read().inputFiles())
 
 
-def test_an_unfinished_upsert_is_invisible_and_written_over(spark, tmp_path):
-    table = keyed_table.KeyedTable(spark, str(tmp_path), "key int, value int", ["key"])
+def test_an_unfinished_upsert_is_invisible_and_written_over(spark, tmp_path, table):
     for row in [(1, 1), (2, 2)]:
         table.upsert(frame(spark, table.schema, [row]))
     (tmp_path / "version=1" / "_SUCCESS").unlink()
@@ -94,6 +98,34 @@ def test_an_unfinished_upsert_is_invisible_and_written_over(spark, tmp_path):
     assert rows_of(table.read()) == bag((1, 1), (3, 3))
 
 
+def test_a_bucketed_table_is_not_shuffled_and_few_keys_read_only_their_buckets(spark, tmp_path, capsys, without_broadcast):
+    table = keyed_table.KeyedTable(spark, str(tmp_path / "it's a table"), "key long, value long", ["key"], buckets=16)
+    table.upsert(spark.range(5_000).selectExpr("id AS key", "0 AS value"))
+    table.upsert(spark.range(0, 5_000, 2).selectExpr("id AS key", "1 AS value"))
+    many, one = (table.find(spark.range(count).toDF("key")) for count in (2_000, 1))
+
+    def plan(rows):
+        rows.explain()
+        return capsys.readouterr().out
+
+    assert "Exchange" not in plan(table.read())
+    _, shuffled = plan(many).split("Exchange")
+    assert "Range" in shuffled and "FileScan" not in shuffled
+    assert "SelectedBucketsCount: 1 out of 16" in plan(one)
+    assert rows_of(many) == bag(*[(key, 1 - key % 2) for key in range(2_000)]) and rows_of(one) == bag((0, 1))
+
+
+def test_a_stopped_withdrawal_is_finished_without_losing_other_plays(spark, tmp_path, monkeypatch):
+    store, files = PlayStore(spark, str(tmp_path)), frame(spark, "source_file string", [("a.csv",)])
+    store.add(delivery(spark, "a.csv", 24, 25).union(delivery(spark, "b.csv", 25)))
+    with monkeypatch.context() as patch, pytest.raises(NameError):
+        patch.delattr("playtally.sources.play_store.write_by_day")
+        store.withdraw(files, store.days_of(files))
+    shutil.rmtree(tmp_path / "origin=delivered/day=2024-06-25")
+    store.add(delivery(spark, "c.csv", 25))
+    assert rows_of(store.read(), "source_file") == bag(("b.csv",), ("c.csv",))
+
+
 def test_entities_are_replaced_whole_and_plays_only_by_newer_ones(spark, tmp_path):
     table, users = entity_table(spark, str(tmp_path)), clean_users(frame(spark, USERS.text_schema, [user("1")]))
     load_dimensions(table, songs_frame(spark, song("t", "old", "rock")), users)

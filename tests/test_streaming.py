@@ -1,8 +1,11 @@
 """The streaming jobs across batches, restarts and replays."""
 
+import time
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from playtally.plans.ingest import read_arrivals
 from playtally.schemas import PLAYS, RAW_PLAY_SCHEMA, SONGS, STORED_PLAY_SCHEMA
 from playtally.sources.keyed_table import KeyedTable
 from playtally.sources.lake import Lake
@@ -10,7 +13,22 @@ from playtally.sources.play_store import PlayStore
 from playtally.sources.serving_table import ServingTable
 from playtally.streaming import genre_windows, inbox, plays, sessions, user_tracks
 from playtally.streaming.micro_batches import near_batch_days, parquet_stream
-from tests.builders import at, bag, june, put_file, put_plays, raw_plays_frame, rows_of, song, songs_frame, stored_frame
+from tests.builders import (
+    at,
+    bag,
+    csv_text,
+    file_writer,
+    files_under,
+    june,
+    put_file,
+    put_plays,
+    raw_plays_frame,
+    requested,
+    rows_of,
+    song,
+    songs_frame,
+    stored_frame,
+)
 
 
 @pytest.fixture
@@ -153,7 +171,7 @@ def test_a_fixed_file_is_loaded_even_if_nothing_else_arrives(spark, tmp_path):
     inbox.start_inbox_watch(spark, str(tmp_path)).awaitTermination()
     put_plays(tmp_path, "a.csv", "1,t,2024-06-25", minute=1)
     inbox.start_inbox_watch(spark, str(tmp_path)).awaitTermination()
-    ledger = inbox.read_ledger(spark, str(tmp_path))
+    ledger = read_arrivals(spark, str(tmp_path))
     assert rows_of(ledger, "status", "plays_stored") == bag(("rejected", 0), ("load", 1))
 
 
@@ -171,7 +189,7 @@ def test_each_file_name_is_loaded_once_and_a_rejected_one_can_be_fixed(spark, tm
     put_plays(tmp_path, "_hidden.csv", "guest,t,2024-06-25", minute=4)
     inbox.start_inbox_watch(spark, str(tmp_path)).awaitTermination()
 
-    ledger = inbox.read_ledger(spark, str(tmp_path)).where("status IN ('load', 'rejected')")
+    ledger = read_arrivals(spark, str(tmp_path)).where("status IN ('load', 'rejected')")
     assert rows_of(ledger, "object_key", "status", "records_read", "plays_stored") == bag(
         ("raw/streams/a.csv", "load", 2, 1),
         ("raw/streams/b.csv", "rejected", 0, 0),
@@ -181,3 +199,40 @@ def test_each_file_name_is_loaded_once_and_a_rejected_one_can_be_fixed(spark, tm
     )
     stored = PlayStore(spark, Lake(str(tmp_path)).processed(PLAYS)).read()
     assert rows_of(stored, "source_file", "user_id") == bag(("a.csv", 1), ("b.csv", 2))
+
+
+@pytest.mark.parametrize("files_per_batch", [1, 2, None])
+def test_the_first_file_of_a_name_wins_whatever_the_batches(spark, tmp_path, files_per_batch):
+    for minute, name in enumerate(["_x.csv", "a.csv", "_retry/a.csv"]):
+        put_plays(tmp_path, name, f"{minute},t,2024-06-25", minute=minute)
+    inbox.start_inbox_watch(spark, str(tmp_path), files_per_batch).awaitTermination()
+    assert rows_of(read_arrivals(spark, str(tmp_path)), "object_key", "status", "plays_stored") == bag(
+        ("raw/streams/_x.csv", "load", 1), ("raw/streams/a.csv", "load", 1), ("raw/streams/_retry/a.csv", "skipped", 0)
+    )
+
+
+def test_a_running_watch_loads_a_lone_hidden_file_that_is_repaired_in_place(spark, tmp_path):
+    def wait_for(pattern):
+        deadline = time.monotonic() + 180
+        while not any(tmp_path.glob(pattern)):
+            assert not watch.awaitTermination(0.2) and time.monotonic() < deadline
+
+    put_plays(tmp_path, "_x.csv", "1,t", header="user_id,track_id")
+    watch = inbox.start_inbox_watch(spark, str(tmp_path), every="1 second")
+    try:
+        wait_for("reports/arrivals/_SUCCESS")
+        put_plays(tmp_path, "_x.csv", "1,t,2024-06-25", minute=1)
+        wait_for("archive/streams/*/_x.csv")
+    finally:
+        watch.stop()
+    assert rows_of(PlayStore(spark, Lake(str(tmp_path)).processed(PLAYS)).read(), "source_file") == bag(("_x.csv",))
+
+
+def test_a_dropped_file_is_served_sent_and_archived_across_a_stop(spark, tmp_path, crash_after):
+    put_file(tmp_path, "raw/songs/songs.csv", csv_text([song("t")]))
+    put_plays(tmp_path, "a.csv", "1,t,2024-06-25")
+    writer, serving = file_writer(tmp_path / "sent"), ServingTable(spark, Lake(str(tmp_path)).serving())
+    crash_after(ServingTable, "publish", lambda: inbox.start_inbox_watch(spark, str(tmp_path), writer=writer))
+    assert rows_of(serving.lookup(["listen_count"]), "day", "track_genre", "listen_count") == bag((june(25), "rock", 1))
+    assert {(item["uuid"]["S"],) for item in requested(tmp_path / "sent", "put")} == set(rows_of(serving.read(), "uuid"))
+    assert files_under(tmp_path / "raw/streams") == set() and len(files_under(tmp_path / "archive")) == 1
