@@ -26,6 +26,7 @@ ATTEMPTS = 12
 # A table with room to spare peels in a few rounds. One that needs more than this has failed, and is retried larger.
 PEELING_ROUNDS = 24
 
+_OUTCOME = "struct<solved: boolean, width: int, removed: array<long>, added: array<long>, likeness: double>"
 _PARAGRAPH = r"\S(?:[^\r\n]*\S)?"
 
 
@@ -66,14 +67,13 @@ def fingerprint_difference(old: Column | str, new: Column | str) -> Column:
 def version_difference(old_text: Column | str, new_text: Column | str, width: int = WIDTH) -> Column:
     """`fingerprint_difference` of two texts, with their fingerprints made ever wider until it is solved."""
     widths = F.lit([width * GROWTH**attempt for attempt in range(ATTEMPTS)])
-    unsolved = F.lit(None).cast("struct<solved:boolean,width:int,removed:array<long>,added:array<long>,likeness:double>")
 
     def solve(versions: Column) -> Column:
         def attempt(outcome: Column, cells_per_row: Column) -> Column:
             tables = F.transform(versions, lambda items: _table(items, cells_per_row))
             return F.when(outcome.solved, outcome).otherwise(let(tables, lambda pair: _difference(pair[0], pair[1])))
 
-        return F.aggregate(widths, unsolved, attempt)
+        return F.aggregate(widths, F.lit(None).cast(_OUTCOME), attempt)
 
     return let(F.transform(F.array(old_text, new_text), _items), solve)
 

@@ -148,7 +148,7 @@ def _add_text(stack: list[Element], text: str) -> None:
     parent = stack[-1]
     if parent.shows_text and not _is_folded(parent) and not (parent.tag in _TABLE_FRAME and text.isspace()):
         if "&" in text and parent.tag != "xmp":
-            text = html.unescape(_OVERLONG_REFERENCE.sub("�", text))
+            text = html.unescape(_OVERLONG_REFERENCE.sub("\ufffd", text))
         _attach(stack, text.replace("\0", ""))
 
 

@@ -63,7 +63,7 @@ class CanonicalCode:
         return words.astype(">u4").tobytes(), starts[::block].astype(np.int64)
 
     def decode(self, payload: bytes, checkpoints: np.ndarray, block: int, count: int) -> np.ndarray:
-        """The first `count` symbols of the blocks at these bit offsets. All blocks advance together, a symbol a step."""
+        """The first `count` symbols of the blocks at these bit offsets. All blocks advance together."""
         steps = min(block, count)
         words = np.frombuffer(payload + bytes(4 * steps + 4), ">u4").astype(np.uint64)
         pairs = words[:-1] << 32 | words[1:]

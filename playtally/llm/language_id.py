@@ -100,7 +100,8 @@ def fit_language_model(docs: DataFrame, *, sample_documents: int = 8000, seed: i
     labelled = docs.select(whole_text().alias("text"), "lang").where(F.col("lang").isNotNull() & _has_letter())
     sizes = sorted(labelled.groupBy("lang").agg(F.count("*"), F.sum(F.length("text") + 1)).collect())
     languages, documents, characters = map(list, zip(*(sizes or [(UNDETERMINED, 0, 0)])))
-    labelled = labelled.select("text", (F.array_position(F.lit(languages), F.col("lang")) - 1).cast("int").alias("label"))
+    label = F.array_position(F.lit(languages), F.col("lang")) - 1
+    labelled = labelled.select("text", label.cast("int").alias("label"))
 
     weights = np.zeros((len(languages), 1 << _FEATURE_BITS), np.float32)
     model = LanguageModel(languages, *_lexicons(labelled, characters), weights, np.zeros((len(languages),) * 2))
@@ -126,7 +127,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def label_words(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """One row per word: `doc_id`, its `position`, the lower-cased `word`, its likeliest `lang` and that `probability`."""
+    """One row per word: `doc_id`, its `position`, the lower-cased `word`, its best `lang` and `probability`."""
     shared = _broadcast(docs, model)
 
     @F.arrow_udf("array<struct<word: string, lang: string, probability: double>>")
@@ -207,7 +208,8 @@ def _excerpts(labelled: DataFrame, documents: list[int], limit: int, seed: int)
         return F.slice(words, start.cast("int") + 1, EXCERPT_WORDS)
 
     drawn = labelled.withColumn("place", place_in_language).where(F.col("place") < limit)
-    return drawn.select("place", "label", let(_words(), excerpt).alias("words")).orderBy("place", "label").limit(limit).toArrow()
+    excerpts = drawn.select("place", "label", let(_words(), excerpt).alias("words"))
+    return excerpts.orderBy("place", "label").limit(limit).toArrow()
 
 
 def _train(model: LanguageModel, excerpts: pa.ListArray, labels: np.ndarray, random: np.random.Generator) -> None:

@@ -28,7 +28,9 @@ from playtally.scratch import scratch_scope
 # A chunk holds about this many tokens, or one document if that is longer.
 CHUNK_TOKENS = 1 << 18
 
-_CHUNKS = "part int, first_token long, doc_ids array<long>, lengths array<long>, checkpoints array<long>, payload binary"
+_CHUNKS = (
+    "part int, first_token long, doc_ids array<long>, lengths array<long>, checkpoints array<long>, payload binary"
+)
 
 # The payload does not compress, and small row groups keep a reader's memory low.
 _CHUNK_FILES = {"compression": "none", "parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 1}

@@ -79,7 +79,9 @@ def build_index(vectors: DataFrame, *, sample_rows: int = 50_000, seed: int = 0)
     return VectorIndex(rotation, centroids, list_sizes, store(parts))
 
 
-def search(index: VectorIndex, queries: DataFrame, k: int, probes: int, significance: float = SIGNIFICANCE) -> DataFrame:
+def search(
+    index: VectorIndex, queries: DataFrame, k: int, probes: int, significance: float = SIGNIFICANCE
+) -> DataFrame:
     """Each query's `k` nearest rows in its `probes` nearest lists, or in as many as it takes to hold `k` others.
 
     The columns are `query_id`, `rank`, `vec_id`, the exact cosine as `score`, and as `probe` the place of the row's
@@ -173,7 +175,9 @@ def _list_sizes(rows: DataFrame, lists: int) -> np.ndarray:
 
 
 def _with_part_count(rows: DataFrame, list_sizes: np.ndarray, rows_per_part: int) -> DataFrame:
-    counts = {"list": np.arange(len(list_sizes), dtype=np.int32), "parts": np.maximum(-(-list_sizes // rows_per_part), 1)}
+    """Add the number of `parts` of each row's list. The lists are fewer than the rows that their centroids saw."""
+    parts = np.maximum(-(-list_sizes // rows_per_part), 1)
+    counts = {"list": np.arange(len(parts), dtype=np.int32), "parts": parts}
     return rows.join(F.broadcast(rows.sparkSession.createDataFrame(pa.table(counts))), "list")
 
 

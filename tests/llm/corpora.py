@@ -24,9 +24,9 @@ AWKWARD_TEXTS = [
     "\n\n \t\r\n",
     "x",
     "12 345.6 -- !!",
-    "It's we'LL  they'd   end \n start nb  em 　wide\x85next\x1cfield  ",
-    "naïve İSTANBUL ΣΊΣΥΦΟΣ 東京タワー \U0001f3b5\U0001f3b5 é ٣٤",
-    "nul\x00byte <|endoftext|> ﻿mark",
+    "It's we'LL  they'd   end \n start\u00a0nb \u2003em \u3000wide\x85next\x1cfield  ",
+    "naïve İSTANBUL ΣΊΣΥΦΟΣ 東京タワー \U0001f3b5\U0001f3b5 e\u0301 ٣٤",
+    "nul\x00byte <|endoftext|> \ufeffmark",
 ]
 
 # Names that the operators use for their own columns.
@@ -50,7 +50,7 @@ def edited(chance: random.Random, text: str, edits: int) -> str:
 
 def documents(spark: SparkSession, rows) -> DataFrame:
     """Documents from tuples, or from bare texts that are then numbered."""
-    return frame(spark, DOCUMENTS, [row if isinstance(row, tuple) else (number, row) for number, row in enumerate(rows)])
+    return frame(spark, DOCUMENTS, [row if isinstance(row, tuple) else (n, row) for n, row in enumerate(rows)])
 
 
 def with_clashing_columns(rows: DataFrame) -> DataFrame:

@@ -15,12 +15,14 @@ from tests.builders import bag, frame, rows_of
 from tests.cross_check import data_folder
 from tests.llm.corpora import AWKWARD_TEXTS, documents, exported, prose, with_clashing_columns
 
+PUBLISHED_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
 # A made-up vocabulary in which a longer piece outranks its own parts.
 TINY_RANKS = {bytes([byte]): byte for byte in range(256)} | {b"aab": 256, b"aa": 257, b"ab": 258, b"aaaa": 260}
 
 
 def library(ranks) -> tiktoken.Encoding:
-    return tiktoken.Encoding("test", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("test", pat_str=PUBLISHED_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 def assert_encodes_like_the_library(spark, texts, ranks, **options):
@@ -36,7 +38,7 @@ def assert_encodes_like_the_library(spark, texts, ranks, **options):
 
 def test_ids_equal_the_librarys_and_decode_to_the_text(spark):
     chance = random.Random(1)
-    pieces = [" ", "  ", "\n", "\r\n", "'s", "'", "a", "the", "7", "!", "é", " ", " ", "語", "\U0001f3b5"]
+    pieces = [" ", "  ", "\n", "\r\n", "'s", "'", "a", "the", "7", "!", "é", "\u00a0", " ", "語", "\U0001f3b5"]
     texts = [*AWKWARD_TEXTS, *AWKWARD_TEXTS, prose(chance, 30_000, "east"), "a" * 50_001, " " * 700 + "=" * 512]
     texts += ["".join(chance.choices(string.ascii_lowercase, k=size)) for size in (511, 512, 513, 20_000)]
     texts += ["".join(chance.choices(pieces, k=chance.randint(0, 30))) for _ in range(300)]
@@ -52,7 +54,8 @@ def test_ties_go_left_whatever_fits_the_dictionary(spark, dictionary_bytes):
 
 def test_decoding_keeps_broken_characters_and_skips_unknown_ids(spark):
     ids = frame(spark, "ids array<int>", [([0xC3, 259, -1, None, 999, 257, 0xFF],), ([],), (None,)])
-    assert rows_of(ids.select(byte_bpe.decode(F.col("ids"), TINY_RANKS).alias("bytes"))) == bag((b"\xc3aa\xff",), (b"",), (None,))
+    decoded = ids.select(byte_bpe.decode(F.col("ids"), TINY_RANKS).alias("bytes"))
+    assert rows_of(decoded) == bag((b"\xc3aa\xff",), (b"",), (None,))
 
 
 def test_no_documents_give_no_ids(spark):

@@ -34,7 +34,8 @@ def test_every_stage_decides_on_what_the_one_before_kept(spark, tmp_path):
     assert texts == {number: text.replace("madeup4test", "[SECRET]") for number, text, *_ in clean}
     shares = Counter(row.source for row in mixed.collect())
     assert abs(shares["large"] - shares[None]) <= 6 and abs(shares.total() - 60) <= 4
-    decoded = encoded.where("round_trip").withColumn("text", byte_bpe.decode(F.col("ids"), byte_bpe.read_ranks()).cast("string"))
+    text = byte_bpe.decode(F.col("ids"), byte_bpe.read_ranks()).cast("string")
+    decoded = encoded.where("round_trip").withColumn("text", text)
     assert rows_of(decoded, "doc_id", "text") == rows_of(mixed, "doc_id", "text")
 
 

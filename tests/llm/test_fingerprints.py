@@ -41,7 +41,8 @@ def test_stored_fingerprints_resolve_a_small_change_to_a_long_text_and_admit_fai
     pairs = [(lines(range(5_000)), lines(range(2, 5_001))), (lines(range(50)), lines(range(50, 100)))]
     stored = versions(spark, pairs).select(fingerprint("old"), fingerprint("new")).collect()
     assert all(len(spelled) < 1_000 for pair in stored for spelled in pair)
-    small, large, absent = versions(spark, [*map(tuple, stored), (None, None)]).select(fingerprint_difference("old", "new")).collect()
+    reread = versions(spark, [*map(tuple, stored), (None, None)])
+    small, large, absent = reread.select(fingerprint_difference("old", "new")).collect()
     assert (small[0].width, len(small[0].removed), len(small[0].added)) == (WIDTH, 2, 1)
     assert small[0].likeness == 4_998 / 5_001
     assert tuple(large[0]) == (False, WIDTH, None, None, None)
@@ -55,8 +56,9 @@ def test_order_repeats_and_blank_lines_do_not_change_a_fingerprint(spark):
 
 
 def test_fingerprints_of_different_widths_are_refused(spark):
+    mismatched = fingerprint_difference(fingerprint("old"), fingerprint("new", 16))
     with pytest.raises(Exception, match="different widths"):
-        versions(spark, [("a", "a")]).select(fingerprint_difference(fingerprint("old"), fingerprint("new", 16))).collect()
+        versions(spark, [("a", "a")]).select(mismatched).collect()
 
 
 def test_no_python_runs_and_no_rows_give_none(spark, capsys):

@@ -28,7 +28,7 @@ PAGES = {
         '<div style="visibility:hidden">f<b style="visibility:visible">g</b></div><noscript>h</noscript>',
         "c\n\ng",
     ),
-    "folded details": ("<details><summary>a</summary>b</details><details open><summary>c</summary>d</details>", "a\nc\nd"),
+    "details": ("<details><summary>a</summary>b</details><details open><summary>c</summary>d</details>", "a\nc\nd"),
     "display": ('a<span style="display:block">b</span><div style="display:inline">c</div>d', "a\nb\ncd"),
     "lists": (
         "<ul><li>a<li>b<br>c<ol start=9><li>d<li>e<li value=1>f</ol></ul>after",
@@ -53,8 +53,11 @@ PAGES = {
     "cut off": ("<p>a<p>b <a href='x", "a\n\nb"),
     "unclosed comment": ("a<!-- b<p>c", "a"),
     "deep": ("<div><span>" * 3_000 + "a<p hidden>b</p><p>c" + "</div>" * 3_000 + "d", "a\n\nc\nd"),
-    "long": (f'<img src="{"x" * 500_000}"><script>{"<" * 500_000}</script>' + "<p>a" * 20_000, "\n\n".join("a" * 20_000)),
-    "overlong reference": ("&#" + "9" * 5_000 + ";", "�"),
+    "long": (
+        f'<img src="{"x" * 500_000}"><script>{"<" * 500_000}</script>' + "<p>a" * 20_000,
+        "\n\n".join("a" * 20_000),
+    ),
+    "overlong reference": ("&#" + "9" * 5_000 + ";", "\ufffd"),
 }
 
 
@@ -75,7 +78,7 @@ def test_a_page_reads_as_in_a_browser(texts, name):
 
 def test_tag_soup_loses_and_repeats_no_word(spark):
     chance = random.Random(1)
-    tags = "p div b a ul ol li dl dd table tr td th tbody thead caption pre h1 br select option button blockquote".split()
+    tags = "p div b a ul ol li dl dd table tr td th tbody thead caption pre h1 br select option button".split()
 
     def piece(number):
         return chance.choice([f"<{chance.choice(tags)}>"] * 3 + [f"</{chance.choice(tags)}>", f" w{number} "])

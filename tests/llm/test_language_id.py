@@ -29,7 +29,7 @@ def test_forward_backward_equals_summing_over_all_labellings():
     marginals, expected = np.zeros_like(potentials), np.zeros_like(transitions)
     for places in np.split(np.arange(lengths.sum()), np.cumsum(lengths)[:-1]):
         paths = list(product(range(3), repeat=len(places)))
-        weights = [potentials[path, places].prod() * np.prod([transitions[step] for step in pairwise(path)]) for path in paths]
+        weights = [potentials[path, places].prod() * transitions[path[:-1], path[1:]].prod() for path in paths]
         for path, probability in zip(paths, np.array(weights) / sum(weights)):
             marginals[path, places] += probability
             for step in pairwise(path):
@@ -83,6 +83,7 @@ def test_without_labels_nothing_is_named_and_no_text_is_rejected(spark):
 
 def test_the_query_is_accurate_on_held_out_documents(spark):
     truth = {row["doc_id"]: row["lang"] for row in exported("documents", "sf0.01")}
-    predicted = mapping(queries.predicted_languages(spark, data_folder("sf0.01")).where("held_out"), "doc_id", "lang_pred")
+    held_out = queries.predicted_languages(spark, data_folder("sf0.01")).where("held_out")
+    predicted = mapping(held_out, "doc_id", "lang_pred")
     assert len(predicted) > 150
     assert np.mean([language == truth[doc_id] for doc_id, language in predicted.items()]) > 0.97

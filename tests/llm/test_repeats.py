@@ -53,7 +53,8 @@ def test_removal_equals_counting_every_window(spark):
     chance = random.Random(1)
     passage, long, half = prose(chance, 90, "east"), prose(chance, 15_000), prose(chance, 45)[:250]
     exact, short = "".join(chance.choices("abcdef", k=400)), "".join(chance.choices("abcdef", k=399))
-    texts = [*AWKWARD_TEXTS, long, edited(chance, long, 150), f"{passage} 1 {passage}", "a" * 400, "b" * 401, "cd" * 201]
+    texts = [*AWKWARD_TEXTS, long, edited(chance, long, 150), f"{passage} 1 {passage}"]
+    texts += ["a" * 400, "b" * 401, "cd" * 201]
     texts += [f"x{exact}é", f"y{exact}è", f"x{short}x", f"y{short}y", half, half, half, half, "z" * 100_000, "\0" * 450]
     twice = prose(chance, 100)
     rows = [*enumerate(texts), (50, twice), (50, twice), (50, prose(chance, 100)), (None, f"no id {passage}")]
@@ -79,5 +80,5 @@ def test_no_documents_lose_nothing(spark):
 
 def test_the_query_digests_what_is_left(spark):
     removal = plain_removal([(row["doc_id"], row["text"]) for row in exported("documents")], 400)
-    expected = [(key, n, n - len(kept), len(spans), hashlib.sha256(kept).hexdigest()) for key, n, spans, kept in removal]
+    expected = [(key, n, n - len(kept), len(cuts), hashlib.sha256(kept).hexdigest()) for key, n, cuts, kept in removal]
     assert rows_of(queries.removed_repeats(spark, data_folder("sf0.001"))) == bag(*expected)

@@ -64,7 +64,7 @@ def test_files_hold_the_tokenizers_ids_in_order_of_doc_id(spark, tmp_path, confi
     monkeypatch.setattr(token_files, "CHUNK_TOKENS", 100)
     monkeypatch.setattr(tokenizing, "CACHE_BYTES", 2_000)
     chance = random.Random(1)
-    pieces = [" ", "  ", "\n", "'s", "'", "a", "Word", "7", "!", "é", " ", " ", "—", "語", "\U0001f3b5"]
+    pieces = [" ", "  ", "\n", "'s", "'", "a", "Word", "7", "!", "é", "\u00a0", "\u2003", "—", "語", "\U0001f3b5"]
     texts = [*AWKWARD_TEXTS, prose(chance, 50_000), "a" * 20_000]
     texts += ["".join(chance.choices(pieces, k=chance.randint(0, 30))) for _ in range(400)]
     rows = chance.sample(list(enumerate(texts)), len(texts))

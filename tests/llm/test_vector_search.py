@@ -66,7 +66,8 @@ def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0], [1.0, 2.0, 3.0]]
     table = frame(spark, VECTORS, [*usable, *enumerate(unusable, 10), (None, [1.0, 0.0])])
     found = search(build_index(table), table, 5, 1).orderBy("query_id", "rank").collect()
-    assert [(row.query_id, row.vec_id) for row in found] == [(1, 2), (1, 2), (1, 3), (2, 1), (2, 3), (3, 2), (3, 2), (3, 1)]
+    pairs = [(row.query_id, row.vec_id) for row in found]
+    assert pairs == [(1, 2), (1, 2), (1, 3), (2, 1), (2, 3), (3, 2), (3, 2), (3, 1)]
     assert [row.score for row in found[:3]] == pytest.approx([0.5**0.5, 0.5**0.5, -1])
 
 
