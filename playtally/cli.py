@@ -218,7 +218,7 @@ def _parser() -> ArgumentParser:
         "--last-day": date,
         "--every": {"metavar": "INTERVAL", "help": "keep running, e.g. '10 minutes' (default: catch up and stop)"},
         "--files-per-batch": {"type": int, "metavar": "N"},
-        "--writer": {"type": pkgutil.resolve_name, "metavar": "MODULE:OBJECT", "help": "key-value client for changed KPIs"},
+        "--writer": {"type": pkgutil.resolve_name, "metavar": "MODULE:OBJECT", "help": "is sent the changed KPIs"},
         "--tables": {"required": True, "help": "root of an ingest, or folder of <table>.parquet exports"},
         "--cutoff": {**date, "help": "for predictions: the first day that is not learned from"},
         "--once-across-files": {"action": "store_true", "help": "skip plays that any file has brought before"},

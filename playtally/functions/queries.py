@@ -68,8 +68,8 @@ def served_averages(spark: SparkSession, folder: str) -> DataFrame:
 
 def key_parts(spark: SparkSession, folder: str, bucket: str = "example-bucket") -> DataFrame:
     """The URI of every archive key in a bucket, taken apart into bucket, key, folder and base name, and rejoined."""
-    located = open_tables(spark, folder)["archive_files"].withColumn("uri", paths.object_uri(F.lit(bucket), "object_key"))
-    parts = located.select(paths.uri_bucket("uri").alias("bucket"), paths.uri_key("uri").alias("object_key"))
+    files, uri = open_tables(spark, folder)["archive_files"], paths.object_uri(F.lit(bucket), "object_key")
+    parts = files.select(paths.uri_bucket(uri).alias("bucket"), paths.uri_key(uri).alias("object_key"))
     return parts.select(
         "*",
         paths.folder_of("object_key").alias("folder"),

@@ -94,9 +94,9 @@ def _sweep(edges: DataFrame, labels: DataFrame, total: int, seed: str) -> tuple[
     """The modularity of `labels` up to a constant, and labels with most nodes in the community where it gains most."""
     strengths = labels.groupBy("community").agg(F.sum("strength").alias("community_strength"))
     labels = materialize(lookup(labels.select("node", "strength", "community"), strengths, "community", "inner"))
-    neighbors = labels.selectExpr("node AS neighbor", "community", "community_strength", "false AS is_own")
+    neighbors = labels.selectExpr("node AS neighbor", "community", "community_strength AS others", "false AS is_own")
     staying = labels.selectExpr(
-        "node", "strength", "community", "community_strength - strength AS community_strength", "0 AS weight", "true AS is_own"
+        "node", "strength", "community", "community_strength - strength AS others", "0 AS weight", "true AS is_own"
     )
     # For a node's own community the smaller strength is the one without the node itself.
     options = (
@@ -104,14 +104,15 @@ def _sweep(edges: DataFrame, labels: DataFrame, total: int, seed: str) -> tuple[
         .drop("neighbor")
         .unionByName(staying)
         .groupBy("node", "strength", "community")
-        .agg(F.sum("weight").alias("weight"), F.min("community_strength").alias("others"), F.max("is_own").alias("is_own"))
+        .agg(F.sum("weight").alias("weight"), F.min("others").alias("others"), F.max("is_own").alias("is_own"))
     )
     gain = F.col("weight") - F.col("strength") * (F.col("others") / total)
     # A trace of the community's number settles ties the same way in every run.
     trace = F.col("community") / 2.0**64 * 1e-6
     is_open = F.col("is_own") | (F.xxhash64("node", F.lit(seed)) % RESTING_ONE_IN != 0)
     best = F.max_by("community", F.when(is_open, gain - trace)).alias("community")
-    chosen = materialize(options.groupBy("node", "strength").agg(best, F.sum(F.when(F.col("is_own"), gain)).alias("held")))
+    held = F.sum(F.when(F.col("is_own"), gain)).alias("held")
+    chosen = materialize(options.groupBy("node", "strength").agg(best, held))
     return chosen.agg(F.sum("held")).first()[0] / total, chosen
 
 

@@ -48,8 +48,8 @@ def assemble_records(pieces: DataFrame, with_content: Callable[[DataFrame], Data
     edges = materialize(
         at_edges.where("continues OR is_unfinished OR is_header")
         .groupBy("object_key", F.expr("if(continues, continued_piece, piece)"), F.expr("continues OR is_unfinished"))
-        .agg(F.bool_or("is_header").alias("is_header"), F.expr("sort_array(collect_list(struct(piece, record))) AS parts"))
-        .selectExpr("object_key", "is_header", "array_join(parts.record, '') AS record")
+        .agg(F.bool_or("is_header").alias("is_header"), F.expr("collect_list(struct(piece, record)) AS parts"))
+        .selectExpr("object_key", "is_header", "array_join(sort_array(parts).record, '') AS record")
     )
     headers = edges.where("is_header").selectExpr("object_key", f"{csv_text.header_names('record')} AS names")
     return SplitFiles(headers, pieces, edges.where("NOT is_header").drop("is_header"), with_content)
@@ -94,10 +94,11 @@ def _with_quoting_states(pieces: DataFrame) -> DataFrame:
 
 def _parts(pieces: DataFrame) -> DataFrame:
     """Each piece's records. The first may be the rest of an earlier one, and the last may be unfinished."""
+    records = f"if(ends_inside, {csv_text.split_cut_records('text')}, {csv_text.split_records('text')})"
     return (
         pieces.selectExpr("*", _TEXT)
         .withColumn("text", F.expr(f"if(begins_inside, {_RESUMED}, text)"))
-        .selectExpr("*", f"if(ends_inside, {csv_text.split_cut_records('text')}, {csv_text.split_records('text')}) AS parts")
+        .selectExpr("*", f"{records} AS parts")
         .selectExpr("* EXCEPT (content, text)", "size(parts) AS part_count")
         .selectExpr("* EXCEPT (parts)", "posexplode(parts) AS (place, part)")
         .selectExpr(

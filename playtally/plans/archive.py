@@ -50,7 +50,8 @@ def claim_files(
     waiting, _ = concurrently(spark, FolderInbox(spark, lake.root).peek, journal.archived_names)
     files = _unfinished_claims(journal, waiting)
     taken = journal.archived_names().unionByName(files.select("file_name"))
-    verdicts = write_snapshot(triage(waiting.join(files, FILE_IDENTITY, "left_anti"), taken, prefer), lake.report("inbox"))
+    arrivals = waiting.join(files, FILE_IDENTITY, "left_anti")
+    verdicts = write_snapshot(triage(arrivals, taken, prefer), lake.report("inbox"))
 
     statuses = dict(verdicts.groupBy("status").count().collect())
     level = logging.WARNING if "rejected" in statuses else logging.INFO
@@ -95,7 +96,8 @@ def archive_files(lake: Lake, batch: Batch) -> int:
     moves = move_files(batch.files, lake.root)
     outcomes = dict(moves.groupBy("outcome").count().collect())
     if moved := outcomes.pop("moved", 0):
-        Journal(moves.sparkSession, lake).settle(moves.where("outcome = 'moved'").withColumn("is_archived", F.lit(True)))
+        done = moves.where("outcome = 'moved'").withColumn("is_archived", F.lit(True))
+        Journal(moves.sparkSession, lake).settle(done)
     if outcomes:
         log.warning("Some files were altered while they were processed and are not archived: %s", outcomes)
     log.info("Archived %d files", moved)

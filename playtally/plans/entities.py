@@ -23,7 +23,7 @@ SCHEMA = ", ".join(f"{name} {data_type}" for name, data_type in _COLUMN_TYPES.it
 
 
 def entity_table(spark: SparkSession, path: str) -> KeyedTable:
-    """The table at `path`, with every cleaned column of the three datasets. A new one gets a bucket per shuffle task."""
+    """The table at `path`, with the cleaned columns of all datasets. A new one gets a bucket per shuffle task."""
     return KeyedTable(spark, path, SCHEMA, ["uuid"], buckets=shuffle_partitions(spark))
 
 

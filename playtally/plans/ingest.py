@@ -86,7 +86,7 @@ def run_ingest(
 
 
 def read_arrivals(spark: SparkSession, root: str) -> DataFrame:
-    """The report on every file that a run has met: `load`, `skipped`, `rejected` or `ignored`, with faults and counts."""
+    """Every file that a run has met: `load`, `skipped`, `rejected` or `ignored`, with faults and counts."""
     return read_table(spark, Lake(root).report("arrivals"), ARRIVAL_SCHEMA)
 
 
@@ -94,12 +94,13 @@ def _store_plays(lake: Lake, store: PlayStore, batch: Batch) -> Progress:
     """Store a batch's plays, unless an earlier run stored those of the same claims, and report on its files."""
     spark, progress = store.spark, Progress.read(store.spark, lake)
     status = "if(status IN ('archived', 'superseded'), 'skipped', status) AS status"
-    arrivals = batch.verdicts.where("status != 'load'").selectExpr(*FILE_IDENTITY, "file_name", status, "missing", "extras")
+    file = [*FILE_IDENTITY, "file_name"]
+    arrivals = batch.verdicts.where("status != 'load'").selectExpr(*file, status, "missing", "extras")
     claimed = fingerprint(batch.files, [*FILE_IDENTITY, "run_id"])
     if claimed != progress.stored_files and not batch.files.isEmpty():
         plays, tallies = tallied_plays(raw_plays(FolderInbox(spark, lake.root), batch.files))
         progress = Progress(claimed, sorted({*store.add(plays, from_table=True), *progress.unpublished_days}))
-        loaded = batch.files.selectExpr(*FILE_IDENTITY, "file_name", "'load' AS status", "'' AS missing", "'' AS extras")
+        loaded = batch.files.selectExpr(*file, "'load' AS status", "'' AS missing", "'' AS extras")
         counted = loaded.join(tallies.withColumnRenamed("source_file", "file_name"), "file_name", "left")
         arrivals = arrivals.unionByName(counted, allowMissingColumns=True)
     report = empty_table(spark, ARRIVAL_SCHEMA).unionByName(arrivals, allowMissingColumns=True).fillna(0)

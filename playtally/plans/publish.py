@@ -71,7 +71,9 @@ def _publish_on_record(
     record.mark_stale(days)
     counts = materialize(count_tracks(plays))
     concurrently(
-        serving.spark, lambda: serving.publish(kpi_items(plays, songs, counts), days), lambda: record.store_counts(counts)
+        serving.spark,
+        lambda: serving.publish(kpi_items(plays, songs, counts), days),
+        lambda: record.store_counts(counts),
     )
     record.mark_current(songs, catalog)
 

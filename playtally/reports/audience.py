@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from playtally.functions.dates import time_slot, week_start
 from playtally.operators.enrichment import PLAY_DURATION_MS, with_song
-from playtally.operators.joins import lookup
 from playtally.operators.kpis import with_time_per_listener
 from playtally.operators.ranking import top_per_group
 from playtally.operators.sequences import SESSION_GAP_SECONDS, number_sessions

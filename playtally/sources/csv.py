@@ -32,7 +32,8 @@ def split_files(files: DataFrame, root: str) -> SplitFiles | None:
     if not (count := files.selectExpr(f"sum({last_piece} + 1)").first()[0]):
         return None
     pieces = files.selectExpr("object_key", f"explode(sequence(0, {last_piece})) AS piece")
-    return assemble_records(pieces, lambda some: read_pieces(some, root, piece_bytes, count // WHOLE_FILES_PER_PARTITION))
+    tasks = count // WHOLE_FILES_PER_PARTITION
+    return assemble_records(pieces, lambda some: read_pieces(some, root, piece_bytes, tasks))
 
 
 def scan_csv_files(spark: SparkSession, path: str) -> CsvFiles:
@@ -81,7 +82,7 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_raw(spark: SparkSession, path: str, required: Collection[str] = ()) -> DataFrame:
-    """A raw dataset of text columns: Parquet if the path ends in `.parquet`, else CSV files with the `required` ones."""
+    """A raw dataset: Parquet if the path ends in `.parquet`, else CSV files that all have the `required` columns."""
     is_parquet = path.rstrip("/").endswith(".parquet")
     return spark.read.parquet(path) if is_parquet else read_csv(spark, path, required=required)
 

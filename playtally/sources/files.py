@@ -107,8 +107,11 @@ def list_files(spark: SparkSession, root: str, prefix: str) -> DataFrame:
     The tree is listed level by level, and the folders of each level are spread over the executors.
     """
 
+    def entries(top: _Root, folder: dict) -> Iterator[dict]:
+        return top.entries(folder["object_key"])
+
     def children(folders: DataFrame) -> DataFrame:
-        return materialize(_per_file(folders, root, lambda top, folder: top.entries(folder["object_key"]), _ENTRY_SCHEMA))
+        return materialize(_per_file(folders, root, entries, _ENTRY_SCHEMA))
 
     is_folder = F.col("size_bytes").isNull()
     levels = [children(spark.range(1, numPartitions=1).select(F.lit(prefix).alias("object_key")))]

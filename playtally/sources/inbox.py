@@ -96,6 +96,7 @@ def scan_deliveries(spark: SparkSession, root: str, dataset: Dataset) -> DataFra
 
 def _split_contents(files: DataFrame, piece_size: int) -> SplitFiles:
     """Cut each `content` at the first line end after every so many characters, and spread the pieces over the tasks."""
-    key, cut = ["object_key", "piece"], F.regexp_extract_all("content", F.lit(rf"(?s).{{1,{piece_size}}}+[^\n]*+\n?"), 0)
+    key = ["object_key", "piece"]
+    cut = F.regexp_extract_all("content", F.lit(rf"(?s).{{1,{piece_size}}}+[^\n]*+\n?"), 0)
     pieces = materialize(files.select("object_key", F.posexplode(cut).alias("piece", "content")).repartition(*key))
     return assemble_records(pieces.select(key), lambda some: pieces.join(some, key))

@@ -55,10 +55,11 @@ class Journal:
         """The `file_name` of every play file in the archive. The first call scans it."""
         scan_id = self._scan_id() or self.scan_archive()
         since = self._settled().where(F.col("is_archived") & (F.col("scan_id") == scan_id))
-        return read_table(self.spark, self.lake.state("archive_names"), "file_name string").union(since.select("file_name"))
+        scanned = read_table(self.spark, self.lake.state("archive_names"), "file_name string")
+        return scanned.union(since.select("file_name"))
 
     def scan_archive(self) -> str:
-        """List the archive anew, as is needed after files were put there or taken out by hand. Returns the scan's id."""
+        """List the archive anew, after files were put there or taken out by hand. Returns the scan's id."""
         note, scan_id = self.lake.state("archive_scan"), uuid.uuid4().hex
         names = archived_names(list_files(self.spark, self.lake.root, ARCHIVE_PREFIX))
         storage.write_note(self.spark, note, "")

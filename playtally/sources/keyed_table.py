@@ -59,7 +59,8 @@ class KeyedTable:
         """
         versions = self._current_versions()
         rows = self._rows(versions).where(within)
-        if versions and self._bucket_count() and len(self.key) == 1 and len(few := keys.take(NAMED_KEYS + 1)) <= NAMED_KEYS:
+        can_skip_buckets = versions and self._bucket_count() and len(self.key) == 1
+        if can_skip_buckets and len(few := keys.take(NAMED_KEYS + 1)) <= NAMED_KEYS:
             rows = rows.where(F.col(self.key[0]).isin([key for (key,) in few]))
         else:
             rows = rows.join(keys, keys.columns, "left_semi")

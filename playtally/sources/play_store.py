@@ -90,8 +90,8 @@ class PlayStore:
         """
         self._finish_withdrawal()
         if days:
-            staying = lookup(self.delivered(days).drop("origin"), files.select("source_file"), "source_file", "left_anti")
-            write_snapshot(staying, storage.join(self.path, "_withdrawal", "staying"))
+            staying = lookup(self.delivered(days), files.select("source_file"), "source_file", "left_anti")
+            write_snapshot(staying.drop("origin"), storage.join(self.path, "_withdrawal", "staying"))
             storage.write_note(self.spark, storage.join(self.path, "_withdrawal", "days"), " ".join(days))
             self._finish_withdrawal()
 

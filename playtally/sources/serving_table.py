@@ -10,7 +10,6 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playtally import storage
 from playtally.functions.keys import KPI_ITEM_KEY
 from playtally.operators.items import MEASURES, encode_items
 from playtally.scratch import materialize

@@ -107,7 +107,7 @@ def both_inboxes(spark, folder, files: dict[str, str]):
 def test_broken_quoting_gives_the_same_records_at_every_file_size(spark, tmp_path, configure):
     chance = random.Random(1)
     bits = ["a", "é", ",", ",", '"', '"', '""', ',"', '",', '"\n', '\n"', "\n", "\n", "\r\n", "\r", '"two\nlines"']
-    files = {f"{n}.csv": chance.choice(["", "﻿"]) + "".join(chance.choices(bits, k=90)) for n in range(120)}
+    files = {f"{n}.csv": chance.choice(["", "\ufeff"]) + "".join(chance.choices(bits, k=90)) for n in range(120)}
 
     def parsed(inbox):
         read = inbox.parse(inbox.listing())
@@ -128,7 +128,8 @@ def test_stray_quotes_cost_a_large_file_no_record_whatever_its_name(spark, tmp_p
     inbox = FolderInbox(spark, str(tmp_path))
     read = inbox.parse(inbox.listing())
     assert read.small.isEmpty() and read.large.pieces.count() == 2 and read.large.rejoined.isEmpty()
-    assert tuple(read.select(["user_id"]).selectExpr("count(*)", "count(DISTINCT user_id)").first()) == (200_000, 200_000)
+    counts = read.select(["user_id"]).selectExpr("count(*)", "count(DISTINCT user_id)").first()
+    assert tuple(counts) == (200_000, 200_000)
 
 
 def test_folders_and_tables_agree_on_a_very_long_header(spark, tmp_path):

@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from playtally.models import churn, communities, embeddings, forecast, pagerank, queries, recommender, recordings
+from playtally.models import churn, communities, embeddings, forecast, pagerank, queries, recommender
 from playtally.operators.graphs import connected_components
 from playtally.sql_text import load_sql
 from tests.builders import at, bag, frame, june, mapping, plays_frame, rows_of, song, songs_frame

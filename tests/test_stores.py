@@ -98,7 +98,9 @@ def test_an_unfinished_upsert_is_invisible_and_written_over(spark, tmp_path, tab
     assert rows_of(table.read()) == bag((1, 1), (3, 3))
 
 
-def test_a_bucketed_table_is_not_shuffled_and_few_keys_read_only_their_buckets(spark, tmp_path, capsys, without_broadcast):
+def test_a_bucketed_table_is_not_shuffled_and_few_keys_read_only_their_buckets(
+    spark, tmp_path, capsys, without_broadcast
+):
     table = keyed_table.KeyedTable(spark, str(tmp_path / "it's a table"), "key long, value long", ["key"], buckets=16)
     table.upsert(spark.range(5_000).selectExpr("id AS key", "0 AS value"))
     table.upsert(spark.range(0, 5_000, 2).selectExpr("id AS key", "1 AS value"))

@@ -234,5 +234,6 @@ def test_a_dropped_file_is_served_sent_and_archived_across_a_stop(spark, tmp_pat
     writer, serving = file_writer(tmp_path / "sent"), ServingTable(spark, Lake(str(tmp_path)).serving())
     crash_after(ServingTable, "publish", lambda: inbox.start_inbox_watch(spark, str(tmp_path), writer=writer))
     assert rows_of(serving.lookup(["listen_count"]), "day", "track_genre", "listen_count") == bag((june(25), "rock", 1))
-    assert {(item["uuid"]["S"],) for item in requested(tmp_path / "sent", "put")} == set(rows_of(serving.read(), "uuid"))
+    sent = {(item["uuid"]["S"],) for item in requested(tmp_path / "sent", "put")}
+    assert sent == set(rows_of(serving.read(), "uuid"))
     assert files_under(tmp_path / "raw/streams") == set() and len(files_under(tmp_path / "archive")) == 1
