@@ -20,10 +20,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtally.llm.arrays import offsets_of
-from playtally.llm.corpus import let, store, use_small_batches, vocabulary_file, whole_text
+from playtally.llm.corpus import concat_bytes, let, store, use_small_batches, vocabulary_file, whole_text
 
-# The pre-tokenisation pattern that belongs to the 50k byte-level vocabularies.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The pre-tokenisation pattern of the 50k byte-level vocabularies, with its commonest alternative tried first.
+SPLIT_PATTERN = r""" ?\p{L}+|'(?:s|t|re|ve|m|ll|d)| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # The fold takes time quadratic in a word's length. Words of more bytes than this get the same merges from a heap.
 LONGEST_FOLDED_WORD = 512
@@ -31,8 +31,12 @@ LONGEST_FOLDED_WORD = 512
 # Spark searches a map from its start, so the ranks are spread by checksum over this many maps of a few entries.
 _RANK_MAPS = 16_384
 
+# The fold keeps a piece as one number: the rank of its union with the next, times `_STARTS`, plus where it starts.
+_STARTS = 1 << LONGEST_FOLDED_WORD.bit_length()
+_NO_RANK = 1 << 32
+
 # What a dictionary entry takes in a task's memory besides the bytes of its word, and per byte.
-_ENTRY_BYTES, _BYTES_PER_BYTE = 80, 3
+_ENTRY_BYTES, _BYTES_PER_BYTE = 48, 3
 
 Ranks = dict[bytes, int]
 
@@ -47,7 +51,7 @@ def read_ranks(rank_file: str | Path | None = None) -> Ranks:
 
 
 def encode(
-    docs: DataFrame, ranks: Ranks, *, pattern: str = SPLIT_PATTERN, dictionary_bytes: int = 160 << 20
+    docs: DataFrame, ranks: Ranks, *, pattern: str = SPLIT_PATTERN, dictionary_bytes: int = 64 << 20
 ) -> DataFrame:
     """`docs` with the token `ids` of each text, which replace any column of that name.
 
@@ -61,8 +65,7 @@ def encode(
     rank_maps = _rank_maps(ranks)
     frequent = _frequent_words(docs.select(F.explode(words).alias("word")), dictionary_bytes)
     merged = frequent.select("word", let(rank_maps, lambda maps: _merged(F.col("word"), maps)).alias("ids")).toArrow()
-    known_ids = merged["ids"].combine_chunks().cast(pa.list_(pa.int32()))
-    dictionary = spark.sparkContext.broadcast((pd.Index(merged["word"].to_numpy(), dtype=object), known_ids, ranks))
+    dictionary = spark.sparkContext.broadcast((*_indexed(merged), ranks))
 
     @F.arrow_udf("array<struct<ids: array<int>, word: string>>")
     def known_runs(texts: pa.Array) -> pa.Array:
@@ -81,53 +84,55 @@ def decode(ids: Column, ranks: Ranks) -> Column:
 
 
 def concat_pieces(ids: Column, pieces: Sequence[bytes]) -> Column:
-    """The binary pieces at these indices, one after the other. The casts neither check nor change any byte."""
+    """The binary pieces at these indices, one after the other."""
     spelled = json.dumps([base64.b64encode(piece).decode() for piece in pieces], separators=(",", ":"))
     table = F.from_json(F.lit(spelled), "array<binary>").cast("array<string>")
-    return F.array_join(F.transform(ids, lambda index: F.get(table, index)), "").cast("binary")
+    return concat_bytes(F.transform(ids, lambda index: F.get(table, index)))
 
 
 def _rank_maps(ranks: Ranks) -> Column:
-    """The ranks as a literal, with the pieces spelled in hex."""
+    """The ranks as a literal, with each byte of a piece spelled as one Latin-1 character."""
     maps = [{} for _ in range(_RANK_MAPS)]
     for piece, rank in ranks.items():
-        spelled = piece.hex().upper()
+        spelled = piece.decode("latin-1")
         maps[zlib.crc32(spelled.encode()) % _RANK_MAPS][spelled] = rank
     return F.from_json(F.lit(json.dumps(maps, separators=(",", ":"))), "array<map<string,int>>")
 
 
 def _merged(word: Column, maps: Column) -> Column:
-    """A word's ids. The fold carries the pieces and, for each, the rank of its union with the next."""
-
-    def rank(piece: Column) -> Column:
-        return F.try_element_at(maps[(F.crc32(piece) % _RANK_MAPS).cast("int")], piece)
+    """A word's ids. Its smallest piece number is the leftmost union of the lowest rank, which merges next."""
 
-    def ranked(pieces: Column, known_rank) -> Column:
-        def state(pieces: Column) -> Column:
-            def union_rank(piece: Column, place: Column) -> Column:
-                return known_rank(place, rank(F.concat(piece, F.get(pieces, place + 1))))
+    def fold(spelled: Column) -> Column:
+        def rank(first: Column, after_last: Column) -> Column:
+            start, end = (piece.bitwiseAND(_STARTS - 1).cast("int") for piece in (first, after_last))
+            union = F.substring(spelled, start + 1, end - start)
+            return F.try_element_at(F.get(maps, F.crc32(union).bitwiseAND(_RANK_MAPS - 1).cast("int")), union)
 
-            return F.struct(pieces.alias("pieces"), F.transform(pieces, union_rank).alias("ranks"))
+        def ranked(piece: Column, after_next: Column) -> Column:
+            return piece.bitwiseAND(_STARTS - 1) + _STARTS * F.coalesce(rank(piece, after_next), F.lit(_NO_RANK))
 
-        return let(pieces, state)
+        def merge_at(pieces: Column, at: Column) -> Column:
+            changed = F.when(at > 0, F.array(at - 1, at)).otherwise(F.array(at))
+            return F.concat(
+                F.slice(pieces, 1, F.greatest(at - 1, F.lit(0))),
+                F.transform(changed, lambda place: ranked(F.get(pieces, place), F.get(pieces, place + 3))),
+                F.slice(pieces, at + 3, _STARTS),
+            )
 
-    def merge_best(now: Column, _: Column) -> Column:
-        def merge_at(at: Column) -> Column:
-            def kept_or(place: Column, fresh: Column) -> Column:
-                return F.when(place < at - 1, now.ranks[place]).when(place > at, now.ranks[place + 1]).otherwise(fresh)
+        def merge_best(pieces: Column, _: Column) -> Column:
+            best = F.array(F.array_position(pieces, F.array_min(pieces)).cast("int") - 1)
+            can_merge = F.array_min(pieces) < _NO_RANK * _STARTS
+            return F.when(can_merge, F.aggregate(best, pieces, merge_at)).otherwise(pieces)
 
-            union = F.array(F.concat(now.pieces[at], now.pieces[at + 1]))
-            pieces = F.concat(F.slice(now.pieces, 1, at), union, F.slice(now.pieces, at + 3, F.size(now.pieces)))
-            return F.when(at >= 0, ranked(pieces, kept_or)).otherwise(now)
+        def ids(pieces: Column) -> Column:
+            return F.transform(F.slice(pieces, 2, _STARTS), lambda after, place: rank(F.get(pieces, place), after))
 
-        best = (F.array_position(now.ranks, F.array_min(now.ranks)) - 1).cast("int")
-        return F.aggregate(F.array(best), now, lambda _, at: merge_at(at))
+        # One piece per byte, and an empty one that marks the end.
+        starts = F.sequence(F.lit(0), F.length(spelled))
+        bytewise = F.transform(starts, lambda start: ranked(start, F.when(start + 2 <= F.length(spelled), start + 2)))
+        return F.aggregate(starts, bytewise, merge_best, ids)
 
-    def fold(pieces: Column) -> Column:
-        start = ranked(pieces, lambda _, fresh: fresh)
-        return F.aggregate(pieces, start, merge_best, lambda last: F.transform(last.pieces, rank))
-
-    return let(F.regexp_extract_all(F.hex(word), F.lit(".."), 0), fold)
+    return let(F.decode(word.cast("binary"), "ISO-8859-1"), fold)
 
 
 def _frequent_words(words: DataFrame, dictionary_bytes: int) -> DataFrame:
@@ -142,11 +147,27 @@ def _frequent_words(words: DataFrame, dictionary_bytes: int) -> DataFrame:
     return recurring.where(F.col("band").isin(fitting)).select("word")
 
 
-def _known_runs(texts: pa.ListArray, known_words: pd.Index, known_ids: pa.ListArray, ranks: Ranks) -> pa.ListArray:
+def _hashes(words: pa.Array) -> np.ndarray:
+    return pd.util.hash_array(words.to_numpy(zero_copy_only=False), categorize=False)
+
+
+def _indexed(merged: pa.Table) -> tuple[pd.Index, pa.Array, pa.ListArray]:
+    """The words' hashes, the words and their ids. Of words with one hash, only the first is kept."""
+    hashes = np.concatenate([np.empty(0, np.uint64), *map(_hashes, merged["word"].chunks)])
+    hashes, firsts = np.unique(hashes, return_index=True)
+    words, ids = (column.combine_chunks().take(firsts) for column in merged.columns)
+    return pd.Index(hashes), words, ids.cast(pa.list_(pa.int32()))
+
+
+def _known_runs(
+    texts: pa.ListArray, known_hashes: pd.Index, known_words: pa.Array, known_ids: pa.ListArray, ranks: Ranks
+) -> pa.ListArray:
     """Each list of words as runs: the ids of known words in a row, then one word left to merge, empty in the last."""
     words = texts.flatten().dictionary_encode()
     distinct, indices = words.dictionary, words.indices.to_numpy()
-    entries = known_words.get_indexer(distinct.to_numpy(zero_copy_only=False))
+    entries = known_hashes.get_indexer(_hashes(distinct))
+    is_known = pc.equal(known_words.take(pa.array(entries, mask=entries < 0)), distinct).fill_null(False)
+    entries[~is_known.to_numpy(zero_copy_only=False)] = -1
     is_long = pc.binary_length(distinct).to_numpy() > LONGEST_FOLDED_WORD
     long_ids = [_merged_by_heap(word.encode(), ranks) for word in distinct.filter(is_long).to_pylist()]
     ids = pa.concat_arrays([known_ids.take(pa.array(entries, mask=entries < 0)), pa.array(long_ids, known_ids.type)])
