@@ -14,11 +14,16 @@ from playtally.llm.arrays import joined_ranges, offsets_of
 # Sorting packs two ranks and a position into 64 bits.
 LARGEST_BLOCK = (1 << 21) - 257
 
+# What a window is within its block: the only one with its bytes, the first of several, or a later one.
+ALONE, FIRST, REPEATED = 1, 2, 3
 
-def repeated_spans(strings: Sequence[bytes], copies: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """String numbers, starts and ends of the runs of `length`-byte windows that occur more than once.
 
-    Each string stands for so many `copies` of itself.
+def window_runs(
+    strings: Sequence[bytes], copies: Sequence[int], tells_first: Sequence[bool], length: int
+) -> tuple[np.ndarray, ...]:
+    """The runs of `length`-byte windows of one kind: their string numbers, starts, ends and kinds.
+
+    Each string stands for so many `copies` of itself. Unless it `tells_first`, its first windows count as repeated.
     """
     sizes = np.array([len(string) + 1 for string in strings])
     offsets = offsets_of(sizes)
@@ -27,16 +32,20 @@ def repeated_spans(strings: Sequence[bytes], copies: np.ndarray, length: int) ->
     symbols[offsets[1:] - 1] = np.arange(len(strings))
 
     suffixes = suffix_array(symbols, length)
-    shared = common_prefixes(symbols[suffixes - 1], length)
-    interval = np.cumsum(shared[:-1] < length)
-    occurrences = np.bincount(interval, np.repeat(copies, sizes)[suffixes])
-    repeated = np.empty(len(symbols), bool)
-    repeated[suffixes] = occurrences[interval] > 1
-    repeated &= np.arange(len(symbols)) + length < np.repeat(offsets[1:], sizes)
-
-    firsts, ends = np.flatnonzero(np.diff(repeated, prepend=False)).reshape(-1, 2).T
+    opens_interval = common_prefixes(symbols[suffixes - 1], length)[:-1] < length
+    intervals = np.flatnonzero(opens_interval)
+    recurs = np.add.reduceat(np.repeat(copies, sizes)[suffixes], intervals) > 1
+    kinds = np.empty(len(symbols), np.int8)
+    kinds[suffixes] = np.where(recurs, REPEATED, ALONE)[np.cumsum(opens_interval) - 1]
+    earliest = np.minimum.reduceat(suffixes, intervals)[recurs]
+    kinds[earliest[np.repeat(tells_first, sizes)[earliest]]] = FIRST
+    kinds[np.arange(len(symbols)) + length >= np.repeat(offsets[1:], sizes)] = 0
+
+    changes = np.flatnonzero(np.diff(kinds, prepend=0))
+    runs = np.flatnonzero(kinds[changes])
+    firsts, lasts = changes[runs], changes[runs + 1] - 1
     numbers = np.searchsorted(offsets, firsts, "right") - 1
-    return numbers, firsts - offsets[numbers], ends - 1 + length - offsets[numbers]
+    return numbers, firsts - offsets[numbers], lasts + length - offsets[numbers], kinds[firsts]
 
 
 def suffix_array(symbols: np.ndarray, depth: int) -> np.ndarray:

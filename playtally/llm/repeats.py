@@ -4,7 +4,8 @@ Each window of the minimum length has an anchor: the smallest hash among its sho
 equal anchors, so the corpus falls into independent problems. Texts are cut into overlapping segments whose windows
 share an anchor, the segments of an anchor meet in one task, and a Burrows-Wheeler index over a block of them decides
 which windows repeat. Identical segments travel once, with their number of copies. An anchor with too many different
-segments for one block is divided again, by anchors of longer substrings.
+segments for one block is searched in parts. One of each part's distinct windows then goes into a further round, whose
+anchors are longer substrings.
 """
 
 from collections.abc import Iterator
@@ -15,18 +16,21 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from playtally.llm.arrays import flat_bytes, sliding_integers
-from playtally.llm.burrows_wheeler import repeated_spans
+from playtally.llm.burrows_wheeler import ALONE, REPEATED, window_runs
 from playtally.llm.corpus import concat_bytes, let, row_key, store, use_small_batches, whole_text
+from playtally.operators.joins import lookup
 
-# An index is built once it has this many bytes of segments, and no anchor may add more than `anchor_bytes` to it.
+# An index is built once it has this many bytes of segments, and an anchor adds about `anchor_bytes` at most.
 BLOCK_BYTES = 1 << 18
 
 # Anchors are found for this many windows at a time, which also bounds the length of a segment.
 _STRETCH = 1 << 15
 
-# Dividing an anchor leaves this fraction of the bytes by which a window exceeds its anchor.
+# Each further round keeps this fraction of the bytes by which a window exceeds its anchor.
 _NARROWING = 8
 
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -46,7 +50,7 @@ def remove_repeats(docs: DataFrame, *, min_bytes: int = 400, anchor_bytes: int =
     texts = docs.select(row_key().alias("key"), whole_text().cast("binary").alias("bytes"))
     slack = min(min_bytes * 2 // 3, min_bytes - 8)
     found = _repeated(texts.withColumn("copies", F.lit(1)), min_bytes, slack, anchor_bytes)
-    spans = found.repartition("key").groupBy("key").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("all"))
+    spans = found.groupBy("key").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("all"))
     spans = store(spans.select("key", let(F.col("all"), _maximal).alias("spans")))
 
     kept = F.zip_with(
@@ -56,8 +60,8 @@ def remove_repeats(docs: DataFrame, *, min_bytes: int = 400, anchor_bytes: int =
     )
     return (
         texts.join(spans.hint("shuffle_hash"), "key", "left")
-        .withColumn("spans", F.coalesce("spans", F.array()))
-        .select("key.doc_id", F.length("bytes").cast("long").alias("n_bytes"), "spans", concat_bytes(kept).alias("kept"))
+        .withColumns({"spans": F.coalesce("spans", F.array()), "n_bytes": F.length("bytes").cast("long")})
+        .select("key.doc_id", "n_bytes", "spans", concat_bytes(kept).alias("kept"))
     )
 
 
@@ -99,16 +103,17 @@ def _repeated(strings: DataFrame, length: int, slack: int, anchor_bytes: int) ->
         .dropDuplicates(["key"])
         .select(F.inline(F.transform("wanted", _with_bytes)))
     )
-    loads = store(pieces.groupBy("anchor").agg(F.sum("size").alias("load")).where(F.col("load") > anchor_bytes))
-
-    if slack == 0 or loads.isEmpty():
-        found = _searched(pieces, length)
-    else:
-        crowded = pieces.join(loads, "anchor", "left_semi")
-        crowded = store(crowded.select(F.struct("anchor", "digest").alias("key"), "bytes", "copies"))
-        divided = _repeated(crowded, length, slack // _NARROWING, anchor_bytes).select("key.*", "start", "end")
-        found = _searched(pieces.join(loads, "anchor", "left_anti"), length).union(divided)
-    return segments.join(store(found), ["anchor", "digest"]).selectExpr("key", "start + low AS start", "start + high AS end")
+    parts = F.least(F.ceil(F.sum("size") / anchor_bytes), F.count("*")).alias("parts")
+    crowded = store(pieces.groupBy("anchor").agg(parts).where("parts > 1"))
+    runs = store(_searched(lookup(pieces, crowded, "anchor").fillna({"parts": 1}), length))
+    found = runs.where("copies > 1").select("anchor", "digest", "low", "high")
+    if not crowded.isEmpty():
+        origin = F.struct("anchor", "digest", "low", "copies").alias("key")
+        unsettled = runs.where("bytes IS NOT NULL").select(origin, "bytes", "copies")
+        in_other_parts = _repeated(unsettled, length, slack // _NARROWING, anchor_bytes).where("key.copies = 1")
+        found = found.union(in_other_parts.selectExpr("key.anchor", "key.digest", "key.low + start", "key.low + end"))
+    placed = segments.join(found, ["anchor", "digest"])
+    return placed.selectExpr("key", "start + low AS start", "start + high AS end")
 
 
 def _with_bytes(segment: Column) -> Column:
@@ -116,19 +121,28 @@ def _with_bytes(segment: Column) -> Column:
 
 
 def _searched(pieces: DataFrame, length: int) -> DataFrame:
-    """The repeated runs of each segment, from indexes over blocks of whole anchors."""
+    """Each segment's runs of windows that repeat within their anchor's part, marked by two `copies`.
+
+    If an anchor has several `parts`, one of each distinct window of a part is also listed with its `bytes`.
+    """
+    schema = "anchor long, digest long, low int, high int, copies int, bytes binary"
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def search(block: list[tuple]) -> pa.RecordBatch:
-        anchors, digests, copies, strings = zip(*block)
-        numbers, lows, highs = repeated_spans(strings, np.array(copies), length)
-        columns = [np.array(anchors)[numbers], np.array(digests)[numbers], lows.astype(np.int32), highs.astype(np.int32)]
-        return pa.record_batch(columns, ["anchor", "digest", "low", "high"])
+        anchors, _, is_parted, digests, copies, data = zip(*block)
+        runs = zip(*(column.tolist() for column in window_runs(data, copies, is_parted, length)))
+        listed = [
+            (anchors[at], digests[at], low, high, 1 + (kind != ALONE), None if kind == REPEATED else data[at][low:high])
+            for at, low, high, kind in runs
+            if kind != ALONE or is_parted[at]
+        ]
+        return pa.RecordBatch.from_struct_array(pa.array(listed, pa.struct(arrow_schema)))
 
     def search_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
         block, size = [], 0
-        for _, of_anchor in groupby(rows, itemgetter(0)):
-            for row in of_anchor:
+        for _, of_part in groupby(rows, itemgetter(0, 1)):
+            for row in of_part:
                 block.append(row)
                 size += len(row[-1])
             if size >= BLOCK_BYTES:
@@ -137,8 +151,12 @@ def _searched(pieces: DataFrame, length: int) -> DataFrame:
         if block:
             yield search(block)
 
-    ordered = pieces.select("anchor", "digest", "copies", "bytes").repartition("anchor").sortWithinPartitions("anchor")
-    return ordered.mapInArrow(search_blocks, "anchor long, digest long, low int, high int")
+    return (
+        pieces.selectExpr("anchor", "pmod(digest, parts) AS part", "parts > 1", "digest", "copies", "bytes")
+        .repartition("anchor", "part")
+        .sortWithinPartitions("anchor", "part")
+        .mapInArrow(search_blocks, schema)
+    )
 
 
 def _segments(texts: pa.Array, length: int, slack: int) -> pa.ListArray:
