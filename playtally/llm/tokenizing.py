@@ -1,5 +1,6 @@
 """Token ids from the `tokenizers` library, which a task asks only once for each distinct word."""
 
+import os
 from collections.abc import Iterator
 from itertools import chain
 
@@ -36,6 +37,8 @@ def tokenize(docs: DataFrame, tokenizer_json: str, end_id: int, packed_as: str)
     definition = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A task has one core, and every further thread of the library would keep memory of its own.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokenizer = Tokenizer.from_str(definition.value)
         tokenizer.encode_special_tokens = True
         tokenizer.no_truncation()
