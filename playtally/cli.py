@@ -141,7 +141,7 @@ def _record_catalog(spark: SparkSession, args: Namespace) -> None:
     """Keep a catalogue delivery beside the earlier ones, and rebuild the history of titles and genres."""
     lake = Lake(args.root)
     loaded_at = args.loaded_at if args.loaded_at.tzinfo else args.loaded_at.replace(tzinfo=dt.UTC)
-    delivery = read_csv(spark, args.songs or lake.raw(SONGS), exact_names=False, required=SONGS.columns)
+    delivery = read_csv(spark, args.songs or lake.raw(SONGS), exact_names=False, dataset=SONGS)
     loads = maintenance.append_song_loads(delivery.withColumn("loaded_at", F.lit(loaded_at)), lake.state("song_loads"))
     maintenance.write_song_history(loads, lake.serving("song_history"))
 

@@ -31,7 +31,7 @@ def run_validation(
         if dataset in inputs:
             target = storage.join(output, dataset.name)
             with scratch_scope(spark):
-                raw = read_raw(spark, inputs[dataset], dataset.columns)
+                raw = read_raw(spark, inputs[dataset], dataset)
                 write_csv(complete_rows(raw, dataset, na_tokens), target)
             log.info("Validated %s into %s", inputs[dataset], target)
 

@@ -1,7 +1,6 @@
 """CSV in and out. Every column is text; typing is the cleaners' work."""
 
 import re
-from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +11,7 @@ from playtally.functions.paths import URI_PATTERN, base_name, uri_key
 from playtally.operators.csv_pieces import SplitFiles, assemble_records
 from playtally.operators.csv_records import WHOLE_FILES_PER_PARTITION, CsvFiles, whole_file_bytes
 from playtally.operators.inference import with_inferred_types
-from playtally.schemas import PLAYS
+from playtally.schemas import PLAYS, Dataset
 from playtally.sources.files import read_pieces
 
 # Values survive a round trip under these options: quotes are doubled, spaces and backslashes are data.
@@ -51,19 +50,19 @@ def read_csv(
     path: str,
     exact_names: bool = True,
     name_column: str | None = None,
-    required: Collection[str] = (),
+    dataset: Dataset | None = None,
 ) -> DataFrame:
     """A CSV file, or a folder of them, with a text column for every name that any of the files has.
 
-    Values are bound by each file's own header, and are null where it lacks a column; if that is a `required` one,
+    Values are bound by each file's own header, and are null where it lacks a column; if the `dataset` requires it,
     `ColumnError` is raised. With `name_column`, the rows of files that lack that column get their file's base name.
     """
     files = scan_csv_files(spark, path)
     in_all_files = files.columns(exact_names)
     if "object_key" in in_all_files:
         raise ColumnError(f"{path} uses the reserved column name object_key")
-    if absent := sorted(name for name in required if not in_all_files.get(name)):
-        raise ColumnError(f"{path} lacks required columns: {', '.join(absent)}")
+    if dataset and (absent := sorted(name for name in dataset.columns if not in_all_files.get(name))):
+        raise ColumnError(f"In {path}, {dataset.name} lacks required columns: {', '.join(absent)}")
     if name_column is None:
         return files.select(list(in_all_files), exact_names).drop("object_key")
     columns = list(in_all_files | {name_column: False})
@@ -73,7 +72,7 @@ def read_csv(
 
 def read_play_csv(spark: SparkSession, path: str) -> DataFrame:
     """Raw plays with their `source_file`: the file's name, unless it has such a column, as joined deliveries do."""
-    return read_csv(spark, path, exact_names=False, name_column="source_file", required=PLAYS.columns)
+    return read_csv(spark, path, exact_names=False, name_column="source_file", dataset=PLAYS)
 
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
@@ -81,10 +80,10 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     return with_inferred_types(read_csv(spark, path))
 
 
-def read_raw(spark: SparkSession, path: str, required: Collection[str] = ()) -> DataFrame:
-    """A raw dataset: Parquet if the path ends in `.parquet`, else CSV files that all have the `required` columns."""
+def read_raw(spark: SparkSession, path: str, dataset: Dataset) -> DataFrame:
+    """A raw dataset: Parquet if the path ends in `.parquet`, else CSV files that all have its columns."""
     is_parquet = path.rstrip("/").endswith(".parquet")
-    return spark.read.parquet(path) if is_parquet else read_csv(spark, path, required=required)
+    return spark.read.parquet(path) if is_parquet else read_csv(spark, path, dataset=dataset)
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
