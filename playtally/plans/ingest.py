@@ -93,22 +93,30 @@ def read_arrivals(spark: SparkSession, root: str) -> DataFrame:
 def _store_plays(lake: Lake, store: PlayStore, batch: Batch) -> Progress:
     """Store a batch's plays, unless an earlier run stored those of the same claims, and report on its files."""
     spark, progress = store.spark, Progress.read(store.spark, lake)
-    status = "if(status IN ('archived', 'superseded'), 'skipped', status) AS status"
-    file = [*FILE_IDENTITY, "file_name"]
-    arrivals = batch.verdicts.where("status != 'load'").selectExpr(*file, status, "missing", "extras")
     claimed = fingerprint(batch.files, [*FILE_IDENTITY, "run_id"])
-    if claimed != progress.stored_files and not batch.files.isEmpty():
-        plays, tallies = tallied_plays(raw_plays(FolderInbox(spark, lake.root), batch.files))
-        progress = Progress(claimed, sorted({*store.add(plays, from_table=True), *progress.unpublished_days}))
-        loaded = batch.files.selectExpr(*file, "'load' AS status", "'' AS missing", "'' AS extras")
-        counted = loaded.join(tallies.withColumnRenamed("source_file", "file_name"), "file_name", "left")
-        arrivals = arrivals.unionByName(counted, allowMissingColumns=True)
-    report = empty_table(spark, ARRIVAL_SCHEMA).unionByName(arrivals, allowMissingColumns=True).fillna(0)
-    append_absent(report, lake.report("arrivals"), [*FILE_IDENTITY, "status"])
+    if claimed == progress.stored_files or batch.files.isEmpty():
+        _report_arrivals(lake, batch)
+        return progress
+    plays, tallies = tallied_plays(raw_plays(FolderInbox(spark, lake.root), batch.files))
+    store_all = partial(store.add, plays, from_table=True)
+    days, _ = concurrently(spark, store_all, partial(_report_arrivals, lake, batch, tallies))
+    progress = Progress(claimed, sorted({*days, *progress.unpublished_days}))
     progress.write(spark, lake)
     return progress
 
 
+def _report_arrivals(lake: Lake, batch: Batch, tallies: DataFrame | None = None) -> None:
+    """Add the files that a batch passed over to the report, and with their `tallies` those that it loaded."""
+    file = [*FILE_IDENTITY, "file_name"]
+    status = "if(status IN ('archived', 'superseded'), 'skipped', status) AS status"
+    passed_over = batch.verdicts.where("status != 'load'")
+    arrivals = passed_over.selectExpr(*file, status, "missing", "extras", "0L AS records_read", "0L AS plays_stored")
+    if tallies is not None:
+        loaded = batch.files.join(tallies, F.col("file_name") == F.col("source_file"), "left").fillna(0)
+        arrivals = arrivals.union(loaded.selectExpr(*file, "'load'", "''", "''", "records_read", "plays_stored"))
+    append_absent(arrivals, lake.report("arrivals"), [*FILE_IDENTITY, "status"])
+
+
 def import_history(spark: SparkSession, root: str, history: DataFrame) -> None:
     """Take over an earlier play store. The next ingest then publishes every day."""
     lake = Lake(root)

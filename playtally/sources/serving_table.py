@@ -10,10 +10,11 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playtally import storage
 from playtally.functions.keys import KPI_ITEM_KEY
 from playtally.operators.items import MEASURES, encode_items
 from playtally.scratch import materialize
-from playtally.sources.parquet import clear_days, days_in, read_days, replacing_partitions, stored_days
+from playtally.sources.parquet import clear_days, read_days, replacing_partitions, stored_days
 
 SCHEMA = (
     "uuid string, kpi_type string, track_genre string, track_name string, listen_count bigint, "
@@ -47,17 +48,15 @@ class ServingTable:
 
     def publish(self, items: DataFrame, days: Collection[str] | None = None) -> None:
         """Make `items` the content of the given ISO days, or of the whole table. Days without any are emptied."""
-        replaced = [day for day in stored_days(self.spark, self.path) if days is None or day in days]
-        if replaced or self.writer:
-            items = materialize(items)
+        replaced = {day: self._files(day) for day in stored_days(self.spark, self.path) if days is None or day in days}
         if self.writer:
-            before = self.read(replaced)
+            items, before = materialize(items), self.read(replaced)
             send_items(items.subtract(before.select(*items.columns)), self.writer.put)
             _send(before.select("uuid").subtract(items.select("uuid")), str, self.writer.delete, ITEMS_PER_REQUEST)
         by_day = items.repartition(self.spark.sparkContext.defaultParallelism, "day")
         replacing_partitions(by_day).partitionBy("day").parquet(self.path)
-        if replaced:
-            clear_days(self.spark, self.path, SCHEMA, set(replaced).difference(days_in(items)))
+        # Every write names its files anew, so a day that still has its old ones got no items.
+        clear_days(self.spark, self.path, SCHEMA, [day for day, files in replaced.items() if self._files(day) == files])
 
     def read(self, days: Collection[str] | None = None) -> DataFrame:
         """All stored items, or those of the given ISO days."""
@@ -82,6 +81,9 @@ class ServingTable:
             items = items.where(F.col("day") <= last_day)
         return items
 
+    def _files(self, day: str) -> set[str]:
+        return set(storage.child_names(self.spark, storage.join(self.path, f"day={day}")))
+
 
 def export_items(items: DataFrame, path: str) -> DataFrame:
     """Write one tagged JSON object per item and line to a new folder. Return what is stored."""
