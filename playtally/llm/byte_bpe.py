@@ -9,18 +9,20 @@ import base64
 import heapq
 import json
 import zlib
-from collections.abc import Sequence
+from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playtally.llm.arrays import offsets_of
-from playtally.llm.corpus import concat_bytes, let, store, use_small_batches, vocabulary_file, whole_text
+from playtally.llm.arrays import flat_bytes
+from playtally.llm.corpus import concat_bytes, store, use_small_batches, vocabulary_file, whole_text
+from playtally.llm.spacing import cut_before_spaces, in_runs
 
 # The pre-tokenisation pattern of the 50k byte-level vocabularies, with its commonest alternative tried first.
 SPLIT_PATTERN = r""" ?\p{L}+|'(?:s|t|re|ve|m|ll|d)| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -51,43 +53,37 @@ def read_ranks(rank_file: str | Path | None = None) -> Ranks:
 
 
 def encode(
-    docs: DataFrame, ranks: Ranks, *, pattern: str = SPLIT_PATTERN, dictionary_bytes: int = 64 << 20
+    docs: DataFrame, ranks: Ranks, *, pattern: str = SPLIT_PATTERN, dictionary_bytes: int = 128 << 20
 ) -> DataFrame:
     """`docs` with the token `ids` of each text, which replace any column of that name.
 
-    A null or empty text has no ids, and spellings of special tokens are ordinary text. Letters and digits are those
-    of the JVM's Unicode version. `dictionary_bytes` bounds the memory that the most frequent words take in each
-    task; it changes the speed but never the ids.
+    A null or empty text has no ids, and spellings of special tokens are ordinary text. Like the patterns of all
+    common vocabularies, `pattern` must match all of a text, have no groups, and start a word at every space that no
+    white space follows. `dictionary_bytes` bounds the memory that the most frequent words take in each task; it
+    changes the speed but never the ids.
     """
     spark = docs.sparkSession
     use_small_batches(spark)
-    words = F.regexp_extract_all(whole_text(), F.lit(f"(?U){pattern}"), 0)
     rank_maps = _rank_maps(ranks)
-    frequent = _frequent_words(docs.select(F.explode(words).alias("word")), dictionary_bytes)
-    merged = frequent.select("word", let(rank_maps, lambda maps: _merged(F.col("word"), maps)).alias("ids")).toArrow()
+    frequent = _frequent_words(docs, pattern, dictionary_bytes)
+    merged = frequent.select("word", _merged(F.col("word"), rank_maps).alias("ids")).toArrow()
     dictionary = spark.sparkContext.broadcast((*_indexed(merged), ranks))
 
     @F.arrow_udf("array<struct<ids: array<int>, word: string>>")
     def known_runs(texts: pa.Array) -> pa.Array:
-        return _known_runs(texts, *dictionary.value)
+        return _known_runs(*_words(texts, pattern), *dictionary.value)
 
-    def spliced(maps: Column) -> Column:
-        return F.flatten(F.transform("ids", lambda run: F.concat(run.ids, _merged(run.word, maps))))
-
-    return docs.withColumn("ids", known_runs(words)).withColumn("ids", let(rank_maps, spliced))
+    spliced = F.flatten(F.transform("ids", lambda run: F.concat(run.ids, _merged(run.word, rank_maps))))
+    # Behind a generator, the merges cannot be copied into every later expression that mentions the ids.
+    return docs.withColumn("ids", known_runs(whole_text())).withColumn("ids", F.explode(F.array(spliced)))
 
 
 def decode(ids: Column, ranks: Ranks) -> Column:
     """The bytes that an array of ids stands for. Null and unknown ids stand for none."""
-    pieces = {rank: piece for piece, rank in ranks.items()}
-    return concat_pieces(ids, [pieces.get(rank, b"") for rank in range(max(pieces) + 1)])
-
-
-def concat_pieces(ids: Column, pieces: Sequence[bytes]) -> Column:
-    """The binary pieces at these indices, one after the other."""
-    spelled = json.dumps([base64.b64encode(piece).decode() for piece in pieces], separators=(",", ":"))
-    table = F.from_json(F.lit(spelled), "array<binary>").cast("array<string>")
-    return concat_bytes(F.transform(ids, lambda index: F.get(table, index)))
+    pieces = {rank: base64.b64encode(piece).decode() for piece, rank in ranks.items()}
+    by_id = json.dumps([pieces.get(rank) for rank in range(max(pieces) + 1)], separators=(",", ":"))
+    table = F.from_json(F.lit(by_id), "array<binary>").cast("array<string>")
+    return concat_bytes(F.transform(ids, lambda rank: F.get(table, rank)))
 
 
 def _rank_maps(ranks: Ranks) -> Column:
@@ -99,10 +95,10 @@ def _rank_maps(ranks: Ranks) -> Column:
     return F.from_json(F.lit(json.dumps(maps, separators=(",", ":"))), "array<map<string,int>>")
 
 
-def _merged(word: Column, maps: Column) -> Column:
+def _merged(word: Column, rank_maps: Column) -> Column:
     """A word's ids. Its smallest piece number is the leftmost union of the lowest rank, which merges next."""
 
-    def fold(spelled: Column) -> Column:
+    def fold(spelled: Column, maps: Column) -> Column:
         def rank(first: Column, after_last: Column) -> Column:
             start, end = (piece.bitwiseAND(_STARTS - 1).cast("int") for piece in (first, after_last))
             union = F.substring(spelled, start + 1, end - start)
@@ -119,10 +115,13 @@ def _merged(word: Column, maps: Column) -> Column:
                 F.slice(pieces, at + 3, _STARTS),
             )
 
+        def merge(pieces: Column, best: Column) -> Column:
+            # Inside a lambda, counting the earlier pieces is several times as fast as `array_position`.
+            earlier = F.filter(pieces, lambda piece: piece.bitwiseAND(_STARTS - 1) < best.bitwiseAND(_STARTS - 1))
+            return F.when(best < _NO_RANK * _STARTS, F.aggregate(F.array(F.size(earlier)), pieces, merge_at))
+
         def merge_best(pieces: Column, _: Column) -> Column:
-            best = F.array(F.array_position(pieces, F.array_min(pieces)).cast("int") - 1)
-            can_merge = F.array_min(pieces) < _NO_RANK * _STARTS
-            return F.when(can_merge, F.aggregate(best, pieces, merge_at)).otherwise(pieces)
+            return F.coalesce(F.aggregate(F.array(F.array_min(pieces)), pieces, merge), pieces)
 
         def ids(pieces: Column) -> Column:
             return F.transform(F.slice(pieces, 2, _STARTS), lambda after, place: rank(F.get(pieces, place), after))
@@ -132,14 +131,32 @@ def _merged(word: Column, maps: Column) -> Column:
         bytewise = F.transform(starts, lambda start: ranked(start, F.when(start + 2 <= F.length(spelled), start + 2)))
         return F.aggregate(starts, bytewise, merge_best, ids)
 
-    return let(F.decode(word.cast("binary"), "ISO-8859-1"), fold)
+    return F.zip_with(F.array(F.decode(word.cast("binary"), "ISO-8859-1")), F.array(rank_maps), fold)[0]
 
 
-def _frequent_words(words: DataFrame, dictionary_bytes: int) -> DataFrame:
+def _words(texts: pa.Array, pattern: str) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct matches of the pattern, the index among them of every match, and the texts' offsets in those."""
+    stretches, text_offsets = cut_before_spaces(texts)
+    matches = map(regex.compile(pattern).findall, in_runs(stretches.dictionary))
+    words = pa.array([word for of_run in matches for word in of_run], pa.string())
+    word_offsets = np.searchsorted(flat_bytes(words)[1], flat_bytes(stretches.dictionary)[1]).astype(np.int32)
+    words = words.dictionary_encode()
+    in_order = pa.ListArray.from_arrays(word_offsets, words.indices).take(stretches.indices)
+    return words.dictionary, in_order.values.to_numpy(), in_order.offsets.to_numpy()[text_offsets]
+
+
+def _frequent_words(docs: DataFrame, pattern: str, dictionary_bytes: int) -> DataFrame:
     """The recurring words of the highest frequency bands that together fit the dictionary."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            distinct, indices, _ = _words(batch["text"], pattern)
+            yield pa.record_batch([distinct, np.bincount(indices)], ["word", "uses"])
+
+    words = docs.select(whole_text().alias("text")).mapInArrow(count, "word string, uses long")
     size = F.octet_length("word")
     band = F.floor(4 * F.log2("count")).alias("band")
-    counts = words.where(size <= LONGEST_FOLDED_WORD).groupBy("word").count()
+    counts = words.where(size <= LONGEST_FOLDED_WORD).groupBy("word").agg(F.sum("uses").alias("count"))
     recurring = store(counts.where("count > 1").select("word", band))
     bands = sorted(recurring.groupBy("band").agg(F.sum(_ENTRY_BYTES + _BYTES_PER_BYTE * size)).collect(), reverse=True)
     totals = np.cumsum([memory for _, memory in bands])
@@ -160,11 +177,15 @@ def _indexed(merged: pa.Table) -> tuple[pd.Index, pa.Array, pa.ListArray]:
 
 
 def _known_runs(
-    texts: pa.ListArray, known_hashes: pd.Index, known_words: pa.Array, known_ids: pa.ListArray, ranks: Ranks
+    distinct: pa.Array,
+    indices: np.ndarray,
+    text_offsets: np.ndarray,
+    known_hashes: pd.Index,
+    known_words: pa.Array,
+    known_ids: pa.ListArray,
+    ranks: Ranks,
 ) -> pa.ListArray:
-    """Each list of words as runs: the ids of known words in a row, then one word left to merge, empty in the last."""
-    words = texts.flatten().dictionary_encode()
-    distinct, indices = words.dictionary, words.indices.to_numpy()
+    """Each text's words as runs: the ids of known words in a row, then one word left to merge, empty in the last."""
     entries = known_hashes.get_indexer(_hashes(distinct))
     is_known = pc.equal(known_words.take(pa.array(entries, mask=entries < 0)), distinct).fill_null(False)
     entries[~is_known.to_numpy(zero_copy_only=False)] = -1
@@ -174,7 +195,6 @@ def _known_runs(
     ids = ids.take(np.where(is_long, len(distinct) + np.cumsum(is_long) - 1, np.arange(len(distinct)))[indices])
 
     unknown = np.flatnonzero(((entries < 0) & ~is_long)[indices])
-    text_offsets = offsets_of(pc.list_value_length(texts).to_numpy())
     unknown_before = np.searchsorted(unknown, text_offsets)
     run_ends = np.insert(unknown, unknown_before[1:], text_offsets[1:])
     run_ids = pa.ListArray.from_arrays(ids.offsets.take(np.concatenate([[0], run_ends])), ids.values)

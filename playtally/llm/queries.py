@@ -1,5 +1,8 @@
 """Each corpus operator applied to a whole table. All take a session and a folder of Parquet tables."""
 
+import hashlib
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -80,12 +83,16 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of BPE tokens, with digests of its ids and of the bytes they decode to."""
+
+    @F.arrow_udf("string")
+    def digest(texts: pa.Array) -> pa.Array:
+        return pa.array([hashlib.sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in texts], pa.string())
+
     ranks, ids = byte_bpe.read_ranks(), F.col("ids")
-    packed = byte_bpe.concat_pieces(ids, [rank.to_bytes(4, "little") for rank in range(max(ranks.values()) + 1)])
     return byte_bpe.encode(read_table(spark, folder, "documents"), ranks).select(
         "doc_id",
         F.size(ids).cast("long").alias("n_tokens"),
-        F.sha2(packed, 256).alias("ids_sha256"),
+        digest(ids).alias("ids_sha256"),
         F.sha2(byte_bpe.decode(ids, ranks), 256).alias("decoded_sha256"),
     )
 

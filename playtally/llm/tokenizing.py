@@ -12,16 +12,11 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 from playtally.llm.arrays import binary_array, flat_bytes, offsets_of
 from playtally.llm.corpus import use_small_batches, whole_text
+from playtally.llm.spacing import cut_before_spaces, in_runs
 
 # A task forgets its encoded words when they take more than this.
 CACHE_BYTES = 32 << 20
 
-# Words are handed to the library in runs of this many, which costs far less than one call each.
-_WORDS_PER_RUN = 256
-
-# The bytes with which no white-space character begins in UTF-8.
-_BEGINS_WORD = np.array([byte > 0x20 and byte not in (0xC2, 0xE1, 0xE2, 0xE3) for byte in range(256)])
-
 
 def id_type(vocabulary_size: int) -> str:
     """The narrowest little-endian type that holds every id."""
@@ -45,7 +40,7 @@ def tokenize(docs: DataFrame, tokenizer_json: str, end_id: int, packed_as: str)
         tokenizer.no_padding()
         cache = _WordCache(tokenizer) if _splits_before_spaces(tokenizer) else None
         for batch in batches:
-            ids, offsets = cache.encode(batch["text"]) if cache else _encode(tokenizer, batch["text"])
+            ids, offsets = cache.encode(batch["text"]) if cache else _encode(tokenizer, batch["text"].to_pylist())
             ended = np.insert(ids.astype(packed_as), offsets[1:], end_id)
             packed = binary_array(ended, offsets + np.arange(len(offsets)))
             yield pa.record_batch([batch["doc_id"], packed], ["doc_id", "ids"])
@@ -67,9 +62,9 @@ def _splits_before_spaces(tokenizer: Tokenizer) -> bool:
     )
 
 
-def _encode(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _encode(tokenizer: Tokenizer, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all texts in one array, and the texts' offsets in it."""
-    encodings = tokenizer.encode_batch_fast(texts.cast(pa.string()).to_pylist(), add_special_tokens=False)
+    encodings = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
     ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.int32)
     return ids, offsets_of([len(encoding) for encoding in encodings])
 
@@ -88,12 +83,7 @@ class _WordCache:
         """What `_encode` gives for these texts."""
         if self.words.nbytes + self.ids.nbytes > CACHE_BYTES:
             self.words, self.ids = self.words[:0], self.ids[:0]
-        data, text_offsets = flat_bytes(texts)
-        is_cut = _word_starts(data)
-        is_cut[text_offsets] = True
-        cuts = np.flatnonzero(is_cut)
-        words = binary_array(data, cuts).dictionary_encode()
-
+        words, text_offsets = cut_before_spaces(texts)
         in_batch = pc.index_in(self.words, words.dictionary).fill_null(-1).to_numpy()
         known = np.flatnonzero(in_batch >= 0)
         entries = np.full(len(words.dictionary), -1)
@@ -103,22 +93,11 @@ class _WordCache:
         self._learn(words.dictionary.take(new))
 
         ids = self.ids.take(entries).take(words.indices)
-        return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, text_offsets)]
+        return ids.values.to_numpy(), ids.offsets.to_numpy()[text_offsets]
 
     def _learn(self, words: pa.Array) -> None:
-        """Encode new words, joined where the tokenizer will split them again, and part the ids by their bytes."""
-        data, offsets = flat_bytes(words)
-        joinable = _word_starts(data)[offsets] & (np.diff(offsets, append=0) > 1)
-        joinable[::_WORDS_PER_RUN] = False
-        ids, _ = _encode(self.tokenizer, binary_array(data, offsets[~joinable]))
-        id_offsets = np.searchsorted(offsets_of(self.token_bytes[ids]), offsets)
+        """Encode new words in runs, and part the ids by the bytes that they stand for."""
+        ids, _ = _encode(self.tokenizer, in_runs(words))
+        id_offsets = np.searchsorted(offsets_of(self.token_bytes[ids]), flat_bytes(words)[1])
         self.words = pa.concat_arrays([self.words, words])
         self.ids = pa.concat_arrays([self.ids, pa.ListArray.from_arrays(id_offsets.astype(np.int32), ids)])
-
-
-def _word_starts(data: np.ndarray) -> np.ndarray:
-    """For each position, the end included, whether it holds a space that is surely followed by no white space."""
-    starts = np.zeros(len(data) + 1, bool)
-    spaces = np.flatnonzero(data[:-1] == 0x20)
-    starts[spaces] = _BEGINS_WORD[data[spaces + 1]]
-    return starts

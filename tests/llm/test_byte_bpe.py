@@ -58,8 +58,9 @@ def test_decoding_keeps_broken_characters_and_skips_unknown_ids(spark):
     assert rows_of(decoded) == bag((b"\xc3aa\xff",), (b"",), (None,))
 
 
-def test_no_documents_give_no_ids(spark):
-    assert byte_bpe.encode(documents(spark, []), TINY_RANKS).collect() == []
+@pytest.mark.parametrize("texts", [[], [None, ""]])
+def test_a_corpus_without_words_has_no_ids(spark, texts):
+    assert_encodes_like_the_library(spark, texts, TINY_RANKS)
 
 
 def test_the_query_digests_ids_and_decoded_bytes(spark):
