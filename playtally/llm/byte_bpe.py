@@ -38,7 +38,8 @@ _STARTS = 1 << LONGEST_FOLDED_WORD.bit_length()
 _NO_RANK = 1 << 32
 
 # What a dictionary entry takes in a task's memory besides the bytes of its word, and per byte.
-_ENTRY_BYTES, _BYTES_PER_BYTE = 48, 3
+_ENTRY_BYTES, _BYTES_PER_BYTE = 24, 3
+_ENTRIES = pa.schema({"word": pa.string(), "ids": pa.list_(pa.int32())})
 
 Ranks = dict[bytes, int]
 
@@ -53,7 +54,7 @@ def read_ranks(rank_file: str | Path | None = None) -> Ranks:
 
 
 def encode(
-    docs: DataFrame, ranks: Ranks, *, pattern: str = SPLIT_PATTERN, dictionary_bytes: int = 128 << 20
+    docs: DataFrame, ranks: Ranks, *, pattern: str = SPLIT_PATTERN, dictionary_bytes: int = 96 << 20
 ) -> DataFrame:
     """`docs` with the token `ids` of each text, which replace any column of that name.
 
@@ -66,12 +67,16 @@ def encode(
     use_small_batches(spark)
     rank_maps = _rank_maps(ranks)
     frequent = _frequent_words(docs, pattern, dictionary_bytes)
-    merged = frequent.select("word", _merged(F.col("word"), rank_maps).alias("ids")).toArrow()
-    dictionary = spark.sparkContext.broadcast((*_indexed(merged), ranks))
+    merged = frequent.select("word", _merged(F.col("word"), rank_maps).alias("ids"))
+    packed = [bytes(pack) for (pack,) in merged.mapInArrow(_packed, "pack binary").collect()]
+    shared = spark.sparkContext.broadcast({"packed": packed, "ranks": ranks})
 
     @F.arrow_udf("array<struct<ids: array<int>, word: string>>")
     def known_runs(texts: pa.Array) -> pa.Array:
-        return _known_runs(*_words(texts, pattern), *dictionary.value)
+        # A Python worker keeps a broadcast value between tasks, so it unpacks the dictionary once.
+        if "dictionary" not in shared.value:
+            shared.value["dictionary"] = _unpacked(shared.value["packed"])
+        return _known_runs(*_words(texts, pattern), *shared.value["dictionary"], shared.value["ranks"])
 
     spliced = F.flatten(F.transform("ids", lambda run: F.concat(run.ids, _merged(run.word, rank_maps))))
     # Behind a generator, the merges cannot be copied into every later expression that mentions the ids.
@@ -168,25 +173,37 @@ def _hashes(words: pa.Array) -> np.ndarray:
     return pd.util.hash_array(words.to_numpy(zero_copy_only=False), categorize=False)
 
 
-def _indexed(merged: pa.Table) -> tuple[pd.Index, pa.Array, pa.ListArray]:
-    """The words' hashes, the words and their ids. Of words with one hash, only the first is kept."""
-    hashes = np.concatenate([np.empty(0, np.uint64), *map(_hashes, merged["word"].chunks)])
-    hashes, firsts = np.unique(hashes, return_index=True)
-    words, ids = (column.combine_chunks().take(firsts) for column in merged.columns)
-    return pd.Index(hashes), words, ids.cast(pa.list_(pa.int32()))
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each batch of dictionary entries as one compressed value, in which form only the tasks have to open it."""
+    for batch in batches:
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, _ENTRIES, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+            writer.write_batch(batch.cast(_ENTRIES))
+        yield pa.record_batch([[sink.getvalue().to_pybytes()]], ["pack"])
+
+
+def _unpacked(packed: list[bytes]) -> tuple[np.ndarray, pa.Array, pa.ListArray]:
+    """The dictionary's hashes in ascending order, with their words and ids."""
+    entries = pa.Table.from_batches([pa.ipc.open_stream(pack).read_next_batch() for pack in packed], _ENTRIES)
+    hashes = np.concatenate([np.empty(0, np.uint64), *map(_hashes, entries["word"].chunks)])
+    order = np.argsort(hashes)
+    words, ids = (column.combine_chunks().take(order) for column in entries.columns)
+    del entries
+    pa.default_memory_pool().release_unused()
+    return hashes[order], words, ids
 
 
 def _known_runs(
     distinct: pa.Array,
     indices: np.ndarray,
     text_offsets: np.ndarray,
-    known_hashes: pd.Index,
+    known_hashes: np.ndarray,
     known_words: pa.Array,
     known_ids: pa.ListArray,
     ranks: Ranks,
 ) -> pa.ListArray:
     """Each text's words as runs: the ids of known words in a row, then one word left to merge, empty in the last."""
-    entries = known_hashes.get_indexer(_hashes(distinct))
+    entries = np.searchsorted(known_hashes, _hashes(distinct), "right") - 1
     is_known = pc.equal(known_words.take(pa.array(entries, mask=entries < 0)), distinct).fill_null(False)
     entries[~is_known.to_numpy(zero_copy_only=False)] = -1
     is_long = pc.binary_length(distinct).to_numpy() > LONGEST_FOLDED_WORD
