@@ -4,8 +4,8 @@ With shingles ordered from rare to common, two similar sets must share one of th
 size and prefix form a group, groups are filtered against each other, and only then are members paired and verified
 (Bouros, Ge and Mamoulis, 2012).
 
-Only the classes are wanted, so documents already known to be connected are never paired. A first pass joins each
-group to one pivot per prefix shingle, which connects a crowd of near copies in linear work. A second pass verifies
+Only the classes are wanted, so documents already known to be connected are never paired. A first pass compares each
+member with one pivot per prefix shingle, which connects a crowd of near copies in linear work. A second pass verifies
 every candidate pair that is still apart, so no link that could change a class is lost.
 """
 
@@ -158,9 +158,9 @@ def _with_prefixes(sets: DataFrame, min_percent: int) -> DataFrame:
 
 
 def _postings(members: DataFrame) -> DataFrame:
-    """A row per group and prefix shingle, with the group's `leader` and the `rest` of a member from that shingle on."""
+    """A row per group and prefix shingle, with the `rest` of a member from there on. The `leader` shares most."""
     groups = members.groupBy("group", "size", "prefix").agg(
-        F.min("id").alias("leader"), F.max(F.size("shared")).alias("listed")
+        F.max_by("id", F.size("shared")).alias("leader"), F.max(F.size("shared")).alias("listed")
     )
     return groups.select("*", F.posexplode("prefix").alias("place", "shingle")).selectExpr(
         "shingle", "group", "leader", "size", "listed - place AS rest"
@@ -168,21 +168,15 @@ def _postings(members: DataFrame) -> DataFrame:
 
 
 def _links_to_pivots(members: DataFrame, postings: DataFrame, min_percent: int) -> DataFrame:
-    """Verified links from members to their leaders, and from leaders to the pivot of each of their prefix shingles.
+    """Verified links from members to their leader, and to the pivot of each of their prefix shingles.
 
-    The pivot has the fewest rarer shingles, which makes it the likeliest original of a crowd of near copies.
+    The pivot is the leader with the fewest rarer shingles, and so the likeliest original of a crowd of near copies.
     """
     most_central = F.min(F.struct(F.col("size") - F.col("rest"), "leader", "size", "rest"))
     pivots = store(postings.groupBy("shingle").agg(most_central.alias("b")))
     to_pivots = postings.alias("a").join(pivots, "shingle").where(_may_match(min_percent))
-    leaders = store(postings.select("group", "leader").distinct())
-    pairs = (
-        members.join(leaders, "group")
-        .selectExpr("id", "leader AS other")
-        .union(to_pivots.select("a.leader", "b.leader"))
-        .where("id != other")
-        .distinct()
-    )
+    targets = store(postings.select("group", "leader").union(to_pivots.select("group", "b.leader")).distinct())
+    pairs = members.join(targets, "group").selectExpr("id", "leader AS other").where("id != other")
     with_set = F.struct("size", "shared")
     return (
         pairs.join(members.select("id", with_set.alias("a")), "id")
