@@ -18,6 +18,8 @@ def cut_before_spaces(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     """The stretches of all texts in order, and the texts' offsets among them."""
     data, offsets = flat_bytes(texts)
     is_cut = _is_cut(data)
+    # A space that ends a text starts no word, whatever the next text begins with.
+    is_cut[offsets - 1] = False
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     return binary_array(data, cuts).dictionary_encode(), np.searchsorted(cuts, offsets)
