@@ -10,6 +10,7 @@ import heapq
 import json
 import zlib
 from collections.abc import Iterator
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -20,13 +21,19 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playtally.llm.arrays import flat_bytes
+from playtally.llm.arrays import binary_array, flat_bytes, joined_ranges
 from playtally.llm.corpus import concat_bytes, store, use_small_batches, vocabulary_file, whole_text
-from playtally.llm.spacing import cut_before_spaces, in_runs
+from playtally.llm.spacing import cut_into_stretches, in_runs
 
 # The pre-tokenisation pattern of the 50k byte-level vocabularies, with its commonest alternative tried first.
 SPLIT_PATTERN = r""" ?\p{L}+|'(?:s|t|re|ve|m|ll|d)| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Most stretches of prose have this shape, which is a single word to every common pattern.
+_PLAIN_WORD = "^ [A-Za-z][a-z]*$"
+
+# A task adds up the word counts of so many batches before it hands them on.
+_BATCHES_PER_COUNT = 8
+
 # The fold takes time quadratic in a word's length. Words of more bytes than this get the same merges from a heap.
 LONGEST_FOLDED_WORD = 512
 
@@ -59,9 +66,9 @@ def encode(
     """`docs` with the token `ids` of each text, which replace any column of that name.
 
     A null or empty text has no ids, and spellings of special tokens are ordinary text. Like the patterns of all
-    common vocabularies, `pattern` must match all of a text, have no groups, and start a word at every space that no
-    white space follows. `dictionary_bytes` bounds the memory that the most frequent words take in each task; it
-    changes the speed but never the ids.
+    common vocabularies, `pattern` must match all of a text, have no groups, cut wherever `spacing` does, and keep a
+    space and a lower-case or capitalised word together. `dictionary_bytes` bounds the memory that the most frequent
+    words take in each task; it changes the speed but never the ids.
     """
     spark = docs.sparkSession
     use_small_batches(spark)
@@ -141,11 +148,17 @@ def _merged(word: Column, rank_maps: Column) -> Column:
 
 def _words(texts: pa.Array, pattern: str) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The distinct matches of the pattern, the index among them of every match, and the texts' offsets in those."""
-    stretches, text_offsets = cut_before_spaces(texts)
-    matches = map(regex.compile(pattern).findall, in_runs(stretches.dictionary))
-    words = pa.array([word for of_run in matches for word in of_run], pa.string())
-    word_offsets = np.searchsorted(flat_bytes(words)[1], flat_bytes(stretches.dictionary)[1]).astype(np.int32)
-    words = words.dictionary_encode()
+    stretches, text_offsets = cut_into_stretches(texts)
+    data, offsets = flat_bytes(stretches.dictionary)
+    mixed = np.flatnonzero(pc.invert(pc.match_substring_regex(stretches.dictionary, _PLAIN_WORD)))
+    matches = map(regex.compile(pattern).findall, in_runs(stretches.dictionary.take(mixed)))
+    _, match_offsets = flat_bytes(pa.array([word for of_run in matches for word in of_run], pa.string()))
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[offsets] = True
+    is_cut[joined_ranges(offsets[mixed], np.diff(offsets)[mixed])[match_offsets[:-1]]] = True
+    cuts = np.flatnonzero(is_cut)
+    words = binary_array(data, cuts).cast(pa.string()).dictionary_encode()
+    word_offsets = np.searchsorted(cuts, offsets).astype(np.int32)
     in_order = pa.ListArray.from_arrays(word_offsets, words.indices).take(stretches.indices)
     return words.dictionary, in_order.values.to_numpy(), in_order.offsets.to_numpy()[text_offsets]
 
@@ -153,10 +166,15 @@ def _words(texts: pa.Array, pattern: str) -> tuple[pa.Array, np.ndarray, np.ndar
 def _frequent_words(docs: DataFrame, pattern: str, dictionary_bytes: int) -> DataFrame:
     """The recurring words of the highest frequency bands that together fit the dictionary."""
 
+    def uses_in(batch: pa.RecordBatch) -> pa.RecordBatch:
+        distinct, indices, _ = _words(batch["text"], pattern)
+        return pa.record_batch([distinct, np.bincount(indices)], ["word", "uses"])
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            distinct, indices, _ = _words(batch["text"], pattern)
-            yield pa.record_batch([distinct, np.bincount(indices)], ["word", "uses"])
+        for some in map(pa.Table.from_batches, batched(map(uses_in, batches), _BATCHES_PER_COUNT)):
+            found = some["word"].combine_chunks().dictionary_encode()
+            uses = np.bincount(found.indices, some["uses"]).astype(np.int64)
+            yield pa.record_batch([found.dictionary, uses], ["word", "uses"])
 
     words = docs.select(whole_text().alias("text")).mapInArrow(count, "word string, uses long")
     size = F.octet_length("word")

@@ -1,6 +1,7 @@
-"""Cutting texts where every byte-level pre-tokeniser cuts them too: before a space that a word follows.
+"""Cutting texts where every byte-level pre-tokeniser cuts them too.
 
-The stretches between such cuts recur all the time, so a task can split or encode each distinct one just once.
+That is before a space that a word follows, and between a letter and a comma or full stop. The stretches between such
+cuts recur all the time, so a task can split or encode each distinct one just once.
 """
 
 import numpy as np
@@ -12,9 +13,10 @@ _STRETCHES_PER_RUN = 256
 
 # The bytes with which no white-space character begins in UTF-8.
 _BEGINS_WORD = np.array([byte > 0x20 and byte not in (0xC2, 0xE1, 0xE2, 0xE3) for byte in range(256)])
+_IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 
 
-def cut_before_spaces(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+def cut_into_stretches(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     """The stretches of all texts in order, and the texts' offsets among them."""
     data, offsets = flat_bytes(texts)
     is_cut = _is_cut(data)
@@ -34,8 +36,10 @@ def in_runs(stretches: pa.Array) -> list[str]:
 
 
 def _is_cut(data: np.ndarray) -> np.ndarray:
-    """For each position, the end included, whether it holds a space that is surely followed by no white space."""
+    """For each position, the end included, whether a word surely starts there."""
     is_cut = np.zeros(len(data) + 1, bool)
     spaces = np.flatnonzero(data[:-1] == 0x20)
     is_cut[spaces] = _BEGINS_WORD[data[spaces + 1]]
+    before_marks = np.flatnonzero((data[1:] == ord(",")) | (data[1:] == ord(".")))
+    is_cut[before_marks + 1] = _IS_LETTER[data[before_marks]]
     return is_cut

@@ -12,7 +12,7 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 from playtally.llm.arrays import binary_array, flat_bytes, offsets_of
 from playtally.llm.corpus import use_small_batches, whole_text
-from playtally.llm.spacing import cut_before_spaces, in_runs
+from playtally.llm.spacing import cut_into_stretches, in_runs
 
 # A task forgets its encoded words when they take more than this.
 CACHE_BYTES = 32 << 20
@@ -83,7 +83,7 @@ class _WordCache:
         """What `_encode` gives for these texts."""
         if self.words.nbytes + self.ids.nbytes > CACHE_BYTES:
             self.words, self.ids = self.words[:0], self.ids[:0]
-        words, text_offsets = cut_before_spaces(texts)
+        words, text_offsets = cut_into_stretches(texts)
         in_batch = pc.index_in(self.words, words.dictionary).fill_null(-1).to_numpy()
         known = np.flatnonzero(in_batch >= 0)
         entries = np.full(len(words.dictionary), -1)

@@ -39,6 +39,7 @@ def assert_encodes_like_the_library(spark, texts, ranks, **options):
 def test_ids_equal_the_librarys_and_decode_to_the_text(spark):
     chance = random.Random(1)
     pieces = [" ", "  ", "\n", "\r\n", "'s", "'", "a", "the", "7", "!", "é", "\u00a0", " ", "語", "\U0001f3b5"]
+    pieces += [".", ",", "A", " The"]
     texts = [*AWKWARD_TEXTS, *AWKWARD_TEXTS, prose(chance, 30_000, "east"), "a" * 50_001, " " * 700 + "=" * 512]
     texts += ["".join(chance.choices(string.ascii_lowercase, k=size)) for size in (511, 512, 513, 20_000)]
     texts += ["".join(chance.choices(pieces, k=chance.randint(0, 30))) for _ in range(300)]

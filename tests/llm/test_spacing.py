@@ -8,7 +8,7 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from playtally.llm.byte_bpe import SPLIT_PATTERN
-from playtally.llm.spacing import cut_before_spaces, in_runs
+from playtally.llm.spacing import cut_into_stretches, in_runs
 
 PIECES = [" ", "  ", "\n", "\u00a0", "'s", "'", "a", "A", " The", "7", "!", ".", ",", "é", "語"]
 BATCHES = st.lists(st.lists(st.sampled_from(PIECES), max_size=10).map("".join), min_size=1, max_size=8)
@@ -22,7 +22,7 @@ def words_of(parts: list[str]) -> list[str]:
 @example(["ends in spaces  ", "next", "", " \u00a0 ", "last"])
 @settings(max_examples=500, deadline=None, database=None)
 def test_a_text_has_the_same_words_whatever_stands_beside_it(texts):
-    stretches, offsets = cut_before_spaces(pa.array(texts))
+    stretches, offsets = cut_into_stretches(pa.array(texts))
     parts = [stretch.decode() for stretch in stretches.to_pylist()]
     assert [words_of(parts[first:end]) for first, end in pairwise(offsets)] == [words_of([text]) for text in texts]
 
@@ -30,5 +30,5 @@ def test_a_text_has_the_same_words_whatever_stands_beside_it(texts):
 @given(BATCHES)
 @settings(max_examples=500, deadline=None, database=None)
 def test_runs_have_the_words_of_their_stretches(texts):
-    distinct = cut_before_spaces(pa.array(texts))[0].dictionary
+    distinct = cut_into_stretches(pa.array(texts))[0].dictionary
     assert words_of(in_runs(distinct)) == words_of([stretch.decode() for stretch in distinct.to_pylist()])
