@@ -4,14 +4,13 @@ import logging
 from itertools import count
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtally.models.linear_algebra import gram_matrix, times_matrix
-from playtally.operators.joins import lookup
+from playtally.models.tiles import EDGES_PER_TILE, TiledGraph, both_directions
 from playtally.operators.sequences import SESSION_GAP_SECONDS, with_following_plays
-from playtally.scratch import materialize
+from playtally.scratch import materialize, releasing_shuffles
 
 log = logging.getLogger(__name__)
 
@@ -19,37 +18,22 @@ STEPS_PER_CYCLE = 3
 
 
 def track_embeddings(
-    plays: DataFrame, size: int = 32, context: int = 3, tolerance: float = 0.05, edges_per_task: int = 100_000
+    plays: DataFrame, size: int = 32, context: int = 3, tolerance: float = 0.05, edges_per_task: int = EDGES_PER_TILE
 ) -> DataFrame:
     """Every played track's `embedding`, of unit length so that a dot product is a cosine similarity.
 
     The vectors span the leading eigenvectors of the normalised matrix of how closely tracks follow each
-    other, within `context` plays of a session. They are found by subspace iteration, as joins and sums,
+    other, within `context` plays of a session. They are found by subspace iteration over tiles of that matrix,
     so unlike with word2vec no machine holds the vocabulary. The iteration ends once a cycle changes the estimated
     eigenvalues by less than the share `tolerance`. `context_weight` is the evidence behind a vector; a track that
     was only ever played alone has none, and a vector of zeros.
     """
     node = F.xxhash64("track_id")
-    pairs = materialize(_closeness(plays.withColumn("track_id", node), context))
-    edges = pairs.union(pairs.select("other", "node", "weight"))
-    nodes = _nodes(edges, edges_per_task)
-    neighbors = materialize(
-        lookup(edges, nodes, "node", "inner")
-        .groupBy("node", F.pmod("other", "shards").alias("shard"))
-        .agg(F.expr("collect_list(struct(other, float(weight * scale) AS weight)) AS edges"))
-    )
-
-    random_signs = F.expr(f"transform(sequence(1, {size:d}), axis -> float(signum(xxhash64(node, axis))))")
-    vectors, axis_weight, eigenvalues = nodes.withColumn("vector", random_signs), max(nodes.count(), 1), 0.0
-    for cycle in count(1):
-        for _ in range(STEPS_PER_CYCLE):
-            vectors = _step(neighbors, nodes, vectors, size)
-        vectors, spread = _orthonormal(materialize(vectors), size)
-        earlier, eigenvalues, axis_weight = eigenvalues, (spread / axis_weight) ** (0.5 / STEPS_PER_CYCLE), 1
-        change = np.linalg.norm(eigenvalues - earlier) / (np.linalg.norm(eigenvalues) or 1)
-        log.info("Cycle %d changed the eigenvalues by %.4f", cycle, change)
-        if change <= tolerance:
-            break
+    with releasing_shuffles(plays.sparkSession):
+        edges = both_directions(materialize(_closeness(plays.withColumn("track_id", node), context)))
+        graph = TiledGraph.of(edges, edges.count(), edges_per_task)
+        nodes = materialize(_nodes(graph))
+        vectors = _leading_vectors(graph, nodes, size, tolerance).join(nodes, "node")
 
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
     unit = F.when(F.col("length") > 0, F.transform("vector", lambda x: x / F.col("length")))
@@ -69,47 +53,54 @@ def _closeness(plays: DataFrame, context: int) -> DataFrame:
         with_following_plays(plays, SESSION_GAP_SECONDS, context)
         .select("track_id", F.posexplode(following).alias("plays_between", "later"))
         .where("track_id != later")
-        .groupBy(F.least("track_id", "later").alias("node"), F.greatest("track_id", "later").alias("other"))
+        .groupBy(F.least("track_id", "later").alias("node"), F.greatest("track_id", "later").alias("neighbor"))
         .agg(F.sum(1 / (F.col("plays_between") + 1)).alias("weight"))
     )
 
 
-def _nodes(edges: DataFrame, edges_per_task: int) -> DataFrame:
-    """Each track's total weight, the `shards` its edges are split into, and the `scale` of those edges.
+def _nodes(graph: TiledGraph) -> DataFrame:
+    """Each track's total weight."""
+    parts = graph.scan(
+        lambda chunk: {"node": chunk.nodes, "weight": np.add.reduceat(chunk.weights, chunk.starts)},
+        "node bigint, weight double",
+    )
+    return parts.groupBy("node").agg(F.sum("weight").alias("context_weight"))
+
+
+def _leading_vectors(graph: TiledGraph, nodes: DataFrame, size: int, tolerance: float) -> DataFrame:
+    """Each node's `vector` once the eigenvalues have settled."""
+    tracks, typical = nodes.agg(F.count("*"), F.avg("context_weight")).first()
+    random_signs = F.expr(f"transform(sequence(1, {size:d}), axis -> float(signum(xxhash64(node, axis))))")
+    scale = _scale(F.col("context_weight"), typical or 0.0)
+    vectors = nodes.select("node", scale.alias("scale"), random_signs.alias("vector"))
+    axis_weight, eigenvalues = max(tracks, 1), 0.0
+    for cycle in count(1):
+        for _ in range(STEPS_PER_CYCLE):
+            vectors = _step(graph, vectors, size, typical or 0.0)
+        vectors, spread = _orthonormal(materialize(vectors), size)
+        earlier, eigenvalues, axis_weight = eigenvalues, (spread / axis_weight) ** (0.5 / STEPS_PER_CYCLE), 1
+        change = np.linalg.norm(eigenvalues - earlier) / (np.linalg.norm(eigenvalues) or 1)
+        log.info("Cycle %d changed the eigenvalues by %.4f", cycle, change)
+        if change <= tolerance:
+            return vectors
+
+
+def _scale(total_weight: Column, typical: float) -> Column:
+    """The factor on all edges of a track.
 
     Scaling by the root of the total keeps hits from resembling everything. The mean total is added to
     each, so that a pair of rare tracks cannot claim a dimension of its own.
     """
-    shards = F.ceil(F.count("*") / edges_per_task)
-    nodes = materialize(edges.groupBy("node").agg(F.sum("weight").alias("context_weight"), shards.alias("shards")))
-    typical = nodes.agg(F.avg("context_weight")).first()[0] or 0.0
-    return nodes.withColumn("scale", 1 / F.sqrt(F.col("context_weight") + typical))
-
-
-def _step(neighbors: DataFrame, nodes: DataFrame, vectors: DataFrame, size: int) -> DataFrame:
-    """Give each node the weighted sum of its neighbours' vectors. Tasks add up their own part before the shuffle."""
-
-    def partial_sums(batches):
-        for batch in batches:
-            edges, sender = batch["edges"].flatten(), batch["edges"].value_parent_indices().to_numpy()
-            receivers, weights = edges.field("other").dictionary_encode(), edges.field("weight").to_numpy()
-            receiver = receivers.indices.to_numpy().astype(np.intp)
-            axes = batch["vector"].flatten().to_numpy().reshape(-1, size).T
-            sums = np.stack([np.bincount(receiver, weights * axis[sender]) for axis in axes], axis=1, dtype=np.float32)
-            parts = pa.FixedSizeListArray.from_arrays(sums.ravel(), size).cast(pa.list_(pa.float32()))
-            yield pa.record_batch({"node": receivers.dictionary, "part": parts})
-
-    totals = ", ".join(f"sum(part[{axis}])" for axis in range(size))
-    per_shard = vectors.selectExpr("node", "vector", "explode(sequence(0, shards - 1)) AS shard")
+    return 1 / F.sqrt(total_weight + typical)
+
+
+def _step(graph: TiledGraph, vectors: DataFrame, size: int, typical: float) -> DataFrame:
+    """Give each node the weighted sum of its neighbours' vectors. An added axis of ones sums to its total weight."""
+    scaled = vectors.selectExpr("node", "array_append(transform(vector, x -> float(x * scale)), 1F) AS value")
     return (
-        neighbors.join(per_shard.hint("shuffle_hash"), ["node", "shard"])
-        .select("edges", "vector")
-        .mapInArrow(partial_sums, "node bigint, part array<float>")
-        .repartition("node")
-        .groupBy("node")
-        .agg(F.expr(f"array({totals}) AS total"))
-        .join(nodes, "node")
-        .selectExpr(*nodes.columns, "transform(total, x -> float(x * scale)) AS vector")
+        graph.times(scaled)
+        .withColumn("scale", _scale(F.col("value")[size], typical))
+        .selectExpr("node", "scale", f"transform(slice(value, 1, {size:d}), x -> float(x * scale)) AS vector")
     )
 
 

@@ -167,6 +167,15 @@ def read_pieces(pieces: DataFrame, root: str, piece_bytes: int, tasks: int = 1)
     return _per_file(_spread(pieces, tasks, "piece"), root, read, _schema_with(pieces, "content string"))
 
 
+def opened_parts(uri: str, prefix: str) -> Iterator[io.BufferedReader]:
+    """Within a task, each file in turn that Spark wrote to a folder of `uri`; none if there is no such folder."""
+    root = _Root(uri)
+    for key in sorted(entry["object_key"] for entry in root.entries(prefix)):
+        if posixpath.basename(key).startswith("part-"):
+            with root.open(key) as stream:
+                yield stream
+
+
 def move_files(files: DataFrame, root: str) -> DataFrame:
     """Move each listed file to its `target_key`, and return the files with their `outcome`.
 
