@@ -1,18 +1,23 @@
 """Recommending unheard tracks from the scenes that a listener spends time in."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtally.models.communities import track_communities
 from playtally.operators.joins import lookup
 from playtally.operators.ranking import rank_large_groups, top_per_group
 from playtally.scratch import materialize
-from playtally.session import shuffle_partitions
+from playtally.session import in_runs_of, shuffle_partitions
 
 # The number of the chart that holds every track. A scene's chart is numbered by a hash of its name.
 OVERALL = 0
 
-PLACES_PER_RUN = 10_000
+PARTS_PER_TRACK = 4
+
+# The listeners of so many places of each chart rule out hopeless candidates. The last bounds all later places.
+LEADING_PLACES = 64
 
 
 def recommend_tracks(plays: DataFrame, k: int = 10, prior_tracks: float = 10.0) -> DataFrame:
@@ -20,43 +25,83 @@ def recommend_tracks(plays: DataFrame, k: int = 10, prior_tracks: float = 10.0)
 
     The model is a mixture: a listener picks a scene by how many of its tracks they have heard, blended
     with `prior_tracks` tracks' worth of everyone's taste, and then a track by its share of the scene's
-    listeners. Within a scene the order is thus the same for everybody, and a listener who has heard
-    `n` of its tracks finds their best `k` among its first `n + k`. So the result is the model's exact
+    listeners. Within a scene the order is thus the same for everybody, and a listener's best `k`
+    are at the first `k` places of its chart that they have not heard. So the result is the model's exact
     top `k` without scoring every track for every listener.
     """
-    heard = materialize(plays.select("user_id", "track_id").distinct())
+    heard = materialize(_heard(plays))
     all_listeners = heard.count()
     charts = _charts(heard, track_communities(plays))
 
-    heard_in_charts = lookup(heard, charts.select("track_id", "chart"), "track_id", "inner")
-    tastes = materialize(heard_in_charts.groupBy("user_id", "chart").agg(F.count("*").alias("heard")))
-    is_overall = F.col("chart") == OVERALL
-    from_chart = F.when(is_overall, prior_tracks).otherwise(F.col("heard")) * F.col("share")
-    from_prior = F.when(is_overall, 0.0).otherwise(prior_tracks * F.col("listeners") / all_listeners)
+    def affinity(listeners: Column) -> Column:
+        is_overall = F.col("chart") == OVERALL
+        from_chart = F.when(is_overall, prior_tracks).otherwise(F.col("heard")) * (listeners / F.col("total"))
+        return from_chart + F.when(is_overall, 0.0).otherwise(prior_tracks * listeners / all_listeners)
+
+    contenders = materialize(_contenders(_tastes(heard, charts, k), charts, affinity, k))
     candidates = (
-        lookup(_first_places(tastes, F.col("heard") + k), charts, ["chart", "place"], "inner")
-        .groupBy("user_id", "track_id")
-        .agg(F.max(from_chart + from_prior).alias("affinity"))
-        .join(heard, ["user_id", "track_id"], "left_anti")
+        lookup(contenders, charts, ["chart", "place"], "inner")
+        .select("user_id", "all_heard", "track_id", affinity(F.col("listeners")).alias("affinity"))
+        .repartition("user_id")
+        .groupBy("user_id", "all_heard", "track_id")
+        .agg(F.max("affinity").alias("affinity"))
     )
     best = top_per_group(candidates, ["user_id"], "affinity DESC, track_id", k, "rec_rank")
-    score = (F.col("affinity") / (F.col("heard") + prior_tracks)).alias("score")
-    return best.join(tastes.where(is_overall), "user_id").select("user_id", "rec_rank", "track_id", score)
+    score = (F.col("affinity") / (F.col("all_heard") + prior_tracks)).alias("score")
+    return best.select("user_id", "rec_rank", "track_id", score)
+
+
+def _heard(plays: DataFrame) -> DataFrame:
+    """The distinct pairs of listener and track. They are kept in runs of a track, and a hit is cut into parts."""
+    return (
+        in_runs_of(plays.select("user_id", "track_id"), "track_id")
+        .withColumn("part", F.pmod(F.hash("user_id"), F.lit(PARTS_PER_TRACK)))
+        .repartition("track_id", "part")
+        .distinct()
+        .drop("part")
+        .sortWithinPartitions("track_id")
+    )
+
+
+def _tastes(heard: DataFrame, charts: DataFrame, k: int) -> DataFrame:
+    """How many tracks of a chart each listener has `heard`, and the first `k` `places` that they have not."""
+    entries = charts.select("track_id", "chart", "place")
+    runs = in_runs_of(heard.where("user_id IS NOT NULL"), "track_id")
+    unheard = F.array_except(F.sequence(F.lit(1), F.count("*") + k), F.collect_list("place"))
+    return (
+        lookup(runs, entries, "track_id", "inner", skewed_like=heard)
+        .repartition(shuffle_partitions(heard.sparkSession), "user_id")
+        .groupBy("user_id", "chart")
+        .agg(F.count("*").alias("heard"), F.slice(unheard, 1, k).cast("array<int>").alias("places"))
+    )
+
+
+def _contenders(tastes: DataFrame, charts: DataFrame, affinity: Callable[[Column], Column], k: int) -> DataFrame:
+    """A row for each unheard `place`, unless `k` other tracks are sure to have a higher `affinity`."""
+    leading = F.sort_array(F.collect_list("listeners"), asc=False).alias("leading")
+    heads = materialize(charts.where(F.col("place") <= LEADING_PLACES).groupBy("chart", "total").agg(leading))
+    listener = Window.partitionBy("user_id").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # Only the overall chart repeats the tracks of others.
+    sure = F.when((F.col("place") <= LEADING_PLACES) & (F.col("chart") != OVERALL), F.col("ceiling"))
 
+    def bounded(place: Column) -> Column:
+        ceiling = affinity(F.try_element_at("leading", F.least(place, F.lit(LEADING_PLACES))))
+        return F.struct(place.alias("place"), ceiling.alias("ceiling"))
 
-def _first_places(tastes: DataFrame, last_place: Column) -> DataFrame:
-    """Each row once per `place` from 1 to `last_place`. Long runs are cut up and spread over the tasks."""
-    start = F.col("start")
     return (
-        tastes.withColumn("start", F.explode(F.sequence(F.lit(1), last_place, F.lit(PLACES_PER_RUN))))
-        .repartition(shuffle_partitions(tastes.sparkSession), "user_id", "start")
-        .withColumn("place", F.explode(F.sequence(start, F.least(start + PLACES_PER_RUN - 1, last_place))))
-        .drop("start")
+        lookup(tastes, heads, "chart", "inner", skewed_like=charts, weight="listeners")
+        .withColumn("floor", affinity(F.try_element_at("leading", F.array_max("places"))))
+        .select("user_id", "chart", "heard", "floor", F.transform("places", bounded).alias("places"))
+        .withColumns({"floor": F.max("floor").over(listener), "all_heard": F.max("heard").over(listener)})
+        .selectExpr("* EXCEPT (places)", "inline(filter(places, each -> each.ceiling >= coalesce(floor, 0)))")
+        .withColumn("floor", F.nth_value(sure, k).over(listener.orderBy(sure.desc())))
+        .where("ceiling >= coalesce(floor, 0)")
+        .select("user_id", "all_heard", "chart", "heard", "place")
     )
 
 
 def _charts(heard: DataFrame, scenes: DataFrame) -> DataFrame:
-    """Every track's `place` and `share` of listeners, in the overall chart and in that of its scene."""
+    """Every track's `place` by its `listeners`, and their `total`, in the overall chart and in that of its scene."""
     entries = materialize(
         heard.groupBy("track_id")
         .agg(F.count("*").alias("listeners"))
@@ -65,5 +110,5 @@ def _charts(heard: DataFrame, scenes: DataFrame) -> DataFrame:
         .where(F.col("chart").isNotNull())
     )
     totals = entries.groupBy("chart").agg(F.sum("listeners").alias("total"))
-    shares = lookup(entries, totals, "chart", "inner").withColumn("share", F.col("listeners") / F.col("total"))
-    return materialize(rank_large_groups(shares.drop("total"), ["chart"], "listeners", "track_id", "place"))
+    with_totals = lookup(entries, totals, "chart", "inner")
+    return materialize(rank_large_groups(with_totals, ["chart"], "listeners", "track_id", "place"))

@@ -3,10 +3,10 @@
 import numpy as np
 import pytest
 
-from playtally.models import tiles
+from playtally.models import recommender, tiles
 from playtally.models.embeddings import track_embeddings
-from tests.builders import frame, mapping
-from tests.traffic import made_up_history, shuffled
+from tests.builders import frame, mapping, rows_of
+from tests.traffic import made_up_history, made_up_songs, shuffled
 
 
 @pytest.mark.parametrize("edges_per_tile", [40, 1_000])
@@ -26,3 +26,13 @@ def test_embedding_cycles_do_not_shuffle_the_edges_again(spark, tmp_path):
     with shuffled(spark, tmp_path) as per_play:
         track_embeddings(made_up_history(spark), size=4).collect()
     assert per_play.bytes < 70
+
+
+def test_hopeless_recommendations_are_dropped_before_a_shuffle(spark, tmp_path, monkeypatch):
+    plays = made_up_history(spark)
+    scenes = made_up_songs(spark).selectExpr("track_id", "string(int(track_name) % 20) AS community_id")
+    monkeypatch.setattr(recommender, "track_communities", lambda _: scenes)
+    with shuffled(spark, tmp_path) as per_play:
+        picks = rows_of(recommender.recommend_tracks(plays))
+    assert per_play.bytes < 55
+    assert rows_of(recommender.recommend_tracks(plays, k=400).where("rec_rank <= 10")) == picks
