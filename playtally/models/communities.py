@@ -4,12 +4,14 @@ import logging
 from dataclasses import dataclass
 from itertools import count
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playtally.models.tiles import TiledGraph, both_directions
 from playtally.operators.joins import lookup
-from playtally.operators.sequences import transition_counts
-from playtally.scratch import materialize
+from playtally.operators.sequences import transitions
+from playtally.scratch import materialize, releasing_shuffles
 
 log = logging.getLogger(__name__)
 
@@ -19,24 +21,38 @@ RESTING_ONE_IN = 3
 
 @dataclass(frozen=True)
 class _Graph:
-    """Weighted `edges` in both directions, `nodes` with their strength, and the sum of all strengths.
+    """Weighted `edges` in both directions and their number, `nodes` with their strength, and the sum of all strengths.
 
     `modularity` is that of leaving each node as a community of its own.
     """
 
-    edges: DataFrame
+    edges: TiledGraph
+    size: int
     nodes: DataFrame
     total: int
     modularity: float
 
     @classmethod
-    def of(cls, edges: DataFrame) -> "_Graph":
+    def of(cls, edges: DataFrame, most_edges: int) -> "_Graph":
         """The graph in which parallel edges are merged."""
-        edges = materialize(edges.groupBy("node", "neighbor").agg(F.sum("weight").alias("weight")))
-        inside = F.sum(F.when(F.col("node") == F.col("neighbor"), F.col("weight")).otherwise(0))
-        nodes = materialize(edges.groupBy("node").agg(F.sum("weight").alias("strength"), inside.alias("inside")))
-        total, within, squares = nodes.agg(F.sum("strength"), F.sum("inside"), F.sum(F.pow("strength", 2))).first()
-        return cls(edges, nodes, total or 0, within / total - squares / total**2 if total else 0.0)
+        tiles = TiledGraph.of(edges, most_edges, whole_nodes=True)
+        stripes = tiles.stripes
+
+        def summary(chunk):
+            weights, owners = chunk.weights.astype(np.int64), chunk.owners()
+            is_loop = chunk.nodes[owners] == chunk.neighbors[chunk.ends]
+            return {
+                "node": chunk.nodes,
+                "strength": np.add.reduceat(weights, chunk.starts),
+                "inside": np.add.reduceat(weights * is_loop, chunk.starts),
+                "degree": np.bincount(owners),
+                "readers": chunk.readers(stripes),
+            }
+
+        nodes = materialize(tiles.scan(summary, "node long, strength long, inside long, degree long, readers long"))
+        sums = map(F.sum, ["degree", "strength", "inside", F.pow("strength", 2)])
+        size, total, within, squares = nodes.agg(*sums).first()
+        return cls(tiles, size or 0, nodes, total or 0, within / total - squares / total**2 if total else 0.0)
 
 
 def track_communities(plays: DataFrame, min_gain: float = 0.1) -> DataFrame:
@@ -45,28 +61,27 @@ def track_communities(plays: DataFrame, min_gain: float = 0.1) -> DataFrame:
     Two tracks are joined by their transitions in either direction. Nodes change community in sweeps, and communities
     are merged level by level. Either ends once a sweep or level raises modularity by less than the share `min_gain`.
     """
-    pairs = materialize(transition_counts(plays))
-    links = pairs.union(pairs.select("next_track_id", "track_id", "transitions"))
-    edges = links.select(
-        F.xxhash64("track_id").alias("node"),
-        F.xxhash64("next_track_id").alias("neighbor"),
-        F.col("transitions").alias("weight"),
-    )
-    strengths = links.groupBy("track_id").agg(F.sum("transitions").alias("strength"))
-    members = strengths.withColumn("node", F.xxhash64("track_id"))
-    for labels in _levels(edges, min_gain):
-        members = materialize(_relabel(members, labels, "node"))
+    ends = F.xxhash64("track_id"), F.xxhash64("next_track_id")
+    pairs = transitions(plays).groupBy(F.least(*ends).alias("node"), F.greatest(*ends).alias("neighbor"))
+    with releasing_shuffles(plays.sparkSession):
+        edges = both_directions(materialize(pairs.agg(F.count("*").alias("weight"))))
+        graph = _Graph.of(edges, edges.count())
+        tracks = plays.select("track_id").distinct().withColumn("node", ends[0])
+        members = materialize(tracks.join(graph.nodes.select("node", "strength"), "node"))
+        for labels in _levels(graph, min_gain):
+            relabelled = lookup(members, labels.select("node", "community"), "node", "inner")
+            members = materialize(relabelled.selectExpr("track_id", "strength", "community AS node"))
 
     names = members.groupBy("node").agg(F.min("track_id").alias("community_id"), F.count("*").alias("community_size"))
     return lookup(members, names, "node", "inner").select("track_id", "strength", "community_id", "community_size")
 
 
-def _levels(edges: DataFrame, min_gain: float) -> list[DataFrame]:
+def _levels(graph: _Graph, min_gain: float) -> list[DataFrame]:
     """The `community` of each `node`, per level. One level's communities are the next level's nodes."""
-    graph, levels = _Graph.of(edges), []
+    levels = []
     while graph.total:
         labels = _settled_labels(graph, min_gain, len(levels))
-        merged = _Graph.of(_relabel(graph.edges, labels, "node", "neighbor"))
+        merged = _Graph.of(_between_communities(graph.edges, labels), graph.size)
         gain = merged.modularity - graph.modularity
         if gain > 0:
             levels.append(labels)
@@ -78,11 +93,10 @@ def _levels(edges: DataFrame, min_gain: float) -> list[DataFrame]:
 
 def _settled_labels(graph: _Graph, min_gain: float, level: int) -> DataFrame:
     """Sweep from single nodes until modularity stops rising by `min_gain`, and return the best labels."""
-    between = materialize(lookup(graph.edges.where("node != neighbor"), graph.nodes.drop("inside"), "node", "inner"))
-    labels = graph.nodes.selectExpr("node", "strength", "node AS community")
-    modularity, (when_apart, proposal) = graph.modularity, _sweep(between, labels, graph.total, f"{level}:0")
+    labels = graph.nodes.selectExpr("node", "strength", "readers", "node AS community")
+    modularity, (when_apart, proposal) = graph.modularity, _sweep(graph.edges, labels, graph.total, f"{level}:0")
     for sweep in count(1):
-        cohesion, following = _sweep(between, proposal, graph.total, f"{level}:{sweep}")
+        cohesion, following = _sweep(graph.edges, proposal, graph.total, f"{level}:{sweep}")
         gain = graph.modularity + cohesion - when_apart - modularity
         log.info("Level %d, sweep %d: modularity %.4f, gain %.4f", level, sweep, modularity + gain, gain)
         if gain <= min_gain * abs(modularity + gain):
@@ -90,37 +104,58 @@ def _settled_labels(graph: _Graph, min_gain: float, level: int) -> DataFrame:
         labels, proposal, modularity = proposal, following, modularity + gain
 
 
-def _sweep(edges: DataFrame, labels: DataFrame, total: int, seed: str) -> tuple[float, DataFrame]:
+def _sweep(edges: TiledGraph, labels: DataFrame, total: int, seed: str) -> tuple[float, DataFrame]:
     """The modularity of `labels` up to a constant, and labels with most nodes in the community where it gains most."""
-    strengths = labels.groupBy("community").agg(F.sum("strength").alias("community_strength"))
-    labels = materialize(lookup(labels.select("node", "strength", "community"), strengths, "community", "inner"))
-    neighbors = labels.selectExpr("node AS neighbor", "community", "community_strength AS others", "false AS is_own")
-    staying = labels.selectExpr(
-        "node", "strength", "community", "community_strength - strength AS others", "0 AS weight", "true AS is_own"
-    )
-    # For a node's own community the smaller strength is the one without the node itself.
-    options = (
-        lookup(edges, neighbors, "neighbor", "inner")
-        .drop("neighbor")
-        .unionByName(staying)
-        .groupBy("node", "strength", "community")
-        .agg(F.sum("weight").alias("weight"), F.min("others").alias("others"), F.max("is_own").alias("is_own"))
+
+    def choose(chunks, nodes, values):
+        communities, firsts, codes = np.unique(values[:, 0], return_index=True, return_inverse=True)
+        width, community_strengths = len(communities), values[firsts, 1]
+        for chunk in chunks:
+            own, theirs = (codes[np.searchsorted(nodes, ids)] for ids in (chunk.nodes, chunk.neighbors))
+            owners, offsets = chunk.owners(), np.arange(len(own)) * width
+            strengths = np.add.reduceat(chunk.weights.astype(np.int64), chunk.starts)
+            to_others = chunk.weights * (chunk.nodes[owners] != chunk.neighbors[chunk.ends])
+            # An option is a node with a community. Staying is one even if no neighbour is there.
+            offered = np.append(offsets[owners] + theirs[chunk.ends], offsets + own)
+            options, option = np.unique(offered, return_inverse=True)
+            node, code = np.divmod(options, width)
+            others = community_strengths[code] - strengths[node] * (code == own[node])
+            gains = np.bincount(option[: len(owners)], to_others, len(options)) - strengths[node] * (others / total)
+            # A trace of the community's number settles ties the same way in every run.
+            scores = gains - communities[code] / 2.0**64 * 1e-6
+            starts = np.searchsorted(options, offsets)
+            is_best = scores == np.maximum.reduceat(scores, starts)[node]
+            yield {
+                "node": chunk.nodes,
+                "strength": strengths,
+                "readers": chunk.readers(stripes),
+                "own": communities[own],
+                "best": communities[np.minimum.reduceat(np.where(is_best, code, width), starts)],
+                "held": gains[option[len(owners) :]],
+            }
+
+    stripes = edges.stripes
+    totals = labels.groupBy("community").agg(F.sum("strength").alias("community_strength"))
+    values = lookup(labels, totals, "community", "inner").selectExpr(
+        "node", "readers", "array(community, community_strength) AS value"
     )
-    gain = F.col("weight") - F.col("strength") * (F.col("others") / total)
-    # A trace of the community's number settles ties the same way in every run.
-    trace = F.col("community") / 2.0**64 * 1e-6
-    is_open = F.col("is_own") | (F.xxhash64("node", F.lit(seed)) % RESTING_ONE_IN != 0)
-    best = F.max_by("community", F.when(is_open, gain - trace)).alias("community")
-    held = F.sum(F.when(F.col("is_own"), gain)).alias("held")
-    chosen = materialize(options.groupBy("node", "strength").agg(best, held))
+    choices = edges.gather(values, choose, "node long, strength long, readers long, own long, best long, held double")
+    rests = F.xxhash64("node", F.lit(seed)) % RESTING_ONE_IN == 0
+    community = F.when(rests, F.col("own")).otherwise(F.col("best"))
+    chosen = materialize(choices.withColumn("community", community).drop("own", "best"))
     return chosen.agg(F.sum("held")).first()[0] / total, chosen
 
 
-def _relabel(rows: DataFrame, labels: DataFrame, *columns: str) -> DataFrame:
-    """Replace the nodes in `columns` by their communities."""
-    relabelled = rows
-    for column in columns:
-        communities = labels.select(F.col("node").alias(column), "community")
-        joined = lookup(relabelled, communities, column, "inner", skewed_like=rows)
-        relabelled = joined.withColumn(column, F.col("community")).drop("community")
-    return relabelled
+def _between_communities(edges: TiledGraph, labels: DataFrame) -> DataFrame:
+    """The edges with their communities in place of both ends, added up within each chunk."""
+
+    def relabel(chunks, nodes, values):
+        communities, codes = np.unique(values[:, 0], return_inverse=True)
+        for chunk in chunks:
+            own, theirs = (codes[np.searchsorted(nodes, ids)] for ids in (chunk.nodes, chunk.neighbors))
+            pairs, pair = np.unique(own[chunk.owners()] * len(communities) + theirs[chunk.ends], return_inverse=True)
+            node, neighbor = (communities[code] for code in np.divmod(pairs, len(communities)))
+            yield {"node": node, "neighbor": neighbor, "weight": np.bincount(pair, chunk.weights)}
+
+    values = labels.selectExpr("node", "readers", "array(community) AS value")
+    return edges.gather(values, relabel, "node long, neighbor long, weight double")

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from playtally.models import recommender, tiles
+from playtally.models.communities import track_communities
 from playtally.models.embeddings import track_embeddings
 from tests.builders import frame, mapping, rows_of
 from tests.traffic import made_up_history, made_up_songs, shuffled
@@ -36,3 +37,13 @@ def test_hopeless_recommendations_are_dropped_before_a_shuffle(spark, tmp_path,
         picks = rows_of(recommender.recommend_tracks(plays))
     assert per_play.bytes < 55
     assert rows_of(recommender.recommend_tracks(plays, k=400).where("rec_rank <= 10")) == picks
+
+
+def test_community_sweeps_move_only_labels_however_the_edges_are_tiled(spark, tmp_path, monkeypatch):
+    plays = made_up_history(spark)
+    with shuffled(spark, tmp_path) as per_play:
+        scenes = rows_of(track_communities(plays))
+    assert per_play.rows < 5
+    monkeypatch.setattr(tiles, "FEWEST_EDGES_PER_CORE", 25_000)
+    monkeypatch.setattr(tiles, "EDGES_PER_CHUNK", 15_000)
+    assert rows_of(track_communities(plays)) == scenes
