@@ -1,88 +1,87 @@
 """How central each track is in listeners' track-to-track flow."""
 
-from pyspark.sql import DataFrame
+import math
+from itertools import count
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playtally.models.tiles import EDGES_PER_TILE, TiledGraph
 from playtally.operators.joins import lookup
-from playtally.operators.sequences import transition_counts
-from playtally.scratch import materialize
+from playtally.operators.sequences import transitions
+from playtally.scratch import materialize, releasing_shuffles
 
 STEPS_PER_CHECK = 8
 
 
 def track_pagerank(
-    plays: DataFrame, damping: float = 0.85, tolerance: float = 1e-7, edges_per_task: int = 100_000
+    plays: DataFrame, damping: float = 0.85, tolerance: float = 1e-7, edges_per_task: int = EDGES_PER_TILE
 ) -> DataFrame:
     """The PageRank `score` and `out_degree` of every played track, with transitions as weighted edges.
 
-    Iteration ends when no score is expected to move by more than `tolerance` of itself. A track's edges
-    travel as one row, except that a hit with more than `edges_per_task` successors is split into shards.
+    Iteration ends when no score is expected to move by more than `tolerance` of itself. The edges stay in
+    tiles of up to about `edges_per_task`, and only the scores travel.
     """
-    pairs = materialize(transition_counts(plays))
-    leaving = pairs.groupBy("track_id").agg(F.count("*").alias("out_degree"), F.sum("transitions").alias("leaving"))
-    tracks = materialize(
-        plays.select("track_id")
-        .distinct()
-        .join(leaving, "track_id", "left")
-        .fillna(0)
-        .selectExpr("*", f"out_degree DIV {edges_per_task:d} + 1 AS shards", "monotonically_increasing_id() AS node")
-    )
-    most_shards = tracks.agg(F.max("shards")).first()[0]
-    if most_shards is None:
-        return tracks.select("track_id", "out_degree", F.lit(0.0).alias("score"))
-
-    successors = materialize(_successors(pairs, tracks))
-    ranks, total = _iterate(successors, tracks.drop("track_id", "leaving"), most_shards > 1, damping, tolerance)
-    return tracks.join(ranks.select("node", "rank"), "node").select(
-        "track_id", "out_degree", (F.col("rank") / total).alias("score")
-    )
-
-
-def _successors(pairs: DataFrame, tracks: DataFrame) -> DataFrame:
-    """The `edges` of each `node` and `shard`. A weightless loop on each track keeps those without inflow in play."""
-    targets = tracks.selectExpr("track_id AS next_track_id", "node AS target", "shards AS target_shards")
-    sourced = lookup(pairs, tracks, "track_id", "inner")
-    links = lookup(sourced, targets, "next_track_id", "inner", skewed_like=pairs).selectExpr(
-        "node", "pmod(xxhash64(target), shards) AS shard", "target", "target_shards", "transitions / leaving AS share"
-    )
-    return (
-        links.union(tracks.selectExpr("node", "0", "node", "shards", "0D"))
-        .groupBy("node", "shard")
-        .agg(F.collect_list(F.struct("target", "target_shards", "share")).alias("edges"))
-    )
-
-
-def _iterate(
-    successors: DataFrame, nodes: DataFrame, sharded: bool, damping: float, tolerance: float
-) -> tuple[DataFrame, float]:
+    with releasing_shuffles(plays.sparkSession):
+        tracks = materialize(plays.select("track_id").distinct())
+        if tracks.isEmpty():
+            return tracks.selectExpr("track_id", "0L AS out_degree", "0D AS score")
+        salt = _separating_salt(tracks)
+        source, target = F.xxhash64(salt, "track_id").alias("node"), F.xxhash64(salt, "next_track_id").alias("target")
+        pairs = materialize(transitions(plays).groupBy(source, target).count())
+        leaving = pairs.groupBy("node").agg(F.count("*").alias("out_degree"), F.sum("count").alias("leaving"))
+        nodes = materialize(tracks.select(source).join(leaving, "node", "left").fillna(0))
+        graph = TiledGraph.of(_inflows(pairs, nodes), pairs.count() + nodes.count(), edges_per_task)
+        ranks, total = _iterate(graph, nodes.drop("leaving"), damping, tolerance)
+    scores = tracks.select("track_id", source).join(ranks, "node")
+    return scores.select("track_id", "out_degree", (F.col("rank") / total).alias("score"))
+
+
+def _separating_salt(tracks: DataFrame) -> Column:
+    """A salt under which no two tracks have the same hash."""
+    for salt in map(F.lit, count()):
+        if tracks.groupBy(F.xxhash64(salt, "track_id")).count().where("count > 1").isEmpty():
+            return salt
+
+
+def _inflows(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The share of each `neighbor` that flows to a `node`. A weightless loop keeps tracks without inflow in play."""
+    shares = lookup(pairs, nodes.select("node", "leaving"), "node", "inner")
+    links = shares.selectExpr("target AS node", "node AS neighbor", "count / leaving AS weight")
+    return links.union(nodes.selectExpr("node", "node", "0D"))
+
+
+def _iterate(graph: TiledGraph, nodes: DataFrame, damping: float, tolerance: float) -> tuple[DataFrame, float]:
     """`nodes` with their converged `rank`, and the sum of the ranks.
 
     What random jumps and dead ends hand to every track only sets the scale of the solution. So each step
-    adds a constant, and each check rescales the ranks to fit it. The steps between two checks form one
-    query, in which Spark shuffles the edges once and reuses that shuffle.
+    adds a constant, and each check rescales the ranks to fit it. The steps between two checks form one query.
+
+    Tracks that lead only to each other settle slowest, at the known rate of the damping. The first time that
+    they set the pace, the rest of their way is extrapolated (Haveliwala et al., 2003).
     """
     shrinkage = damping**STEPS_PER_CHECK
     not_passed_on = F.col("rank") * F.when(F.col("out_degree") == 0, 1.0).otherwise(1 - damping)
     ranks = nodes.withColumns({"rank": F.lit(1.0), "change": F.lit(float("inf"))})
+    earlier_change, extrapolated = float("inf"), False
     while True:
         total, jump, change = ranks.agg(F.sum("rank"), F.avg(not_passed_on), F.max("change")).first()
         if change * shrinkage / (1 - shrinkage) <= tolerance:
             return ranks, total
+        if not extrapolated and math.isclose(change / earlier_change, shrinkage, rel_tol=0.01):
+            limit = (F.col("rank") - shrinkage * F.col("earlier")) / (1 - shrinkage)
+            ranks, extrapolated = ranks.withColumn("rank", F.greatest(limit, F.lit(1 - damping))), True
+            jump = ranks.agg(F.avg(not_passed_on)).first()[0]
+        earlier_change = change
         ranks = ranks.withColumn("rank", F.col("rank") * ((1 - damping) / jump))
-        moved = ranks.select("node", "rank", "shards")
+        moved = ranks.select("node", "rank")
         for _ in range(STEPS_PER_CHECK):
-            moved = _step(successors, moved, sharded, damping)
+            moved = _step(graph, moved, damping)
         compared = moved.selectExpr("node", "rank AS moved").join(ranks.hint("shuffle_hash"), "node")
-        ranks = materialize(compared.selectExpr(*nodes.columns, "moved AS rank", "abs(1 - rank / moved) AS change"))
-
-
-def _step(successors: DataFrame, ranks: DataFrame, sharded: bool, damping: float) -> DataFrame:
-    if sharded:
-        ranks = ranks.selectExpr("*", "explode(sequence(0, shards - 1)) AS shard")
-    return (
-        successors.join(ranks.hint("shuffle_hash"), ["node", "shard"] if sharded else "node")
-        .selectExpr("rank", "inline(edges)")
-        .groupBy("target")
-        .agg(F.expr(f"{1 - damping}D + {damping}D * sum(rank * share)"), F.expr("max(target_shards)"))
-        .toDF("node", "rank", "shards")
-    )
+        progress = "moved AS rank", "rank AS earlier", "abs(1 - rank / moved) AS change"
+        ranks = materialize(compared.selectExpr(*nodes.columns, *progress))
+
+
+def _step(graph: TiledGraph, ranks: DataFrame, damping: float) -> DataFrame:
+    inflows = graph.times(ranks.selectExpr("node", "array(rank) AS value"))
+    return inflows.selectExpr("node", f"{1 - damping}D + {damping}D * value[0] AS rank")

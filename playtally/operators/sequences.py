@@ -46,11 +46,6 @@ def transitions(plays: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> Dat
     return pairs.where("track_id != next_track_id")
 
 
-def transition_counts(plays: DataFrame) -> DataFrame:
-    """The number of `transitions` for each ordered pair of tracks that has any."""
-    return transitions(plays).groupBy("track_id", "next_track_id").agg(F.count("*").alias("transitions"))
-
-
 def slot_spans(plays: DataFrame, gap_seconds: int) -> DataFrame:
     """Plays reduced to one span per listener and `slot` of one session gap's length.
 

@@ -3,10 +3,10 @@
 import numpy as np
 import pytest
 
-from playtally.models import recommender, tiles
+from playtally.models import pagerank, recommender, tiles
 from playtally.models.communities import track_communities
 from playtally.models.embeddings import track_embeddings
-from tests.builders import frame, mapping, rows_of
+from tests.builders import at, frame, mapping, rows_of, stored_frame
 from tests.traffic import made_up_history, made_up_songs, shuffled
 
 
@@ -47,3 +47,12 @@ def test_community_sweeps_move_only_labels_however_the_edges_are_tiled(spark, tm
     monkeypatch.setattr(tiles, "FEWEST_EDGES_PER_CORE", 25_000)
     monkeypatch.setattr(tiles, "EDGES_PER_CHUNK", 15_000)
     assert rows_of(track_communities(plays)) == scenes
+
+
+def test_pagerank_does_not_wait_for_tracks_that_lead_only_to_each_other(spark, monkeypatch):
+    loop = stored_frame(spark, [(-1, track, at("2024-06-01", 60 * minute)) for minute, track in enumerate("abaca")])
+    step, steps = pagerank._step, []
+    monkeypatch.setattr(pagerank, "_step", lambda *arguments: steps.append(1) or step(*arguments))
+    scores = mapping(pagerank.track_pagerank(made_up_history(spark).unionByName(loop)), "track_id", "score")
+    assert scores["a"] == pytest.approx(2.7 / 1.85 / 403, rel=1e-7)
+    assert len(steps) <= 7 * pagerank.STEPS_PER_CHECK
