@@ -7,7 +7,7 @@ from playtally.functions.dates import event_day
 from playtally.operators.columns import filter_record_type
 from playtally.operators.joins import lookup
 from playtally.schemas import PLAY_KEY, PLAYS, SONG_LABELS
-from playtally.session import fits_broadcast
+from playtally.session import fits_broadcast, in_runs_of
 
 # What a play gets where the catalogue is silent. The KPIs give every play this duration.
 UNKNOWN_GENRE = "unknown"
@@ -31,7 +31,10 @@ def with_song(rows: DataFrame, songs: DataFrame, *attributes: str, **skew) -> Da
 
     The options tell `lookup` where to find the hot tracks.
     """
-    return fill_unknowns(lookup(rows, songs.select(*SONG_LABELS, *attributes), "track_id", **skew))
+    labels = songs.select(*SONG_LABELS, *attributes)
+    if not fits_broadcast(labels):
+        rows, skew = in_runs_of(rows, "track_id"), {"skewed_like": rows} | skew
+    return fill_unknowns(lookup(rows, labels, "track_id", **skew))
 
 
 def count_tracks(plays: DataFrame, period: Column | str = "day") -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql.types import FractionalType, NumericType, StructField
 from playtally.functions.keys import KPI_ITEM_KEY, kpi_item_key
 from playtally.functions.numbers import metric_text, round_metric
 from playtally.operators import kpis
-from playtally.operators.enrichment import count_tracks, enrich_plays, fill_unknowns
+from playtally.operators.enrichment import enrich_plays
 from playtally.schemas import SONG_LABELS
 from playtally.scratch import materialize
 from playtally.session import fits_broadcast
@@ -24,19 +24,16 @@ def union_kpis(tables: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(lambda stack, table: stack.unionByName(table, allowMissingColumns=True), tagged)
 
 
-def kpi_items(plays: DataFrame, songs: DataFrame, counts: DataFrame | None = None) -> DataFrame:
+def kpi_items(plays: DataFrame, songs: DataFrame) -> DataFrame:
     """The six KPIs of the dated plays as keyed items, each with one filled measure and the average rounded.
 
-    The plays are read twice: for the distinct listeners, and for their `counts` per day and track unless these are
-    given. The counts give the charts, and the hot tracks of a join with a catalogue too large to broadcast.
+    With a catalogue too large to broadcast, the plays are shuffled to their songs once, for charts and metrics alike.
     """
     labels = songs.select(*SONG_LABELS)
-    if counts is None and fits_broadcast(labels):
-        titles, enriched = kpis.song_play_counts(plays, labels), enrich_plays(plays, labels)
-    else:
-        counts = materialize(count_tracks(plays)) if counts is None else counts
-        titles = kpis.sum_by_title(fill_unknowns(counts.join(labels, "track_id", "left")))
-        enriched = enrich_plays(plays, labels, skewed_like=counts, weight="plays")
+    enriched = enrich_plays(plays, labels)
+    if not fits_broadcast(labels):
+        enriched = materialize(enriched.select(*kpis.GENRE_DAY, "track_name", "user_id", "duration_ms"))
+    titles = kpis.sum_by_title(enriched.withColumn("plays", F.lit(1)))
     charts = kpis.top_songs(titles).withColumn("kpi_type", F.lit(kpis.TOP_SONGS))
     return (
         _genre_items(kpis.listening_metrics(enriched))

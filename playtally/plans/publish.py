@@ -72,7 +72,7 @@ def _publish_on_record(
     counts = materialize(count_tracks(plays))
     concurrently(
         serving.spark,
-        lambda: serving.publish(kpi_items(plays, songs, counts), days),
+        lambda: serving.publish(kpi_items(plays, songs), days),
         lambda: record.store_counts(counts),
     )
     record.mark_current(songs, catalog)

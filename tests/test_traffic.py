@@ -6,6 +6,8 @@ import pytest
 from playtally.models import pagerank, recommender, tiles
 from playtally.models.communities import track_communities
 from playtally.models.embeddings import track_embeddings
+from playtally.operators.enrichment import dated_plays
+from playtally.operators.items import kpi_items
 from tests.builders import at, frame, mapping, rows_of, stored_frame
 from tests.traffic import made_up_history, made_up_songs, shuffled
 
@@ -56,3 +58,9 @@ def test_pagerank_does_not_wait_for_tracks_that_lead_only_to_each_other(spark, m
     scores = mapping(pagerank.track_pagerank(made_up_history(spark).unionByName(loop)), "track_id", "score")
     assert scores["a"] == pytest.approx(2.7 / 1.85 / 403, rel=1e-7)
     assert len(steps) <= 7 * pagerank.STEPS_PER_CHECK
+
+
+def test_kpis_with_a_large_catalogue_shuffle_plays_in_runs_of_a_track(spark, tmp_path, without_broadcast):
+    with shuffled(spark, tmp_path) as per_play:
+        kpi_items(dated_plays(made_up_history(spark)), made_up_songs(spark)).collect()
+    assert per_play.bytes < 11.5
