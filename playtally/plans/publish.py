@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from playtally.operators.catalog import relabelled_tracks
 from playtally.operators.columns import fingerprint
-from playtally.operators.enrichment import count_tracks, dated_plays
+from playtally.operators.enrichment import dated_plays
 from playtally.operators.items import genre_figure_changes, item_changes, kpi_items
 from playtally.operators.joins import lookup
 from playtally.schemas import SONG_LABELS, STORED_PLAY_SCHEMA
@@ -69,11 +69,10 @@ def _publish_on_record(
 ) -> None:
     """Publish all stale days. They are noted first, so that a restart redoes them under whatever catalogue it finds."""
     record.mark_stale(days)
-    counts = materialize(count_tracks(plays))
     concurrently(
         serving.spark,
         lambda: serving.publish(kpi_items(plays, songs), days),
-        lambda: record.store_counts(counts),
+        lambda: record.store_counts(plays),
     )
     record.mark_current(songs, catalog)
 

@@ -49,15 +49,18 @@ def append_absent(rows: DataFrame, path: str, key: Sequence[str]) -> DataFrame:
     return read_table(spark, path, rows.schema)
 
 
-def write_by_day(plays: DataFrame, path: str, *, replace: bool = False, above: Sequence[str] = ()) -> None:
+def write_by_day(
+    plays: DataFrame, path: str, *, replace: bool = False, above: Sequence[str] = (), in_time_ranges: bool = False
+) -> None:
     """Add to, or `replace`, the folder of each `day` that has rows, inside folders for the columns `above`.
 
     Rebalancing gives a quiet day one file and splits a busy day over as many tasks as its size needs.
+    Rows that are partitioned `in_time_ranges` are balanced already, and are not shuffled again.
     Rows are ordered by `source_file`, if they have it, so that readers can skip the other deliveries.
     """
     folders = [*above, "day"]
     order = [*folders, "source_file"] if "source_file" in plays.columns else folders
-    balanced = plays.hint("rebalance", "day").sortWithinPartitions(*order)
+    balanced = (plays if in_time_ranges else plays.hint("rebalance", "day")).sortWithinPartitions(*order)
     writer = replacing_partitions(balanced) if replace else appending(balanced)
     writer.partitionBy(*folders).parquet(path)
 

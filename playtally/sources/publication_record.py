@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playtally import storage
 from playtally.operators.catalog import relabelled_tracks
+from playtally.operators.enrichment import count_tracks
 from playtally.schemas import SONG_LABELS
 from playtally.scratch import materialize
+from playtally.session import in_runs_of
 from playtally.sources.parquet import days_in, read_table, write_by_day, write_snapshot
 from playtally.sources.serving_table import ServingTable
 
@@ -47,9 +49,10 @@ class PublicationRecord:
         counts = read_table(self.spark, storage.join(self.path, "track_counts"), COUNT_SCHEMA)
         return days_in(counts.join(changed, "track_id", "left_semi"))
 
-    def store_counts(self, counts: DataFrame) -> None:
-        """Replace the plays per track of the days that `counts` covers."""
-        write_by_day(counts, storage.join(self.path, "track_counts"), replace=True)
+    def store_counts(self, plays: DataFrame) -> None:
+        """Replace the plays per track of the days that the dated `plays` cover. One shuffle serves count and layout."""
+        ranges = in_runs_of(plays.select("day", "track_id"), "track_id").repartitionByRange("day", "track_id")
+        write_by_day(count_tracks(ranges), storage.join(self.path, "track_counts"), replace=True, in_time_ranges=True)
 
     def mark_stale(self, days: Collection[str] | None = None) -> None:
         """Note that these ISO days, or all, may not stand under the labels and counts on record."""

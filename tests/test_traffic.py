@@ -2,12 +2,16 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from playtally.models import pagerank, recommender, tiles
 from playtally.models.communities import track_communities
 from playtally.models.embeddings import track_embeddings
 from playtally.operators.enrichment import dated_plays
 from playtally.operators.items import kpi_items
+from playtally.plans.publish import publish_stale_days
+from playtally.sources.play_store import PlayStore
+from playtally.sources.serving_table import ServingTable
 from tests.builders import at, frame, mapping, rows_of, stored_frame
 from tests.traffic import made_up_history, made_up_songs, shuffled
 
@@ -64,3 +68,11 @@ def test_kpis_with_a_large_catalogue_shuffle_plays_in_runs_of_a_track(spark, tmp
     with shuffled(spark, tmp_path) as per_play:
         kpi_items(dated_plays(made_up_history(spark)), made_up_songs(spark)).collect()
     assert per_play.bytes < 11.5
+
+
+def test_the_counts_on_record_take_one_shuffle(spark, tmp_path):
+    store = PlayStore(spark, str(tmp_path / "plays"))
+    store.import_history(made_up_history(spark).withColumn("track_id", F.concat_ws("_", "user_id", "listen_time")))
+    with shuffled(spark, tmp_path) as per_play:
+        publish_stale_days(ServingTable(spark, str(tmp_path / "kpis")), store, made_up_songs(spark), [])
+    assert per_play.rows < 1.5
