@@ -103,15 +103,20 @@ def unmatched_ids(plays: DataFrame, raw_songs: DataFrame, raw_users: DataFrame)
     """
 
     def unmatched(kind: str, key: str, cleaned: DataFrame, listed: DataFrame) -> DataFrame:
-        activity = plays.groupBy(key).agg(
-            F.count("*").alias("plays"),
-            F.min("listen_time").alias("first_listen"),
-            F.max("listen_time").alias("last_listen"),
-        )
+        known = cleaned.selectExpr(key, "true AS kept").union(listed.selectExpr(key, "false")).dropna()
+        # One grouping in place of joins, whose sorts a task would all hold at the same time.
         return (
-            activity.join(cleaned, key, "left_anti")
-            .join(listed.select(key, F.lit("dropped").alias("cause")).distinct(), key, "left")
-            .fillna({"cause": "never_listed"})
+            plays.select(key, "listen_time")
+            .unionByName(known, allowMissingColumns=True)
+            .groupBy(key)
+            .agg(
+                F.count_if(F.isnull("kept")).alias("plays"),
+                F.min("listen_time").alias("first_listen"),
+                F.max("listen_time").alias("last_listen"),
+                F.max("kept").alias("kept"),
+            )
+            .where("plays > 0 AND kept IS NOT TRUE")
+            .withColumn("cause", F.when(F.isnull("kept"), "never_listed").otherwise("dropped"))
             .withColumns({"kind": F.lit(kind), "missing_id": F.col(key).cast("string")})
             .select("kind", "missing_id", "cause", "plays", "first_listen", "last_listen")
         )

@@ -10,9 +10,11 @@ from playtally.models.embeddings import track_embeddings
 from playtally.operators.enrichment import dated_plays
 from playtally.operators.items import kpi_items
 from playtally.plans.publish import publish_stale_days
+from playtally.reports.quality import unmatched_ids
+from playtally.schemas import SONGS, USERS
 from playtally.sources.play_store import PlayStore
 from playtally.sources.serving_table import ServingTable
-from tests.builders import at, frame, mapping, rows_of, stored_frame
+from tests.builders import at, bag, frame, mapping, plays_frame, rows_of, song, stored_frame, user
 from tests.traffic import made_up_history, made_up_songs, shuffled
 
 
@@ -76,3 +78,13 @@ def test_the_counts_on_record_take_one_shuffle(spark, tmp_path):
     with shuffled(spark, tmp_path) as per_play:
         publish_stale_days(ServingTable(spark, str(tmp_path / "kpis")), store, made_up_songs(spark), [])
     assert per_play.rows < 1.5
+
+
+def test_unmatched_ids_are_found_without_joins(spark, capsys, without_broadcast):
+    plays = plays_frame(spark, [(1, track, at("2024-06-01")) for track in ("kept", "untitled", "unlisted", None)])
+    songs = frame(spark, SONGS.text_schema, [song("kept"), song("untitled", None), song(None)])
+    found = unmatched_ids(plays, songs, frame(spark, USERS.text_schema, [user("1")]))
+    found.explain()
+    assert "Join" not in capsys.readouterr().out
+    expected = bag(("untitled", "dropped", 1), ("unlisted", "never_listed", 1), (None, "never_listed", 1))
+    assert rows_of(found, "missing_id", "cause", "plays") == expected
