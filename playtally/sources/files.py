@@ -47,15 +47,17 @@ class _Root:
         else:
             self.file_system, self.path = fs.FileSystem.from_uri("s3:" + rest if scheme == "s3a" else uri)
 
-    def for_each(self, files: Iterable[dict], action: Callable[["_Root", dict], Iterable[dict]]) -> Iterator[dict]:
-        """The rows that `action` gives for each of the files. Only the first row of each is fetched ahead."""
+    def for_each(
+        self, files: Iterable[dict], action: Callable[["_Root", dict], Iterable[dict]], at_once: int = _OPEN_REQUESTS
+    ) -> Iterator[dict]:
+        """The rows that `action` gives for each of the files. Only the first rows of `at_once` are fetched ahead."""
 
         def started(file: dict) -> Iterator[dict]:
             rows = iter(action(self, file))
             return chain(list(islice(rows, 1)), rows)
 
-        with ThreadPoolExecutor(_OPEN_REQUESTS) as pool:
-            for some in batched(files, _OPEN_REQUESTS):
+        with ThreadPoolExecutor(at_once) as pool:
+            for some in batched(files, at_once):
                 yield from chain.from_iterable(pool.map(started, some))
 
     def locate(self, key: str) -> str:
@@ -164,7 +166,9 @@ def read_pieces(pieces: DataFrame, root: str, piece_bytes: int, tasks: int = 1)
                 lines += stream.readline()
         yield {**piece, "content": lines.decode(errors="replace")}
 
-    return _per_file(_spread(pieces, tasks, "piece"), root, read, _schema_with(pieces, "content string"))
+    # Large pieces gain nothing from overlapping requests, and each takes several times its size once decoded.
+    at_once = min(_OPEN_REQUESTS, _BATCH_CHARACTERS // piece_bytes + 1)
+    return _per_file(_spread(pieces, tasks, "piece"), root, read, _schema_with(pieces, "content string"), at_once)
 
 
 def opened_parts(uri: str, prefix: str) -> Iterator[io.BufferedReader]:
@@ -211,14 +215,20 @@ def _spread(files: DataFrame, tasks: int = 1, *also_by: str) -> DataFrame:
     return files.repartition(max(tasks, files.sparkSession.sparkContext.defaultParallelism), "object_key", *also_by)
 
 
-def _per_file(files: DataFrame, root: str, action: Callable[[_Root, dict], Iterable[dict]], schema: str) -> DataFrame:
+def _per_file(
+    files: DataFrame,
+    root: str,
+    action: Callable[[_Root, dict], Iterable[dict]],
+    schema: str,
+    at_once: int = _OPEN_REQUESTS,
+) -> DataFrame:
     """The rows that `action` gives for each row of `files`."""
     uri = storage.qualified(files.sparkSession, root)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches):
         results, characters = [], 0
-        for result in _Root(uri).for_each((file for batch in batches for file in batch.to_pylist()), action):
+        for result in _Root(uri).for_each((file for batch in batches for file in batch.to_pylist()), action, at_once):
             results.append(result)
             characters += sum(len(value) for value in result.values() if isinstance(value, str))
             if characters >= _BATCH_CHARACTERS:

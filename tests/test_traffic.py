@@ -12,6 +12,7 @@ from playtally.operators.items import kpi_items
 from playtally.plans.publish import publish_stale_days
 from playtally.reports.quality import unmatched_ids
 from playtally.schemas import SONGS, USERS
+from playtally.sources import files
 from playtally.sources.play_store import PlayStore
 from playtally.sources.serving_table import ServingTable
 from tests.builders import at, bag, frame, mapping, plays_frame, rows_of, song, stored_frame, user
@@ -88,3 +89,11 @@ def test_unmatched_ids_are_found_without_joins(spark, capsys, without_broadcast)
     assert "Join" not in capsys.readouterr().out
     expected = bag(("untitled", "dropped", 1), ("unlisted", "never_listed", 1), (None, "never_listed", 1))
     assert rows_of(found, "missing_id", "cause", "plays") == expected
+
+
+def test_large_pieces_of_a_file_are_not_fetched_ahead(spark, tmp_path, monkeypatch):
+    pieces = frame(spark, "object_key string, piece long", [("here.csv", 0), ("absent.csv", 0)])
+    (tmp_path / "here.csv").write_text("a,b\n" * 2_000_000)
+    monkeypatch.setattr(type(pieces), "mapInArrow", lambda _, task, schema: task)
+    read = files.read_pieces(pieces, str(tmp_path), 8 << 20)
+    assert next(read(pieces.toArrow().to_batches()))["object_key"].to_pylist() == ["here.csv"]
