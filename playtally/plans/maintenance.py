@@ -35,7 +35,8 @@ def quarantine_plays(raw: DataFrame, path: str) -> DataFrame:
 
 def import_without_repeats(store: PlayStore, history: DataFrame) -> None:
     """Take over each distinct play of an earlier store once, under the first name among its files."""
-    store.import_history(first_per_key(filter_record_type(history, PLAYS.record_type), PLAY_KEY, "source_file"))
+    plays = filter_record_type(history, PLAYS.record_type).repartitionByRange("listen_time", "user_id", "track_id")
+    store.import_history(first_per_key(plays, PLAY_KEY, "source_file"), in_time_ranges=True)
 
 
 def append_song_loads(raw: DataFrame, path: str) -> DataFrame:

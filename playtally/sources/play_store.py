@@ -44,9 +44,9 @@ class PlayStore:
         """The rows that `add` stored."""
         return self._read("delivered", days)
 
-    def import_history(self, history: DataFrame) -> None:
+    def import_history(self, history: DataFrame, *, in_time_ranges: bool = False) -> None:
         """Take over the rows of an earlier store, repeats included, in place of any earlier import of their days."""
-        write_by_day(_for_storage(history), self._folder("imported"), replace=True)
+        write_by_day(_for_storage(history), self._folder("imported"), replace=True, in_time_ranges=in_time_ranges)
 
     def add(self, plays: DataFrame, once_across_files: bool = False, *, from_table: bool = False) -> list[str]:
         """Append the cleaned plays that are not stored yet, and return the ISO days that `plays` covers.

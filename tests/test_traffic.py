@@ -9,6 +9,7 @@ from playtally.models.communities import track_communities
 from playtally.models.embeddings import track_embeddings
 from playtally.operators.enrichment import dated_plays
 from playtally.operators.items import kpi_items
+from playtally.plans.maintenance import import_without_repeats
 from playtally.plans.publish import publish_stale_days
 from playtally.reports.quality import unmatched_ids
 from playtally.schemas import SONGS, USERS
@@ -16,7 +17,7 @@ from playtally.sources import files
 from playtally.sources.play_store import PlayStore
 from playtally.sources.serving_table import ServingTable
 from tests.builders import at, bag, frame, mapping, plays_frame, rows_of, song, stored_frame, user
-from tests.traffic import made_up_history, made_up_songs, shuffled
+from tests.traffic import PLAY_COUNT, made_up_history, made_up_songs, shuffled
 
 
 @pytest.mark.parametrize("edges_per_tile", [40, 1_000])
@@ -97,3 +98,11 @@ def test_large_pieces_of_a_file_are_not_fetched_ahead(spark, tmp_path, monkeypat
     monkeypatch.setattr(type(pieces), "mapInArrow", lambda _, task, schema: task)
     read = files.read_pieces(pieces, str(tmp_path), 8 << 20)
     assert next(read(pieces.toArrow().to_batches()))["object_key"].to_pylist() == ["here.csv"]
+
+
+def test_an_import_without_repeats_takes_one_shuffle(spark, tmp_path):
+    store = PlayStore(spark, str(tmp_path / "plays"))
+    with shuffled(spark, tmp_path) as per_play:
+        import_without_repeats(store, made_up_history(spark))
+    assert per_play.rows < 1.5
+    assert store.read().count() == PLAY_COUNT
