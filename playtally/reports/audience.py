@@ -7,7 +7,7 @@ shared account with a large part of all plays weighs no more than any other.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playtally.functions.dates import time_slot, week_start
+from playtally.functions.dates import MICROS_PER_SECOND, SECONDS_PER_DAY, micros_between, time_slot, week_start
 from playtally.operators.enrichment import PLAY_DURATION_MS, with_song
 from playtally.operators.kpis import with_time_per_listener
 from playtally.operators.ranking import top_per_group
@@ -119,21 +119,51 @@ def profiles(plays: DataFrame, songs: DataFrame, users: DataFrame) -> DataFrame:
 
 def sessions(plays: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Each listener's plays cut into numbered sessions at pauses longer than the gap."""
-    slot = ["user_id", "slot"]
-    slotted = plays.withColumn("slot", time_slot("listen_time", gap_seconds))
-    heard = materialize(slotted.groupBy(*slot, "track_id").agg(*_span_of_plays()))
-    spans = heard.groupBy(*slot).agg(F.min("first").alias("session_start"), F.max("last").alias("session_end"))
-    per_track = (
-        heard.join(number_sessions(spans, gap_seconds), slot)
-        .groupBy("user_id", "session_no", "track_id")
-        .agg(F.min("first").alias("first"), F.max("last").alias("last"), F.sum("plays").alias("plays"))
+    session = ["user_id", "session_no"]
+    pieces = materialize(_sessions_within_days(plays, gap_seconds))
+    numbered = number_sessions(pieces.drop("tracks"), gap_seconds)
+    around_midnight = (
+        pieces.select("user_id", "session_start", F.explode("tracks").alias("track"))
+        .join(numbered.where("distinct_tracks IS NULL"), ["user_id", "session_start"])
+        .groupBy(*session)
+        .agg(F.count_distinct("track").alias("recounted"))
     )
-    return per_track.groupBy("user_id", "session_no").agg(
-        F.min("first").alias("session_start"),
-        F.max("last").alias("session_end"),
-        F.sum("plays").alias("plays"),
-        F.count("*").alias("distinct_tracks"),
-        F.min(F.struct("first", "track_id"))["track_id"].alias("first_track_id"),
+    return (
+        numbered.groupBy(*session)
+        .agg(
+            F.min("session_start").alias("session_start"),
+            F.max("session_end").alias("session_end"),
+            F.sum("plays").alias("plays"),
+            F.max("distinct_tracks").alias("distinct_tracks"),
+            F.min_by("first_track_id", "session_start").alias("first_track_id"),
+        )
+        .join(around_midnight, session, "left")
+        .withColumn("distinct_tracks", F.coalesce("distinct_tracks", "recounted"))
+        .drop("recounted")
+    )
+
+
+def _sessions_within_days(plays: DataFrame, gap_seconds: int) -> DataFrame:
+    """Sessions cut at midnight. One that may go on in another day lists its `tracks` instead of counting them."""
+    in_order = Window.partitionBy("user_id", "day").orderBy("listen_time")
+    continues = micros_between(F.lag("listen_time").over(in_order), "listen_time") <= gap_seconds * MICROS_PER_SECOND
+    earliest_day = time_slot("session_start", SECONDS_PER_DAY, shift_seconds=gap_seconds)
+    is_whole = earliest_day == time_slot("session_end", SECONDS_PER_DAY, shift_seconds=-gap_seconds)
+    return (
+        plays.dropna(subset=["user_id", "listen_time"])
+        .withColumn("day", time_slot("listen_time", SECONDS_PER_DAY))
+        .withColumn("opened_at", F.when(continues, None).otherwise(F.col("listen_time")))
+        .withColumn("session_start", F.max("opened_at").over(in_order))
+        .groupBy("user_id", "day", "session_start")
+        .agg(
+            F.max("listen_time").alias("session_end"),
+            F.count("*").alias("plays"),
+            F.min(F.struct("listen_time", "track_id"))["track_id"].alias("first_track_id"),
+            F.collect_set(F.struct("track_id")).alias("tracks"),
+        )
+        .withColumn("distinct_tracks", F.when(is_whole, F.size("tracks").cast("long")))
+        .withColumn("tracks", F.when(~is_whole, F.col("tracks")))
+        .drop("day")
     )
 
 

@@ -11,6 +11,7 @@ from playtally.operators.enrichment import dated_plays
 from playtally.operators.items import kpi_items
 from playtally.plans.maintenance import import_without_repeats
 from playtally.plans.publish import publish_stale_days
+from playtally.reports.audience import sessions
 from playtally.reports.quality import unmatched_ids
 from playtally.schemas import SONGS, USERS
 from playtally.sources import files
@@ -106,3 +107,16 @@ def test_an_import_without_repeats_takes_one_shuffle(spark, tmp_path):
         import_without_repeats(store, made_up_history(spark))
     assert per_play.rows < 1.5
     assert store.read().count() == PLAY_COUNT
+
+
+def test_sessions_shuffle_the_plays_once(spark, tmp_path, without_broadcast):
+    with shuffled(spark, tmp_path) as per_play:
+        sessions(made_up_history(spark)).collect()
+    assert per_play.rows < 1.5
+
+
+def test_a_session_over_several_midnights_counts_each_track_once(spark):
+    plays = [(1, "bac"[number % 3], at("2024-06-01", 1_800 * (47 + number))) for number in range(98)]
+    found = sessions(plays_frame(spark, [*plays, (1, None, at("2024-06-04", 1_801))]))
+    expected = bag((1, 98, 3, "b"), (2, 1, 1, None))
+    assert rows_of(found, "session_no", "plays", "distinct_tracks", "first_track_id") == expected
