@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 def save_bucketed(spark: SparkSession, writer: DataFrameWriter, path: str, key: Sequence[str], buckets: int) -> None:
     """Write rows to `path` in buckets that are sorted by the key. Rows partitioned alike give one file per bucket."""
     with _registered(spark) as name:
-        writer.bucketBy(buckets, *key).sortBy(*key).saveAsTable(name, "parquet", path=path)
+        writer.bucketBy(buckets, *key).sortBy(*key).saveAsTable(name, "parquet", path=path, compression="zstd")
 
 
 def read_bucketed(spark: SparkSession, pattern: str, schema: str, key: Sequence[str], buckets: int) -> DataFrame:

@@ -81,6 +81,9 @@ class KeyedTable:
         content = rows.selectExpr(*columns)
         if version % SNAPSHOT_EVERY == 0:
             content = self._apply(self.read(), content)
+        if version == 0 or version % SNAPSHOT_EVERY:
+            # A column that a file lacks is read as null, so it need not be shuffled, sorted or written.
+            content = content.select(*[name for name in content.columns if name in {*given, *self.key, self.order}])
         if self.order:
             content = content.sortWithinPartitions(self.order)
         if version == 0:

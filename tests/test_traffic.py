@@ -1,6 +1,7 @@
 """That jobs on many plays shuffle them no more often than they must."""
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,6 +10,7 @@ from playtally.models.communities import track_communities
 from playtally.models.embeddings import track_embeddings
 from playtally.operators.enrichment import dated_plays
 from playtally.operators.items import kpi_items
+from playtally.plans.entities import entity_table, load_plays
 from playtally.plans.maintenance import import_without_repeats
 from playtally.plans.publish import publish_stale_days
 from playtally.reports.audience import sessions
@@ -120,3 +122,11 @@ def test_a_session_over_several_midnights_counts_each_track_once(spark):
     found = sessions(plays_frame(spark, [*plays, (1, None, at("2024-06-04", 1_801))]))
     expected = bag((1, 98, 3, "b"), (2, 1, 1, None))
     assert rows_of(found, "session_no", "plays", "distinct_tracks", "first_track_id") == expected
+
+
+def test_play_items_are_stored_without_the_columns_of_songs_and_users(spark, tmp_path):
+    table = entity_table(spark, str(tmp_path))
+    load_plays(table, stored_frame(spark, [(1, "t", at("2024-06-01"))]))
+    stored = {name for part in tmp_path.rglob("*.parquet") for name in pq.read_schema(part).names}
+    assert stored == {"uuid", "record_type", "user_id", "track_id", "listen_time", "version"}
+    assert rows_of(table.read(), "uuid", "track_name") == bag(("stream_1_t", None))
