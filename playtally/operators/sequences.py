@@ -18,24 +18,27 @@ def with_following_plays(plays: DataFrame, horizon_seconds: int, count: int = 1)
 
     A struct holds `track_id` and `gap_micros`. It is null unless that play starts within the horizon.
     Plays are sorted per listener and stretch of time, and each stretch also sees the start of the next.
+    Repeated rows are neighbours in that order, so dropping them takes no shuffle of its own.
     """
     stretch_seconds = max(HORIZONS_PER_STRETCH * horizon_seconds, SHORTEST_STRETCH_SECONDS)
     own_stretch = time_slot("listen_time", stretch_seconds)
     first_stretch_to_see_it = time_slot("listen_time", stretch_seconds, shift_seconds=horizon_seconds)
+    in_stretch = "OVER (PARTITION BY user_id, stretch ORDER BY listen_time, track_id)"
+    is_repeat = f"lag(listen_time) {in_stretch} <=> listen_time AND lag(track_id) {in_stretch} <=> track_id"
 
     def following(offset: int) -> Column:
-        in_stretch = "OVER (PARTITION BY user_id, stretch ORDER BY listen_time, track_id)"
         gap = f"unix_micros(lead(listen_time, {offset}) {in_stretch}) - unix_micros(listen_time)"
         play = f"struct(lead(track_id, {offset}) {in_stretch} AS track_id, {gap} AS gap_micros)"
         return F.expr(f"if({gap} <= {horizon_seconds * MICROS_PER_SECOND}, {play}, NULL)")
 
     return (
         plays.select(*PLAY_KEY)
-        .distinct()
         .withColumn("stretch", F.explode(F.sequence(first_stretch_to_see_it, own_stretch)))
+        .withColumn("is_repeat", F.expr(is_repeat))
+        .where("NOT is_repeat")
         .withColumns({f"next_{offset}": following(offset) for offset in range(1, count + 1)})
         .where(F.col("stretch") == own_stretch)
-        .drop("stretch")
+        .drop("stretch", "is_repeat")
     )
 
 

@@ -116,8 +116,10 @@ def played_next(plays: DataFrame) -> DataFrame:
     """How often, and for how many listeners, one track leads straight to another."""
     pairs = materialize(
         transitions(plays)
+        .repartition("track_id", "next_track_id")
         .groupBy("track_id", "next_track_id")
         .agg(F.count("*").alias("transitions"), F.count_distinct("user_id").alias("listeners"))
+        .sortWithinPartitions("track_id")
     )
     leaving = pairs.groupBy("track_id").agg(F.sum("transitions").alias("leaving"))
     with_totals = lookup(pairs, leaving, "track_id", "inner")

@@ -14,6 +14,7 @@ from playtally.plans.entities import entity_table, load_plays
 from playtally.plans.maintenance import import_without_repeats
 from playtally.plans.publish import publish_stale_days
 from playtally.reports.audience import sessions
+from playtally.reports.charts import played_next
 from playtally.reports.quality import unmatched_ids
 from playtally.schemas import SONGS, USERS
 from playtally.sources import files
@@ -130,3 +131,9 @@ def test_play_items_are_stored_without_the_columns_of_songs_and_users(spark, tmp
     stored = {name for part in tmp_path.rglob("*.parquet") for name in pq.read_schema(part).names}
     assert stored == {"uuid", "record_type", "user_id", "track_id", "listen_time", "version"}
     assert rows_of(table.read(), "uuid", "track_name") == bag(("stream_1_t", None))
+
+
+def test_transitions_take_one_shuffle_to_order_and_one_to_count(spark, tmp_path):
+    with shuffled(spark, tmp_path) as per_play:
+        played_next(made_up_history(spark)).collect()
+    assert per_play.rows < 2.5
