@@ -33,6 +33,7 @@ def suspect_days(plays: DataFrame, songs: DataFrame, limits: Thresholds = Thresh
     hour_bit = F.call_function("shiftleft", F.lit(1), hour_of_day("listen_time"))
     per_track = (
         plays.select(*PLAY_KEY, "day")
+        .repartition("user_id", "day", "track_id")
         .distinct()
         .groupBy("user_id", "day", "track_id")
         .agg(F.count("*").alias("plays"), F.bit_or(hour_bit).alias("hours"))

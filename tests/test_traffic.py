@@ -13,6 +13,7 @@ from playtally.operators.items import kpi_items
 from playtally.plans.entities import entity_table, load_plays
 from playtally.plans.maintenance import import_without_repeats
 from playtally.plans.publish import publish_stale_days
+from playtally.reports.artificial import suspect_days
 from playtally.reports.audience import sessions
 from playtally.reports.charts import played_next
 from playtally.reports.quality import unmatched_ids
@@ -137,3 +138,9 @@ def test_transitions_take_one_shuffle_to_order_and_one_to_count(spark, tmp_path)
     with shuffled(spark, tmp_path) as per_play:
         played_next(made_up_history(spark)).collect()
     assert per_play.rows < 2.5
+
+
+def test_suspect_days_drop_repeats_and_count_in_one_shuffle(spark, tmp_path):
+    with shuffled(spark, tmp_path) as per_play:
+        suspect_days(dated_plays(made_up_history(spark)), made_up_songs(spark)).collect()
+    assert per_play.rows < 1.5
