@@ -12,7 +12,7 @@ from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import suppress
 from functools import reduce
-from itertools import batched, chain, islice
+from itertools import accumulate, batched, chain, islice
 
 import pyarrow as pa
 from pyarrow import fs
@@ -30,8 +30,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _ENTRY_SCHEMA = "object_key string, modified_at bigint, size_bytes bigint"
 
-# A task hands its results on whenever they hold about this much text.
-_BATCH_CHARACTERS = 4_000_000
+# A task hands its results on whenever they take about this much memory, of which each row takes some besides its text.
+_BATCH_BYTES = 4_000_000
+_ROW_BYTES = 1_000
 
 # Object stores are slow to answer each request, so a task works on this many files at a time.
 _OPEN_REQUESTS = 8
@@ -147,7 +148,7 @@ def read_contents(files: DataFrame, root: str, tasks: int = 1) -> DataFrame:
 
     def read(folder: _Root, file: dict) -> Iterator[dict]:
         with folder.open(file["object_key"]) as stream:
-            yield {**file, "content": stream.read().decode(errors="replace")}
+            yield {**file, "content": stream.read()}
 
     return _per_file(_spread(files.select("object_key"), tasks), root, read, "object_key string, content string")
 
@@ -155,19 +156,12 @@ def read_contents(files: DataFrame, root: str, tasks: int = 1) -> DataFrame:
 def read_pieces(pieces: DataFrame, root: str, piece_bytes: int, tasks: int = 1) -> DataFrame:
     """Add the `content` of each numbered `piece` of a file: the lines that start within its range of bytes."""
 
-    def read(folder: _Root, piece: dict) -> Iterator[dict]:
-        start = piece["piece"] * piece_bytes
+    def read(folder: _Root, piece: dict) -> list[dict]:
         with folder.open(piece["object_key"]) as stream:
-            if start:
-                stream.seek(start - 1)
-                stream.readline(piece_bytes + 1)
-            lines = stream.read(start + piece_bytes - stream.tell())
-            if lines and not lines.endswith(b"\n"):
-                lines += stream.readline()
-        yield {**piece, "content": lines.decode(errors="replace")}
-
-    # Large pieces gain nothing from overlapping requests, and each takes several times its size once decoded.
-    at_once = min(_OPEN_REQUESTS, _BATCH_CHARACTERS // piece_bytes + 1)
+            return [{**piece, "content": _lines_starting_in(stream, piece["piece"] * piece_bytes, piece_bytes)}]
+
+    # Large pieces gain nothing from overlapping requests.
+    at_once = min(_OPEN_REQUESTS, _BATCH_BYTES // piece_bytes + 1)
     return _per_file(_spread(pieces, tasks, "piece"), root, read, _schema_with(pieces, "content string"), at_once)
 
 
@@ -195,6 +189,20 @@ def move_files(files: DataFrame, root: str) -> DataFrame:
     return materialize(_with_instants(_per_file(moves, root, move, _schema_with(moves, "outcome string"))))
 
 
+def _lines_starting_in(stream: io.BufferedReader, start: int, size: int) -> bytes:
+    """The whole lines that start within a range of bytes. Their end is found first, so that they are not copied."""
+    end = min(start + size, stream.raw.size())
+    if start:
+        stream.seek(start - 1)
+        start += len(stream.readline(size + 1)) - 1
+    if start >= end:
+        return b""
+    stream.seek(end - 1)
+    end += len(stream.readline()) - 1
+    stream.seek(start)
+    return stream.read(end - start)
+
+
 def _entry(key: str, info: fs.FileInfo) -> dict:
     return {"object_key": key, "modified_at": info.mtime_ns // 1000, "size_bytes": info.size}
 
@@ -222,18 +230,43 @@ def _per_file(
     schema: str,
     at_once: int = _OPEN_REQUESTS,
 ) -> DataFrame:
-    """The rows that `action` gives for each row of `files`."""
+    """The rows that `action` gives for each row of `files`. It may give a text column as UTF-8 bytes."""
     uri = storage.qualified(files.sparkSession, root)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches):
-        results, characters = [], 0
-        for result in _Root(uri).for_each((file for batch in batches for file in batch.to_pylist()), action, at_once):
+        rows = (row for batch in batches for row in batch.to_struct_array())
+        results, size = [], 0
+        for result in _Root(uri).for_each((row.as_py() for row in rows), action, at_once):
             results.append(result)
-            characters += sum(len(value) for value in result.values() if isinstance(value, str))
-            if characters >= _BATCH_CHARACTERS:
-                yield pa.RecordBatch.from_pylist(results, arrow_schema)
-                results, characters = [], 0
-        yield pa.RecordBatch.from_pylist(results, arrow_schema)
+            size += _ROW_BYTES + sum(len(value) for value in result.values() if isinstance(value, str | bytes))
+            del result
+            if size >= _BATCH_BYTES:
+                yield _as_batch(results, arrow_schema)
+                results, size = [], 0
+        yield _as_batch(results, arrow_schema)
 
     return files.mapInArrow(run, schema)
+
+
+def _as_batch(rows: list[dict], schema: pa.Schema) -> pa.RecordBatch:
+    def column(field: pa.Field) -> pa.Array:
+        values = [row.get(field.name) for row in rows]
+        is_encoded = field.type == pa.string() and all(isinstance(value, bytes) for value in values)
+        return _as_text(values) if is_encoded else pa.array(values, field.type)
+
+    return pa.record_batch(list(map(column, schema)), schema=schema)
+
+
+def _as_text(contents: list[bytes]) -> pa.Array:
+    """UTF-8 bytes as Arrow text, with U+FFFD for invalid sequences.
+
+    Valid bytes are handed on as they are, since a Python string takes up to four bytes for each character.
+    """
+    offsets = pa.array([0, *accumulate(map(len, contents))], pa.int32())
+    texts = pa.StringArray.from_buffers(len(contents), offsets.buffers()[1], pa.py_buffer(b"".join(contents)))
+    try:
+        texts.validate(full=True)
+    except pa.ArrowInvalid:
+        return pa.array([content.decode(errors="replace").encode() for content in contents], pa.string())
+    return texts
