@@ -10,10 +10,10 @@ from pyspark.sql.types import FractionalType, NumericType, StructField
 from playtally.functions.keys import KPI_ITEM_KEY, kpi_item_key
 from playtally.functions.numbers import metric_text, round_metric
 from playtally.operators import kpis
+from playtally.operators.columns import evaluate_once
 from playtally.operators.enrichment import enrich_plays
 from playtally.schemas import SONG_LABELS
-from playtally.scratch import materialize
-from playtally.session import fits_broadcast
+from playtally.session import fits_broadcast, in_runs_of, shuffle_partitions
 
 MEASURES = (*kpis.GENRE_METRICS, "play_count", "genre_count")
 
@@ -30,19 +30,31 @@ def kpi_items(plays: DataFrame, songs: DataFrame) -> DataFrame:
     With a catalogue too large to broadcast, the plays are shuffled to their songs once, for charts and metrics alike.
     """
     labels = songs.select(*SONG_LABELS)
-    enriched = enrich_plays(plays, labels)
+    enriched = listens = enrich_plays(plays.select("day", "user_id", "track_id"), labels)
     if not fits_broadcast(labels):
-        enriched = materialize(enriched.select(*kpis.GENRE_DAY, "track_name", "user_id", "duration_ms"))
+        # Both readers now ask the join for the same columns, so Spark serves them from the same shuffle files.
+        enriched = evaluate_once(enriched.drop("track_id"))
+        listens = _by_listener(enriched.drop("track_name"))
     titles = kpis.sum_by_title(enriched.withColumn("plays", F.lit(1)))
     charts = kpis.top_songs(titles).withColumn("kpi_type", F.lit(kpis.TOP_SONGS))
     return (
-        _genre_items(kpis.listening_metrics(enriched))
+        _genre_items(kpis.listening_metrics(listens))
         .unionByName(charts, allowMissingColumns=True)
         .withColumn("avg_listening_time_ms", round_metric("avg_listening_time_ms"))
         .select(kpi_item_key().alias("uuid"), *KPI_ITEM_KEY, *MEASURES)
     )
 
 
+def _by_listener(listens: DataFrame) -> DataFrame:
+    """Bring together each listener's plays of a day and genre.
+
+    Tasks that hold plays by track find few of these to sum, so the plays travel bare, in runs of a day and genre.
+    The low bits of the order put a listener's plays side by side, where they compress to next to nothing.
+    """
+    runs = in_runs_of(listens, F.xxhash64(*kpis.GENRE_DAY).bitwiseXOR(F.hash("user_id")))
+    return runs.repartition(shuffle_partitions(listens.sparkSession), *kpis.GENRE_DAY, "user_id")
+
+
 def _genre_items(metrics: DataFrame) -> DataFrame:
     """The five KPIs that come from the metrics of a day and genre, unpivoted so that these are computed once."""
     measure_of = {**{name: name for name in kpis.GENRE_METRICS}, kpis.TOP_GENRES: "genre_count"}

@@ -20,6 +20,9 @@ KPI_TYPES = (*GENRE_METRICS, TOP_SONGS, TOP_GENRES)
 SONGS_PER_GENRE = 3
 GENRES_PER_DAY = 5
 
+# A title is far longer than a count, so its counts of this many consecutive days are shuffled in one row.
+DAYS_PER_ROW = 16
+
 
 def listening_metrics(enriched: DataFrame, by: Sequence[str] = GENRE_DAY) -> DataFrame:
     """Plays, exact distinct listeners, total time and time per listener for each group.
@@ -46,7 +49,15 @@ def song_play_counts(plays: DataFrame, songs: DataFrame) -> DataFrame:
 
 def sum_by_title(counts: DataFrame) -> DataFrame:
     """`song_play_counts` from partial counts of `plays` that have their day, genre and title."""
-    return counts.groupBy(*GENRE_DAY, "track_name").agg(F.sum("plays").alias("play_count"))
+    placed = counts.withColumn("place", F.coalesce(F.pmod(F.unix_date("day"), DAYS_PER_ROW), F.lit(0)))
+    sums = F.array(*[F.expr(f"sum(if(place = {place}, plays, NULL))") for place in range(DAYS_PER_ROW)])
+    return (
+        placed.groupBy(F.date_sub("day", "place").alias("first_day"), "track_genre", "track_name")
+        .agg(sums.alias("sums"))
+        .select("*", F.posexplode("sums").alias("place", "play_count"))
+        .where("play_count IS NOT NULL")
+        .select(F.date_add("first_day", "place").alias("day"), "track_genre", "track_name", "play_count")
+    )
 
 
 def genre_play_counts(plays: DataFrame, songs: DataFrame) -> DataFrame:

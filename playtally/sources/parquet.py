@@ -10,6 +10,9 @@ from pyspark.sql.types import StructType
 from playtally import storage
 from playtally.operators.joins import absent_from
 
+# With fewer rows in an average file, a table is worth a shuffle that gathers its days.
+FEWEST_ROWS_PER_FILE = 10_000
+
 
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """No rows, in a form that lets the optimiser drop joins and unions with it."""
@@ -62,7 +65,13 @@ def write_by_day(
     order = [*folders, "source_file"] if "source_file" in plays.columns else folders
     balanced = (plays if in_time_ranges else plays.hint("rebalance", "day")).sortWithinPartitions(*order)
     writer = replacing_partitions(balanced) if replace else appending(balanced)
-    writer.partitionBy(*folders).parquet(path)
+    writer.partitionBy(*folders).parquet(path, compression="zstd")
+
+
+def fills_day_files(table: DataFrame) -> bool:
+    """Whether the tasks that read a table hold enough rows of each of their days to write them without a shuffle."""
+    files = table.groupBy(F.spark_partition_id(), "day").count()
+    return (files.agg(F.avg("count")).first()[0] or 0) >= FEWEST_ROWS_PER_FILE
 
 
 def clear_days(spark: SparkSession, path: str, schema: str, days: Collection[str]) -> None:

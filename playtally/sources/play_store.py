@@ -12,10 +12,11 @@ from playtally.operators.joins import lookup
 from playtally.operators.ranking import first_per_key
 from playtally.schemas import PLAY_KEY, STORED_PLAY_SCHEMA
 from playtally.scratch import materialize, scratch_scope
-from playtally.session import fits_broadcast
+from playtally.session import fits_broadcast, in_runs_of
 from playtally.sources.parquet import (
     clear_days,
     days_in,
+    fills_day_files,
     read_days,
     read_table,
     stored_days,
@@ -45,8 +46,13 @@ class PlayStore:
         return self._read("delivered", days)
 
     def import_history(self, history: DataFrame, *, in_time_ranges: bool = False) -> None:
-        """Take over the rows of an earlier store, repeats included, in place of any earlier import of their days."""
-        write_by_day(_for_storage(history), self._folder("imported"), replace=True, in_time_ranges=in_time_ranges)
+        """Take over the rows of an earlier store, repeats included, in place of any earlier import of their days.
+
+        Rows not known to lie `in_time_ranges` are counted first, and shuffled only if they would make small files.
+        """
+        plays = _for_storage(history)
+        in_place = in_time_ranges or fills_day_files(plays)
+        write_by_day(plays, self._folder("imported"), replace=True, in_time_ranges=in_place)
 
     def add(self, plays: DataFrame, once_across_files: bool = False, *, from_table: bool = False) -> list[str]:
         """Append the cleaned plays that are not stored yet, and return the ISO days that `plays` covers.
@@ -60,7 +66,7 @@ class PlayStore:
             plays = first_per_key(plays, PLAY_KEY, "source_file")
         folder = self._folder("delivered")
         if not storage.exists(self.spark, self.path if once_across_files else folder):
-            write_by_day(_for_storage(plays), folder)
+            write_by_day(in_runs_of(_for_storage(plays), "track_id"), folder)
             return stored_days(self.spark, folder)
 
         with scratch_scope(self.spark):
@@ -76,7 +82,7 @@ class PlayStore:
                 key = ["source_file", *PLAY_KEY]
                 similar_files = self.delivered(days).where(F.col("source_file").between(first_file, last_file))
                 stored = _narrowed(similar_files, coverage.select("source_file"))
-            write_by_day(batch.join(stored, key, "left_anti"), folder)
+            write_by_day(in_runs_of(batch.join(stored, key, "left_anti"), "track_id"), folder)
         return sorted(days)
 
     def days_of(self, files: DataFrame) -> list[str]:

@@ -1,5 +1,7 @@
 """That jobs on many plays shuffle them no more often than they must."""
 
+from pathlib import Path
+
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
@@ -10,6 +12,7 @@ from playtally.models.communities import track_communities
 from playtally.models.embeddings import track_embeddings
 from playtally.operators.enrichment import dated_plays
 from playtally.operators.items import kpi_items
+from playtally.operators.kpis import sum_by_title
 from playtally.plans.entities import entity_table, load_plays
 from playtally.plans.maintenance import import_without_repeats
 from playtally.plans.publish import publish_stale_days
@@ -144,3 +147,38 @@ def test_suspect_days_drop_repeats_and_count_in_one_shuffle(spark, tmp_path):
     with shuffled(spark, tmp_path) as per_play:
         suspect_days(dated_plays(made_up_history(spark)), made_up_songs(spark)).collect()
     assert per_play.rows < 1.5
+
+
+def test_a_history_whose_tasks_hold_much_of_each_day_is_imported_without_a_shuffle(spark, tmp_path):
+    store, history = PlayStore(spark, str(tmp_path / "plays")), made_up_history(spark).coalesce(1)
+    with shuffled(spark, tmp_path) as per_play:
+        store.import_history(history)
+    assert per_play.rows < 0.01
+    assert rows_of(store.read(), *history.columns) == rows_of(history)
+    assert {pq.read_metadata(part).row_group(0).column(0).compression for part in tmp_path.rglob("part-*")} == {"ZSTD"}
+
+
+def test_a_scattered_history_is_still_gathered_into_one_file_per_day(spark, tmp_path):
+    store = PlayStore(spark, str(tmp_path))
+    store.import_history(made_up_history(spark).repartition(20))
+    assert len(store.read().inputFiles()) == 3
+    assert store.read().count() == PLAY_COUNT
+
+
+def test_kpis_with_a_large_catalogue_join_the_plays_once_and_store_no_copy(spark, tmp_path, without_broadcast):
+    plays, shared = dated_plays(made_up_history(spark)), Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    with shuffled(spark, tmp_path) as per_play:
+        kpi_items(plays, made_up_songs(spark)).collect()
+    assert set(shared.iterdir()) == before
+    assert per_play.rows < 2.5
+
+
+def test_a_title_is_shuffled_once_for_many_days(spark, tmp_path):
+    day = "if(id % 60 = 0, NULL, date_from_unix_date(int(id % 60) - 30)) AS day"
+    labels = "'rock' AS track_genre", "string(id DIV 60) AS track_name"
+    counts = spark.range(PLAY_COUNT, numPartitions=2).selectExpr(day, *labels, "id % 7 AS plays")
+    with shuffled(spark, tmp_path) as per_play:
+        summed = rows_of(sum_by_title(counts))
+    assert per_play.rows < 0.2
+    assert summed == rows_of(counts)
