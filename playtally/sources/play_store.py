@@ -66,7 +66,9 @@ class PlayStore:
             plays = first_per_key(plays, PLAY_KEY, "source_file")
         folder = self._folder("delivered")
         if not storage.exists(self.spark, self.path if once_across_files else folder):
-            write_by_day(in_runs_of(_for_storage(plays), "track_id"), folder)
+            batch = _for_storage(plays)
+            in_place = from_table and fills_day_files(batch)
+            write_by_day(batch if in_place else in_runs_of(batch, "track_id"), folder, in_time_ranges=in_place)
             return stored_days(self.spark, folder)
 
         with scratch_scope(self.spark):

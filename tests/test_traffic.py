@@ -182,3 +182,12 @@ def test_a_title_is_shuffled_once_for_many_days(spark, tmp_path):
         summed = rows_of(sum_by_title(counts))
     assert per_play.rows < 0.2
     assert summed == rows_of(counts)
+
+
+def test_a_large_first_delivery_is_stored_from_its_table_without_another_shuffle(spark, tmp_path):
+    store, plays = PlayStore(spark, str(tmp_path / "plays")), made_up_history(spark).coalesce(1)
+    with shuffled(spark, tmp_path) as per_play:
+        days = store.add(plays, from_table=True)
+    assert per_play.rows < 0.01
+    assert days == store.add(plays, from_table=True) == ["2024-06-01", "2024-06-02", "2024-06-03"]
+    assert rows_of(store.read(), *plays.columns) == rows_of(plays)
