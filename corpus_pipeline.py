@@ -39,13 +39,14 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's token `ids`, and as `round_trip` whether they decode to its text. A null text has none."""
     ranks = byte_bpe.read_ranks()
-    return byte_bpe.encode(docs, ranks).select(
+    encoded = byte_bpe.encode(docs, ranks).withColumn("pieces", byte_bpe.piece_table(spark, ranks))
+    return encoded.select(
         "doc_id",
         "lang",
         "source",
         F.size("ids").cast("long").alias("n_tokens"),
         "ids",
-        (byte_bpe.decode(F.col("ids"), ranks) == whole_text().cast("binary")).alias("round_trip"),
+        (byte_bpe.decode(F.col("ids"), F.col("pieces")) == whole_text().cast("binary")).alias("round_trip"),
     )
 
 

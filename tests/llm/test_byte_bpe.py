@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import re
 import string
 
 import numpy as np
@@ -59,6 +60,20 @@ def test_decoding_keeps_broken_characters_and_skips_unknown_ids(spark):
     assert rows_of(decoded) == bag((b"\xc3aa\xff",), (b"",), (None,))
 
 
+def test_a_piece_table_decodes_like_the_plain_ranks(spark):
+    ids = frame(spark, "ids array<int>", [([0xC3, 259, -1, None, 999, 257, 0xFF],), ([],), (None,)])
+    with_table = ids.withColumn("pieces", byte_bpe.piece_table(spark, TINY_RANKS))
+    decoded = with_table.select(byte_bpe.decode(F.col("ids"), F.col("pieces")).alias("bytes"))
+    assert rows_of(decoded) == bag((b"\xc3aa\xff",), (b"",), (None,))
+
+
+def test_the_vocabulary_is_neither_in_the_plan_nor_in_the_rows(spark, capsys):
+    queries.bpe_round_trip(spark, data_folder("sf0.001")).explain("formatted")
+    plan = capsys.readouterr().out
+    assert len(plan) < 50_000
+    assert not re.search(r" AS (maps|pieces)", plan)
+
+
 @pytest.mark.parametrize("texts", [[], [None, ""]])
 def test_a_corpus_without_words_has_no_ids(spark, texts):
     assert_encodes_like_the_library(spark, texts, TINY_RANKS)

@@ -1,6 +1,7 @@
 """The five stages together. The credential here is made up for the test."""
 
 import random
+import re
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -39,6 +40,13 @@ def test_every_stage_decides_on_what_the_one_before_kept(spark, tmp_path):
     assert rows_of(decoded, "doc_id", "text") == rows_of(mixed, "doc_id", "text")
 
 
+def test_the_last_stage_keeps_the_vocabulary_out_of_its_plan_and_its_rows(spark, tmp_path, capsys):
+    corpus_pipeline.encode(spark, documents(spark, ["one two two"]), str(tmp_path)).explain("formatted")
+    plan = capsys.readouterr().out
+    assert len(plan) < 50_000
+    assert not re.search(r" AS (maps|pieces)", plan)
+
+
 def test_an_empty_corpus_passes_through(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
